@@ -1,0 +1,81 @@
+"""Stays, rentals and flights in one shape, for the analyses that span all services."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wayledger.functions.measures import money_total
+from wayledger.operators.joins import lookup
+from wayledger.operators.reshape import union_all
+from wayledger.sources.feeds import Sources
+
+# Each service, and what its activities are called in results.
+SERVICES = {"hotel": "stays", "rent": "rentals", "flight": "flights"}
+# No stay or rental is believed to last longer than this many days.
+MAX_DAYS = 365
+
+
+def activities(sources: Sources) -> DataFrame:
+    """List every stay, rental and flight leg: `guest_id`, `date`, `days`, `prices` and `service`.
+
+    A leg has neither `days` nor `prices`.
+    """
+    columns = ("guest_id", "date", "days", "prices")
+    parts = {
+        "hotel": sources["hotel_reservations"].select("guest_id", "stay_date", "nights", "prices"),
+        "rent": sources["rent_reservations"].select("guest_id", "rent_date", "duration", "prices"),
+        "flight": sources["flight_feed"].select("passenger_id", "flight_date"),
+    }
+    return union_all(
+        rows.toDF(*columns[: len(rows.columns)]).withColumn("service", F.lit(service))
+        for service, rows in parts.items()
+    )
+
+
+def guest_activities(sources: Sources) -> DataFrame:
+    """List the activities that have both a guest and a date."""
+    return activities(sources).where(F.isnotnull("guest_id") & F.isnotnull("date"))
+
+
+def activity_counts() -> dict[str, Column]:
+    """Count a group's activities per service, as `stays`, `rentals` and `flights`."""
+    return {name: F.count_if(F.col("service") == service) for service, name in SERVICES.items()}
+
+
+def priced_lines(sources: Sources) -> DataFrame:
+    """List every stay, rental and ticket with `service`, `guest_id` and `prices`.
+
+    A ticket's guest is the passenger of its flight, and null if that flight is unknown.
+    """
+    passengers = sources["flight_feed"].select("flight_id", F.col("passenger_id").alias("guest_id"))
+    parts = {
+        "hotel": sources["hotel_reservations"],
+        "rent": sources["rent_reservations"],
+        "flight": lookup(sources["ticket_prices"], passengers, "flight_id", "left"),
+    }
+    return union_all(
+        rows.select(F.lit(service).alias("service"), "guest_id", "prices")
+        for service, rows in parts.items()
+    )
+
+
+def guest_stays(sources: Sources) -> DataFrame:
+    """List the stays that have both a guest and a date."""
+    return sources["hotel_reservations"].where(F.isnotnull("guest_id") & F.isnotnull("stay_date"))
+
+
+def room_stays(sources: Sources) -> DataFrame:
+    """List the stays that hold a room for a plausible span of nights."""
+    return sources["hotel_reservations"].where(
+        F.isnotnull("room_id") & F.isnotnull("stay_date") & F.col("nights").between(1, MAX_DAYS)
+    )
+
+
+def stay_profiles(stays: DataFrame) -> DataFrame:
+    """Give each guest's `last_stay`, number of stays (`frequency`) and spend (`monetary`)."""
+    return stays.groupBy("guest_id").agg(
+        F.max("stay_date").alias("last_stay"),
+        F.count("*").alias("frequency"),
+        money_total("prices").alias("monetary"),
+    )

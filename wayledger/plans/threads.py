@@ -1,0 +1,24 @@
+"""Running independent Spark jobs side by side, so that small ones don't leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_MAX_JOBS = 6
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply `work` to all items at once, in the caller's job group. Any failure is raised."""
+    with ThreadPoolExecutor(_MAX_JOBS) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [job.result() for job in jobs]
