@@ -14,6 +14,9 @@ from wayledger.sources.feeds import Sources
 SERVICES = {"hotel": "stays", "rent": "rentals", "flight": "flights"}
 # No stay or rental is believed to last longer than this many days.
 MAX_DAYS = 365
+# Rows that are equal in these columns are versions of one stay, or of one rental.
+STAY_IDENTITY = ("reservation_id", "guest_id", "room_id", "stay_date")
+RENTAL_IDENTITY = ("reservation_id", "guest_id", "car_id", "rent_date")
 
 
 def activities(sources: Sources) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.analytics.bookings import guest_stays, room_stays
-from wayledger.functions.measures import MONEY_TOTAL, or_zero, percent
+from wayledger.functions.measures import MONEY_TOTAL, or_zero, percent, ratio
 from wayledger.functions.times import parse_instant
 from wayledger.mart.entities import hotel_lines, located_stays
 from wayledger.mart.views import SourceViews
-from wayledger.operators.as_of import as_of_join
+from wayledger.operators.as_of import as_of_day
 from wayledger.operators.joins import lookup
 from wayledger.operators.ranking import top_per_group
 from wayledger.operators.spans import month_masks
@@ -69,19 +69,55 @@ def hotel_monthly_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     A room's night counts once, however many stays hold it.
     """
     sources = Sources(spark, source_dir)
-    rooms = sources["rooms"].where(F.isnotnull("hotel_key")).select("room_id", "hotel_key")
-    sizes = rooms.groupBy("hotel_key").agg(F.count("*").alias("room_count"))
-    on_offer = F.col("room_count") * F.dayofmonth(F.last_day("month"))
-    return (
+    taken = (
         month_masks(room_stays(sources), "stay_date", "nights")
         .groupBy("room_id", "month")
         .agg(F.bit_count(F.bit_or("day_mask")).alias("nights"))
-        .join(rooms, "room_id")
+    )
+    rate = percent(F.col("room_nights"), F.col("on_offer")).alias("occupancy_rate")
+    months = _per_hotel_and_month(taken, sources, room_nights=F.sum("nights"))
+    return months.select("hotel_key", "month", "room_count", "room_nights", rate)
+
+
+def hotel_monthly_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each hotel's average daily rate and revenue per available room, month by month.
+
+    Only stays with a positive price count. One that runs into another month has its price divided
+    by its nights in each, in whole cents that add up to the price.
+    """
+
+    def cents_for(nights: Column) -> Column:
+        return F.call_function("div", F.col("prices") * 100 * nights, F.col("nights"))
+
+    sources = Sources(spark, source_dir)
+    sold = F.bit_count("day_mask")
+    earlier = F.greatest(F.datediff("month", "stay_date"), F.lit(0))
+    pieces = month_masks(room_stays(sources).where(F.col("prices") > 0), "stay_date", "nights")
+    earned = pieces.groupBy("room_id", "month").agg(
+        F.sum(sold).alias("sold"),
+        F.sum(cents_for(earlier + sold) - cents_for(earlier)).alias("cents"),
+    )
+    revenue = (F.sum("cents").cast(MONEY_TOTAL) / 100).cast(MONEY_TOTAL)
+    return _per_hotel_and_month(earned, sources, nights_sold=F.sum("sold"), revenue=revenue).select(
+        "hotel_key",
+        "month",
+        "nights_sold",
+        "revenue",
+        ratio(F.col("revenue"), F.col("nights_sold")).alias("average_daily_rate"),
+        ratio(F.col("revenue"), F.col("on_offer")).alias("revenue_per_available_room"),
+    )
+
+
+def _per_hotel_and_month(room_months: DataFrame, sources: Sources, **totals: Column) -> DataFrame:
+    """Add up rows per room and month, beside the hotel's `room_count` and its nights `on_offer`."""
+    rooms = sources["rooms"].where(F.isnotnull("hotel_key")).select("room_id", "hotel_key")
+    sizes = rooms.groupBy("hotel_key").agg(F.count("*").alias("room_count"))
+    return (
+        room_months.join(rooms, "room_id")
         .groupBy("hotel_key", "month")
-        .agg(F.sum("nights").alias("room_nights"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
         .join(sizes, "hotel_key")
-        .select("hotel_key", "month", "room_count", "room_nights")
-        .withColumn("occupancy_rate", percent(F.col("room_nights"), on_offer))
+        .withColumn("on_offer", F.col("room_count") * F.dayofmonth(F.last_day("month")))
     )
 
 
@@ -99,7 +135,7 @@ def verified_hotel_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     stays = lookup(guest_stays(sources), sources["rooms"], "room_id").select(
         *keys, F.col("stay_date").alias("day"), "id"
     )
-    return as_of_join(reviews, stays, keys, "day", "stay").select(
+    return as_of_day(reviews, stays, keys, "day", "stay").select(
         "line_no",
         F.col("day").alias("review_day"),
         F.col("stay.id").alias("stay_id"),

@@ -1,4 +1,4 @@
-"""Revenue by guest, loyalty group, place and day."""
+"""Revenue by guest, loyalty group, way of paying, place and day."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wayledger.analytics.bookings import SERVICES, activities, activity_counts, priced_lines
 from wayledger.functions.measures import MONEY_TOTAL, money_total, or_zero, percent
-from wayledger.functions.times import as_date
+from wayledger.functions.times import as_date, month_start
 from wayledger.mart.entities import located_stays
+from wayledger.operators.dedup import last_per_key
 from wayledger.operators.reshape import union_all
 from wayledger.operators.spans import calendar
 from wayledger.sources.feeds import Sources
@@ -57,6 +58,27 @@ def loyalty_revenue_by_service(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how each month's bookings were paid, and how many of the payments were corrected.
+
+    A booking belongs to the month of its first payment; method and amount are those of its latest.
+    `percentage` is the method's share of the month's bookings.
+    """
+    log = Sources(spark, source_dir)["all_reserve"]
+    bookings = last_per_key(log, ["reservation_id"], "received_at", first_paid=F.min("received_at"))
+    # The window runs over the counts: one row per method.
+    in_month = F.sum("bookings").over(Window.partitionBy("month"))
+    return (
+        bookings.groupBy(month_start("first_paid").alias("month"), "pay_method")
+        .agg(
+            F.count("*").alias("bookings"),
+            F.count_if(F.col("received_at") > F.col("first_paid")).alias("corrected"),
+            or_zero(F.sum("amount"), "decimal(24,2)").alias("paid"),
+        )
+        .withColumn("percentage", percent(F.col("bookings"), in_month))
+    )
+
+
 def hotel_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total stays, distinct guests and revenue per year for each city, each province and overall.
 

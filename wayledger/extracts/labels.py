@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.functions.text import printed, zero_padded
-from wayledger.mart.entities import hotel_ids
+from wayledger.mart.entities import hotel_lines
 from wayledger.operators.joins import lookup, replace_keys
+from wayledger.operators.ranking import dense_ids, first_seen
 from wayledger.operators.reshape import union_all
 from wayledger.sources.feeds import Sources, id_column
 
@@ -24,7 +25,8 @@ def remap_hotel_ids(spark: SparkSession, source_dir: str) -> DataFrame:
         .toDF("table_name", "row_id", "hotel_ref")
         for name in ("hotel_review_feed", "rooms")
     )
-    return replace_keys(rows, "hotel_ref", hotel_ids(sources))
+    ids = dense_ids(first_seen(hotel_lines(sources), "hotel_key", "line_no"), "hotel_key", "id")
+    return replace_keys(rows, "hotel_ref", ids.select("hotel_key", "id"))
 
 
 def room_labels(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,6 +62,6 @@ def ascii_lower_case(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def names_where(conditions: Mapping[str, Column], separator: str = ",") -> Column:
-    """Join the names whose condition is true, in the given order; empty text if none is."""
-    return F.concat_ws(separator, *(F.when(holds, name) for name, holds in conditions.items()))
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """List the names whose condition is true, with commas between; empty text if none is."""
+    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

@@ -37,9 +37,9 @@ def parse_instant(text: Column) -> Column:
     return F.when(matches(text, _UTC_INSTANT), without_zone.try_cast("timestamp_ntz"))
 
 
-def epoch_micros(instant: Column) -> Column:
-    """Count the microseconds from 1970 to a timestamp without a zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), instant)
+def minute_number(instant: Column) -> Column:
+    """Count the whole minutes from 1970 to a timestamp without a zone."""
+    return F.timestamp_diff("MINUTE", F.lit(_EPOCH).cast("timestamp_ntz"), instant)
 
 
 def is_clock_time(text: Column) -> Column:

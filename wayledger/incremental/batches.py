@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayledger.sources.files import FileSystem
+from wayledger.sources.scratch import scratch_folder
+
 
-def by_year(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+def by_year(rows: DataFrame) -> dict[int, DataFrame]:
     """Give each calendar year of `received_at`, in ascending order, with the rows of that year.
 
-    A year is selected as a range of times, which lets the scan skip the files of other years.
+    The history is written once into a folder per year, so that no batch scans the others.
     """
-    years = rows.select(F.year("received_at")).distinct().collect()
-    for (year,) in sorted(years):
-        start, end = (
-            F.make_date(F.lit(bound), F.lit(1), F.lit(1)).cast("timestamp_ntz")
-            for bound in (year, year + 1)
-        )
-        yield year, rows.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "batches")
+    rows.withColumn("year", F.year("received_at")).write.parquet(folder, partitionBy="year")
+    names = FileSystem(spark, folder).names_descending(f"{folder}/year=*")
+    years = sorted(int(name.removeprefix("year=")) for name in names)
+    return {year: spark.read.schema(rows.schema).parquet(f"{folder}/year={year}") for year in years}

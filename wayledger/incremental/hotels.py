@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayledger.incremental.batches import by_year
 from wayledger.mart.entities import hotel_lines
 from wayledger.operators.dedup import last_per_key
-from wayledger.operators.ranking import number_rows
+from wayledger.operators.ranking import dense_ids, first_seen
 from wayledger.operators.reshape import union_all
 from wayledger.sources.feeds import Sources
 from wayledger.sources.scratch import scratch_folder
@@ -18,6 +18,7 @@ _SCHEMA = """
     hotel_id bigint, hotel_key string, name string, city string, stars int,
     first_year int, last_year int
 """
+_FEED_COLUMNS = ("hotel_key", "line_no", "name", "city", "stars")
 
 
 class HotelDimension:
@@ -33,19 +34,13 @@ class HotelDimension:
         """
         if self._table.has(str(year)):
             return
-        lines = delivery.where(F.isnotnull("hotel_key"))
-        known = self._table.read()
-        (last_id,) = known.agg(F.max("hotel_id")).first()
-        newcomers = (
-            lines.groupBy("hotel_key")
-            .agg(F.min("line_no").alias("line_no"))
-            .join(known, "hotel_key", "left_anti")
+        lines = delivery.where(F.isnotnull("hotel_key")).select(*_FEED_COLUMNS)
+        known = self._table.read_uncombined().where(F.isnotnull("hotel_id"))
+        new_ids = dense_ids(first_seen(lines, "hotel_key", "line_no"), "hotel_key", "hotel_id", known)
+        details = last_per_key(lines, ["hotel_key"], "line_no").withColumns(
+            {"first_year": F.lit(year), "last_year": F.lit(year)}
         )
-        new_ids = number_rows(newcomers, "line_no", "hotel_id", start=(last_id or 0) + 1)
-        details = last_per_key(
-            lines.select("hotel_key", "line_no", "name", "city", "stars"), ["hotel_key"], "line_no"
-        ).withColumns({"first_year": F.lit(year), "last_year": F.lit(year)})
-        self._table.merge(union_all([details, new_ids]).drop("line_no"), str(year))
+        self._table.merge(union_all([details, new_ids]).drop("line_no", "first_seen"), str(year))
 
     def read(self) -> DataFrame:
         """Read the dimension as of the last finished delivery."""
@@ -64,6 +59,7 @@ def upsert_hotel_dimension(
 ) -> DataFrame:
     """Merge the review feed year by year into the hotel dimension at `target`, and return that."""
     dimension = HotelDimension(spark, target or scratch_folder(spark, "hotel_dimension"))
-    for year, delivery in by_year(hotel_lines(Sources(spark, source_dir))):
+    lines = hotel_lines(Sources(spark, source_dir)).select(*_FEED_COLUMNS, "received_at")
+    for year, delivery in by_year(lines).items():
         dimension.merge(delivery, year)
     return dimension.read()

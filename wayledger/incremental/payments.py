@@ -47,6 +47,6 @@ def _latest(versions: DataFrame) -> DataFrame:
 def upsert_payments(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Merge the payment log year by year into the payments table at `target`, and return that."""
     payments = Payments(spark, target or scratch_folder(spark, "payments"))
-    for year, batch in by_year(Sources(spark, source_dir)["all_reserve"]):
+    for year, batch in by_year(Sources(spark, source_dir)["all_reserve"]).items():
         payments.merge(batch, str(year))
     return payments.read()

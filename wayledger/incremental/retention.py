@@ -89,6 +89,7 @@ def refresh_cohort_retention(
 ) -> DataFrame:
     """Refresh the retention report at `target` year by year, and return all its editions."""
     history = RetentionHistory(spark, target or scratch_folder(spark, "retention"))
-    for year, stays in by_year(guest_stays(Sources(spark, source_dir))):
-        history.refresh(stays, year)
+    stays = guest_stays(Sources(spark, source_dir)).select("guest_id", "stay_date", "received_at")
+    for year, batch in by_year(stays).items():
+        history.refresh(batch, year)
     return history.read()

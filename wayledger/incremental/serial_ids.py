@@ -43,12 +43,11 @@ class StayJournal:
         if self._table.has(str(batch)):
             return
         named = stays.withColumnsRenamed(_STAYS.renames).withColumn("batch", F.lit(batch))
-        checked = check(Candidates(named.select(*_STAYS.columns)), _STAYS, parents={})
+        offered = Candidates(named.select(*_STAYS.columns), distinct_keys=True)
+        checked = check(offered, _STAYS, parents={})
         (highest,) = self._table.read().agg(F.max("serial_id")).first()
-        accepted = F.isnull("reason")
-        numbered = number_rows(
-            checked.where(accepted), "source_id", "serial_id", start=(highest or 0) + 1
-        )
+        accepted, start = F.isnull("reason"), (highest or 0) + 1
+        numbered = number_rows(checked.where(accepted), ["source_id"], "serial_id", start)
         self._table.append(union_all([numbered, checked.where(~accepted)]), str(batch))
 
     def read(self) -> DataFrame:

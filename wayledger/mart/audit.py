@@ -2,67 +2,86 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions.measures import or_zero
 from wayledger.functions.text import upper_case
-from wayledger.mart.schema import LOAD_ORDER, Table
+from wayledger.mart.schema import Table
 from wayledger.mart.store import Mart
-from wayledger.operators.keys import broken_keys, orphans
+from wayledger.operators.id_sets import flag_members
 from wayledger.operators.reshape import union_all
 from wayledger.sources.feeds import Sources
 
-_MEASURES = ("offered", "loaded", "bad_keys", "orphans")
-
 
-def audit_mart(sources: Sources, mart: Mart) -> DataFrame:
-    """Give one row per table: what was `offered`, `loaded` and `dropped`, and what is wrong.
+class Outcome(NamedTuple):
+    """What a delivery `offered` a table, what of it was `loaded` and `dropped`, and what is wrong.
 
-    `bad_keys` counts rows with a repeated or null primary key, and `orphans` references without a
-    parent row. Both are 0 in a sound mart.
+    Over the whole table, `bad_keys` counts the rows whose primary key is null or repeats another's,
+    and `orphans` the references without a parent row. Both are 0 in a sound mart.
     """
-    loaded = {table.name: mart[table.name] for table in LOAD_ORDER}
-    counts = []
-    for table in LOAD_ORDER:
-        rows, name = loaded[table.name], F.lit(table.name)
-        counts.append(_tally(_offered(table, sources), name, "offered", F.lit(1)))
-        counts.append(_tally(rows, name, "loaded", F.lit(1)))
-        counts.append(_tally(broken_keys(rows, table.key), name, "bad_keys", F.col("row_count")))
-        children = {
-            child.name: loaded[child.name].select(column)
-            for child in LOAD_ORDER
-            for column, parent in child.foreign_keys.items()
-            if parent == table.name
-        }
-        if children:
-            dangling = orphans(rows.select(*table.key), children)
-            counts.append(_tally(dangling, F.col("table_name"), "orphans", F.col("row_count")))
-
-    load_order = F.array_position(F.lit(list(loaded)), F.col("table_name")).cast("int")
-    return (
-        union_all(counts)
-        .groupBy("table_name")
-        .agg(*(or_zero(F.sum(measure)).alias(measure) for measure in _MEASURES))
-        .withColumns({"load_order": load_order, "dropped": F.col("offered") - F.col("loaded")})
-        .select("table_name", "load_order", "offered", "loaded", "dropped", "bad_keys", "orphans")
-    )
 
+    offered: int
+    loaded: int
+    dropped: int
+    bad_keys: int
+    orphans: int
 
-def _tally(rows: DataFrame, table_name: Column, measure: str, amount: Column) -> DataFrame:
-    return rows.select(table_name.alias("table_name"), amount.cast("bigint").alias(measure))
+
+def audit_table(table: Table, sources: Sources, mart: Mart, delivery: str) -> Outcome:
+    """Measure one table after a delivery has been loaded into it and its parents."""
+    one = F.lit(1)
+    tallies = union_all(
+        [
+            _offered(table, sources).select(one.alias("offered")),
+            mart.table(table.name).read(delivery).select(one.alias("loaded")),
+            _with_orphans(table, mart).select(one.alias("stored"), "orphans"),
+            _sound_keys(table, mart),
+        ]
+    )
+    total = tallies.agg(*(or_zero(F.sum(name)).alias(name) for name in tallies.columns)).first()
+    return Outcome(
+        offered=total.offered,
+        loaded=total.loaded,
+        dropped=total.offered - total.loaded,
+        bad_keys=total.stored - total.sound_keys,
+        orphans=total.orphans,
+    )
 
 
 def _offered(table: Table, sources: Sources) -> DataFrame:
     """Give a row for everything in the sources that could have become a row of the table."""
     rows = sources[table.source]
-    identities = {
-        "hotels": F.col("hotel_key"),
-        "airline_company": F.col("airline"),
-        "planes": F.col("plane_id"),
-        "cars": F.col("listing_id"),
-        "car_rental_companies": upper_case(F.col("state")),
-    }
-    if table.name in identities:
-        return rows.select(identities[table.name]).distinct()
-    return rows.where(F.isnotnull("reviews")) if table.name == "rental_reviews" else rows
+    match table.name:
+        case "hotels":
+            return rows.select("hotel_key").distinct()
+        case "airline_company":
+            return rows.select("airline").distinct()
+        case "planes":
+            return rows.select("plane_id").distinct()
+        case "cars":
+            return rows.select("listing_id").distinct()
+        case "car_rental_companies":
+            return rows.select(upper_case(F.col("state"))).distinct()
+        case "rental_reviews":
+            return rows.where(F.isnotnull("reviews"))
+    return rows
+
+
+def _with_orphans(table: Table, mart: Mart) -> DataFrame:
+    """Add to each stored row the number of its references that are `orphans`."""
+    rows, orphans = mart[table.name], F.lit(0)
+    for column, parent in table.foreign_keys.items():
+        rows = flag_members(rows, column, mart.key_set(parent), f"in_{parent}")
+        orphans += (F.isnotnull(column) & ~F.col(f"in_{parent}")).cast("int")
+    return rows.withColumn("orphans", orphans)
+
+
+def _sound_keys(table: Table, mart: Mart) -> DataFrame:
+    """Give rows whose `sound_keys` add up to the table's distinct keys without a null."""
+    if len(table.key) == 1:
+        return mart.key_set(table.name).select(F.bit_count("mask").alias("sound_keys"))
+    distinct = mart[table.name].select(*table.key).dropna().distinct()
+    return distinct.select(F.lit(1).alias("sound_keys"))

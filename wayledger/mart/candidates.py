@@ -11,10 +11,11 @@ from wayledger.functions.text import digits_to_int, names_where
 from wayledger.functions.times import days_later, is_clock_time, parse_instant
 from wayledger.functions.verdicts import flight_score, rental_score
 from wayledger.mart import entities, schema
-from wayledger.mart.constraints import Candidates
+from wayledger.mart.constraints import Candidates, Faults
 from wayledger.mart.id_maps import IdMaps
 from wayledger.mart.schema import Table
 from wayledger.operators.dedup import first_per_key, last_per_key
+from wayledger.operators.id_sets import has_repeats
 from wayledger.operators.joins import lookup
 from wayledger.sources.feeds import Sources
 
@@ -26,7 +27,17 @@ def candidates_for(table: Table, sources: Sources, ids: IdMaps) -> Candidates:
     """Derive the rows offered to a table. Most tables take their source's rows as they are."""
     if table.name in _DERIVATIONS:
         return _DERIVATIONS[table.name](sources, ids)
-    return Candidates(_shaped(sources[table.source], table))
+    return as_delivered(table, sources)
+
+
+def as_delivered(table: Table, sources: Sources) -> Candidates:
+    """Offer a table the rows of its source unchanged."""
+    return _row_by_row(_shaped(sources[table.source], table), table, sources, faults={})
+
+
+def _row_by_row(rows: DataFrame, table: Table, sources: Sources, faults: Faults) -> Candidates:
+    """Offer one row per source row. Only if the source repeats an id are the rows compared."""
+    return Candidates(rows, faults, distinct_keys=not has_repeats(sources[table.source], *table.key))
 
 
 def _shaped(rows: DataFrame, table: Table, *evidence: str) -> DataFrame:
@@ -40,38 +51,39 @@ def _payments(sources: Sources, ids: IdMaps) -> Candidates:
 
 
 def _hotels(sources: Sources, ids: IdMaps) -> Candidates:
-    hotels = entities.hotels(sources).join(ids.hotels(), "hotel_key")
+    hotels = entities.hotels(sources).join(ids.hotels().new, "hotel_key")
     return Candidates(_shaped(hotels, schema.HOTELS, "hotel_key"), distinct_keys=True)
 
 
 def _rooms(sources: Sources, ids: IdMaps) -> Candidates:
-    rooms = lookup(sources["rooms"], ids.hotels(), "hotel_key", "left").withColumns(
+    rooms = lookup(sources["rooms"], ids.hotels().all, "hotel_key", "left").withColumns(
         {"room_no_text": F.col("room_no"), "room_no": digits_to_int(F.trim("room_no"))}
     )
     faults = {
         "room_no is not a number": F.isnotnull("room_no_text") & F.isnull("room_no"),
         "hotel_key is not in the feed": F.isnotnull("hotel_key") & F.isnull("hotel_id"),
     }
-    return Candidates(_shaped(rooms, schema.ROOMS, "room_no_text", "hotel_key"), faults)
+    rows = _shaped(rooms, schema.ROOMS, "room_no_text", "hotel_key")
+    return _row_by_row(rows, schema.ROOMS, sources, faults)
 
 
 def _hotel_reviews(sources: Sources, ids: IdMaps) -> Candidates:
     feed = sources["hotel_review_feed"].withColumn("date", parse_instant(F.col("review_date")))
-    reviews = lookup(feed, ids.hotels(), "hotel_key", "left")
+    reviews = lookup(feed, ids.hotels().all, "hotel_key", "left")
     rows = _shaped(reviews, schema.HOTEL_REVIEWS, "line_no", "hotel_key", "review_date")
     return Candidates(rows, first_by="line_no")
 
 
 def _airlines(sources: Sources, ids: IdMaps) -> Candidates:
     offices = entities.first_offices(sources, by="name")
-    airlines = lookup(ids.airlines(), offices, {"airline": "name"}, "left", match_nulls=True)
+    airlines = lookup(ids.airlines().new, offices, {"airline": "name"}, "left", match_nulls=True)
     return Candidates(_shaped(airlines, schema.AIRLINE_COMPANY), distinct_keys=True)
 
 
 def _planes(sources: Sources, ids: IdMaps) -> Candidates:
     legs = sources["flight_feed"].where(F.isnotnull("plane_id"))
     planes = first_per_key(legs, ["plane_id"], "flight_id")
-    owned = lookup(planes, ids.airlines(), "airline", "left", match_nulls=True)
+    owned = lookup(planes, ids.airlines().all, "airline", "left", match_nulls=True)
     return Candidates(_shaped(owned, schema.PLANES, "flight_id"), distinct_keys=True)
 
 
@@ -80,7 +92,8 @@ def _flights(sources: Sources, ids: IdMaps) -> Candidates:
         f"{name} is not a time of day": ~is_clock_time(F.col(name))
         for name in ("take_off", "landing")
     }
-    return Candidates(_shaped(sources["flight_feed"], schema.FLIGHTS), faults)
+    rows = _shaped(sources["flight_feed"], schema.FLIGHTS)
+    return _row_by_row(rows, schema.FLIGHTS, sources, faults)
 
 
 def _flight_reviews(sources: Sources, ids: IdMaps) -> Candidates:
@@ -90,14 +103,17 @@ def _flight_reviews(sources: Sources, ids: IdMaps) -> Candidates:
 
 def _car_companies(sources: Sources, ids: IdMaps) -> Candidates:
     offices = entities.first_offices(sources, by="state")
-    companies = lookup(ids.car_companies(), offices, "state", "left")
+    companies = lookup(ids.car_companies().new, offices, "state", "left")
     rows = companies.withColumn("country", F.lit(RENTAL_COUNTRY))
     return Candidates(_shaped(rows, schema.CAR_RENTAL_COMPANIES), distinct_keys=True)
 
 
 def _cars(sources: Sources, ids: IdMaps) -> Candidates:
     """Offer each car's own line, and the incomplete lines so that they show up as rejected."""
-    numbers = lookup(ids.cars(), ids.car_companies(), "state").drop("listing_id", "state")
+    companies = ids.car_companies().all.select("state", "car_company_id")
+    numbers = lookup(ids.cars().new, companies, "state").select(
+        F.col("first_seen").alias("line_no"), "car_id", "car_company_id"
+    )
     incomplete = F.col("missing_columns") != ""
     listings = (
         sources["vehicle_listings"]
@@ -112,13 +128,13 @@ def _cars(sources: Sources, ids: IdMaps) -> Candidates:
 
 def _rentals_with_car_ids(sources: Sources, ids: IdMaps) -> DataFrame:
     rentals = sources["rent_reservations"].withColumnRenamed("car_id", "listing_id")
-    return lookup(rentals, ids.cars().select("listing_id", "car_id"), "listing_id", "left")
+    return lookup(rentals, ids.cars().all.select("listing_id", "car_id"), "listing_id", "left")
 
 
 def _rentals(sources: Sources, ids: IdMaps) -> Candidates:
     rows = _shaped(_rentals_with_car_ids(sources, ids), schema.RENT_RESERVATIONS, "listing_id")
-    no_car = F.isnotnull("listing_id") & F.isnull("car_id")
-    return Candidates(rows, {"car_id has no complete listing": no_car})
+    faults = {"car_id has no complete listing": F.isnotnull("listing_id") & F.isnull("car_id")}
+    return _row_by_row(rows, schema.RENT_RESERVATIONS, sources, faults)
 
 
 def _rental_reviews(sources: Sources, ids: IdMaps) -> Candidates:

@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions.measures import does_not_fit
-from wayledger.functions.text import names_where
 from wayledger.mart.schema import Table
 from wayledger.operators.dedup import first_per_key
-from wayledger.operators.joins import flag_known, lookup
+from wayledger.operators.id_sets import flag_members, id_set
+from wayledger.operators.joins import flag_known
 from wayledger.operators.keys import broken_keys
 
 Faults = dict[str, Column]
+# Stands between the reasons of a row that has several.
+REASON_SEPARATOR = "; "
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class Candidates:
 
     `faults` are the table's own reasons for rejection, each with its condition. Rows that share a
     primary key are all rejected, unless `first_by` names the order in which the first one wins.
-    `distinct_keys` says that there are no such rows by construction, which saves looking for them.
+    `distinct_keys` says that there are known to be no such rows, which saves looking for them.
     """
 
     rows: DataFrame
@@ -37,37 +39,55 @@ class Candidates:
     distinct_keys: bool = False
 
 
-def check(candidates: Candidates, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+def check(
+    candidates: Candidates,
+    table: Table,
+    parents: Mapping[str, DataFrame],
+    loaded: DataFrame | None = None,
+) -> DataFrame:
     """Add `reason` to the candidates: all that is wrong with a row, or null if it is accepted.
 
-    `parents` holds the distinct keys of each parent table that references are checked against.
+    `parents` holds the id set of each parent table that references are checked against. `loaded`
+    are the rows that the table already has, if any; their keys are taken.
     """
-    rows, key_faults = _check_keys(candidates.rows, table, parents)
-    rows = rows.withColumn("reason", _reason(key_faults))
+    rows, key_faults = _check_references(candidates.rows, table, parents)
+    if loaded is not None:
+        rows = _flag_taken(rows, table, loaded, "_taken")
+        key_faults["key is already loaded"] = F.col("_taken")
+    if not (candidates.distinct_keys or candidates.first_by):
+        repeated = broken_keys(candidates.rows, table.key).select(*table.key)
+        rows = flag_known(rows, table.key, repeated, "_repeated")
+        key_faults["key is repeated"] = F.col("_repeated")
+    rows = rows.select(*candidates.rows.columns, _reason(key_faults))
     if candidates.first_by:
         rows = _keep_first(rows, table, candidates.first_by)
-    elif not candidates.distinct_keys:
-        rows = _reject_repeated(rows, candidates.rows, table)
-    reasons = F.concat_ws("; ", _reason(candidates.faults | _value_faults(table)), "reason")
-    return rows.select(*candidates.rows.columns, F.nullif(reasons, F.lit("")).alias("reason"))
+    reason = _reason(candidates.faults | _value_faults(table), F.col("reason"))
+    return rows.select(*candidates.rows.columns, reason)
 
 
-def _reason(faults: Faults) -> Column:
-    return F.nullif(names_where(faults, "; "), F.lit(""))
+def _reason(faults: Faults, *earlier: Column) -> Column:
+    found = (F.when(applies, fault) for fault, applies in faults.items())
+    return F.nullif(F.concat_ws(REASON_SEPARATOR, *found, *earlier), F.lit("")).alias("reason")
 
 
-def _check_keys(
+def _check_references(
     rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, Faults]:
-    faults = {f"{name} is missing": F.col(name).isNull() for name in table.key}
+    faults = {f"{name} is missing": F.isnull(name) for name in table.key}
     for name, parent in table.foreign_keys.items():
         if parent in parents:
             known = f"_known_{name}"
-            rows = flag_known(rows, name, parents[parent], known)
-            faults[f"{name} is not in {parent}"] = F.col(name).isNotNull() & ~F.col(known)
+            rows = flag_members(rows, name, parents[parent], known)
+            faults[f"{name} is not in {parent}"] = F.isnotnull(name) & ~F.col(known)
     return rows, faults
 
 
+def _flag_taken(rows: DataFrame, table: Table, loaded: DataFrame, flag: str) -> DataFrame:
+    if len(table.key) == 1:
+        return flag_members(rows, *table.key, id_set(loaded, *table.key), flag)
+    return flag_known(rows, table.key, loaded.select(*table.key), flag)
+
+
 def _value_faults(table: Table) -> Faults:
     faults = {}
     for column in table.fields:
@@ -85,14 +105,3 @@ def _keep_first(rows: DataFrame, table: Table, order: str) -> DataFrame:
     """Keep the first row of each sound key. Rows with a broken key stay, to be rejected singly."""
     apart = rows.withColumn("_apart", F.when(F.col("reason").isNotNull(), F.col(order)))
     return first_per_key(apart, [*table.key, "_apart"], order)
-
-
-def _reject_repeated(rows: DataFrame, offered: DataFrame, table: Table) -> DataFrame:
-    """Reject rows that share a key. Usually none do, and then only the keys are shuffled."""
-    repeated = broken_keys(offered, table.key).where(~F.col("has_null"))
-    if repeated.isEmpty():
-        return rows
-    marked = repeated.select(*table.key, F.lit("key is repeated").alias("_repeated"))
-    return lookup(rows, marked, table.key, "left").withColumn(
-        "reason", F.nullif(F.concat_ws("; ", "reason", "_repeated"), F.lit(""))
-    )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from wayledger.functions.text import digits_to_int, is_missing, upper_case
 from wayledger.operators.dedup import first_per_key
 from wayledger.operators.joins import lookup
-from wayledger.operators.ranking import dense_ids, number_rows
 from wayledger.sources.feeds import Sources
 
 HOTEL_DETAILS = ("name", "address", "city", "province", "country", "postal_code")
@@ -47,11 +46,6 @@ def hotels(sources: Sources) -> DataFrame:
     return first_per_key(lines, ["hotel_key"], "line_no").drop("line_no")
 
 
-def hotel_ids(sources: Sources) -> DataFrame:
-    """Map each `hotel_key` to a `hotel_id` from 1 to n, in order of first appearance."""
-    return dense_ids(hotel_lines(sources), "hotel_key", "line_no", "hotel_id")
-
-
 def located_stays(sources: Sources) -> DataFrame:
     """Give the stays in known rooms of known hotels, with the columns of both."""
     rooms = lookup(sources["rooms"], hotels(sources), "hotel_key")
@@ -72,11 +66,6 @@ def cars(sources: Sources) -> DataFrame:
     return first.withColumn("state", upper_case(F.col("state")))
 
 
-def car_ids(cars: DataFrame) -> DataFrame:
-    """Add to the cars a `car_id` from 1 to n, in the order of their lines."""
-    return number_rows(cars, "line_no", "car_id")
-
-
 def first_offices(sources: Sources, by: str) -> DataFrame:
     """Give the first line of the address list for each company `name` or each `state`."""
     return first_per_key(sources["company_addresses"], [by], "line_no").drop("line_no")

@@ -3,58 +3,68 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from wayledger.mart import entities
-from wayledger.operators.ranking import dense_ids
-from wayledger.sources.catalog import Database
+from wayledger.mart.schema import ID_MAPS
+from wayledger.mart.store import Mart
+from wayledger.operators.ranking import dense_ids, first_seen
 from wayledger.sources.feeds import Sources
+from wayledger.threads import Once
+
+
+class IdMap(NamedTuple):
+    """The ids of `all` keys so far, and those of the keys that are `new` in this delivery."""
+
+    all: DataFrame
+    new: DataFrame
 
 
 class IdMaps:
-    """Id mappings, each written to the mart as a table when it is first needed.
+    """Id mappings, each a table of the mart to which a delivery adds its new keys when first needed.
 
-    Parents and children then read the same stored ids, also when a load is resumed, and users can
-    trace an id back to the supplier's key. Loads in several threads may share one instance.
+    Parents and children thus read the same stored ids, also when a load is resumed, an id never
+    changes, and users can trace it back to the supplier's key. Threads may share one instance.
     """
 
-    def __init__(self, database: Database, sources: Sources):
-        self._database = database
+    def __init__(self, sources: Sources, mart: Mart, delivery: str):
         self._sources = sources
-        self._locks: dict[str, Lock] = {}
-        self._maps: dict[str, DataFrame] = {}
-
-    def hotels(self) -> DataFrame:
-        """Map `hotel_key` to `hotel_id`."""
-        return self._stored("hotel_id_map", lambda: entities.hotel_ids(self._sources))
-
-    def airlines(self) -> DataFrame:
-        """Map `airline`, null included, to `airline_company_id`."""
-        feed = self._sources["flight_feed"]
-        return self._stored(
-            "airline_id_map", lambda: dense_ids(feed, "airline", "flight_id", "airline_company_id")
-        )
-
-    def cars(self) -> DataFrame:
-        """Map `listing_id` to `car_id`, with the `line_no` and `state` of the car's listing."""
-
-        def number() -> DataFrame:
-            cars = entities.cars(self._sources)
-            return entities.car_ids(cars.select("listing_id", "line_no", "state"))
-
-        return self._stored("car_id_map", number)
-
-    def car_companies(self) -> DataFrame:
-        """Map each `state` that has a car to `car_company_id`."""
-        return self._stored(
-            "car_company_id_map",
-            lambda: dense_ids(self.cars(), "state", "line_no", "car_company_id"),
-        )
-
-    def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        with self._locks.setdefault(name, Lock()):
-            if name not in self._maps:
-                self._maps[name] = self._database.publish(name, build(), "initial")
-            return self._maps[name]
+        self._mart = mart
+        self._delivery = delivery
+        self._maps: Once[IdMap] = Once()
+
+    def hotels(self) -> IdMap:
+        """Map `hotel_key` to `hotel_id`, in the order of the hotels' first lines."""
+        lines = entities.hotel_lines(self._sources)
+        return self._map("hotel_id_map", lambda: first_seen(lines, "hotel_key", "line_no"))
+
+    def airlines(self) -> IdMap:
+        """Map `airline`, null included, to `airline_company_id`, in the order of first flights."""
+        legs = self._sources["flight_feed"]
+        return self._map("airline_id_map", lambda: first_seen(legs, "airline", "flight_id"))
+
+    def cars(self) -> IdMap:
+        """Map `listing_id` to `car_id`, with the line (`first_seen`) and `state` of its listing."""
+
+        def keys() -> DataFrame:
+            cars = entities.cars(self._sources).withColumnRenamed("line_no", "first_seen")
+            return cars.select("listing_id", "first_seen", "state")
+
+        return self._map("car_id_map", keys)
+
+    def car_companies(self) -> IdMap:
+        """Map each `state` that has a car to `car_company_id`, in the order of their first cars."""
+        cars = self.cars().new
+        return self._map("car_company_id_map", lambda: first_seen(cars, "state", "first_seen"))
+
+    def _map(self, name: str, keys: Callable[[], DataFrame]) -> IdMap:
+        def extend() -> IdMap:
+            table = self._mart.table(name)
+            if not table.has(self._delivery):
+                key, *_, id_column = ID_MAPS[name]
+                table.append(dense_ids(keys(), key, id_column, known=table.read()), self._delivery)
+            return IdMap(table.read(), table.read(self._delivery))
+
+        return self._maps.get(name, extend)

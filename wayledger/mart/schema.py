@@ -303,6 +303,20 @@ LOAD_ORDER = (
 )
 TABLES = {table.name: table for table in LOAD_ORDER}
 
+# The tables that map a source's own key, their first column, to a dense id, their last. Ids are
+# given in the order of `first_seen`, the line or flight that brought the key.
+ID_MAPS = {
+    "hotel_id_map": {"hotel_key": "string", "first_seen": "bigint", "hotel_id": "bigint"},
+    "airline_id_map": {"airline": "string", "first_seen": "bigint", "airline_company_id": "bigint"},
+    "car_company_id_map": {"state": "string", "first_seen": "bigint", "car_company_id": "bigint"},
+    "car_id_map": {
+        "listing_id": "bigint",
+        "first_seen": "bigint",
+        "state": "string",
+        "car_id": "bigint",
+    },
+}
+
 
 def landing_fields() -> dict[tuple[str, str], Field]:
     """Give the mart column that each (source, column) is stored in."""

@@ -1,21 +1,16 @@
-"""The stored mart, and the loader that fills it."""
+"""The stored mart."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from threading import Lock
-
 from pyspark.sql import DataFrame, SparkSession
 
-from wayledger.mart.candidates import candidates_for
-from wayledger.mart.constraints import check
-from wayledger.mart.id_maps import IdMaps
-from wayledger.mart.schema import TABLES, Table
+from wayledger.mart.schema import ID_MAPS, TABLES
+from wayledger.operators.id_sets import id_set
 from wayledger.operators.reshape import union_all
 from wayledger.sources.catalog import CheckedTable, Database
-from wayledger.sources.feeds import Sources, id_column
-
-_BATCH = "initial"
+from wayledger.sources.files import FileSystem
+from wayledger.sources.scratch import materialize
+from wayledger.threads import Once
 
 
 class Mart:
@@ -25,58 +20,43 @@ class Mart:
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.database = Database(spark, location, database)
-        self._tables: dict[str, CheckedTable] = {}
-        self._lock = Lock()
+        self._tables: Once[CheckedTable] = Once()
+        self._key_sets: Once[DataFrame] = Once()
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, database: str | None = None) -> Mart:
+        """Open a mart for reading and register its tables, refusing one that isn't fully loaded."""
+        if not FileSystem(spark, location).exists(location):
+            raise FileNotFoundError(f"there is no mart at {location}")
+        mart = cls(spark, location, database)
+        mart.create_tables()
+        if mart.unfinished_deliveries() or not mart.table("guests").batches():
+            raise ValueError(f"the load of the mart at {location} isn't finished")
+        return mart
+
+    def create_tables(self) -> None:
+        """Put all tables and id mappings into the catalog, with whatever rows they have."""
+        for name in (*TABLES, *ID_MAPS):
+            self.table(name)
 
     def table(self, name: str) -> CheckedTable:
         """Open a table, creating it with its declared types if it doesn't exist."""
-        with self._lock:
-            if name not in self._tables:
-                self._tables[name] = CheckedTable(self.database, name, TABLES[name].columns)
-            return self._tables[name]
+        columns = ID_MAPS.get(name) or TABLES[name].columns
+        return self._tables.get(name, lambda: CheckedTable(self.database, name, columns))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def rejects(self) -> DataFrame:
-        """Read the rejected rows of all tables: `table_name`, `reason` and the JSON `record`."""
-        return union_all(self.table(name).rejects() for name in TABLES)
-
-
-class Loader:
-    """Loads one delivery of the sources into a mart. A table that is loaded is left alone."""
-
-    def __init__(self, sources: Sources, mart: Mart):
-        self._sources = sources
-        self._mart = mart
-        self._ids = IdMaps(mart.database, sources)
+    def key_set(self, name: str) -> DataFrame:
+        """Give the id set of a table's one-column key. It is built once for all its children."""
+        state = (name, *self.table(name).batches())
+        return self._key_sets.get(state, lambda: materialize(id_set(self[name], *TABLES[name].key)))
 
-    def load_after_parents(self, table: Table) -> DataFrame:
-        """Load a table, checking its references against the parents loaded before it."""
-        parents = table.foreign_keys.values()
-        return self._load(table, {p: self._mart[p].select(*TABLES[p].key) for p in parents})
-
-    def load_alone(self, table: Table) -> DataFrame:
-        """Load a table without its parents, checking its references against their raw sources."""
-        return self._load(table, source_parents(table, self._sources))
-
-    def _load(self, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-        stored = self._mart.table(table.name)
-        if not stored.has(_BATCH):
-            candidates = candidates_for(table, self._sources, self._ids)
-            stored.append(check(candidates, table, parents), _BATCH)
-        return stored.read()
-
-
-def source_parents(table: Table, sources: Sources) -> dict[str, DataFrame]:
-    """Give the distinct keys of a table's parents as the raw sources have them.
+    def rejects(self, delivery: str | None = None) -> DataFrame:
+        """Read the rejected rows of all tables: `table_name`, `reason` and the JSON `record`."""
+        return union_all(self.table(name).rejects(delivery) for name in TABLES)
 
-    Parents that a load derives (hotels, cars, planes, companies) are left out: a child gets their
-    ids from the same derivation.
-    """
-    parents = (TABLES[name] for name in table.foreign_keys.values())
-    return {
-        parent.name: sources[parent.source].select(*parent.key).distinct()
-        for parent in parents
-        if parent.key == (id_column(parent.source),)
-    }
+    def unfinished_deliveries(self) -> set[str]:
+        """Name the deliveries that some tables have and others lack."""
+        batches = [set(self.table(name).batches()) for name in TABLES]
+        return set.union(*batches) - set.intersection(*batches)

@@ -6,7 +6,7 @@ from math import log
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.models.training import fit_and_store, held_out, model_folder, report_quality
@@ -39,8 +39,15 @@ def ticket_price_model(
     tickets = materialize(tickets)
     priced = F.col("prices") > 0
     learning = priced & ~F.col("held_out")
-    examples = _with_features(tickets.where(learning)).withColumn("label", F.log("prices"))
-    regression = LinearRegression(regParam=0.005, solver="l-bfgs", maxIter=30, tol=1e-4)
+    # Tickets with the same traits are one weighted example, which leaves least squares unchanged.
+    examples = _hashed(
+        tickets.where(learning)
+        .groupBy(*(trait.alias(name) for name, trait in _traits().items()))
+        .agg(F.avg(F.log("prices")).alias("label"), F.count("*").alias("tickets"))
+    )
+    regression = LinearRegression(
+        weightCol="tickets", regParam=0.005, solver="l-bfgs", maxIter=30, tol=1e-4
+    )
     model = fit_and_store(regression, examples, target)
     predictions = _predict(model, tickets).select("ticket_id", "held_out", "prices", "predicted")
 
@@ -60,27 +67,27 @@ def price_tickets(tickets: DataFrame, target: str) -> DataFrame:
     return _predict(LinearRegressionModel.load(model_folder(target)), tickets)
 
 
-def _with_features(tickets: DataFrame) -> DataFrame:
+def _traits() -> dict[str, Column]:
     duration = F.col("duration")
     hours = F.when((duration > 0) & (duration <= _LONGEST_FLIGHT), duration)
-    derived = {
+    given = {name: F.col(name) for name in ("classes", "airline", "departure", "destination_city")}
+    return given | {
         "route": F.concat_ws(" > ", "departure", "destination_city"),
         "flight_year": F.year("flight_date").cast("string"),
         "flight_month": F.month("flight_date").cast("string"),
         "hours_unknown": hours.isNull(),
         "log_hours": F.log1p(hours),
     }
-    hasher = FeatureHasher(
-        inputCols=["classes", "airline", "departure", "destination_city", *derived],
-        outputCol="features",
-        numFeatures=_CATEGORY_SLOTS,
-    )
-    return hasher.transform(tickets.withColumns(derived))
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(_traits()), outputCol="features")
+    return hasher.setNumFeatures(_CATEGORY_SLOTS).transform(rows)
 
 
 def _predict(model: LinearRegressionModel | None, tickets: DataFrame) -> DataFrame:
     if model is None:
         return tickets.withColumn("predicted", F.lit(_LOWEST_FARE))
     in_range = F.least(F.greatest("prediction", F.lit(log(_LOWEST_FARE))), F.lit(log(_HIGHEST_FARE)))
-    estimated = model.transform(_with_features(tickets))
+    estimated = model.transform(_hashed(tickets.withColumns(_traits())))
     return estimated.select(*tickets.columns, F.exp(in_range).alias("predicted"))

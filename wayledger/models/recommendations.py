@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wayledger.analytics.bookings import guest_stays
 from wayledger.models.training import model_folder, report_quality
 from wayledger.operators.joins import lookup
-from wayledger.operators.ranking import number_rows, top_per_group
+from wayledger.operators.ranking import number_in_groups, top_per_group
 from wayledger.operators.reshape import union_all
 from wayledger.sources.feeds import Sources
 from wayledger.sources.scratch import materialize, scratch_folder
@@ -66,11 +66,6 @@ def _everyone() -> Column:
     return F.array(F.lit(None).cast("string"))
 
 
-def _tie_break() -> Column:
-    """Order hotels of equal score by 31 bits of a hash, which fit beside a count in one integer."""
-    return F.shiftrightunsigned(F.xxhash64("hotel_key"), 33)
-
-
 def _guest_hotel_pairs(sources: Sources, year: int) -> DataFrame:
     """Count each guest's `stays` per hotel before `year`; 0 marks a hotel first tried during it."""
     earlier = F.when(F.col("stay_date") < date(year, 1, 1), F.col("stay_date"))
@@ -102,9 +97,8 @@ def _rankings(guests: DataFrame, visits: DataFrame) -> DataFrame:
         .select(audience, "hotel_key")
         .groupBy("audience", "hotel_key")
         .agg(F.count("*").alias("visitors"))
-        .withColumn("order", _tie_break() - F.shiftleft("visitors", 31))
     )
-    ranked = number_rows(counts, "order", "rank", start=0, within=["audience"])
+    ranked = number_in_groups(counts, ["audience"], [F.desc("visitors"), "hotel_key"], "rank", 0)
     share = F.col("visitors") / (F.col("members") + _SHRINKAGE)
     score = F.when(F.isnull("audience"), share - 1).otherwise(share)
     return lookup(ranked, sizes, "audience", match_nulls=True).select(
@@ -133,8 +127,7 @@ def _best_unvisited(
         .agg(F.max("score").alias("score"), F.max("stays").alias("stays"))
         .where(F.isnull("stays"))
     )
-    order = [F.desc("score"), _tie_break().asc(), F.asc("hotel_key")]
-    best = top_per_group(unvisited, ["guest_id"], order, places)
+    best = top_per_group(unvisited, ["guest_id"], [F.desc("score"), F.asc("hotel_key")], places)
     return best.select("guest_id", "place", "hotel_key", "score")
 
 

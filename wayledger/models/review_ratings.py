@@ -33,10 +33,11 @@ def review_rating_model(
         .where(~is_missing(text) & ~is_blank(text))
         .select("line_no", held_out("line_no"), rating, text)
     )
+    # Training and predicting take several passes, and the texts need to be split only once.
+    reviews = materialize(_word_shares(reviews).select("line_no", "held_out", "rating", "features"))
     learning = ~F.col("held_out") & F.isnotnull("rating")
     regression = LinearRegression(labelCol="rating", regParam=0.05, solver="l-bfgs", tol=1e-4)
-    model = fit_and_store(regression, _word_shares(reviews.where(learning)), target)
-    predictions = materialize(_predict(model, reviews).drop("review_text"))
+    predictions = _predict(fit_and_store(regression, reviews.where(learning), target), reviews)
 
     usual = predictions.where(learning).select(F.avg("rating").cast("double")).scalar()
     tested = predictions.where(F.col("held_out") & F.isnotnull("rating"))
@@ -51,22 +52,24 @@ def review_rating_model(
 
 def rate_reviews(reviews: DataFrame, target: str) -> DataFrame:
     """Add the stored model's `predicted` rating to rows with a `review_text`."""
-    return _predict(LinearRegressionModel.load(model_folder(target)), reviews)
+    return _predict(LinearRegressionModel.load(model_folder(target)), _word_shares(reviews))
 
 
 def _word_shares(reviews: DataFrame) -> DataFrame:
+    """Add `features`: the share that each word has of the `review_text`."""
     text = F.coalesce("review_text", F.lit(""))
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\s\p{P}]+"),
         HashingTF(inputCol="words", outputCol="counts", numFeatures=_WORD_SLOTS),
         Normalizer(inputCol="counts", outputCol="features", p=1.0),
     ]
-    return PipelineModel(stages).transform(reviews.withColumn("text", text))
+    shares = PipelineModel(stages).transform(reviews.withColumn("text", text))
+    return shares.select(*reviews.columns, "features")
 
 
 def _predict(model: LinearRegressionModel | None, reviews: DataFrame) -> DataFrame:
+    kept = reviews.drop("features").columns
     if model is None:
-        return reviews.withColumn("predicted", F.lit((_LOWEST + _HIGHEST) / 2))
+        return reviews.select(*kept, F.lit((_LOWEST + _HIGHEST) / 2).alias("predicted"))
     on_scale = F.least(F.greatest("prediction", F.lit(_LOWEST)), F.lit(_HIGHEST))
-    estimated = model.transform(_word_shares(reviews))
-    return estimated.select(*reviews.columns, on_scale.alias("predicted"))
+    return model.transform(reviews).select(*kept, on_scale.alias("predicted"))

@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.analytics.bookings import guest_stays, stay_profiles
@@ -41,7 +41,10 @@ def rfm_segments(
         StandardScaler(inputCol="measures", outputCol="features", withMean=True),
         KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment"),
     ]
-    segmented = _assign(fit_and_store(Pipeline(stages=stages), _points(profiles), target), profiles)
+    # Spark's k-means fails unless there are two different points.
+    (varied,) = profiles.agg(F.min(_measures()) != F.max(_measures())).first()
+    model = fit_and_store(Pipeline(stages=stages), _points(profiles), target) if varied else None
+    segmented = _assign(model, profiles)
     means = (F.avg(name).cast("double").alias(f"mean_{name}") for name in _MEASURES)
     report_quality(segmented.groupBy("segment").agg(F.count("*").alias("guests"), *means), target)
     return segmented
@@ -52,10 +55,13 @@ def segment_guests(profiles: DataFrame, target: str) -> DataFrame:
     return _assign(PipelineModel.load(model_folder(target)), profiles)
 
 
-def _points(profiles: DataFrame) -> DataFrame:
+def _measures() -> Column:
     spend = F.log1p(F.greatest("monetary", F.lit(0)))
-    measures = F.array(F.col("recency").cast("double"), F.log("frequency"), spend)
-    return profiles.withColumn("measures", array_to_vector(measures))
+    return F.array(F.col("recency").cast("double"), F.log("frequency"), spend)
+
+
+def _points(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("measures", array_to_vector(_measures()))
 
 
 def _assign(model: PipelineModel | None, profiles: DataFrame) -> DataFrame:

@@ -1,70 +1,117 @@
-"""Join each row to the latest event of its key up to the row's time, without pairing them all."""
+"""Join each row to the latest event of its key up to the row's time, without pairing them all.
+
+Both joins take `rows` and `events` with the columns `keys` and `time`, and add to each row the
+struct `name`: the event's time and then its one other column, whose highest value breaks ties. It
+is null without such an event, and a null key or time matches nothing.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayledger.functions.times import minute_number
 from wayledger.operators.joins import lookup
 from wayledger.operators.reshape import union_all
 
+# The most rows and events of one key that are left to a single task.
+_LIGHT_KEY_ROWS = 10_000
+
 
-def as_of_join(
-    rows: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    name: str,
-    *,
-    period: int | None = None,
+def as_of_day(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str
 ) -> DataFrame:
-    """Add the struct `name`: the latest event with the row's keys at or before the row's `time`.
+    """Join as of a date. A key's timeline has one entry per day, however many rows it has."""
+    timeline = _timeline(rows, events, keys, time, name)
+    return _answer(rows, timeline.withColumn(name, _latest(name, keys, [time])), keys, time, name)
 
-    Both inputs have the columns `keys` and `time`. The struct holds the event's time and then its
-    other columns, whose highest values break ties. It is null without such an event, and a null
-    key or time matches nothing.
 
-    Both sides are reduced to one entry per key and time before they are sorted, which bounds a
-    key's timeline when `time` is a date. For finer times, pass integers and a `period` in the same
-    unit: each period of a key is then sorted in a task of its own.
+def as_of_instant(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str
+) -> DataFrame:
+    """Join as of a timestamp without a zone, where nothing bounds a key's timeline.
+
+    The keys are counted first. If all are light, one sort by key does it. Otherwise timelines are
+    cut into minutes, which are sorted in separate tasks.
     """
+    sizes = union_all(side.select(*keys) for side in (rows, events)).dropna().groupBy(*keys).count()
+    if sizes.where(F.col("count") > _LIGHT_KEY_ROWS).isEmpty():
+        return _by_key(rows, events, keys, time, name)
+    return _by_minute(rows, events, keys, time, name)
+
+
+def _by_key(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str
+) -> DataFrame:
     point = [*keys, time]
-    details = [column for column in events.columns if column not in point]
+    event = F.struct(time, _value_column(events, point)).alias(name)
+    entries = union_all(
+        [rows.withColumn("_asked", F.lit(True)), events.dropna(subset=point).select(*point, event)]
+    )
+    # Rows that can't match weren't counted, so they are scattered rather than sorted together.
+    apart = F.when(reduce(or_, map(F.isnull, point)), F.xxhash64(*rows.columns))
+    latest = _latest(name, [*keys, apart], [time, F.asc_nulls_first("_asked")])
+    return entries.withColumn(name, latest).where("_asked").select(*rows.columns, name)
+
+
+def _by_minute(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str
+) -> DataFrame:
+    """Carry events forward inside each minute, and each minute's last one into later minutes."""
+    piece = [*keys, "_minute"]
+    timeline = _timeline(rows, events, keys, time, name)
+    timeline = timeline.withColumn("_minute", minute_number(F.col(time)))
+    carried = (
+        timeline.groupBy(*piece)
+        .agg(F.max(name).alias(name))
+        .select(*piece, _latest(name, keys, ["_minute"], until=-1).alias(name))
+    )
+    # A carried event has no time of its own on the timeline, so it sorts before the whole minute.
+    filled = union_all([timeline, carried]).withColumn(name, _latest(name, piece, [time]))
+    return _answer(rows, filled, keys, time, name)
+
+
+def _timeline(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str
+) -> DataFrame:
+    """Reduce both sides to one entry per key and time: whether a row `_asked`, and the event."""
+    point = [*keys, time]
+    value = _value_column(events, point)
     entries = union_all(
         [
             rows.select(*point, F.lit(True).alias("_asked")),
-            events.select(*point, F.struct(time, *details).alias(name)),
+            events.withColumn("_happened", F.lit(True)),
         ]
     )
-    timeline = (
+    event = F.when(F.col("_happened"), F.struct(time, value))
+    return (
         entries.dropna(subset=point)
         .groupBy(*point)
-        .agg(F.max("_asked").alias("_asked"), F.max(name).alias(name))
+        .agg(*(F.max(column).alias(column) for column in ("_asked", "_happened", value)))
+        .select(*point, "_asked", event.alias(name))
     )
-    if period is None:
-        answers = timeline.withColumn(name, _latest(name, keys, time))
-    else:
-        answers = _fill_by_period(timeline, keys, time, name, period)
-    return lookup(rows, answers.where("_asked").select(*point, name), point, "left")
 
 
-def _latest(event: str, keys: Sequence[str], order: str, until: int = Window.currentRow) -> Column:
-    window = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, until)
-    return F.last(event, ignorenulls=True).over(window)
+def _answer(
+    rows: DataFrame, timeline: DataFrame, keys: Sequence[str], time: str, name: str
+) -> DataFrame:
+    point = [*keys, time]
+    return lookup(rows, timeline.where("_asked").select(*point, name), point, "left")
 
 
-def _fill_by_period(
-    timeline: DataFrame, keys: Sequence[str], time: str, name: str, period: int
-) -> DataFrame:
-    """Carry events forward inside each period, and each period's last one into later periods."""
-    block = [*keys, "_period"]
-    timeline = timeline.withColumn("_period", F.col(time) - F.pmod(time, F.lit(period)))
-    carried = (
-        timeline.groupBy(*block)
-        .agg(F.max(name).alias(name))
-        .select(*block, _latest(name, keys, "_period", until=-1).alias("_carried"))
-    )
-    filled = F.coalesce(_latest(name, block, time), "_carried")
-    return timeline.join(carried, block, "left").withColumn(name, filled)
+def _latest(
+    event: str, keys: Sequence[str | Column], order: Sequence[str | Column], until: int = 0
+) -> Column:
+    window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
+    return F.max(event).over(window)
+
+
+def _value_column(events: DataFrame, point: Sequence[str]) -> str:
+    others = [column for column in events.columns if column not in point]
+    if len(others) != 1:
+        raise ValueError(f"events need one column beside their keys and time, got {others}")
+    return others[0]

@@ -6,14 +6,13 @@ most one step.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.operators.joins import lookup, replace_keys
-from wayledger.operators.reshape import as_rows, union_all
-from wayledger.sources.scratch import materialize
+from wayledger.operators.reshape import as_rows
+from wayledger.sources.scratch import materialize, scratch_folder
+from wayledger.sources.tables import StoredTable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,24 +68,31 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
     `first_hop` the smallest node that such a path visits first. Only the pairs that the previous
     step found are extended, each once, so paths are never enumerated.
     """
-    pair = ["source", "target"]
-    edges = materialize(edges.toDF(*pair).where(F.col("source") != F.col("target")).distinct())
-    onward = edges.toDF("target", "beyond")
-    found = [edges.withColumns({"hops": F.lit(1), "first_hop": F.col("target")})]
-    for hops in count(2):
+    spark, pair = edges.sparkSession, ["source", "target"]
+    direct = (
+        edges.toDF(*pair)
+        .where(F.col("source") != F.col("target"))
+        .distinct()
+        .withColumns({"hops": F.lit(1), "first_hop": F.col("target")})
+    )
+    found = StoredTable(spark, scratch_folder(spark, "hops"), direct.schema)
+    steps = [found.append(direct, "1")]
+    frontier = found.read(steps)
+    onward = frontier.select(*pair).toDF("target", "beyond")
+    while not frontier.isEmpty():
+        hops = len(steps) + 1
         extended = (
-            found[-1]
-            .join(onward, "target")
+            frontier.join(onward, "target")
             .where(F.col("source") != F.col("beyond"))
             .select("source", "beyond", F.col("hops") + 1, "first_hop")
-            .toDF(*pair, "hops", "first_hop")
         )
-        frontier = materialize(
-            union_all([*found, extended])
+        new_pairs = (
+            found.read(steps)
+            .union(extended)
             .groupBy(*pair)
             .agg(F.min("hops").alias("hops"), F.min("first_hop").alias("first_hop"))
             .where(F.col("hops") == hops)
         )
-        if frontier.isEmpty():
-            return union_all(found)
-        found.append(frontier)
+        steps.append(found.append(new_pairs, str(hops)))
+        frontier = found.read(steps[-1:])
+    return found.read(steps)

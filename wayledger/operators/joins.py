@@ -31,18 +31,18 @@ def lookup(
     hidden = {theirs: f"_key_{theirs}" for theirs in on.values()}
     conditions = []
     for ours, theirs in on.items():
-        key = F.coalesce(hidden[theirs], hidden[theirs])
+        key = F.greatest(hidden[theirs], hidden[theirs])
         conditions.append(F.col(ours).eqNullSafe(key) if match_nulls else F.col(ours) == key)
     return rows.join(table.withColumnsRenamed(hidden), conditions, how).drop(*hidden.values())
 
 
-def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Add the never-null column `flag`: is the value of `column` among `keys`?
+def flag_known(rows: DataFrame, columns: Sequence[str], keys: DataFrame, flag: str) -> DataFrame:
+    """Add the never-null column `flag`: are the values of `columns` a row of `keys`?
 
-    `keys` has one column and holds no value twice.
+    `keys` has as many columns, in the same order, and holds no row twice.
     """
-    marked = keys.toDF(column).withColumn(flag, F.lit(True))
-    return lookup(rows, marked, column, "left").withColumn(flag, F.col(flag).isNotNull())
+    marked = keys.toDF(*columns).withColumn(flag, F.lit(True))
+    return lookup(rows, marked, columns, "left").withColumn(flag, F.isnotnull(flag))
 
 
 def replace_keys(

@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.operators.ranking import running_totals
 from wayledger.operators.reshape import as_rows
+from wayledger.operators.running import running_totals
 
 
 def exact_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -24,9 +24,9 @@ def exact_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     ranked = running_totals(
         counts.withColumn("_units", (F.col(value) * 10**decimal.scale).cast("bigint")),
-        "_units",
-        "_rows",
-        within=keys,
+        keys,
+        position="_units",
+        amount="_rows",
         position_bits=(2 * 10**decimal.precision).bit_length(),
     )
     before, total = F.col("total_before"), F.col("grand_total")
@@ -52,16 +52,12 @@ def with_bands(rows: DataFrame, measures: Mapping[str, Column], bands: int) -> D
         .groupBy("measure", "value")
         .count()
     )
-    ranked = running_totals(counts, "value", "count", within=["measure"])
-    openings = (
-        ranked.groupBy("measure", F.expr(f"total_before * {bands} div grand_total").alias("above"))
-        .agg(F.min("value").alias("value"))
-        .where(F.col("above") > 0)
-        .collect()
-    )
+    ranked = running_totals(counts, ["measure"], position="value", amount="count")
+    own_band = F.expr(f"int(1 + total_before * {bands} div grand_total)").alias("band")
+    openings = ranked.groupBy("measure", own_band).agg(F.min("value").alias("value")).collect()
 
     def band(at: int, measure: Column) -> Column:
-        reached = ((measure >= row.value).cast("int") for row in openings if row.measure == at)
-        return sum(reached, F.lit(1))
+        highest_first = sorted((row for row in openings if row.measure == at), reverse=True)
+        return F.coalesce(*(F.when(measure >= row.value, row.band) for row in highest_first), F.lit(1))
 
     return rows.withColumns({name: band(at, measures[name]) for at, name in enumerate(measures)})

@@ -1,83 +1,77 @@
-"""Exact positions in a total order, without sorting a table or a group in one task.
-
-A window can only run in parallel if its partitions are known to be small. Positions here are
-distinct integers, so dropping their low bits cuts the rows into blocks of a proven maximum size.
-Each block is summed on its own, and the block sums are accumulated in the same way one level up.
-Nothing is sampled or collected, so a task that runs again after a failure gives the same numbers.
-"""
+"""Exact positions in a total order, without sorting a table or a group in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A block of the input has at most 2**14 rows; higher levels have at most 2**25 sums per window.
-_ROW_BITS = 14
-_SUM_BITS = 25
+from wayledger.operators.joins import lookup
+from wayledger.sources.scratch import materialize
+
+# `monotonically_increasing_id` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
 # Up to this position a slice is cut with a top-k, which needs no shuffle.
 _TOP_K_ROWS = 1_000
 
 
-def running_totals(
-    rows: DataFrame,
-    position: str,
-    amount: str,
-    within: Sequence[str] = (),
-    position_bits: int = 64,
+def number_rows(
+    rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 1
 ) -> DataFrame:
-    """Add `total_before`, the sum of `amount` at lower positions, and `grand_total`, that of all.
+    """Add the column `name`: gapless numbers from `start`, in an `order` that has no ties.
 
-    `position` is a non-null integer that is distinct among rows equal in `within`, nulls being
-    equal. If it is known to fit in fewer than 64 bits, saying so saves a level.
+    The rows are sorted in ranges, counted off inside each range and stored, which fixes their
+    numbers whatever fails later. Only the size of each range is fetched, to offset the next ones.
     """
-    if not within:
-        return _accumulate(rows, [], position, amount, position_bits, _ROW_BITS)
-    grouped = rows.withColumn("_group", F.struct(*within))
-    totals = _accumulate(grouped, ["_group"], position, amount, position_bits, _ROW_BITS)
-    return totals.drop("_group")
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(ranges.withColumn("_place", F.monotonically_increasing_id()))
+    in_range = F.col("_place").bitwiseAND(2**_ROW_BITS - 1)
+    return stored.select(*rows.columns, (_rows_before(stored) + in_range + start).alias(name))
 
 
-def _accumulate(
-    rows: DataFrame, keys: list[str], position: str, amount: str, bits: int, block_bits: int
-) -> DataFrame:
-    if bits <= block_bits:
-        return rows.withColumns(
-            {
-                "total_before": _sum_before(amount, keys, position),
-                "grand_total": F.sum(amount).over(Window.partitionBy(*keys)),
-            }
-        )
-    block = f"_block_{bits}"
-    blocked = rows.withColumn(block, F.shiftright(position, block_bits))
-    sums = blocked.groupBy(*keys, block).agg(F.sum(amount).alias("_sum"))
-    offsets = _accumulate(sums, keys, block, "_sum", bits - block_bits, _SUM_BITS).drop("_sum")
-    inside_block = _sum_before(amount, [*keys, block], position)
-    return (
-        blocked.join(offsets, [*keys, block], "left")
-        .withColumn("total_before", F.col("total_before") + inside_block)
-        .drop(block)
-    )
-
-
-def _sum_before(amount: str, keys: Sequence[str], position: str) -> Column:
-    window = Window.partitionBy(*keys).orderBy(position)
-    return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(amount)
+def _rows_before(stored: DataFrame) -> Column:
+    """Give the number of rows in all ranges before a row's own."""
+    if len(stored.inputFiles()) <= 1:
+        return F.lit(0)
+    own_range = F.shiftright("_place", _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(own_range).count().collect())
+    earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    return F.get(F.lit(list(accumulate(earlier, initial=0))), own_range)
 
 
-def number_rows(
-    rows: DataFrame, order: str, name: str, *, start: int = 1, within: Sequence[str] = ()
+def number_in_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str, start: int = 1
 ) -> DataFrame:
-    """Add the column `name`: gapless numbers from `start`, by the distinct integers in `order`."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), order, "_one", within)
-    return counted.select(*rows.columns, (F.col("total_before") + start).alias(name))
+    """Number each group's rows from `start`; null keys are equal to each other.
 
+    Unlike with a window, a large group is spread over many tasks: the whole table is numbered,
+    group after group, and each group's first number is then subtracted.
+    """
+    numbered = number_rows(rows, [*keys, *order], "_number")
+    firsts = numbered.groupBy(*keys).agg(F.min("_number").alias("_first"))
+    in_group = (F.col("_number") - F.col("_first") + start).alias(name)
+    return lookup(numbered, firsts, keys, match_nulls=True).select(*rows.columns, in_group)
 
-def dense_ids(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
-    """Map the distinct values of `key`, null included, to 1..n by their lowest `order`."""
-    first_seen = rows.groupBy(key).agg(F.min(order).alias(order))
-    return number_rows(first_seen, order, name).select(key, name)
+
+def first_seen(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Give each distinct value of `key`, null included, with its lowest `order` as `first_seen`."""
+    return rows.groupBy(key).agg(F.min(order).alias("first_seen"))
+
+
+def dense_ids(keys: DataFrame, key: str, name: str, known: DataFrame | None = None) -> DataFrame:
+    """Add the gapless id `name` to one row per `key`, in the order of their column `first_seen`.
+
+    `known` holds the keys that already have an id, with that id. They are left out, and the others
+    get the next free ids. Null is a key like any other.
+    """
+    highest = None if known is None else known.select(name).orderBy(F.desc(name)).first()
+    if highest is None:
+        return number_rows(keys, ["first_seen"], name)
+    taken = known.select(F.col(key).alias("_taken"))
+    newcomers = keys.join(taken, F.col(key).eqNullSafe(F.col("_taken")), "left_anti")
+    return number_rows(newcomers, ["first_seen"], name, start=highest[name] + 1)
 
 
 def slice_rows(rows: DataFrame, order: str, first: int, last: int, name: str) -> DataFrame:
@@ -88,7 +82,7 @@ def slice_rows(rows: DataFrame, order: str, first: int, last: int, name: str) ->
         position = F.row_number().over(Window.orderBy(order)).cast("bigint")
         numbered = rows.orderBy(order).limit(last).withColumn(name, position)
     else:
-        numbered = number_rows(rows, order, name)
+        numbered = number_rows(rows, [order], name)
     return numbered.where(F.col(name).between(first, last))
 
 

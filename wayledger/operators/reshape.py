@@ -21,3 +21,15 @@ def as_rows(records: Iterable[Mapping[str, Column | str | int]]) -> Column:
         for record in records
     )
     return F.inline(F.array(*structs))
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count several tables in one pass: `table_name`, `position` from 1, and `row_count`."""
+    spark = next(iter(tables.values())).sparkSession
+    listed = spark.range(1, numPartitions=1).select(
+        F.posexplode(F.lit(list(tables))).alias("index", "table_name")
+    )
+    rows = union_all(table.select(F.lit(at).alias("index")) for at, table in enumerate(tables.values()))
+    return listed.join(rows.groupBy("index").count(), "index", "left").select(
+        "table_name", (F.col("index") + 1).alias("position"), F.zeroifnull("count").alias("row_count")
+    )

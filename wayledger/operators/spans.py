@@ -7,7 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayledger.functions.times import MINUTES_PER_DAY, month_start, months_apart
+from wayledger.functions.bits import bit_range
+from wayledger.functions.times import MINUTES_PER_DAY, day_number, month_start, months_apart
+from wayledger.operators.joins import lookup
+
+_WEEK = 7
 
 
 def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
@@ -23,28 +27,62 @@ def clock(spark: SparkSession) -> DataFrame:
     )
 
 
-def day_bit(day: Column | str) -> Column:
-    """Give the bit that stands for a date in the mask of its month."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day))
-
-
 def month_masks(rows: DataFrame, first_day: str, days: str) -> DataFrame:
     """Cut each span of one or more days into a row per `month`, with its days there as `day_mask`.
 
-    Masks are united with `bit_or` and counted with `bit_count`, so overlapping spans can be
-    combined in an ordinary aggregation, without a row for each day.
+    Overlapping spans can then be united and counted in an ordinary aggregation.
     """
     first = F.col(first_day)
     last = F.date_add(first, F.col(days) - 1)
-    low = day_bit(F.greatest(first, "month"))
-    high = day_bit(F.least(last, F.last_day("month")))
+    low = F.dayofmonth(F.greatest(first, "month"))
+    high = F.dayofmonth(F.least(last, F.last_day("month")))
     return (
         rows.withColumn("month", F.explode(F.sequence(F.lit(0), months_apart(first, last))))
         .withColumn("month", F.add_months(month_start(first), F.col("month")))
-        .withColumn("day_mask", high * 2 - low)
+        .withColumn("day_mask", bit_range(low, high))
     )
 
 
+def shared_days(
+    rows: DataFrame, resource: str, holder: str, first_day: str, days: str, name: str
+) -> DataFrame:
+    """Keep the spans whose `resource` another `holder` has too, and count those days as `name`.
+
+    The rows are distinct, none of the four columns is null, and a span has at least one day.
+
+    Spans are never compared in pairs. A day of a resource is contested if its lowest and highest
+    holder differ; one aggregation finds that for a week at a time, and each span is then laid over
+    the contested days of its weeks.
+    """
+    pieces = _week_masks(rows, first_day, days)
+
+    def contested(weekday: int) -> Column:
+        holders = F.when(F.bit_get("_days", F.lit(weekday)) == 1, F.col(holder))
+        return F.when(F.min(holders) != F.max(holders), 1 << weekday).otherwise(0)
+
+    clashes = (
+        pieces.groupBy(resource, "_week")
+        .agg(sum(map(contested, range(_WEEK))).alias("_contested"))
+        .where(F.col("_contested") != 0)
+    )
+    shared = F.bit_count(F.col("_days").bitwiseAND(F.col("_contested")))
+    return (
+        lookup(pieces, clashes, [resource, "_week"])
+        .where(shared > 0)
+        .groupBy(*rows.columns)
+        .agg(F.sum(shared).cast("int").alias(name))
+    )
+
+
+def _week_masks(rows: DataFrame, first_day: str, days: str) -> DataFrame:
+    """Cut each span into a row per `_week`, named by its first day, with a mask of its `_days`."""
+    first, week = day_number(first_day), F.col("_week")
+    last = first + F.col(days) - 1
+    weeks = F.sequence(first - F.pmod(first, F.lit(_WEEK)), last, F.lit(_WEEK).cast("bigint"))
+    held = bit_range(F.greatest(first - week, F.lit(0)), F.least(last - week, F.lit(_WEEK - 1)))
+    return rows.withColumn("_week", F.explode(weeks)).withColumn("_days", held)
+
+
 def merge_spans(rows: DataFrame, key: str, start: str, end: str, **totals: Column) -> DataFrame:
     """Merge each key's spans of days that overlap or follow each other without a free day.
 

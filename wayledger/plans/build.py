@@ -2,38 +2,88 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wayledger.mart.audit import audit_mart
-from wayledger.mart.schema import LOAD_ORDER, TABLES, Table
-from wayledger.mart.store import Loader, Mart
-from wayledger.plans.threads import side_by_side
+from wayledger.mart.audit import Outcome, audit_table
+from wayledger.mart.constraints import REASON_SEPARATOR
+from wayledger.mart.loader import FIRST_DELIVERY, Loader
+from wayledger.mart.schema import LOAD_ORDER, Table
+from wayledger.mart.store import Mart
+from wayledger.operators.reshape import as_rows
 from wayledger.sources.feeds import Sources
 from wayledger.sources.scratch import scratch_folder
+from wayledger.threads import side_by_side
+
+_log = logging.getLogger(__name__)
 
 
 def build_travel_mart(
-    spark: SparkSession, source_dir: str, target: str | None = None, database: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    database: str | None = None,
+    delivery: str = FIRST_DELIVERY,
 ) -> DataFrame:
     """Load the sources into the mart at `target`, parents first, and report each table's outcome.
 
     A row whose parent was rejected is rejected too, so the mart's references always hold. After a
-    stop, call it again with the same `target`: finished tables are kept and the rest are loaded.
-    A new delivery of the sources gets a new `target`.
+    stop, call it again with the same arguments: finished tables are kept and the rest are loaded.
+
+    Later sources are appended under a new `delivery` name. Ids already given stay the same, new
+    rows may refer to old ones, and a row whose key the mart already has is rejected.
+
+    The report is also written as the table `load_report`; `Outcome` explains its figures.
     """
     sources = Sources(spark, source_dir)
     mart = Mart(spark, target or scratch_folder(spark, "mart"), database)
-    load_mart(sources, mart)
-    return audit_mart(sources, mart).orderBy("load_order")
+    loader = _loader(sources, mart, delivery)
+
+    def load_and_audit(table: Table) -> Outcome:
+        loader.load_with_parents(table)
+        outcome = audit_table(table, sources, mart, delivery)
+        _log.info("%s: %s", table.name, outcome)
+        return outcome
+
+    outcomes = side_by_side(spark, load_and_audit, LOAD_ORDER)
+    lines = as_rows(
+        {"table_name": table.name, "load_order": position, **outcome._asdict()}
+        for position, (table, outcome) in enumerate(outcomes.items(), start=1)
+    )
+    counts = {name: F.col(name).cast("bigint") for name in Outcome._fields}
+    report = spark.range(1, numPartitions=1).select(lines).withColumns(counts)
+    return mart.database.publish("load_report", report)
+
+
+def mart_reject_reasons(
+    spark: SparkSession, source_dir: str, target: str | None = None, delivery: str = FIRST_DELIVERY
+) -> DataFrame:
+    """Count the rows that each mart table rejected for each reason, to show what to fix first.
+
+    The delivery is loaded unless the mart at `target` has it. A row with several reasons counts for
+    each of them; `only_reason` counts the rows that nothing else is wrong with.
+    """
+    mart = Mart(spark, target or scratch_folder(spark, "mart"))
+    load_mart(Sources(spark, source_dir), mart, delivery)
+    reasons = F.split("reason", REASON_SEPARATOR)
+    return (
+        mart.rejects(delivery)
+        .select("table_name", F.explode(reasons).alias("reason"), F.size(reasons).alias("reasons"))
+        .groupBy("table_name", "reason")
+        .agg(F.count("*").alias("row_count"), F.count_if(F.col("reasons") == 1).alias("only_reason"))
+    )
 
 
-def load_mart(sources: Sources, mart: Mart) -> None:
-    """Load all tables that the mart still lacks, those of one generation side by side."""
-    loader = Loader(sources, mart)
-    for generation in sorted(set(map(_generation, LOAD_ORDER))):
-        tables = [table for table in LOAD_ORDER if _generation(table) == generation]
-        side_by_side(sources.spark, loader.load_after_parents, tables)
+def load_mart(sources: Sources, mart: Mart, delivery: str = FIRST_DELIVERY) -> None:
+    """Load a delivery into all tables that still lack it, each as soon as its parents have it."""
+    side_by_side(sources.spark, _loader(sources, mart, delivery).load_with_parents, LOAD_ORDER)
 
 
-def _generation(table: Table) -> int:
-    return 1 + max((_generation(TABLES[p]) for p in table.foreign_keys.values()), default=0)
+def _loader(sources: Sources, mart: Mart, delivery: str) -> Loader:
+    mart.create_tables()
+    # Rows would otherwise be rejected for good because their parents are merely not loaded yet.
+    if others := mart.unfinished_deliveries() - {delivery}:
+        raise ValueError(f"delivery {', '.join(sorted(others))} must be finished first")
+    return Loader(sources, mart, delivery)

@@ -7,55 +7,63 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayledger.mart.loader import FIRST_DELIVERY
 from wayledger.mart.schema import TABLES
 from wayledger.mart.store import Mart
-from wayledger.operators.reshape import union_all
+from wayledger.operators.reshape import row_counts, union_all
 from wayledger.plans.build import load_mart
-from wayledger.plans.publish import row_counts, write_reports
-from wayledger.plans.threads import side_by_side
-from wayledger.reports.parameters import ReportParameters
+from wayledger.plans.publish import write_reports
+from wayledger.reports.parameters import DEFAULTS, ReportParameters
 from wayledger.sources.catalog import Database
 from wayledger.sources.csv_files import read_feed_csv
-from wayledger.sources.feeds import FEEDS, Sources
+from wayledger.sources.feeds import FEEDS, Sources, schema_of
 from wayledger.sources.tables import StoredTable
+from wayledger.threads import side_by_side
 
 
 def run_from_files(
-    spark: SparkSession, csv_dir: str, target: str, database: str | None = None, **parameters: str
+    spark: SparkSession,
+    csv_dir: str,
+    target: str,
+    database: str | None = None,
+    delivery: str = FIRST_DELIVERY,
+    parameters: ReportParameters = DEFAULTS,
 ) -> DataFrame:
     """Stage the CSV files, load the checked mart, and write the reports from the loaded tables.
 
     `csv_dir` holds a file or folder `<source>.csv` for each source. The three stages are written
     to `staging`, `mart` and `reports` below `target`; SQL finds the last two in `database` and
-    `<database>_reports`. `parameters` are those of `ReportParameters`.
+    `<database>_reports`. Later files are added to the mart under a new `delivery` name.
 
-    Called again with the same `target`, it does only what is left, and rewrites the reports only
-    if their parameters changed. The result has the `row_count` of each table of each `stage`.
+    Called again with the same arguments, it does only what is left; other `parameters` rewrite the
+    reports alone. The result has the `row_count` of each table of each `stage`.
     """
-    given = ReportParameters(**parameters)
-    staged = stage_files(spark, csv_dir, f"{target}/staging")
+    staged = stage_files(spark, csv_dir, f"{target}/staging", delivery)
     mart = Mart(spark, f"{target}/mart", database)
-    load_mart(Sources(spark, csv_dir, staged), mart)
+    load_mart(Sources(spark, csv_dir, staged), mart, delivery)
+    inputs = repr((parameters, mart.table("guests").batches()))
     reports = write_reports(
         mart,
         Database(spark, f"{target}/reports", database and f"{database}_reports"),
-        given,
-        run=sha256(repr(given).encode()).hexdigest()[:16],
+        parameters,
+        run=sha256(inputs.encode()).hexdigest()[:16],
     )
     stages = {"staging": staged, "mart": {name: mart[name] for name in TABLES}, "reports": reports}
     return union_all(
         row_counts(tables).select(F.lit(stage).alias("stage"), "*")
         for stage, tables in stages.items()
-    ).toDF("stage", "table_name", "table_order", "row_count")
+    )
 
 
-def stage_files(spark: SparkSession, csv_dir: str, staging_dir: str) -> dict[str, DataFrame]:
+def stage_files(
+    spark: SparkSession, csv_dir: str, staging_dir: str, delivery: str
+) -> dict[str, DataFrame]:
     """Parse each source's files once into Parquet, since the load reads most of them repeatedly."""
 
     def stage(feed: str) -> DataFrame:
-        table = StoredTable(spark, f"{staging_dir}/{feed}")
-        if not table.has("staged"):
-            table.replace(read_feed_csv(spark, feed, f"{csv_dir}/{feed}.csv"), "staged")
-        return table.read()
+        table = StoredTable(spark, f"{staging_dir}/{feed}", schema_of(FEEDS[feed]))
+        if not table.has(delivery):
+            table.append(read_feed_csv(spark, feed, f"{csv_dir}/{feed}.csv"), delivery)
+        return table.read(table.labelled(delivery))
 
-    return dict(zip(FEEDS, side_by_side(spark, stage, FEEDS), strict=True))
+    return side_by_side(spark, stage, FEEDS)

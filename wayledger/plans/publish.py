@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wayledger.mart.store import Mart
 from wayledger.mart.views import SourceViews, TravelTables
-from wayledger.operators.reshape import union_all
-from wayledger.plans.threads import side_by_side
+from wayledger.operators.reshape import row_counts
 from wayledger.reports import guests, hotels, loyalty, rentals
-from wayledger.reports.parameters import ReportParameters
+from wayledger.reports.parameters import DEFAULTS, ReportParameters
 from wayledger.sources.catalog import Database
 from wayledger.sources.scratch import scratch_folder
+from wayledger.threads import side_by_side
 
 
 def publish_reports(
@@ -23,20 +22,24 @@ def publish_reports(
     source_dir: str,
     target: str | None = None,
     database: str | None = None,
-    **parameters: str,
+    parameters: ReportParameters = DEFAULTS,
 ) -> DataFrame:
     """Write the eleven reports on the raw sources as tables at `target`, and count their rows.
 
-    `parameters` are those of `ReportParameters`: `city`, `cheapest_city`, `cheapest_date` and
-    `as_of`. Each run replaces the reports of the one before.
+    `parameters` holds the cities, the date and `as_of`. Each run replaces the previous reports.
     """
-    reports = write_reports(
-        SourceViews(spark, source_dir),
-        Database(spark, target or scratch_folder(spark, "reports"), database),
-        ReportParameters(**parameters),
-        run=uuid4().hex,
-    )
-    return row_counts(reports).toDF("report", "report_order", "row_count")
+    return _publish(spark, SourceViews(spark, source_dir), target, database, parameters)
+
+
+def publish_mart_reports(
+    spark: SparkSession,
+    mart_dir: str,
+    target: str | None = None,
+    database: str | None = None,
+    parameters: ReportParameters = DEFAULTS,
+) -> DataFrame:
+    """Write the eleven reports on a loaded mart as tables at `target`, and count their rows."""
+    return _publish(spark, Mart.open(spark, mart_dir), target, database, parameters)
 
 
 def standard_reports(given: ReportParameters) -> dict[str, Callable[[TravelTables], DataFrame]]:
@@ -59,24 +62,24 @@ def standard_reports(given: ReportParameters) -> dict[str, Callable[[TravelTable
 
 
 def write_reports(
-    tables: TravelTables, database: Database, parameters: ReportParameters, run: str
+    tables: TravelTables, database: Database, parameters: ReportParameters, run: str | None = None
 ) -> dict[str, DataFrame]:
-    """Write each report as a table and read it back. Those that `run` has written are kept."""
+    """Write each report as a table and read it back. Those that the same `run` wrote are kept."""
     reports = standard_reports(parameters)
 
     def write(name: str) -> DataFrame:
         return database.publish(name, reports[name](tables), run)
 
-    return dict(zip(reports, side_by_side(database.spark, write, reports), strict=True))
+    return side_by_side(database.spark, write, reports)
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Give each table's `name`, its `position` from 1 and its `row_count`."""
-    return union_all(
-        rows.select(
-            F.lit(name).alias("name"),
-            F.lit(position).alias("position"),
-            F.count("*").alias("row_count"),
-        )
-        for position, (name, rows) in enumerate(tables.items(), start=1)
-    )
+def _publish(
+    spark: SparkSession,
+    tables: TravelTables,
+    target: str | None,
+    database: str | None,
+    parameters: ReportParameters,
+) -> DataFrame:
+    destination = Database(spark, target or scratch_folder(spark, "reports"), database)
+    reports = write_reports(tables, destination, parameters)
+    return row_counts(reports).toDF("report", "report_order", "row_count")

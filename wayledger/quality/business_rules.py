@@ -7,12 +7,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.analytics.bookings import room_stays
+from wayledger.analytics.bookings import MAX_DAYS, room_stays
 from wayledger.functions.measures import money_total
-from wayledger.functions.times import SECONDS_PER_DAY, month_start, second_of_day
-from wayledger.operators.joins import lookup
+from wayledger.functions.times import SECONDS_PER_DAY, second_of_day
 from wayledger.operators.reshape import union_all
-from wayledger.operators.spans import day_bit, month_masks
+from wayledger.operators.spans import shared_days
 from wayledger.sources.feeds import Sources
 
 _MAX_FLIGHT_HOURS = 1_000
@@ -55,25 +54,22 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def double_booked_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the stays whose room another booking holds too, and count the nights they share.
 
-    Stays are never compared in pairs. A room's night is contested if its lowest and highest booking
-    differ, and each stay is then laid over its room's contested nights, month by month.
+    A stay that begins on another's day of departure doesn't clash with it.
     """
-    stays = room_stays(Sources(spark, source_dir)).where(F.isnotnull("reservation_id"))
-    contested = (
-        stays.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("nights") - 1)))
-        .groupBy("room_id", F.date_add("stay_date", "offset").alias("night"))
-        .agg((F.min("reservation_id") != F.max("reservation_id")).alias("clash"))
-        .where("clash")
-        .groupBy("room_id", month_start("night").alias("month"))
-        .agg(F.bit_or(day_bit("night")).alias("contested"))
-    )
-    shared = F.bit_count(F.col("day_mask").bitwiseAND(F.col("contested")))
-    return (
-        lookup(month_masks(stays, "stay_date", "nights"), contested, ["room_id", "month"])
-        .where(shared > 0)
-        .groupBy("id", "room_id", "stay_date")
-        .agg(F.sum(shared).cast("int").alias("shared_nights"))
-    )
+    span = ("room_id", "reservation_id", "stay_date", "nights")
+    stays = room_stays(Sources(spark, source_dir)).select("id", *span).dropna()
+    return shared_days(stays, *span, "shared_nights").drop("reservation_id", "nights")
+
+
+def double_booked_cars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the rentals whose car another booking holds too, and count the days they share.
+
+    A car can go out again on its day of return.
+    """
+    span = ("car_id", "reservation_id", "rent_date", "duration")
+    rentals = Sources(spark, source_dir)["rent_reservations"].select("id", *span).dropna()
+    plausible = rentals.where(F.col("duration").between(1, MAX_DAYS))
+    return shared_days(plausible, *span, "shared_days").drop("reservation_id", "duration")
 
 
 def flight_time_mismatches(

@@ -8,17 +8,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.functions.measures import money_total
-from wayledger.functions.text import has_no_value, matches, names_where
+from wayledger.functions.text import ascii_lower_case, has_no_value, matches, names_where
 from wayledger.mart.entities import HOTEL_DETAILS, hotel_lines, listing_gaps
 from wayledger.operators.dedup import first_per_key
 from wayledger.operators.joins import flag_known, lookup
-from wayledger.operators.ranking import number_rows
+from wayledger.operators.ranking import number_in_groups
 from wayledger.operators.reshape import as_rows, union_all
 from wayledger.quality.violations import SOURCE_FOREIGN_KEYS
 from wayledger.sources.feeds import Sources
-from wayledger.sources.scratch import materialize
 
 _VALUE_CLASSES = ("missing", "integers", "decimals", "texts")
+# The text columns that reports group, filter or score by.
+_CATEGORIES = {
+    "user_loyalty": ("loyalty_group",),
+    "all_reserve": ("pay_method",),
+    "hotel_review_feed": ("city",),
+    "rooms": ("room_type",),
+    "vehicle_listings": ("manufacturer", "model"),
+    "company_addresses": ("state",),
+    "rent_reservations": ("reviews",),
+    "flight_feed": ("airline", "departure", "destination_city"),
+    "ticket_prices": ("classes",),
+    "flight_reviews": ("reviews",),
+}
 
 
 def infer_source_column_types(
@@ -62,6 +74,34 @@ def _value_class(text: Column) -> Column:
     )
 
 
+def category_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the category values that differ only in case or outer spaces from a more common one.
+
+    Reports compare text exactly, so 'Gold ' is a loyalty group apart from 'gold'. Each row maps
+    such a `spelling` to the `usual_spelling`, ready to be sent to the supplier or used to clean up.
+    """
+    sources, place = Sources(spark, source_dir), ["table_name", "column_name"]
+    values = union_all(
+        sources[name].select(
+            as_rows({"table_name": name, "column_name": c, "spelling": F.col(c)} for c in columns)
+        )
+        for name, columns in _CATEGORIES.items()
+    )
+    spellings = (
+        values.dropna()
+        .groupBy(*place, "spelling")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("plain", ascii_lower_case(F.trim("spelling")))
+    )
+    most_common = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))
+    usual = spellings.groupBy(*place, "plain").agg(most_common.alias("usual_spelling"))
+    return (
+        lookup(spellings, usual, [*place, "plain"])
+        .where(F.col("spelling") != F.col("usual_spelling"))
+        .drop("plain")
+    )
+
+
 def incomplete_listing_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the vehicle lines by the needed columns they lack; empty text stands for none."""
     return (
@@ -91,8 +131,9 @@ def hotel_detail_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     facts = ["first_line_no", "row_count", "differs_in"]
     conflicts = lookup(versions, disputed, "hotel_key").withColumn("differs_in", differs_in)
-    stored = materialize(conflicts.select("hotel_key", *facts))
-    numbered = number_rows(stored, "first_line_no", "version_no", within=["hotel_key"])
+    numbered = number_in_groups(
+        conflicts.select("hotel_key", *facts), ["hotel_key"], ["first_line_no"], "version_no"
+    )
     return numbered.select("hotel_key", F.col("version_no").cast("int"), *facts)
 
 
@@ -107,7 +148,7 @@ def rejected_guest_impact(spark: SparkSession, source_dir: str) -> DataFrame:
         lost_keys = marked[parent].where("lost").select(key)
         for name, column in SOURCE_FOREIGN_KEYS[parent, key].items():
             rows = marked.get(name, sources[name].withColumn("lost", F.lit(False)))
-            rows = flag_known(rows, column, lost_keys, "orphaned")
+            rows = flag_known(rows, [column], lost_keys, "orphaned")
             marked[name] = rows.withColumn("lost", F.col("lost") | F.col("orphaned")).drop("orphaned")
 
     def summary(name: str, rows: DataFrame) -> DataFrame:

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from hashlib import sha256
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.sources.feeds import schema_of
+from wayledger.sources.files import FileSystem
 from wayledger.sources.tables import StoredTable, Write
 
 
-def _quoted(text: str) -> str:
-    """Write text as an SQL literal, for the clauses of DDL that take no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Database:
     """A catalog database whose tables lie in the folder `location`.
 
@@ -26,36 +24,35 @@ class Database:
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         self.spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.location = files.makeQualified(path).toString()
+        self.location = FileSystem(spark, location).qualified(location)
         self.name = name or f"wayledger_{sha256(self.location.encode()).hexdigest()[:16]}"
         if not self.name.isidentifier():
             raise ValueError(f"{self.name!r} is not a valid database name")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.location)}")
-        registered = spark.catalog.getDatabase(self.name).locationUri
+        registered = unquote(spark.catalog.getDatabase(self.name).locationUri)
         if registered != self.location:
             raise ValueError(f"database {self.name} already exists at {registered}")
 
-    def stored(self, table: str, schema: str | None = None) -> StoredTable:
+    def stored(self, table: str, columns: Mapping[str, str]) -> StoredTable:
         """Give the files of one table."""
-        return StoredTable(self.spark, f"{self.location}/{table}", schema)
+        return StoredTable(self.spark, f"{self.location}/{table}", schema_of(columns))
 
-    def publish(self, table: str, rows: DataFrame, label: str) -> DataFrame:
-        """Replace a table by `rows`, unless its present rows have this label, and read it back.
+    def publish(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Replace a table by `rows` and read it back. Readers see the old rows until then.
 
-        Readers see the old rows until all new ones are written.
+        If the table's present rows were published with the given `label`, they are kept.
         """
-        stored = self.stored(table)
-        if [write.label for write in stored.current()] != [label]:
-            stored.replace(rows, label)
-        name, folder = f"{self.name}.{table}", _quoted(stored.current()[0].path)
+        columns = dict(rows.dtypes)
+        stored = self.stored(table, columns)
+        kept = [write for write in stored.latest() if write.label == label]
+        (write,) = kept or [stored.replace(rows, label or uuid4().hex)]
+        name, folder = f"{self.name}.{table}", _quoted(write.path)
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
         else:
-            columns = schema_of(dict(rows.dtypes))
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {folder}")
-        return self.spark.table(name)
+            schema = schema_of(columns)
+            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {folder}")
+        return stored.read([write])
 
 
 class CheckedTable:
@@ -68,8 +65,8 @@ class CheckedTable:
     def __init__(self, database: Database, name: str, columns: Mapping[str, str]):
         self.name = name
         self._spark = database.spark
-        self._columns = dict(columns)
-        self._stored = database.stored(name, schema="reason string, record string")
+        self._columns = {column: _value_type(declared) for column, declared in columns.items()}
+        self._stored = database.stored(name, self._columns | {"reason": "string", "record": "string"})
         self._catalog_name = f"{database.name}.{name}"
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._catalog_name} ({schema_of(columns)}) USING parquet "
@@ -78,43 +75,48 @@ class CheckedTable:
         for write in self._stored.current():
             self._register(write)
 
-    def has(self, label: str) -> bool:
+    def has(self, batch: str) -> bool:
         """Tell whether the batch with this label has been appended."""
-        return self._stored.has(label)
+        return self._stored.has(batch)
+
+    def batches(self) -> list[str]:
+        """List the labels of the appended batches, oldest first."""
+        return [write.label for write in self._stored.current()]
 
-    def append(self, rows: DataFrame, label: str) -> None:
+    def append(self, rows: DataFrame, batch: str) -> None:
         """Append a batch by column name, unless the one with this label is already in.
 
-        `rows` has the table's columns, in any order, and `reason`, which is null for accepted rows.
-        A rejected row is kept whole, further columns included, as JSON.
+        `rows` has the table's columns in any order. If it also has the column `reason`, the rows in
+        which that isn't null are rejected: they are kept whole, further columns included, as JSON.
         """
-        if self.has(label):
+        if self.has(batch):
             return
-        accepted = F.col("reason").isNull()
-        typed = (
-            F.when(accepted, F.col(name).cast(_value_type(data_type))).alias(name)
-            for name, data_type in self._columns.items()
-        )
+        reason = F.col("reason") if "reason" in rows.columns else F.lit(None).cast("string")
+        accepted = F.isnull(reason)
         record = F.to_json(F.struct(*(name for name in rows.columns if name != "reason")))
         sorted_out = rows.select(
-            *typed,
-            "reason",
+            *(F.when(accepted, F.col(c).cast(kind)).alias(c) for c, kind in self._columns.items()),
+            reason.alias("reason"),
             F.when(~accepted, record).alias("record"),
             F.when(accepted, "accepted").otherwise("rejected").alias("outcome"),
         )
-        self._register(self._stored.append(sorted_out, label, partition_by="outcome"))
+        self._register(self._stored.append(sorted_out, batch, partition_by="outcome"))
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """Read the accepted rows of all batches, or of one."""
-        rows = self._spark.table(self._catalog_name)
-        if label is not None:
-            rows = rows.where(F.col("load_batch") == label)
-        return rows.select(*(F.col(name).alias(name, metadata={}) for name in self._columns))
+    def read(self, batch: str | None = None) -> DataFrame:
+        """Read the accepted rows of all batches, or of one.
 
-    def rejects(self) -> DataFrame:
+        This goes to the files, not through the catalog, which wouldn't tell Spark their size.
+        """
+        return self._read("accepted", batch).select(*self._columns)
+
+    def rejects(self, batch: str | None = None) -> DataFrame:
         """Read the rejected rows: `table_name`, `reason` and the JSON `record`."""
-        rejected = self._stored.read_partition(self._stored.current(), "outcome", "rejected")
-        return rejected.select(F.lit(self.name).alias("table_name"), "reason", "record")
+        table_name = F.lit(self.name).alias("table_name")
+        return self._read("rejected", batch).select(table_name, "reason", "record")
+
+    def _read(self, outcome: str, batch: str | None) -> DataFrame:
+        writes = self._stored.current() if batch is None else self._stored.labelled(batch)
+        return self._stored.read_partition(writes, "outcome", outcome)
 
     def _register(self, write: Write) -> None:
         self._spark.sql(
@@ -124,6 +126,11 @@ class CheckedTable:
         )
 
 
+def _quoted(text: str) -> str:
+    """Write text as an SQL literal, for the clauses of DDL that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _value_type(declared: str) -> str:
     """Give the type of a column's values: a length limit belongs to the table, not to the text."""
     return "string" if declared.startswith("varchar") else declared

@@ -7,10 +7,12 @@ source as many files.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wayledger.functions.text import MISSING, digits_to_int, has_no_value
 from wayledger.functions.times import parse_instant
@@ -56,28 +58,34 @@ def read_csv(
     field NA is null, quoted or not. An empty field is empty text in a text column and null in any
     other. A field that isn't of its declared type stops the job.
     """
-    fields = spark.read.options(**_DIALECT).csv(path)
-    found = {}
-    for index, header in enumerate(fields.columns):
-        field = F.coalesce(f"_{index}", F.lit(""))
-        # Where lines end in CR LF, the CR clings to the last field.
-        if header.endswith("\r"):
-            header, field = header[:-1], F.regexp_replace(field, r"\r\z", "")
-        found[header] = field
+    first_line = spark.read.text(path, lineSep="\n").first()
+    header_line = first_line.value if first_line else ""
+    found = next(csv.reader([header_line]), [])
     needed = {name: (headers or {}).get(name, name) for name in columns}
     if missing := [header for header in needed.values() if header not in found]:
         raise MissingColumnsError(f"the header of {path} lacks: {', '.join(missing)}")
-    return fields.toDF(*(f"_{index}" for index in range(len(fields.columns)))).select(
-        *(_typed(found[needed[name]], name, kind).alias(name) for name, kind in columns.items())
+
+    # Where lines end in CR LF, the CR clings to a last field that isn't quoted.
+    has_cr = header_line.endswith("\r")
+    as_parsed = [*found[:-1], found[-1] + "\r"] if has_cr and header_line[-2] != '"' else found
+    fields = [F.coalesce(f"_{index}", F.lit("")) for index in range(len(found))]
+    if has_cr:
+        fields[-1] = F.regexp_replace(fields[-1], r"\r\z", "")
+
+    # Fields are read as text, since Spark's own conversion can't tell NA from an empty field.
+    as_text = StructType([StructField(header, StringType()) for header in as_parsed])
+    rows = spark.read.options(**_DIALECT).schema(as_text).csv(path)
+    return rows.toDF(*(f"_{index}" for index in range(len(found)))).select(
+        *(_typed(fields[found.index(needed[name])], name, kind) for name, kind in columns.items())
     )
 
 
 def _typed(field: Column, name: str, data_type: str) -> Column:
     if data_type == "string":
-        return F.when(field != MISSING, field)
+        return F.when(field != MISSING, field).alias(name)
     complaint = F.concat(F.lit(f"column {name} takes {data_type}, but a file has: "), field)
     value = F.coalesce(field.try_cast(data_type), F.raise_error(complaint))
-    return F.when(~has_no_value(field), value)
+    return F.when(~has_no_value(field), value).alias(name)
 
 
 def read_feed_csv(
@@ -88,27 +96,27 @@ def read_feed_csv(
     return read_csv(spark, path, declared, SUPPLIER_HEADERS.get(feed))
 
 
-def read_vehicles(spark: SparkSession, path: str) -> DataFrame:
+def read_vehicles(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Read the vehicle files, every row of them, with the year and the odometer as integers.
 
     These two are null unless they are plain digits; "120,000" and "unknown" both occur.
     """
     wanted = [name for name in FEEDS["vehicle_listings"] if name not in ("region", "price")]
-    listings = read_feed_csv(spark, "vehicle_listings", path, wanted)
+    listings = read_feed_csv(spark, "vehicle_listings", csv_dir, wanted)
     return listings.withColumns(
         {name: digits_to_int(F.col(name)) for name in ("model_year", "odometer")}
     )
 
 
-def stage_hotel_reviews(spark: SparkSession, path: str, target: str) -> DataFrame:
+def stage_hotel_reviews(spark: SparkSession, csv_dir: str, target: str) -> DataFrame:
     """Write the hotel review files, every row of them, as a typed staging table at `target`.
 
     `reviewed_at` is the review's time in UTC, or null where the supplier's date is invalid.
     """
     before = ["line_no", "hotel_key", "name", "postal_code", "guest_id"]
     after = ["review_text", "review_rating"]
-    feed = read_feed_csv(spark, "hotel_review_feed", path, [*before, "review_date", *after])
+    feed = read_feed_csv(spark, "hotel_review_feed", csv_dir, [*before, "review_date", *after])
     reviewed_at = parse_instant(F.col("review_date")).alias("reviewed_at")
-    staging = StoredTable(spark, target)
-    staging.replace(feed.select(*before, reviewed_at, *after), "staged")
-    return staging.read()
+    typed = feed.select(*before, reviewed_at, *after)
+    staging = StoredTable(spark, target, typed.schema)
+    return staging.read([staging.replace(typed, "staged")])

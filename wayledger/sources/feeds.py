@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayledger.threads import Once
+
 # Column names and types of each source. The first column identifies a row: it is never null, and
 # unique except in the two logs (all_reserve, flight_reviews), which repeat rows.
 FEEDS: dict[str, dict[str, str]] = {
@@ -154,20 +155,22 @@ class Sources:
     ):
         self.spark = spark
         self._folder = folder
-        self._tables = dict(tables or {})
-        self._lock = Lock()
+        self._given = dict(tables or {})
+        self._listed: Once[DataFrame] = Once()
 
     def __getitem__(self, name: str) -> DataFrame:
-        with self._lock:
-            if name not in self._tables:
-                reader = self.spark.read.schema(schema_of(FEEDS[name]))
-                self._tables[name] = reader.parquet(f"{self._folder}/{name}.parquet")
-            return self._tables[name]
+        if name in self._given:
+            return self._given[name]
+        return self._listed.get(name, lambda: self._read(name))
+
+    def _read(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(schema_of(FEEDS[name]))
+        return reader.parquet(f"{self._folder}/{name}.parquet")
 
 
 def read_stream(
-    spark: SparkSession, feed: str, inbox: str, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000
 ) -> DataFrame:
-    """Stream the Parquet files of a source as they arrive in the folder `inbox`, oldest first."""
-    reader = spark.readStream.schema(schema_of(FEEDS[feed]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    """Stream the files of a source as they arrive in `<folder>/<name>.parquet`, oldest first."""
+    reader = spark.readStream.schema(schema_of(FEEDS[name]))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{name}.parquet")

@@ -1,4 +1,8 @@
-"""Scratch space that every executor can reach and that outlives any one of them."""
+"""Scratch space that every executor can reach and that outlives any one of them.
+
+All of an application's scratch folders lie in `<spark.checkpoint.dir>/wayledger/<application id>`.
+Like Spark's own checkpoints they stay until the cluster's housekeeping removes them.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +24,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(mkdtemp(prefix="wayledger-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/wayledger/{purpose}-{uuid4().hex}"
+    return f"{root.rstrip('/')}/wayledger/{context.applicationId}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

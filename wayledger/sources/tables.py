@@ -2,8 +2,8 @@
 
 Every write goes to a new folder `<number>-<label>` and counts only once Spark has put its _SUCCESS
 file there. So readers never see half a write, and a job knows by the label which batches it has
-done. Nothing is renamed, overwritten or deleted, which also suits object stores. A table has one
-writer at a time.
+done. Nothing is overwritten or deleted, which also suits object stores. A table has one writer at
+a time.
 """
 
 from __future__ import annotations
@@ -15,7 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_FOLDER_NAME = re.compile(r"(?P<number>[0-9]+)-(?P<label>[\w-]+)(?P<whole>\.whole)?")
+from wayledger.sources.files import FileSystem
+
+_LABEL = r"[\w-]+"
+_FOLDER_NAME = re.compile(rf"(?P<number>[0-9]+)-(?P<label>{_LABEL})(?P<whole>\.whole)?")
 
 
 @dataclass(frozen=True)
@@ -35,15 +38,19 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None):
-        self.spark = spark
         self.location = location
+        self._spark = spark
         self._schema = schema
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = FileSystem(spark, location)
 
     def has(self, label: str) -> bool:
         """Tell whether a write with this label was ever finished."""
-        return any(write.label == label and self._is_finished(write) for write in self._writes())
+        return bool(self.labelled(label))
+
+    def labelled(self, label: str) -> list[Write]:
+        """List the finished writes with this label, replaced or not."""
+        similar = self._writes(f"*-{_checked(label)}*")
+        return [write for write in similar if write.label == label and self._is_finished(write)]
 
     def current(self) -> list[Write]:
         """List the writes that make up the table now, oldest first."""
@@ -54,8 +61,13 @@ class StoredTable:
                 break
         return writes[::-1]
 
+    def latest(self) -> list[Write]:
+        """Give the last finished write, or none, without going through the others."""
+        newest = next(filter(self._is_finished, self._writes()), None)
+        return [newest] if newest else []
+
     def obsolete(self) -> list[Write]:
-        """List the replaced and abandoned writes, for a retention job to remove."""
+        """List the replaced and abandoned writes, whose data files nobody reads any more."""
         current = {write.number for write in self.current()}
         newest = max(current, default=0)
         return [w for w in self._writes() if w.number < newest and w.number not in current]
@@ -65,50 +77,52 @@ class StoredTable:
         writes = self.current() if writes is None else writes
         return self._scan([write.path for write in writes])
 
+    def read_partition(self, writes: Sequence[Write], column: str, value: str) -> DataFrame:
+        """Read the rows with one value of the partition column from partitioned writes."""
+        folders = (f"{write.path}/{column}={value}" for write in writes)
+        return self._scan([folder for folder in folders if self._files.exists(folder)])
+
     def append(self, rows: DataFrame, label: str, partition_by: str | None = None) -> Write:
         """Add rows to the table."""
-        return self._write(rows, label, False, partition_by)
+        return self._write(rows, label, whole=False, partition_by=partition_by)
 
-    def replace(self, rows: DataFrame, label: str, partition_by: str | None = None) -> Write:
+    def replace(self, rows: DataFrame, label: str) -> Write:
         """Make `rows` the whole table. They may be computed from its present state."""
-        return self._write(rows, label, True, partition_by)
-
-    def read_partition(self, writes: Sequence[Write], column: str, value: str) -> DataFrame:
-        """Read the rows with one value of the partition column from partitioned writes."""
-        folders = (f"{write.path}/{column}={value}" for write in writes)
-        return self._scan([folder for folder in folders if self._files.exists(self._path(folder))])
+        return self._write(rows, label, whole=True, partition_by=None)
 
     def size(self, write: Write) -> int:
         """Give the bytes that a write takes."""
-        return self._files.getContentSummary(self._path(write.path)).getLength()
+        return self._files.size(write.path)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if self._schema:
-            return self.spark.read.schema(self._schema).parquet(*folders)
+            return self._spark.read.schema(self._schema).parquet(*folders)
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.location}")
-        return self.spark.read.parquet(*folders)
+        return self._spark.read.parquet(*folders)
 
     def _write(self, rows: DataFrame, label: str, whole: bool, partition_by: str | None) -> Write:
-        if not re.fullmatch(r"[\w-]+", label):
-            raise ValueError(f"a label has only letters, digits, '_' and '-', got {label!r}")
         number = next((write.number for write in self._writes()), 0) + 1
-        path = f"{self.location}/{number:08d}-{label}{'.whole' if whole else ''}"
+        path = f"{self.location}/{number:08d}-{_checked(label)}{'.whole' if whole else ''}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(path, partitionBy=partition_by)
         return Write(number, label, whole, path)
 
-    def _writes(self) -> Iterator[Write]:
-        """Go through all writes that were begun, newest first."""
-        location = self._path(self.location)
-        entries = self._files.listStatus(location) if self._files.exists(location) else []
-        for name in sorted((entry.getPath().getName() for entry in entries), reverse=True):
+    def _writes(self, pattern: str = "*") -> Iterator[Write]:
+        """Go through the writes that were begun, newest first."""
+        for name in self._files.names_descending(f"{self.location}/{pattern}"):
             if parts := _FOLDER_NAME.fullmatch(name):
                 path = f"{self.location}/{name}"
                 yield Write(int(parts["number"]), parts["label"], bool(parts["whole"]), path)
 
     def _is_finished(self, write: Write) -> bool:
-        return self._files.exists(self._path(f"{write.path}/_SUCCESS"))
+        return self._files.exists(f"{write.path}/_SUCCESS")
+
+
+def _checked(label: str) -> str:
+    if not re.fullmatch(_LABEL, label):
+        raise ValueError(f"a label has only letters, digits, '_' and '-', got {label!r}")
+    return label
 
 
 class MergedTable:
@@ -156,6 +170,10 @@ class MergedTable:
         rows = self._stored.read(writes)
         return self._combine(rows).select(*rows.columns) if len(writes) > 1 else rows
 
+    def read_uncombined(self) -> DataFrame:
+        """Read the stored rows as they lie, several to a key, which needs no shuffle."""
+        return self._stored.read()
+
     def _is_due(self, table: Write, pending: Sequence[Write]) -> bool:
         size = self._stored.size
         return len(pending) >= self._max_pending or sum(map(size, pending)) >= size(table)

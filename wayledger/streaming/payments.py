@@ -15,8 +15,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.functions.times import epoch_micros
-from wayledger.operators.as_of import as_of_join
+from wayledger.operators.as_of import as_of_instant
 from wayledger.operators.reshape import union_all
 from wayledger.sources.tables import StoredTable, Write
 from wayledger.streaming.runner import run_stream
@@ -25,9 +24,6 @@ _SCHEMA = """
     id bigint, reservation_id bigint, received_at timestamp_ntz, paid_at timestamp_ntz,
     amount decimal(14,2)
 """
-_MICROSECOND = timedelta(microseconds=1)
-# A booking's rows are sorted in pieces of this length, so that a huge one spreads over many tasks.
-_PERIOD = timedelta(hours=1)
 
 
 @dataclass(frozen=True)
@@ -69,7 +65,7 @@ def match_payments(
 
     def store(batch: DataFrame, label: str) -> None:
         if not table.has(label):
-            held = (_part(table, table.current()[-1:], role) for role in ("open", "payment"))
+            held = (_part(table, table.latest(), role) for role in ("open", "payment"))
             table.append(_advance(union_all([batch, *held]), terms), label, partition_by="role")
 
     run_stream(arrivals, target, store, every)
@@ -91,32 +87,28 @@ def _advance(rows: DataFrame, terms: PaymentTerms) -> DataFrame:
     payments = rows.where(~is_stay).select("reservation_id", "paid_at", "amount")
     opens, closes = F.col("received_at") - terms.before, F.col("received_at") + terms.after
 
-    latest = as_of_join(
-        stays.withColumn("time", epoch_micros(closes)),
-        payments.withColumn("time", epoch_micros(F.col("paid_at"))),
+    latest = as_of_instant(
+        stays.withColumn("time", closes),
+        payments.withColumnRenamed("paid_at", "time"),
         ["reservation_id"],
         "time",
         "payment",
-        period=_PERIOD // _MICROSECOND,
     )
-    in_time = F.when(F.col("payment.paid_at") >= opens, F.col("payment"))
+    in_time = F.when(F.col("payment.time") >= opens, F.col("payment"))
 
     # How far each stream has got. Where that is unknown, the comparisons below keep everything.
-    last_closing, last_payment = rows.agg(
-        F.max(epoch_micros(closes)), F.max(F.when(~is_stay, epoch_micros(F.col("paid_at"))))
-    ).first()
     stays_reach, payments_reach = (
-        F.lit(mark).cast("bigint") - terms.disorder // _MICROSECOND
-        for mark in (last_closing, last_payment)
+        F.lit(mark).cast("timestamp_ntz") - terms.disorder
+        for mark in rows.agg(*(F.max(at).cast("string") for at in ("received_at", "paid_at"))).first()
     )
-    settled = F.col("time") < payments_reach
-    last_use = epoch_micros(F.col("paid_at") + terms.before + terms.after)
-    spent = (last_use < stays_reach) & (last_use < payments_reach)
+    settled = closes < payments_reach
+    last_stay = F.col("paid_at") + terms.before
+    spent = (last_stay < stays_reach) & (last_stay + terms.after < payments_reach)
     return union_all(
         [
             latest.select(
                 *stays.columns,
-                in_time["paid_at"].alias("paid_at"),
+                in_time["time"].alias("paid_at"),
                 in_time["amount"].alias("amount"),
                 F.when(settled, "settled").otherwise("open").alias("role"),
             ),

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayledger.analytics.bookings import STAY_IDENTITY
 from wayledger.mart.constraints import Candidates, check
 from wayledger.mart.schema import HOTEL_RESERVATIONS
 from wayledger.operators.dedup import last_per_key
+from wayledger.operators.id_sets import id_set
 from wayledger.sources.catalog import CheckedTable, Database
+from wayledger.sources.scratch import materialize
 from wayledger.sources.tables import MergedTable
 from wayledger.streaming.runner import run_stream
 
@@ -16,8 +19,6 @@ _SCHEMA = """
     id bigint, reservation_id bigint, guest_id bigint, room_id bigint, stay_date date, nights int,
     prices decimal(10,2), versions bigint
 """
-# Rows that are equal in these columns are versions of one stay.
-_STAY = ("reservation_id", "guest_id", "room_id", "stay_date")
 
 
 def stay_arrivals(spark: SparkSession, target: str) -> CheckedTable:
@@ -29,7 +30,7 @@ def current_stays(spark: SparkSession, target: str) -> MergedTable:
     """Open the table with the current version of each stay: that with the highest id."""
 
     def current(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, _STAY, "id", versions=F.sum("versions"))
+        return last_per_key(rows, STAY_IDENTITY, "id", versions=F.sum("versions"))
 
     return MergedTable(spark, f"{target}/current", _SCHEMA, current)
 
@@ -45,7 +46,10 @@ def load_stays(
     table = HOTEL_RESERVATIONS
     arrivals = stay_arrivals(stays.sparkSession, target)
     current = current_stays(stays.sparkSession, target)
-    parents = {"guests": guests.select("guest_id"), "rooms": rooms.select("room_id")}
+    parents = {
+        "guests": materialize(id_set(guests, "guest_id")),
+        "rooms": materialize(id_set(rooms, "room_id")),
+    }
 
     def store(batch: DataFrame, label: str) -> None:
         offered = Candidates(batch.withColumnsRenamed(table.renames), distinct_keys=True)

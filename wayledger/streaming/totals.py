@@ -133,5 +133,14 @@ def keep_hotel_ratings(feed: DataFrame, target: str, every: str | None = None) -
             "last_received_at",
         )
     )
-    run_stream(points, target, _hotel_points(feed.sparkSession, target).merge, every)
+    table = _hotel_points(feed.sparkSession, target)
+
+    def store(batch: DataFrame, label: str) -> None:
+        if table.has(label):
+            # A batch that is repeated after a stop must still be run, for its state to be saved.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.merge(batch, label)
+
+    run_stream(points, target, store, every)
     return hotel_ratings(feed.sparkSession, target)
