@@ -3,8 +3,11 @@ from __future__ import annotations
 import pytest
 
 from tests.awkward import awkward_rows
-from tests.support import sample_data, write_sources
+from tests.support import AS_IF_LARGE, sample_data, settings, write_sources
+from wayledger.mart.store import Mart
+from wayledger.plans.build import load_mart
 from wayledger.session import build_session
+from wayledger.sources.feeds import Sources
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +17,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # The tests run many tiny queries, for which the JVM's quick compiler is the better one.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -32,6 +37,11 @@ def sample() -> str:
     return sample_data("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_sample() -> str:
+    return sample_data("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("awkward"), files=3, **awkward_rows(seed=1))
@@ -40,3 +50,33 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def one_row(tmp_path_factory) -> str:
+    return write_sources(
+        tmp_path_factory.mktemp("one_row"),
+        hotel_review_feed=[{"hotel_key": "h", "review_text": "Fine.", "review_rating": "4"}],
+        rooms=[{"hotel_key": "h"}],
+        hotel_reservations=[{"guest_id": 1, "room_id": 1, "stay_date": "2021-05-10"}],
+        flight_feed=[{}],
+        ticket_prices=[{"flight_id": 1, "prices": "1"}],
+    )
+
+
+@pytest.fixture(scope="session")
+def awkward_mart(spark, awkward, tmp_path_factory) -> str:
+    location = str(tmp_path_factory.mktemp("mart"))
+    load_mart(Sources(spark, awkward), Mart(spark, location))
+    return location
+
+
+@pytest.fixture
+def target(tmp_path) -> str:
+    return str(tmp_path / "target")
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
+        yield

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import re
@@ -10,15 +11,24 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.plain_sql import sql_for
-from wayledger.sources.feeds import FEEDS, id_column
-
+from wayledger.sources.csv_files import SUPPLIER_HEADERS
+from wayledger.sources.feeds import FEEDS, id_column, schema_of
+from wayledger.sources.tables import StoredTable
+
+# With these, Spark plans small tables like large ones: no broadcasts, and many tasks per stage.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -69,6 +79,26 @@ def write_sources(folder: Path, files: int = 1, **rows: Iterable[Mapping]) -> st
     return str(folder)
 
 
+def write_csv(sources: str, feed: str, folder: Path) -> str:
+    """Write a source as its supplier would, with all text in quotes, and give the file's path."""
+
+    def field(value: object) -> str:
+        if isinstance(value, str):
+            return '"' + value.replace('"', '""') + '"'
+        return "NA" if value is None else str(value)
+
+    header = [SUPPLIER_HEADERS.get(feed, {}).get(name, name) for name in FEEDS[feed]]
+    rows = [header, *query(sources, f"FROM {feed}").fetchall()]
+    path = folder / f"{feed}.csv"
+    path.write_bytes("".join(",".join(map(field, row)) + "\n" for row in rows).encode())
+    return str(path)
+
+
+def source_rows(spark: SparkSession, feed: str, rows: Iterable[Mapping]) -> DataFrame:
+    """Build rows of a source as a DataFrame, with the defaults of `arrow_table`."""
+    return spark.createDataFrame(arrow_table(feed, rows), schema_of(FEEDS[feed]))
+
+
 def query(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run SQL in DuckDB over the sources in a folder."""
     connection = duckdb.connect()
@@ -116,6 +146,32 @@ def assert_matches_sql(spark: SparkSession, job: Callable, folder: str) -> None:
     assert_same_rows(result, expected.fetchall())
 
 
+def rejections(rejects: DataFrame, column: str) -> list[tuple]:
+    """Give each rejected row's value in one column, with the reason."""
+    return ordered((json.loads(row.record).get(column), row.reason) for row in rejects.collect())
+
+
+@contextmanager
+def crash_while_writing(table: str, label: str | None = None, finished: bool = False) -> Iterator:
+    """Expect the job in the block to stop at a write to a table, whose files are all there by then.
+
+    The write counts as `finished` only if that is asked for.
+    """
+    real_write = StoredTable._write
+
+    def write(self, rows, given_label, **options):
+        done = real_write(self, rows, given_label, **options)
+        if self.location.endswith(table) and label in (None, given_label):
+            if not finished:
+                Path(done.path.removeprefix("file:"), "_SUCCESS").unlink()
+            raise RuntimeError("simulated crash")
+        return done
+
+    with mock.patch.object(StoredTable, "_write", write):
+        with pytest.raises(Exception, match="simulated crash"):
+            yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
