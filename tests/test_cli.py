@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -33,7 +35,8 @@ def test_options_take_the_types_of_their_defaults(spark, sample, target):
 
 
 def test_report_parameters_are_options(spark, awkward, target):
-    cli.main(["publish_reports", awkward, "--target", target, "--database", "cli", "--city", "None"])
+    options = ["--target", target, "--database", "cli", "--city", "Nowhere"]
+    cli.main(["publish_reports", awkward, *options])
     assert spark.table("cli.hotel_reservations_by_city").isEmpty()
     assert spark.table("cli.cheapest_hotel_reservation").first().city == "Paola"
 
@@ -46,3 +49,8 @@ def test_connection_settings_come_from_a_file(spark, awkward, tmp_path):
         connection = ["--url", database.url, "--properties", str(settings)]
         cli.main(["export_loyalty_to_database", awkward, *connection])
         assert not database.read("user_loyalty", "guest_id").isEmpty()
+
+
+def test_the_documentation_lists_exactly_the_jobs():
+    listing = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(cli.find_jobs())

@@ -18,10 +18,9 @@ EXACT_ACTIVITY = """
     GROUP BY year, CUBE (kind, month)
 """
 NIGHTLY_PRICES = """
+    WITH hotel AS (SELECT DISTINCT ON (hotel_key) * FROM hotel_review_feed ORDER BY line_no)
     SELECT city, list(prices::DOUBLE / nights ORDER BY prices::DOUBLE / nights)
-    FROM hotel_reservations
-    JOIN rooms USING (room_id)
-    JOIN (SELECT DISTINCT ON (hotel_key) * FROM hotel_review_feed ORDER BY line_no) USING (hotel_key)
+    FROM hotel_reservations JOIN rooms USING (room_id) JOIN hotel USING (hotel_key)
     WHERE prices > 0 AND nights > 0 AND city IS NOT NULL
     GROUP BY city
 """
@@ -30,7 +29,9 @@ NIGHTLY_PRICES = """
 @pytest.fixture(params=["large", "awkward", "empty"])
 def folder(request) -> str:
     """Only on the large sample are the groups big enough for the summaries to be inexact."""
-    return sample_data("sf0.1") if request.param == "large" else request.getfixturevalue(request.param)
+    if request.param == "large":
+        return sample_data("sf0.1")
+    return request.getfixturevalue(request.param)
 
 
 def test_active_guests_are_within_five_percent(spark, folder, target):

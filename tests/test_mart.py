@@ -55,7 +55,7 @@ def assert_holds_the_sources(mart: Mart, folder: str) -> None:
 
 def test_every_table_comes_after_its_parents():
     for position, table in enumerate(LOAD_ORDER):
-        assert {TABLES[parent] for parent in table.foreign_keys.values()} <= {*LOAD_ORDER[:position]}
+        assert all(TABLES[name] in LOAD_ORDER[:position] for name in table.foreign_keys.values())
 
 
 def test_rejections_cascade_to_the_children(spark, awkward, awkward_mart):

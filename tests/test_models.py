@@ -1,7 +1,6 @@
 """Each model must beat a simple rule on rows it never saw, measured here without Spark."""
 
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -13,15 +12,16 @@ from wayledger.models.recommendations import hotel_recommendations
 from wayledger.models.returning import guest_return_model, return_probabilities
 from wayledger.models.review_ratings import rate_reviews, review_rating_model
 from wayledger.models.segments import rfm_segments, segment_guests
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import FEEDS, Sources
 
+FUTURE = "year(stay_date) >= 2022"
 PAST_GUESTS = "SELECT DISTINCT guest_id FROM hotel_reservations WHERE guest_id IS NOT NULL"
 # For each model, the ids that it must cover, and the range of its last column.
 COVERAGE = {
     rfm_segments: (f"{PAST_GUESTS} AND stay_date IS NOT NULL", 0, 3),
     guest_return_model: (f"{PAST_GUESTS} AND year(stay_date) < 2022", 0, 1),
     review_rating_model: (
-        "SELECT line_no FROM hotel_review_feed WHERE review_text <> 'NA' AND trim(review_text) <> ''",
+        "SELECT line_no FROM hotel_review_feed WHERE trim(nullif(review_text, 'NA')) <> ''",
         1,
         5,
     ),
@@ -32,7 +32,8 @@ COVERAGE = {
     ),
 }
 VISITS = """
-    SELECT guest_id, hotel_key, min(year(stay_date)) FROM hotel_reservations JOIN rooms USING (room_id)
+    SELECT guest_id, hotel_key, min(year(stay_date))
+    FROM hotel_reservations JOIN rooms USING (room_id)
     WHERE guest_id IS NOT NULL AND hotel_key IS NOT NULL AND year(stay_date) <= 2022
     GROUP BY ALL
 """
@@ -98,7 +99,8 @@ def test_return_probabilities_beat_the_average_and_match_recency(spark, sample,
 
 
 def test_ratings_from_text_beat_the_mean_rating(spark, sample, target):
-    reviews = review_rating_model(spark, sample, target).toPandas().dropna().astype({"rating": float})
+    reviews = review_rating_model(spark, sample, target).toPandas()
+    reviews = reviews.dropna().astype({"rating": float})
     tested, usual = reviews[reviews.held_out], reviews.rating[~reviews.held_out].mean()
     error = np.sqrt(((tested.predicted - tested.rating) ** 2).mean())
     assert error <= 0.85 * np.sqrt(((usual - tested.rating) ** 2).mean())
@@ -126,37 +128,25 @@ def test_fares_beat_the_median_fare(spark, sample, target):
 
 
 @pytest.mark.parametrize(
-    "model, feed, changed",
+    "model, feed, column, hidden",
     [
-        (ticket_price_model, "ticket_prices", "if(ticket_id % 5 = 0, NULL, prices) AS prices"),
-        (
-            review_rating_model,
-            "hotel_review_feed",
-            "if(line_no % 5 = 0, NULL, review_rating) AS review_rating",
-        ),
-        (
-            guest_return_model,
-            "hotel_reservations",
-            "if(guest_id % 5 = 0 AND year(stay_date) >= 2022, NULL, stay_date) AS stay_date",
-        ),
-        (
-            hotel_recommendations,
-            "hotel_reservations",
-            "if(year(stay_date) >= 2022, NULL, stay_date) AS stay_date",
-        ),
+        (ticket_price_model, "ticket_prices", "prices", "ticket_id % 5 = 0"),
+        (review_rating_model, "hotel_review_feed", "review_rating", "line_no % 5 = 0"),
+        (guest_return_model, "hotel_reservations", "stay_date", f"guest_id % 5 = 0 AND {FUTURE}"),
+        (hotel_recommendations, "hotel_reservations", "stay_date", FUTURE),
     ],
 )
-def test_held_out_outcomes_are_never_learned_from(spark, small_sample, target, model, feed, changed):
+def test_hiding_the_held_out_outcomes_changes_no_estimate(
+    spark, small_sample, tmp_path, model, feed, column, hidden
+):
     def estimates(folder):
-        return {row[0]: row[-1] for row in sorted(tuples(model(spark, folder)), key=lambda r: r[-1])}
-
-    Path(target).mkdir()
-    for source in Path(small_sample).glob("*.parquet"):
-        if source.stem != feed:
-            Path(target, source.name).symlink_to(source)
-    blinded = query(small_sample, f"SELECT * REPLACE ({changed}) FROM {feed}")
-    blinded.write_parquet(f"{target}/{feed}.parquet")
-    assert estimates(target) == pytest.approx(estimates(small_sample))
+        return np.array(sorted((row[0], row[-1]) for row in model(spark, folder).collect()))
+
+    for name in FEEDS.keys() - {feed}:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_sample}/{name}.parquet")
+    blinded = f"SELECT * REPLACE (if({hidden}, NULL, {column}) AS {column}) FROM {feed}"
+    query(small_sample, blinded).write_parquet(f"{tmp_path}/{feed}.parquet")
+    assert estimates(str(tmp_path)) == pytest.approx(estimates(small_sample))
 
 
 def visits(folder):

@@ -108,7 +108,7 @@ def test_a_slice_must_run_forwards(spark):
 
 
 def test_running_totals_cross_all_block_borders(spark, chance):
-    positions = {*EXTREME_IDS, *(chance.randrange(2**bits) for bits in range(1, 63) for _ in "abcde")}
+    positions = {*EXTREME_IDS, *(chance.randrange(2**bits) for bits in [*range(1, 63)] * 5)}
     rows = [(skewed_key(chance), position, chance.randint(-5, 9)) for position in positions]
     table = spark.createDataFrame(rows, "key string, position bigint, amount bigint")
 
@@ -192,7 +192,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, chance):
 
 
 def test_shortest_paths_follow_direction_and_prefer_the_smallest_first_hop(spark):
-    edges = spark.createDataFrame(map(tuple, "ac ab bd cd da de de ee".split()), "a string, b string")
+    arrows = ["ac", "ab", "bd", "cd", "da", "de", "de", "ee"]
+    edges = spark.createDataFrame(map(tuple, arrows), "tail string, head string")
     from_a = [("a", "b", 1, "b"), ("a", "c", 1, "c"), ("a", "d", 2, "b"), ("a", "e", 3, "b")]
     paths = ordered(fewest_hops(edges))
     assert paths[:4] == from_a and ("b", "c", 3, "d") in paths

@@ -68,11 +68,8 @@ def test_reports_never_read_the_long_texts(spark, sample, report):
 
 def test_the_multiplied_totals_are_exact_without_forming_the_combinations(spark):
     lines = 2_200_000
-    agency = {"guest_id": F.lit(1), "reservation_id": F.lit(1), "prices": F.lit("0.01").cast("decimal(10,2)")}
-    tables = dict.fromkeys(
-        ("hotel_reservations", "ticket_prices", "rent_reservations"),
-        spark.range(lines).withColumns(agency),
-    )
+    agency = spark.range(lines).selectExpr("1 AS guest_id", "1 AS reservation_id", "0.01 AS prices")
+    tables = dict.fromkeys(("hotel_reservations", "ticket_prices", "rent_reservations"), agency)
     tables["guests"] = spark.sql("SELECT 1 AS guest_id, 'An' AS first_name, 'Agency' AS last_name")
     tables["user_loyalty"] = spark.sql("SELECT 1 AS guest_id, 1.00 AS activity")
     assert revenue_and_points(tables).first() == (1, "An Agency", 3 * lines**3 // 100, lines**3)

@@ -1,6 +1,7 @@
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from operator import itemgetter
 
 import pytest
 
@@ -63,6 +64,7 @@ BY_HAND = {
 def tiny(tmp_path) -> str:
     """CSV files for three made-up guests. The third has no phone, so the mart rejects them."""
     stays = [(1, 1, TENTH, "100"), (2, 1, TENTH, "80"), (1, 2, JUNE, "50"), (3, 1, TENTH, "1")]
+    one_night = {"reservation_id": 1, "nights": 1}
     inn = {"hotel_key": "x", "name": "Inn", "city": "Paola", "review_date": "2021-05-11"}
     car = dict.fromkeys(FEEDS["vehicle_listings"], "1") | {"line_no": 1, "listing_id": 900}
     rental = {"rent_date": TENTH, "duration": 2, "prices": "40.01", "reviews": "Average"}
@@ -77,8 +79,8 @@ def tiny(tmp_path) -> str:
         ],
         rooms=[{"hotel_key": "x", "room_type": "suite"}, {"hotel_key": "a", "room_type": "twin"}],
         hotel_reservations=[
-            dict(zip(("guest_id", "room_id", "stay_date", "prices"), stay), reservation_id=1, nights=1)
-            for stay in stays
+            {"guest_id": guest, "room_id": room, "stay_date": day, "prices": price, **one_night}
+            for guest, room, day, price in stays
         ],
         vehicle_listings=[car | {"state": "ks", "manufacturer": "Make", "model": "One"}],
         company_addresses=[{"name": "Wheels", "city": "Topeka", "state": "KS"}, {"state": "KS"}],
@@ -98,9 +100,8 @@ def tiny(tmp_path) -> str:
 def test_reports_come_sorted(spark, awkward, as_if_large, name):
     job = getattr(on_sources, name)
     expected = query(awkward, sql_for(job))
-    keys = [expected.columns.index(column) for column in SORTED_BY[name]]
-    ours, theirs = job(spark, awkward).collect(), expected.fetchall()
-    assert [[row[at] for at in keys] for row in ours] == [[row[at] for at in keys] for row in theirs]
+    key = itemgetter(*map(expected.columns.index, SORTED_BY[name]))
+    assert [*map(key, job(spark, awkward).collect())] == [*map(key, expected.fetchall())]
 
 
 def test_reports_are_callable_from_sql(spark, awkward):
@@ -137,15 +138,17 @@ def test_publishing_again_replaces_every_report(spark, awkward, empty, target):
 
 def test_reports_on_a_mart_see_only_its_accepted_rows(spark, awkward_mart, target):
     publish_mart_reports(spark, awkward_mart, target, "from_mart")
-    stays = Counter(row.guest_id for row in Mart(spark, awkward_mart)["hotel_reservations"].collect())
-    assert dict(spark.sql("SELECT guest_id, frequency FROM from_mart.guest_rfm").collect()) == stays
+    stays = Mart(spark, awkward_mart)["hotel_reservations"].collect()
+    frequencies = spark.sql("SELECT guest_id, frequency FROM from_mart.guest_rfm").collect()
+    assert dict(frequencies) == Counter(stay.guest_id for stay in stays)
 
 
 def test_from_files_to_reports_with_a_stop_in_every_stage(spark, tiny, target):
     for table in ("staging/rooms", "mart/flights", "reports/guest_rfm"):
         with crash_while_writing(table):
             run_from_files(spark, tiny, target, "tiny")
-    counts = {(r.stage, r.table_name): r.row_count for r in run_from_files(spark, tiny, target, "tiny").collect()}
+    summary = run_from_files(spark, tiny, target, "tiny").collect()
+    counts = {(row.stage, row.table_name): row.row_count for row in summary}
 
     assert (counts["staging", "hotel_reservations"], counts["mart", "hotel_reservations"]) == (4, 3)
     for name in REPORTS:

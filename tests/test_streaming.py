@@ -44,7 +44,8 @@ def test_the_highest_id_is_current_however_early_it_came(
     with crash_while_writing(table, finished=finished):
         streams.follow_stays(spark, inbox, target)
 
-    assert ordered(streams.follow_stays(spark, inbox, target)) == [(5, 7, 1, None, None, None, 50, 2)]
+    current = streams.follow_stays(spark, inbox, target)
+    assert ordered(current) == [(5, 7, 1, None, None, None, 50, 2)]
     assert rejections(stay_arrivals(spark, target).rejects(), "id") == [
         (3, "room_id is not in rooms"),
         (6, "reservation_id is missing"),
@@ -56,12 +57,15 @@ def test_late_stays_count_for_their_own_day(spark, inbox, deliver, target, finis
     def stay(price, received_at):
         return {"stay_date": "2021-05-10", "prices": price, "received_at": received_at}
 
+    def totals():
+        return ordered(streams.follow_daily_revenue(spark, inbox, target))
+
     deliver(hotel_reservations=[stay("10", "2021-05-17 23:59:59"), {"prices": "99"}])
-    assert ordered(streams.follow_daily_revenue(spark, inbox, target)) == [(NOON.date(), 1, 10, 0, 0)]
+    assert totals() == [(NOON.date(), 1, 10, 0, 0)]
     deliver(hotel_reservations=[stay("5", "2021-05-18"), stay(None, "2023-01-01")])
     with crash_while_writing("daily_revenue", finished=finished):
-        streams.follow_daily_revenue(spark, inbox, target)
-    assert ordered(streams.follow_daily_revenue(spark, inbox, target)) == [(NOON.date(), 3, 15, 2, 5)]
+        totals()
+    assert totals() == [(NOON.date(), 3, 15, 2, 5)]
 
 
 def test_a_continuous_stream_can_be_read_while_it_runs(spark, inbox, deliver, target):
@@ -93,7 +97,7 @@ def test_profiles_combine_both_streams(spark, inbox, deliver, target):
 
 
 @either_stop
-def test_a_review_sent_again_counts_once_but_an_edit_counts(spark, inbox, deliver, target, finished):
+def test_only_new_and_edited_reviews_count(spark, inbox, deliver, target, finished):
     review = {"hotel_key": "h", "review_rating": "5"}
     deliver(hotel_review_feed=[review, review, {"hotel_key": "unrated"}])
     streams.follow_hotel_ratings(spark, inbox, target)

@@ -84,6 +84,8 @@ def test_publishing_replaces_what_sql_users_see(spark, target):
     for size, label, expected in steps:
         assert ids(database.publish("report", spark.range(size), label)) == expected
         assert ids(spark.table(f"{database.name}.report")) == expected
+    with pytest.raises(ValueError, match="other columns"):
+        database.publish("report", spark.range(1).toDF("renamed"))
 
 
 def test_a_database_name_belongs_to_one_location(spark, tmp_path):

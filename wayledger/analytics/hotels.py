@@ -87,12 +87,13 @@ def hotel_monthly_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """
 
     def cents_for(nights: Column) -> Column:
-        return F.call_function("div", F.col("prices") * 100 * nights, F.col("nights"))
+        return F.call_function("div", F.col("cents") * nights, F.col("nights"))
 
     sources = Sources(spark, source_dir)
     sold = F.bit_count("day_mask")
     earlier = F.greatest(F.datediff("month", "stay_date"), F.lit(0))
-    pieces = month_masks(room_stays(sources).where(F.col("prices") > 0), "stay_date", "nights")
+    stays = room_stays(sources).withColumn("cents", (F.col("prices") * 100).cast("bigint"))
+    pieces = month_masks(stays.where(F.col("prices") > 0), "stay_date", "nights")
     earned = pieces.groupBy("room_id", "month").agg(
         F.sum(sold).alias("sold"),
         F.sum(cents_for(earlier + sold) - cents_for(earlier)).alias("cents"),

@@ -28,6 +28,11 @@ def percent(part: Column, whole: Column) -> Column:
     return ratio(part * 100, whole)
 
 
+def clamped(value: Column | str, lowest: float, highest: float) -> Column:
+    """Move a value to the nearer bound if it lies outside them."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def exact_mean(value: Column | str) -> Column:
     """Average a group from its exact sum; `avg` would cut a decimal's mean after few digits."""
     return ratio(F.sum(value), F.count(value))

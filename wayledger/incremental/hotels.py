@@ -36,7 +36,8 @@ class HotelDimension:
             return
         lines = delivery.where(F.isnotnull("hotel_key")).select(*_FEED_COLUMNS)
         known = self._table.read_uncombined().where(F.isnotnull("hotel_id"))
-        new_ids = dense_ids(first_seen(lines, "hotel_key", "line_no"), "hotel_key", "hotel_id", known)
+        keys = first_seen(lines, "hotel_key", "line_no")
+        new_ids = dense_ids(keys, "hotel_key", "hotel_id", known)
         details = last_per_key(lines, ["hotel_key"], "line_no").withColumns(
             {"first_year": F.lit(year), "last_year": F.lit(year)}
         )

@@ -37,7 +37,8 @@ def as_delivered(table: Table, sources: Sources) -> Candidates:
 
 def _row_by_row(rows: DataFrame, table: Table, sources: Sources, faults: Faults) -> Candidates:
     """Offer one row per source row. Only if the source repeats an id are the rows compared."""
-    return Candidates(rows, faults, distinct_keys=not has_repeats(sources[table.source], *table.key))
+    repeats = has_repeats(sources[table.source], *table.key)
+    return Candidates(rows, faults, distinct_keys=not repeats)
 
 
 def _shaped(rows: DataFrame, table: Table, *evidence: str) -> DataFrame:

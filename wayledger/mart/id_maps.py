@@ -23,7 +23,7 @@ class IdMap(NamedTuple):
 
 
 class IdMaps:
-    """Id mappings, each a table of the mart to which a delivery adds its new keys when first needed.
+    """Id mappings: tables of the mart, to which a delivery adds its new keys when first needed.
 
     Parents and children thus read the same stored ids, also when a load is resumed, an id never
     changes, and users can trace it back to the supplier's key. Threads may share one instance.

@@ -34,7 +34,7 @@ def load_all_reserve(spark: SparkSession, source_dir: str, target: str | None =
 
 
 def load_guests(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Load the guest accounts unchanged, rejecting those without a phone or with too long a text."""
+    """Load the accounts unchanged, rejecting those without a phone or with too long a text."""
     return load_table(spark, source_dir, "guests", target)
 
 

@@ -30,7 +30,7 @@ class Mart:
             raise FileNotFoundError(f"there is no mart at {location}")
         mart = cls(spark, location, database)
         mart.create_tables()
-        if mart.unfinished_deliveries() or not mart.table("guests").batches():
+        if mart.unfinished_deliveries() or not mart.deliveries():
             raise ValueError(f"the load of the mart at {location} isn't finished")
         return mart
 
@@ -56,7 +56,14 @@ class Mart:
         """Read the rejected rows of all tables: `table_name`, `reason` and the JSON `record`."""
         return union_all(self.table(name).rejects(delivery) for name in TABLES)
 
+    def deliveries(self) -> set[str]:
+        """Name the deliveries that all tables have."""
+        return set.intersection(*self._batches())
+
     def unfinished_deliveries(self) -> set[str]:
         """Name the deliveries that some tables have and others lack."""
-        batches = [set(self.table(name).batches()) for name in TABLES]
+        batches = self._batches()
         return set.union(*batches) - set.intersection(*batches)
+
+    def _batches(self) -> list[set[str]]:
+        return [set(self.table(name).batches()) for name in TABLES]

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from math import log
-
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayledger.functions.measures import clamped
 from wayledger.models.training import fit_and_store, held_out, model_folder, report_quality
 from wayledger.operators.joins import lookup
 from wayledger.sources.feeds import Sources
@@ -88,6 +87,6 @@ def _hashed(rows: DataFrame) -> DataFrame:
 def _predict(model: LinearRegressionModel | None, tickets: DataFrame) -> DataFrame:
     if model is None:
         return tickets.withColumn("predicted", F.lit(_LOWEST_FARE))
-    in_range = F.least(F.greatest("prediction", F.lit(log(_LOWEST_FARE))), F.lit(log(_HIGHEST_FARE)))
+    fare = clamped(F.exp("prediction"), _LOWEST_FARE, _HIGHEST_FARE)
     estimated = model.transform(_hashed(tickets.withColumns(_traits())))
-    return estimated.select(*tickets.columns, F.exp(in_range).alias("predicted"))
+    return estimated.select(*tickets.columns, fare.alias("predicted"))

@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayledger.functions.measures import clamped
 from wayledger.functions.text import is_blank, is_missing
 from wayledger.models.training import fit_and_store, held_out, model_folder, report_quality
 from wayledger.sources.feeds import Sources
@@ -71,5 +72,5 @@ def _predict(model: LinearRegressionModel | None, reviews: DataFrame) -> DataFra
     kept = reviews.drop("features").columns
     if model is None:
         return reviews.select(*kept, F.lit((_LOWEST + _HIGHEST) / 2).alias("predicted"))
-    on_scale = F.least(F.greatest("prediction", F.lit(_LOWEST)), F.lit(_HIGHEST))
+    on_scale = clamped("prediction", _LOWEST, _HIGHEST)
     return model.transform(reviews).select(*kept, on_scale.alias("predicted"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from operator import eq
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,18 +23,23 @@ def lookup(
     `match_nulls`, a null key finds the row with a null key.
 
     No broadcast is forced: Spark broadcasts `table` if its size allows. Otherwise adaptive
-    execution splits a hot key over many tasks, but only if both sides of the join come straight
-    from a shuffle. A `table` that was just grouped by the key would keep its partitioning and
-    rule that out, so its key is compared through an expression that needs a shuffle of its own.
+    execution splits a hot key over many tasks, but only in a join that shares its shuffles with no
+    step before or after it. So the join is on private copies of the keys, which no other step can
+    be partitioned by.
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
-    hidden = {theirs: f"_key_{theirs}" for theirs in on.values()}
-    conditions = []
-    for ours, theirs in on.items():
-        key = F.greatest(hidden[theirs], hidden[theirs])
-        conditions.append(F.col(ours).eqNullSafe(key) if match_nulls else F.col(ours) == key)
-    return rows.join(table.withColumnsRenamed(hidden), conditions, how).drop(*hidden.values())
+    ours = {f"_ours_{name}": _copy(name) for name in on}
+    theirs = {f"_theirs_{name}": _copy(name) for name in on.values()}
+    equal = F.equal_null if match_nulls else eq
+    conditions = [equal(F.col(one), F.col(other)) for one, other in zip(ours, theirs, strict=True)]
+    others = table.withColumns(theirs).drop(*on.values())
+    return rows.withColumns(ours).join(others, conditions, how).drop(*ours, *theirs)
+
+
+def _copy(column: str) -> Column:
+    """Give a column's value through an expression that the optimizer doesn't see through."""
+    return F.greatest(column, column)
 
 
 def flag_known(rows: DataFrame, columns: Sequence[str], keys: DataFrame, flag: str) -> DataFrame:

@@ -58,6 +58,7 @@ def with_bands(rows: DataFrame, measures: Mapping[str, Column], bands: int) -> D
 
     def band(at: int, measure: Column) -> Column:
         highest_first = sorted((row for row in openings if row.measure == at), reverse=True)
-        return F.coalesce(*(F.when(measure >= row.value, row.band) for row in highest_first), F.lit(1))
+        reached = (F.when(measure >= row.value, row.band) for row in highest_first)
+        return F.coalesce(*reached, F.lit(1))
 
     return rows.withColumns({name: band(at, measures[name]) for at, name in enumerate(measures)})

@@ -29,7 +29,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     listed = spark.range(1, numPartitions=1).select(
         F.posexplode(F.lit(list(tables))).alias("index", "table_name")
     )
-    rows = union_all(table.select(F.lit(at).alias("index")) for at, table in enumerate(tables.values()))
-    return listed.join(rows.groupBy("index").count(), "index", "left").select(
-        "table_name", (F.col("index") + 1).alias("position"), F.zeroifnull("count").alias("row_count")
+    tags = (rows.select(F.lit(index).alias("index")) for index, rows in enumerate(tables.values()))
+    return listed.join(union_all(tags).groupBy("index").count(), "index", "left").select(
+        "table_name",
+        (F.col("index") + 1).alias("position"),
+        F.zeroifnull("count").alias("row_count"),
     )

@@ -68,11 +68,12 @@ def mart_reject_reasons(
     mart = Mart(spark, target or scratch_folder(spark, "mart"))
     load_mart(Sources(spark, source_dir), mart, delivery)
     reasons = F.split("reason", REASON_SEPARATOR)
+    alone = (F.size(reasons) == 1).alias("alone")
     return (
         mart.rejects(delivery)
-        .select("table_name", F.explode(reasons).alias("reason"), F.size(reasons).alias("reasons"))
+        .select("table_name", F.explode(reasons).alias("reason"), alone)
         .groupBy("table_name", "reason")
-        .agg(F.count("*").alias("row_count"), F.count_if(F.col("reasons") == 1).alias("only_reason"))
+        .agg(F.count("*").alias("row_count"), F.count_if("alone").alias("only_reason"))
     )
 
 

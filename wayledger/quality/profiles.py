@@ -57,12 +57,11 @@ def infer_source_column_types(
 def _count_value_classes(rows: DataFrame) -> DataFrame:
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     classified = rows.select(*(_value_class(F.col(name)).alias(name) for name in texts))
-    return classified.agg(
-        as_rows(
-            {"column_name": name} | {kind: F.count_if(F.col(name) == kind) for kind in _VALUE_CLASSES}
-            for name in texts
-        )
-    )
+
+    def counts(name: str) -> dict[str, Column]:
+        return {kind: F.count_if(F.col(name) == kind) for kind in _VALUE_CLASSES}
+
+    return classified.agg(as_rows({"column_name": name, **counts(name)} for name in texts))
 
 
 def _value_class(text: Column) -> Column:
@@ -81,16 +80,10 @@ def category_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     such a `spelling` to the `usual_spelling`, ready to be sent to the supplier or used to clean up.
     """
     sources, place = Sources(spark, source_dir), ["table_name", "column_name"]
-    values = union_all(
-        sources[name].select(
-            as_rows({"table_name": name, "column_name": c, "spelling": F.col(c)} for c in columns)
-        )
-        for name, columns in _CATEGORIES.items()
-    )
+    counted = union_all(_count_spellings(sources[name], name) for name in _CATEGORIES)
     spellings = (
-        values.dropna()
-        .groupBy(*place, "spelling")
-        .agg(F.count("*").alias("row_count"))
+        counted.groupBy(*place, "spelling")
+        .agg(F.sum("count").alias("row_count"))
         .withColumn("plain", ascii_lower_case(F.trim("spelling")))
     )
     most_common = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))
@@ -102,6 +95,13 @@ def category_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _count_spellings(rows: DataFrame, table: str) -> DataFrame:
+    """Count a source's combinations of categories, and only then give each column its own rows."""
+    columns = _CATEGORIES[table]
+    each = as_rows({"table_name": table, "column_name": c, "spelling": F.col(c)} for c in columns)
+    return rows.groupBy(*columns).count().select(each, "count").dropna()
+
+
 def incomplete_listing_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the vehicle lines by the needed columns they lack; empty text stands for none."""
     return (
@@ -148,8 +148,8 @@ def rejected_guest_impact(spark: SparkSession, source_dir: str) -> DataFrame:
         lost_keys = marked[parent].where("lost").select(key)
         for name, column in SOURCE_FOREIGN_KEYS[parent, key].items():
             rows = marked.get(name, sources[name].withColumn("lost", F.lit(False)))
-            rows = flag_known(rows, [column], lost_keys, "orphaned")
-            marked[name] = rows.withColumn("lost", F.col("lost") | F.col("orphaned")).drop("orphaned")
+            rows = flag_known(rows, [column], lost_keys, f"lost_{key}")
+            marked[name] = rows.withColumn("lost", F.col("lost") | F.col(f"lost_{key}"))
 
     def summary(name: str, rows: DataFrame) -> DataFrame:
         price = F.col("prices") if "prices" in rows.columns else F.lit(0)

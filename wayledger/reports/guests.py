@@ -108,6 +108,5 @@ def service_mix(tables: TravelTables) -> DataFrame:
             for label, bits in _COMBINATIONS.items()
         )
     )
-    return shares.select(
-        as_rows({"activity_type": name, "percentage": F.col(name)} for name in sorted(_COMBINATIONS))
-    )
+    lines = ({"activity_type": name, "percentage": F.col(name)} for name in sorted(_COMBINATIONS))
+    return shares.select(as_rows(lines))

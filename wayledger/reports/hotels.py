@@ -35,7 +35,7 @@ def stays_in_city(tables: TravelTables, city: str) -> DataFrame:
 
 
 def cheapest_stay(tables: TravelTables, day: date | str, city: str) -> DataFrame:
-    """Find the cheapest stay that starts on a day in a city; of equal ones, that with the lowest id.
+    """Find the cheapest stay that starts on a day in a city; ties go to the lowest id.
 
     The report's `reservation_id` is the stay's own id, not that of its booking.
     """

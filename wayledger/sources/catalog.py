@@ -14,6 +14,8 @@ from wayledger.sources.feeds import schema_of
 from wayledger.sources.files import FileSystem
 from wayledger.sources.tables import StoredTable, Write
 
+_REJECT_COLUMNS = {"reason": "string", "record": "string"}
+
 
 class Database:
     """A catalog database whose tables lie in the folder `location`.
@@ -42,16 +44,18 @@ class Database:
 
         If the table's present rows were published with the given `label`, they are kept.
         """
-        columns = dict(rows.dtypes)
+        name, columns = f"{self.name}.{table}", dict(rows.dtypes)
+        exists = self.spark.catalog.tableExists(name)
+        if exists and self.spark.table(name).dtypes != rows.dtypes:
+            raise ValueError(f"table {name} exists with other columns than {schema_of(columns)}")
         stored = self.stored(table, columns)
         kept = [write for write in stored.latest() if write.label == label]
         (write,) = kept or [stored.replace(rows, label or uuid4().hex)]
-        name, folder = f"{self.name}.{table}", _quoted(write.path)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
+        location = f"LOCATION {_quoted(write.path)}"
+        if exists:
+            self.spark.sql(f"ALTER TABLE {name} SET {location}")
         else:
-            schema = schema_of(columns)
-            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {folder}")
+            self.spark.sql(f"CREATE TABLE {name} ({schema_of(columns)}) USING parquet {location}")
         return stored.read([write])
 
 
@@ -66,7 +70,7 @@ class CheckedTable:
         self.name = name
         self._spark = database.spark
         self._columns = {column: _value_type(declared) for column, declared in columns.items()}
-        self._stored = database.stored(name, self._columns | {"reason": "string", "record": "string"})
+        self._stored = database.stored(name, self._columns | _REJECT_COLUMNS)
         self._catalog_name = f"{database.name}.{name}"
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._catalog_name} ({schema_of(columns)}) USING parquet "

@@ -1,4 +1,4 @@
-"""The streaming jobs on an inbox: a folder in which Parquet files arrive below `<source>.parquet`."""
+"""The streaming jobs on an inbox, in whose folders `<source>.parquet` new files keep arriving."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.operators.as_of import as_of_instant
@@ -96,11 +96,7 @@ def _advance(rows: DataFrame, terms: PaymentTerms) -> DataFrame:
     )
     in_time = F.when(F.col("payment.time") >= opens, F.col("payment"))
 
-    # How far each stream has got. Where that is unknown, the comparisons below keep everything.
-    stays_reach, payments_reach = (
-        F.lit(mark).cast("timestamp_ntz") - terms.disorder
-        for mark in rows.agg(*(F.max(at).cast("string") for at in ("received_at", "paid_at"))).first()
-    )
+    stays_reach, payments_reach = (mark - terms.disorder for mark in _newest(rows))
     settled = closes < payments_reach
     last_stay = F.col("paid_at") + terms.before
     spent = (last_stay < stays_reach) & (last_stay + terms.after < payments_reach)
@@ -115,3 +111,12 @@ def _advance(rows: DataFrame, terms: PaymentTerms) -> DataFrame:
             payments.where(~spent.eqNullSafe(True)).withColumn("role", F.lit("payment")),
         ]
     )
+
+
+def _newest(rows: DataFrame) -> list[Column]:
+    """Give the times of the newest stay and payment. A null, for none, lets no row be released.
+
+    They are fetched as text, since a Python datetime would come back in the session's time zone.
+    """
+    marks = rows.agg(F.max("received_at").cast("string"), F.max("paid_at").cast("string")).first()
+    return [F.lit(mark).cast("timestamp_ntz") for mark in marks]

@@ -15,7 +15,8 @@ from wayledger.sources.tables import MergedTable
 from wayledger.streaming.runner import run_stream
 
 _DAILY_REVENUE = """
-    stay_date date, stays bigint, revenue decimal(20,2), late_stays bigint, late_revenue decimal(20,2)
+    stay_date date, stays bigint, revenue decimal(20,2),
+    late_stays bigint, late_revenue decimal(20,2)
 """
 _GUEST_PROFILES = """
     guest_id bigint, first_date date, last_date date, stays bigint, rentals bigint,
