@@ -6,14 +6,8 @@ from decimal import Decimal
 import pytest
 
 from tests.support import assert_same_rows, ordered, tuples, write_csv
-from wayledger.sources.csv_files import (
-    MissingColumnsError,
-    read_csv,
-    read_feed_csv,
-    read_vehicles,
-    stage_hotel_reviews,
-)
-from wayledger.sources.feeds import FEEDS, Sources
+from wayledger.sources.csv_files import read_csv, read_feed_csv, read_vehicles, stage_hotel_reviews
+from wayledger.sources.feeds import FEEDS, MissingColumnsError, Sources
 
 COLUMNS = {"id": "int", "note": "string"}
 

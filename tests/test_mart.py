@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from wayledger.mart.schema import LOAD_ORDER, TABLES
 from wayledger.mart.store import Mart
 from wayledger.plain_sql import sql_for
 from wayledger.plans.build import build_travel_mart, mart_reject_reasons
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import MissingColumnsError, Sources
 
 CAR = {"model_year": "2015", "odometer": "9"} | dict.fromkeys(
     ("manufacturer", "model", "car_condition", "cylinders", "fuel", "paint_color", "body_type"), ""
@@ -170,6 +172,14 @@ def test_the_audit_finds_rows_that_bypassed_the_checks(spark, empty, target):
     assert (outcome.loaded, outcome.bad_keys, outcome.orphans) == (4, 2, 3)
 
 
+def test_a_source_that_lacks_a_column_is_refused_before_anything_is_loaded(spark, tmp_path, target):
+    folder = write_sources(tmp_path / "sources", all_reserve=[{}])
+    pq.write_table(pa.table({"guest_id": [1]}), f"{folder}/user_loyalty.parquet/part-0.parquet")
+    with pytest.raises(MissingColumnsError, match="lacks: loyalty_group, activity"):
+        build_travel_mart(spark, folder, target)
+    assert Mart(spark, target)["all_reserve"].isEmpty()
+
+
 def test_a_mistyped_location_is_not_taken_for_an_empty_mart(spark, target):
     with pytest.raises(FileNotFoundError):
         Mart.open(spark, target)

@@ -6,7 +6,7 @@ most one step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.operators.joins import lookup, replace_keys
@@ -23,11 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020). In each step every node
     takes the name of the member of its neighbourhood with the lowest hash. That shrinks a graph by
     a constant factor whatever its shape, so even a chain needs only logarithmically many steps.
+    The first step goes by the ids themselves, which settles any star around a lowest id at once.
     """
     renamings = []
     edges = materialize(_simplified(edges.toDF("one", "other")))
     while not edges.isEmpty():
-        renaming = _representatives(edges, salt=len(renamings))
+        renaming = _representatives(edges, step=len(renamings))
         renamings.append(renaming)
         for end in ("one", "other"):
             edges = lookup(edges, renaming, {end: "node"}).withColumn(end, F.col("component"))
@@ -51,14 +52,14 @@ def _simplified(edges: DataFrame) -> DataFrame:
     )
 
 
-def _representatives(edges: DataFrame, salt: int) -> DataFrame:
+def _representatives(edges: DataFrame, step: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(step)) if step else F.col(node)
+
     one, other = F.col("one"), F.col("other")
-    lower = F.when(F.xxhash64(one, F.lit(salt)) < F.xxhash64(other, F.lit(salt)), one)
-    offers = edges.select(
-        lower.otherwise(other).alias("offer"), as_rows([{"node": one}, {"node": other}])
-    )
-    best = F.min_by("offer", F.xxhash64("offer", F.lit(salt)))
-    return offers.groupBy("node").agg(best.alias("component"))
+    lower = F.when(rank("one") < rank("other"), one).otherwise(other)
+    offers = edges.select(lower.alias("offer"), as_rows([{"node": one}, {"node": other}]))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component"))
 
 
 def fewest_hops(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from wayledger.mart.loader import FIRST_DELIVERY, Loader
 from wayledger.mart.schema import LOAD_ORDER, Table
 from wayledger.mart.store import Mart
 from wayledger.operators.reshape import as_rows
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import FEEDS, Sources
 from wayledger.sources.scratch import scratch_folder
 from wayledger.threads import side_by_side
 
@@ -83,6 +83,8 @@ def load_mart(sources: Sources, mart: Mart, delivery: str = FIRST_DELIVERY) -> N
 
 
 def _loader(sources: Sources, mart: Mart, delivery: str) -> Loader:
+    """Make sure that the delivery can be loaded, since what is appended can't be taken back."""
+    side_by_side(sources.spark, sources.verify, FEEDS)
     mart.create_tables()
     # Rows would otherwise be rejected for good because their parents are merely not loaded yet.
     if others := mart.unfinished_deliveries() - {delivery}:

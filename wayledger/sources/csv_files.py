@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wayledger.functions.text import MISSING, digits_to_int, has_no_value
 from wayledger.functions.times import parse_instant
-from wayledger.sources.feeds import FEEDS
+from wayledger.sources.feeds import FEEDS, MissingColumnsError
 from wayledger.sources.tables import StoredTable
 
 # The headers of the columns that a supplier calls by another name.
@@ -42,10 +42,6 @@ _DIALECT = {
 }
 
 
-class MissingColumnsError(ValueError):
-    """The header of a CSV source lacks columns that the job needs."""
-
-
 def read_csv(
     spark: SparkSession,
     path: str,

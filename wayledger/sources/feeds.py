@@ -133,6 +133,10 @@ FEEDS: dict[str, dict[str, str]] = {
 }
 
 
+class MissingColumnsError(ValueError):
+    """The files of a source lack columns that the job needs."""
+
+
 def schema_of(columns: Mapping[str, str]) -> str:
     """Write column names and types as a schema that readers and CREATE TABLE accept."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
@@ -163,9 +167,18 @@ class Sources:
             return self._given[name]
         return self._listed.get(name, lambda: self._read(name))
 
+    def verify(self, name: str) -> None:
+        """Fail if a source's files lack a declared column, which would be read as all nulls."""
+        if name not in self._given:
+            found = self.spark.read.parquet(self._path(name)).columns
+            if missing := [column for column in FEEDS[name] if column not in found]:
+                raise MissingColumnsError(f"{self._path(name)} lacks: {', '.join(missing)}")
+
     def _read(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(schema_of(FEEDS[name]))
-        return reader.parquet(f"{self._folder}/{name}.parquet")
+        return self.spark.read.schema(schema_of(FEEDS[name])).parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
 
 
 def read_stream(
