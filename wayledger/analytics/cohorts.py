@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayledger.analytics.bookings import guest_activities, guest_stays
 from wayledger.functions.measures import money_total, or_zero, percent, ratio
 from wayledger.functions.times import month_start, months_apart
+from wayledger.mart.bookings import guest_activities, guest_stays
 from wayledger.reports.guests import cohort_cells, with_cohort, with_cohort_size
 from wayledger.sources.feeds import Sources
 

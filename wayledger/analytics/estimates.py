@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.analytics.bookings import guest_activities
 from wayledger.functions.measures import ratio
 from wayledger.functions.times import month_start
-from wayledger.mart.entities import located_stays
+from wayledger.mart.bookings import guest_activities
+from wayledger.mart.views import SourceViews
 from wayledger.operators.reshape import as_rows
+from wayledger.reports.hotels import located_stays
 from wayledger.sources.feeds import Sources
 from wayledger.sources.scratch import scratch_folder
 from wayledger.sources.tables import StoredTable
@@ -64,7 +65,7 @@ def approx_nightly_price_quantiles(spark: SparkSession, source_dir: str) -> Data
     per_night = ratio(F.col("prices"), F.col("nights"))
     quantiles = F.percentile_approx(per_night, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        located_stays(Sources(spark, source_dir))
+        located_stays(SourceViews(spark, source_dir))
         .where(F.isnotnull("city") & (F.col("prices") > 0) & (F.col("nights") > 0))
         .groupBy("city")
         .agg(

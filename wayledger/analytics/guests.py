@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayledger.analytics.bookings import (
+from wayledger.functions.measures import percent
+from wayledger.functions.text import ascii_lower_case
+from wayledger.functions.times import day_number, month_start
+from wayledger.mart.bookings import (
     MAX_DAYS,
     activity_counts,
     guest_activities,
     guest_stays,
     stay_profiles,
 )
-from wayledger.functions.measures import percent
-from wayledger.functions.text import ascii_lower_case
-from wayledger.functions.times import day_number, month_start
 from wayledger.operators.graph import connected_components
 from wayledger.operators.joins import lookup
 from wayledger.operators.quantiles import with_bands

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.analytics.bookings import guest_stays, room_stays
 from wayledger.functions.measures import MONEY_TOTAL, or_zero, percent, ratio
 from wayledger.functions.times import parse_instant
-from wayledger.mart.entities import hotel_lines, located_stays
+from wayledger.mart.bookings import guest_stays, room_stays
+from wayledger.mart.entities import hotel_lines
 from wayledger.mart.views import SourceViews
 from wayledger.operators.as_of import as_of_day
 from wayledger.operators.joins import lookup
 from wayledger.operators.ranking import top_per_group
 from wayledger.operators.spans import month_masks
-from wayledger.reports.hotels import revenue_per_hotel
+from wayledger.reports.hotels import located_stays, revenue_per_hotel
 from wayledger.sources.feeds import Sources
 
 
@@ -23,20 +23,12 @@ def cheapest_stay_by_city_and_date(spark: SparkSession, source_dir: str) -> Data
 
     Stays without a price come last, and of equal prices the lowest id wins.
     """
-    cheapest = F.min_by(
-        F.struct(
-            F.col("id").alias("stay_id"),
-            F.col("name").alias("hotel_name"),
-            "nights",
-            "prices",
-            "room_type",
-        ),
-        F.struct(F.isnull("prices"), "prices", "id"),
-    )
+    offer = F.struct(F.col("id").alias("stay_id"), "hotel_name", "nights", "prices", "room_type")
+    cheapest = F.min_by(offer, F.struct(F.isnull("prices"), "prices", "id"))
     return (
-        located_stays(Sources(spark, source_dir))
-        .where(F.isnotnull("city") & F.isnotnull("stay_date"))
-        .groupBy("stay_date", "city")
+        located_stays(SourceViews(spark, source_dir))
+        .where(F.isnotnull("city") & F.isnotnull("date"))
+        .groupBy(F.col("date").alias("stay_date"), "city")
         .agg(cheapest.alias("cheapest"), F.count("*").alias("candidates"))
         .select("city", "stay_date", "cheapest.*", "candidates")
     )

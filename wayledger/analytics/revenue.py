@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayledger.analytics.bookings import SERVICES, activities, activity_counts, priced_lines
 from wayledger.functions.measures import MONEY_TOTAL, money_total, or_zero, percent
 from wayledger.functions.times import as_date, month_start
-from wayledger.mart.entities import located_stays
+from wayledger.mart.bookings import SERVICES, activities, activity_counts, priced_lines
+from wayledger.mart.views import SourceViews
 from wayledger.operators.dedup import last_per_key
 from wayledger.operators.reshape import union_all
 from wayledger.operators.spans import calendar
+from wayledger.reports.hotels import located_stays
 from wayledger.sources.feeds import Sources
 
 
@@ -91,9 +92,9 @@ def hotel_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         .otherwise("city")
     )
     return (
-        located_stays(Sources(spark, source_dir))
-        .where(F.isnotnull("stay_date"))
-        .withColumn("stay_year", F.year("stay_date"))
+        located_stays(SourceViews(spark, source_dir))
+        .where(F.isnotnull("date"))
+        .withColumn("stay_year", F.year("date"))
         .groupingSets([place, place[:2], place[:1]], *place)
         .agg(
             level.alias("level"),

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayledger.analytics.bookings import guest_stays
 from wayledger.functions.times import month_start
 from wayledger.incremental.batches import by_year
+from wayledger.mart.bookings import guest_stays
 from wayledger.operators.reshape import as_rows, union_all
 from wayledger.reports.guests import with_cohort, with_cohort_size
 from wayledger.sources.feeds import Sources

@@ -1,4 +1,4 @@
-"""Stays, rentals and flights in one shape, for the analyses that span all services."""
+"""What counts as a stay, a rental or a flight in the raw sources, and all three in one shape."""
 
 from __future__ import annotations
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.text import digits_to_int, is_missing, upper_case
 from wayledger.operators.dedup import first_per_key
-from wayledger.operators.joins import lookup
 from wayledger.sources.feeds import Sources
 
 HOTEL_DETAILS = ("name", "address", "city", "province", "country", "postal_code")
@@ -46,12 +45,6 @@ def hotels(sources: Sources) -> DataFrame:
     return first_per_key(lines, ["hotel_key"], "line_no").drop("line_no")
 
 
-def located_stays(sources: Sources) -> DataFrame:
-    """Give the stays in known rooms of known hotels, with the columns of both."""
-    rooms = lookup(sources["rooms"], hotels(sources), "hotel_key")
-    return lookup(sources["hotel_reservations"], rooms, "room_id")
-
-
 def listing_gaps() -> dict[str, Column]:
     """Tell for each column that a car needs whether a line of the vehicle file lacks it."""
     gaps = {name: is_missing(F.col(name)) for name in CAR_COLUMNS}

@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.analytics.bookings import guest_stays
+from wayledger.mart.bookings import guest_stays
 from wayledger.models.training import model_folder, report_quality
 from wayledger.operators.joins import lookup
 from wayledger.operators.ranking import number_in_groups, top_per_group

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.analytics.bookings import guest_stays
+from wayledger.mart.bookings import guest_stays
 from wayledger.models.training import fit_and_store, held_out, model_folder, report_quality
 from wayledger.sources.feeds import Sources
 from wayledger.sources.scratch import materialize, scratch_folder

@@ -11,8 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.analytics.bookings import guest_stays, stay_profiles
 from wayledger.functions.times import as_date
+from wayledger.mart.bookings import guest_stays, stay_profiles
 from wayledger.models.training import fit_and_store, model_folder, report_quality
 from wayledger.sources.feeds import Sources
 from wayledger.sources.scratch import materialize, scratch_folder

@@ -7,9 +7,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.analytics.bookings import MAX_DAYS, room_stays
 from wayledger.functions.measures import money_total
 from wayledger.functions.times import SECONDS_PER_DAY, second_of_day
+from wayledger.mart.bookings import MAX_DAYS, room_stays
 from wayledger.operators.reshape import union_all
 from wayledger.operators.spans import shared_days
 from wayledger.sources.feeds import Sources

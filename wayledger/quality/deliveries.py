@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.analytics.bookings import RENTAL_IDENTITY, STAY_IDENTITY
 from wayledger.functions.measures import MONEY_TOTAL, money_total, percent
 from wayledger.functions.times import month_start, parse_instant
+from wayledger.mart.bookings import RENTAL_IDENTITY, STAY_IDENTITY
 from wayledger.operators.reshape import union_all
 from wayledger.sources.feeds import Sources
 

@@ -11,27 +11,27 @@ from wayledger.functions.measures import MONEY_TOTAL, exact_mean, or_zero
 from wayledger.functions.times import as_date
 from wayledger.mart.views import TravelTables
 from wayledger.operators.joins import lookup
+from wayledger.sources.scratch import materialize
 
 
-def stay_details(tables: TravelTables) -> DataFrame:
-    """Give each stay in a known hotel with the hotel's name and city and the type of its room.
+def located_stays(tables: TravelTables, city: str | None = None) -> DataFrame:
+    """Give the stays in known hotels, or in those of one `city`, with what is known of the place.
 
-    Rooms meet their hotels first, so the stays, the largest table, go through a single join.
+    That is `hotel_name`, `city`, `province` and `room_type`. The rooms meet their hotels first and
+    are stored, so Spark knows their size: if they fit a broadcast, the stays are never shuffled.
     """
-    hotels = tables["hotels"].select("hotel_id", F.col("name").alias("hotel_name"), "city")
+    hotels = tables["hotels"].withColumnsRenamed({"name": "hotel_name", "state": "province"})
+    if city is not None:
+        hotels = hotels.where(F.col("city") == city)
     rooms = lookup(tables["rooms"], hotels, "hotel_id")
-    return lookup(tables["hotel_reservations"], rooms, "room_id").select(
-        "id", "hotel_name", "city", "date", "nights", "prices", "room_type"
-    )
+    places = materialize(rooms.select("room_id", "hotel_name", "city", "province", "room_type"))
+    return lookup(tables["hotel_reservations"], places, "room_id")
 
 
 def stays_in_city(tables: TravelTables, city: str) -> DataFrame:
     """List all stays in the hotels of exactly this city."""
-    return (
-        stay_details(tables)
-        .where(F.col("city") == city)
-        .select("hotel_name", "date", "nights", F.col("prices").alias("price"), "room_type")
-    )
+    price = F.col("prices").alias("price")
+    return located_stays(tables, city).select("hotel_name", "date", "nights", price, "room_type")
 
 
 def cheapest_stay(tables: TravelTables, day: date | str, city: str) -> DataFrame:
@@ -40,8 +40,9 @@ def cheapest_stay(tables: TravelTables, day: date | str, city: str) -> DataFrame
     The report's `reservation_id` is the stay's own id, not that of its booking.
     """
     return (
-        stay_details(tables)
-        .where((F.col("date") == as_date(day)) & (F.col("city") == city))
+        located_stays(tables, city)
+        .where(F.col("date") == as_date(day))
+        .select("id", "hotel_name", "city", "date", "nights", "prices", "room_type")
         .orderBy(F.asc_nulls_last("prices"), "id")
         .limit(1)
         .withColumnsRenamed({"id": "reservation_id", "date": "reservation_date"})

@@ -19,7 +19,7 @@ def hotel_reservations_by_city(
     spark: SparkSession, source_dir: str, city: str = DEFAULTS.city
 ) -> DataFrame:
     """List all stays in the hotels of a city."""
-    sql_functions.register_stays_in_city(SourceViews(spark, source_dir))
+    sql_functions.register_stay_reports(SourceViews(spark, source_dir))
     return spark.sql("SELECT * FROM hotel_reservations_by_city(?)", args=[city])
 
 
@@ -78,5 +78,5 @@ def cheapest_hotel_reservation(
     city: str = DEFAULTS.cheapest_city,
 ) -> DataFrame:
     """Find the cheapest stay that starts on a day in a city."""
-    sql_functions.register_cheapest_stay(SourceViews(spark, source_dir))
+    sql_functions.register_stay_reports(SourceViews(spark, source_dir))
     return spark.sql("SELECT * FROM cheapest_hotel_reservation(?, ?)", args=[as_date(day), city])

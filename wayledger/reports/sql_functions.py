@@ -10,60 +10,47 @@ The functions are temporary: they belong to the session and to the tables regist
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from wayledger.mart.views import TravelTables
 from wayledger.reports import hotels, loyalty
 
+_STAYS_IN_CITY = """
+    CREATE OR REPLACE TEMPORARY FUNCTION hotel_reservations_by_city(city STRING) RETURNS TABLE
+    RETURN SELECT s.hotel_name, s.date, s.nights, s.prices AS price, s.room_type
+    FROM wayledger_stays s
+    WHERE s.city = hotel_reservations_by_city.city
+"""
+_CHEAPEST_STAY = """
+    CREATE OR REPLACE TEMPORARY FUNCTION cheapest_hotel_reservation(day DATE, city STRING)
+    RETURNS TABLE
+    RETURN SELECT s.id AS reservation_id, s.hotel_name, s.city, s.date AS reservation_date,
+                  s.nights, s.prices, s.room_type
+    FROM wayledger_stays s
+    WHERE s.date = day AND s.city = cheapest_hotel_reservation.city
+    ORDER BY s.prices NULLS LAST, s.id
+    LIMIT 1
+"""
+_REVENUE_AND_POINTS = """
+    CREATE OR REPLACE TEMPORARY FUNCTION guest_revenue_and_loyalty() RETURNS TABLE
+    RETURN SELECT * FROM wayledger_guest_revenue
+"""
+
 
 def register_sql_functions(tables: TravelTables) -> None:
     """Make all three reports on these tables callable from SQL."""
-    register_stays_in_city(tables)
-    register_cheapest_stay(tables)
+    register_stay_reports(tables)
     register_revenue_and_points(tables)
 
 
-def register_stays_in_city(tables: TravelTables) -> None:
-    """Define `hotel_reservations_by_city(city)`."""
-    _define(
-        "hotel_reservations_by_city",
-        "city STRING",
-        hotels.stay_details(tables),
-        """
-        SELECT s.hotel_name, s.date, s.nights, s.prices AS price, s.room_type
-        FROM {rows} s
-        WHERE s.city = {self}.city
-        """,
-    )
-
-
-def register_cheapest_stay(tables: TravelTables) -> None:
-    """Define `cheapest_hotel_reservation(day, city)`."""
-    _define(
-        "cheapest_hotel_reservation",
-        "day DATE, city STRING",
-        hotels.stay_details(tables),
-        """
-        SELECT s.id AS reservation_id, s.hotel_name, s.city, s.date AS reservation_date,
-               s.nights, s.prices, s.room_type
-        FROM {rows} s
-        WHERE s.date = {self}.day AND s.city = {self}.city
-        ORDER BY s.prices NULLS LAST, s.id
-        LIMIT 1
-        """,
-    )
+def register_stay_reports(tables: TravelTables) -> None:
+    """Define `hotel_reservations_by_city(city)` and `cheapest_hotel_reservation(day, city)`."""
+    stays = hotels.located_stays(tables)
+    stays.createOrReplaceTempView("wayledger_stays")
+    stays.sparkSession.sql(_STAYS_IN_CITY)
+    stays.sparkSession.sql(_CHEAPEST_STAY)
 
 
 def register_revenue_and_points(tables: TravelTables) -> None:
     """Define `guest_revenue_and_loyalty()`."""
     report = loyalty.revenue_and_points(tables)
-    _define("guest_revenue_and_loyalty", "", report, "SELECT * FROM {rows}")
-
-
-def _define(name: str, parameters: str, rows: DataFrame, body: str) -> None:
-    view = f"{name}_rows"
-    rows.createOrReplaceTempView(view)
-    rows.sparkSession.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS TABLE "
-        f"RETURN {body.format(rows=view, self=name)}"
-    )
+    report.createOrReplaceTempView("wayledger_guest_revenue")
+    report.sparkSession.sql(_REVENUE_AND_POINTS)

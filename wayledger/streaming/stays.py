@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.analytics.bookings import STAY_IDENTITY
+from wayledger.mart.bookings import STAY_IDENTITY
 from wayledger.mart.constraints import Candidates, check
 from wayledger.mart.schema import HOTEL_RESERVATIONS
 from wayledger.operators.dedup import last_per_key
