@@ -1,4 +1,4 @@
-"""Profiles that explain the shape of the sources and what their faults cost."""
+"""Profiles of the sources' columns: their types, spellings, gaps and contradictions."""
 
 from __future__ import annotations
 
@@ -7,14 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.functions.measures import money_total
 from wayledger.functions.text import ascii_lower_case, has_no_value, matches, names_where
 from wayledger.mart.entities import HOTEL_DETAILS, hotel_lines, listing_gaps
 from wayledger.operators.dedup import first_per_key
-from wayledger.operators.joins import flag_known, lookup
+from wayledger.operators.joins import lookup
 from wayledger.operators.ranking import number_in_groups
 from wayledger.operators.reshape import as_rows, union_all
-from wayledger.quality.violations import SOURCE_FOREIGN_KEYS
 from wayledger.sources.feeds import Sources
 
 _VALUE_CLASSES = ("missing", "integers", "decimals", "texts")
@@ -135,29 +133,3 @@ def hotel_detail_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
         conflicts.select("hotel_key", *facts), ["hotel_key"], ["first_line_no"], "version_no"
     )
     return numbered.select("hotel_key", F.col("version_no").cast("int"), *facts)
-
-
-def rejected_guest_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show the rows and revenue that each source loses when guests without a phone are rejected.
-
-    The loss follows the foreign keys: a lost guest's flights take their tickets and reviews along.
-    """
-    sources = Sources(spark, source_dir)
-    marked = {"guests": sources["guests"].withColumn("lost", F.isnull("phone"))}
-    for parent, key in (("guests", "guest_id"), ("flight_feed", "flight_id")):
-        lost_keys = marked[parent].where("lost").select(key)
-        for name, column in SOURCE_FOREIGN_KEYS[parent, key].items():
-            rows = marked.get(name, sources[name].withColumn("lost", F.lit(False)))
-            rows = flag_known(rows, [column], lost_keys, f"lost_{key}")
-            marked[name] = rows.withColumn("lost", F.col("lost") | F.col(f"lost_{key}"))
-
-    def summary(name: str, rows: DataFrame) -> DataFrame:
-        price = F.col("prices") if "prices" in rows.columns else F.lit(0)
-        return rows.select(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("total_rows"),
-            F.count_if("lost").alias("lost_rows"),
-            money_total(F.when(F.col("lost"), price)).alias("lost_revenue"),
-        )
-
-    return union_all(summary(name, rows) for name, rows in marked.items())
