@@ -14,7 +14,8 @@ from wayledger.sources.feeds import Sources
 def spark(tmp_path_factory):
     session = build_session(
         "wayledger-tests",
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

@@ -17,6 +17,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.plain_sql import sql_for
@@ -151,6 +152,17 @@ def rejections(rejects: DataFrame, column: str) -> list[tuple]:
     return ordered((json.loads(row.record).get(column), row.reason) for row in rejects.collect())
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """Give the same rows, from tasks whose first attempt fails after it has passed them all on."""
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss of a task")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 @contextmanager
 def crash_while_writing(table: str, label: str | None = None, finished: bool = False) -> Iterator:
     """Expect the job in the block to stop at a write to a table, whose files are all there by then.

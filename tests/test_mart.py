@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import (
     assert_same_rows,
     crash_while_writing,
+    failing_once,
     ordered,
     query,
     rejections,
@@ -22,7 +23,7 @@ from wayledger.mart.schema import LOAD_ORDER, TABLES
 from wayledger.mart.store import Mart
 from wayledger.plain_sql import sql_for
 from wayledger.plans.build import build_travel_mart, mart_reject_reasons
-from wayledger.sources.feeds import MissingColumnsError, Sources
+from wayledger.sources.feeds import FEEDS, MissingColumnsError, Sources
 
 CAR = {"model_year": "2015", "odometer": "9"} | dict.fromkeys(
     ("manufacturer", "model", "car_condition", "cylinders", "fuel", "paint_color", "body_type"), ""
@@ -108,6 +109,13 @@ def test_a_load_that_stops_twice_ends_like_an_undisturbed_one(spark, sample, tar
     assert all(spark.table(f"resumed.{name}").count() for name in ("guests", "hotel_id_map"))
 
 
+@pytest.mark.parametrize("job", [loads.load_cars, loads.load_rent_reservations])
+def test_tasks_that_run_twice_change_no_id_and_repeat_no_row(spark, awkward, as_if_large, job):
+    sources = Sources(spark, awkward)
+    loaded = job(spark, {name: failing_once(sources[name]) for name in FEEDS})
+    assert_same_rows(loaded, query(awkward, sql_for(job)).fetchall())
+
+
 def test_a_row_is_rejected_with_all_that_is_wrong_with_it(spark, tmp_path, target):
     members = [
         {"guest_id": 1},

@@ -145,17 +145,17 @@ def test_bands_skip_where_many_values_are_equal(spark, values):
     assert_same_rows(with_bands(table, {"band": F.col("value")}, bands=5), expected)
 
 
-@pytest.mark.parametrize("way", ["by day", "light keys", "heavy keys"])
-def test_rows_meet_their_latest_event(spark, chance, monkeypatch, way):
-    if way == "by day":
+@pytest.mark.parametrize("light_key_rows", [None, 5, 100, 10_000])
+def test_rows_meet_their_latest_event(spark, chance, monkeypatch, light_key_rows):
+    """By day, and by instant with all keys, only the hot one, or none counting as heavy."""
+    if light_key_rows is None:
         join, kind = as_of.as_of_day, "date"
         times = [date(2021, 1, 1) + timedelta(days) for days in range(40)]
     else:
         join, kind = as_of.as_of_instant, "timestamp_ntz"
         seconds = [*range(-150, 150, 10), 59.999999, 86_400, 10**8]
         times = [datetime(1970, 1, 1) + timedelta(seconds=offset) for offset in seconds]
-    if way == "heavy keys":
-        monkeypatch.setattr(as_of, "_LIGHT_KEY_ROWS", 5)
+        monkeypatch.setattr(as_of, "_LIGHT_KEY_ROWS", light_key_rows)
 
     def point():
         return skewed_key(chance), chance.choice([*times, None])

@@ -114,6 +114,13 @@ def test_reports_are_callable_from_sql(spark, awkward):
     assert spark.sql("FROM guest_revenue_and_loyalty()").count() == tables["guests"].count()
 
 
+def test_a_job_takes_dataframes_in_place_of_a_folder(spark, sample):
+    stays = spark.read.parquet(f"{sample}/hotel_reservations.parquet")
+    as_text = stays.select(*(stays[name].cast("string") for name in reversed(stays.columns)))
+    report = on_sources.guest_rfm(spark, {"hotel_reservations": as_text})
+    assert tuples(report) == tuples(on_sources.guest_rfm(spark, sample))
+
+
 def test_a_city_is_a_value_and_never_sql(spark, awkward):
     assert on_sources.hotel_reservations_by_city(spark, awkward, "x') OR ('a' = 'a").isEmpty()
 

@@ -1,4 +1,4 @@
-"""Analyses beyond the standard reports. Each is a job on a folder of raw sources.
+"""Analyses beyond the standard reports. Each is a job on the raw sources.
 
 They take the sources as delivered: text compares exactly, and a row sent twice counts twice,
 unless a job says otherwise.

@@ -9,15 +9,15 @@ from wayledger.functions.measures import money_total, or_zero, percent, ratio
 from wayledger.functions.times import month_start, months_apart
 from wayledger.mart.bookings import guest_activities, guest_stays
 from wayledger.reports.guests import cohort_cells, with_cohort, with_cohort_size
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 
 
-def cohort_retention_all_services(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_retention_all_services(spark: SparkSession, data: SourceData) -> DataFrame:
     """Build the full retention triangle over stays, rentals and flights.
 
     Every cohort has a row for each month up to the latest activity, even if nobody returned in it.
     """
-    cells = with_cohort_size(cohort_cells(guest_activities(Sources(spark, source_dir))))
+    cells = with_cohort_size(cohort_cells(guest_activities(Sources(spark, data))))
     # These windows run over the triangle itself, whose size depends on the calendar alone.
     latest = F.max("activity_month").over(Window.partitionBy())
     following = F.lead("activity_month").over(
@@ -39,10 +39,10 @@ def cohort_retention_all_services(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
-def cohort_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_lifetime_value(spark: SparkSession, data: SourceData) -> DataFrame:
     """Show how hotel revenue per guest builds up in each cohort, over the months with a stay."""
     guest_months = (
-        guest_stays(Sources(spark, source_dir))
+        guest_stays(Sources(spark, data))
         .groupBy("guest_id", month_start("stay_date").alias("activity_month"))
         .agg(F.sum("prices").alias("revenue"))
     )

@@ -11,7 +11,7 @@ from wayledger.mart.bookings import guest_activities
 from wayledger.mart.views import SourceViews
 from wayledger.operators.reshape import as_rows
 from wayledger.reports.hotels import located_stays
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import scratch_folder
 from wayledger.sources.tables import StoredTable
 
@@ -23,7 +23,7 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def approx_active_guests(
-    spark: SparkSession, source_dir: str, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Estimate the distinct active guests per month and year, for each service and for 'all'.
 
@@ -31,7 +31,7 @@ def approx_active_guests(
     merging these, so other periods can be answered later without reading the bookings again.
     """
     monthly = (
-        guest_activities(Sources(spark, source_dir))
+        guest_activities(Sources(spark, data))
         .groupBy("service", month_start("date").alias("month"))
         .agg(
             F.count("*").alias("activities"),
@@ -60,12 +60,12 @@ def active_guests_from(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_nightly_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_nightly_price_quantiles(spark: SparkSession, data: SourceData) -> DataFrame:
     """Estimate the median, 90% and 99% quantiles of the price per night in each city."""
     per_night = ratio(F.col("prices"), F.col("nights"))
     quantiles = F.percentile_approx(per_night, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        located_stays(SourceViews(spark, source_dir))
+        located_stays(SourceViews(spark, data))
         .where(F.isnotnull("city") & (F.col("prices") > 0) & (F.col("nights") > 0))
         .groupBy("city")
         .agg(
@@ -75,13 +75,13 @@ def approx_nightly_price_quantiles(spark: SparkSession, source_dir: str) -> Data
     )
 
 
-def approx_frequent_guests(spark: SparkSession, source_dir: str, one_in: int = 1_000) -> DataFrame:
+def approx_frequent_guests(spark: SparkSession, data: SourceData, one_in: int = 1_000) -> DataFrame:
     """Find the accounts, such as agencies, that hold at least one in `one_in` of all stays.
 
     An estimate would do, but the counts are exact: tasks combine their rows before the shuffle, so
     counting one column costs little more than sketching it.
     """
-    stays = Sources(spark, source_dir)["hotel_reservations"].where(F.isnotnull("guest_id"))
+    stays = Sources(spark, data)["hotel_reservations"].where(F.isnotnull("guest_id"))
     return (
         stays.groupBy("guest_id")
         .agg(F.count("*").alias("stays"))

@@ -13,12 +13,12 @@ from wayledger.operators.joins import lookup
 from wayledger.operators.quantiles import exact_spread
 from wayledger.operators.reshape import as_rows, union_all
 from wayledger.operators.spans import clock
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 
 
-def airline_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+def airline_scorecard(spark: SparkSession, data: SourceData) -> DataFrame:
     """Compare airlines by flights, planes, ticket revenue and average review score."""
-    tables = SourceViews(spark, source_dir)
+    tables = SourceViews(spark, data)
     events = union_all(
         [
             tables["ticket_prices"].select("flight_id", "ticket_id", "prices"),
@@ -46,9 +46,9 @@ def airline_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def route_fares(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_fares(spark: SparkSession, data: SourceData) -> DataFrame:
     """Give the lowest, exact median and highest positive fare per route and cabin class."""
-    sources, route = Sources(spark, source_dir), ["departure", "destination_city"]
+    sources, route = Sources(spark, data), ["departure", "destination_city"]
     legs = sources["flight_feed"].select("flight_id", *route).dropna()
     fares = lookup(sources["ticket_prices"].where(F.col("prices") > 0), legs, "flight_id")
     return exact_spread(fares, [*route, "classes"], "prices").toDF(
@@ -56,20 +56,20 @@ def route_fares(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def flight_connections(spark: SparkSession, source_dir: str) -> DataFrame:
+def flight_connections(spark: SparkSession, data: SourceData) -> DataFrame:
     """Find the fewest legs between every two cities that the routes flown connect.
 
     `first_stop` is where such a journey lands first; of several, the first in alphabetical order.
     """
     routes = (
-        Sources(spark, source_dir)["flight_feed"]
+        Sources(spark, data)["flight_feed"]
         .select("departure", "destination_city")
         .where((F.col("departure") != "") & (F.col("destination_city") != ""))
     )
     return fewest_hops(routes).toDF("origin", "destination", "legs", "first_stop")
 
 
-def flights_by_minute_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+def flights_by_minute_of_day(spark: SparkSession, data: SourceData) -> DataFrame:
     """Count take-offs, landings and passengers in the air for each minute of the day.
 
     A leg isn't spread over its minutes. It adds one at take-off and takes one away on landing, and
@@ -83,7 +83,7 @@ def flights_by_minute_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
         {"minute": 0, "take_offs": 0, "landings": 0, "change": (down < up).cast("int")},
     ]
     changes = (
-        Sources(spark, source_dir)["flight_feed"]
+        Sources(spark, data)["flight_feed"]
         .select(minute_of_day(F.col("take_off")), minute_of_day(F.col("landing")))
         .toDF("up", "down")
         .select(as_rows(events))

@@ -20,11 +20,11 @@ from wayledger.operators.joins import lookup
 from wayledger.operators.quantiles import with_bands
 from wayledger.operators.reshape import as_rows
 from wayledger.operators.spans import merge_spans
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import materialize
 
 
-def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, data: SourceData) -> DataFrame:
     """Score every guest from 1 to 5 on recency, frequency and monetary value.
 
     A score is the exact fifth of all guests that the value falls in; equal values score equally.
@@ -34,23 +34,23 @@ def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "f_score": F.col("frequency"),
         "m_score": (F.col("monetary") * 100).cast("bigint"),
     }
-    profiles = materialize(stay_profiles(guest_stays(Sources(spark, source_dir))))
+    profiles = materialize(stay_profiles(guest_stays(Sources(spark, data))))
     return with_bands(profiles, measures, bands=5)
 
 
-def guest_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+def guest_trips(spark: SparkSession, data: SourceData) -> DataFrame:
     """Merge each guest's stays, rentals and flights into trips, which a free day separates.
 
     An activity with a missing or implausible length takes only its first day.
     """
     days = F.when(F.col("days").between(0, MAX_DAYS), F.col("days")).otherwise(0)
-    spans = guest_activities(Sources(spark, source_dir)).withColumns(
+    spans = guest_activities(Sources(spark, data)).withColumns(
         {"trip_start": F.col("date"), "trip_end": F.date_add("date", days)}
     )
     return merge_spans(spans, "guest_id", "trip_start", "trip_end", **activity_counts())
 
 
-def stay_attach_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def stay_attach_rates(spark: SparkSession, data: SourceData) -> DataFrame:
     """Show per month how often a stay comes with a flight or a rental car of the same guest.
 
     The flight is on the first day of the stay or the day before; the rental begins during the stay
@@ -63,7 +63,7 @@ def stay_attach_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
     guest = Window.partitionBy("guest_id")
     timeline = (
-        guest_activities(Sources(spark, source_dir))
+        guest_activities(Sources(spark, data))
         .groupBy("guest_id", "date", when_service("hotel", "days").alias("nights"))
         .agg(
             F.count("*").alias("stays"),
@@ -92,12 +92,12 @@ def stay_attach_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def guest_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def guest_identity_clusters(spark: SparkSession, data: SourceData) -> DataFrame:
     """Group the accounts that shared emails or phones connect, over chains of any length.
 
     `cluster_id` is the lowest guest id of the group; an unlinked account is a group of one.
     """
-    guests = Sources(spark, source_dir)["guests"]
+    guests = Sources(spark, data)["guests"]
     members = materialize(connected_components(_account_links(guests)))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("lowest"), F.count("*").alias("accounts")

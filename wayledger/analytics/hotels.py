@@ -15,10 +15,10 @@ from wayledger.operators.joins import lookup
 from wayledger.operators.ranking import top_per_group
 from wayledger.operators.spans import month_masks
 from wayledger.reports.hotels import located_stays, revenue_per_hotel
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 
 
-def cheapest_stay_by_city_and_date(spark: SparkSession, source_dir: str) -> DataFrame:
+def cheapest_stay_by_city_and_date(spark: SparkSession, data: SourceData) -> DataFrame:
     """Find the cheapest stay for every city and first night, and count the stays it competed with.
 
     Stays without a price come last, and of equal prices the lowest id wins.
@@ -26,7 +26,7 @@ def cheapest_stay_by_city_and_date(spark: SparkSession, source_dir: str) -> Data
     offer = F.struct(F.col("id").alias("stay_id"), "hotel_name", "nights", "prices", "room_type")
     cheapest = F.min_by(offer, F.struct(F.isnull("prices"), "prices", "id"))
     return (
-        located_stays(SourceViews(spark, source_dir))
+        located_stays(SourceViews(spark, data))
         .where(F.isnotnull("city") & F.isnotnull("date"))
         .groupBy(F.col("date").alias("stay_date"), "city")
         .agg(cheapest.alias("cheapest"), F.count("*").alias("candidates"))
@@ -34,12 +34,12 @@ def cheapest_stay_by_city_and_date(spark: SparkSession, source_dir: str) -> Data
     )
 
 
-def top_hotels_per_city(spark: SparkSession, source_dir: str, places: int = 3) -> DataFrame:
+def top_hotels_per_city(spark: SparkSession, data: SourceData, places: int = 3) -> DataFrame:
     """List the hotels with the highest revenue in each city, with their share of its revenue.
 
     Cities of one name in different provinces are kept apart. Ties go to the lower hotel key.
     """
-    tables, town = SourceViews(spark, source_dir), ["province", "city"]
+    tables, town = SourceViews(spark, data), ["province", "city"]
     hotels = (
         tables["hotels"]
         .where(F.isnotnull("city"))
@@ -55,12 +55,12 @@ def top_hotels_per_city(spark: SparkSession, source_dir: str, places: int = 3) -
     )
 
 
-def hotel_monthly_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+def hotel_monthly_occupancy(spark: SparkSession, data: SourceData) -> DataFrame:
     """Give each hotel's share of room nights taken, for the months in which any were.
 
     A room's night counts once, however many stays hold it.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     taken = (
         month_masks(room_stays(sources), "stay_date", "nights")
         .groupBy("room_id", "month")
@@ -71,7 +71,7 @@ def hotel_monthly_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     return months.select("hotel_key", "month", "room_count", "room_nights", rate)
 
 
-def hotel_monthly_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def hotel_monthly_rates(spark: SparkSession, data: SourceData) -> DataFrame:
     """Give each hotel's average daily rate and revenue per available room, month by month.
 
     Only stays with a positive price count. One that runs into another month has its price divided
@@ -81,7 +81,7 @@ def hotel_monthly_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     def cents_for(nights: Column) -> Column:
         return F.call_function("div", F.col("cents") * nights, F.col("nights"))
 
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     sold = F.bit_count("day_mask")
     earlier = F.greatest(F.datediff("month", "stay_date"), F.lit(0))
     stays = room_stays(sources).withColumn("cents", (F.col("prices") * 100).cast("bigint"))
@@ -114,12 +114,12 @@ def _per_hotel_and_month(room_months: DataFrame, sources: Sources, **totals: Col
     )
 
 
-def verified_hotel_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+def verified_hotel_reviews(spark: SparkSession, data: SourceData) -> DataFrame:
     """Link each hotel review to its author's latest stay in that hotel up to the review's day.
 
     `stay_id` and `days_after` are null for a review that no stay backs.
     """
-    sources, keys = Sources(spark, source_dir), ["guest_id", "hotel_key"]
+    sources, keys = Sources(spark, data), ["guest_id", "hotel_key"]
     reviews = (
         hotel_lines(sources)
         .select("line_no", *keys, parse_instant(F.col("review_date")).cast("date").alias("day"))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.measures import money_total, or_zero, percent
 from wayledger.mart.entities import cars
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 
 
-def rental_fleet_use(spark: SparkSession, source_dir: str) -> DataFrame:
+def rental_fleet_use(spark: SparkSession, data: SourceData) -> DataFrame:
     """Show for each state's rental company how much of its fleet is rented and what it earns."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     per_car = (
         sources["rent_reservations"]
         .groupBy(F.col("car_id").alias("listing_id"))

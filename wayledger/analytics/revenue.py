@@ -15,12 +15,12 @@ from wayledger.operators.dedup import last_per_key
 from wayledger.operators.reshape import union_all
 from wayledger.operators.spans import calendar
 from wayledger.reports.hotels import located_stays
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 
 
-def guest_total_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+def guest_total_spend(spark: SparkSession, data: SourceData) -> DataFrame:
     """Give every guest's true spend per service, each price counted once, and their points."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     spend = (
         priced_lines(sources)
         .groupBy("guest_id")
@@ -41,12 +41,12 @@ def guest_total_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def loyalty_revenue_by_service(spark: SparkSession, source_dir: str) -> DataFrame:
+def loyalty_revenue_by_service(spark: SparkSession, data: SourceData) -> DataFrame:
     """Split all revenue by loyalty group and service, with each service's share of the group.
 
     What can't be traced to a group goes to the null group, so the totals match the sources.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     of_group = F.sum("revenue").over(Window.partitionBy("loyalty_group"))
     return (
         priced_lines(sources)
@@ -59,13 +59,13 @@ def loyalty_revenue_by_service(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
-def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def payment_method_mix(spark: SparkSession, data: SourceData) -> DataFrame:
     """Show how each month's bookings were paid, and how many of the payments were corrected.
 
     A booking belongs to the month of its first payment; method and amount are those of its latest.
     `percentage` is the method's share of the month's bookings.
     """
-    log = Sources(spark, source_dir)["all_reserve"]
+    log = Sources(spark, data)["all_reserve"]
     bookings = last_per_key(log, ["reservation_id"], "received_at", first_paid=F.min("received_at"))
     # The window runs over the counts: one row per method.
     in_month = F.sum("bookings").over(Window.partitionBy("month"))
@@ -80,7 +80,7 @@ def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def hotel_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def hotel_revenue_rollup(spark: SparkSession, data: SourceData) -> DataFrame:
     """Total stays, distinct guests and revenue per year for each city, each province and overall.
 
     `level` tells a subtotal from a hotel's own null province or city.
@@ -92,7 +92,7 @@ def hotel_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         .otherwise("city")
     )
     return (
-        located_stays(SourceViews(spark, source_dir))
+        located_stays(SourceViews(spark, data))
         .where(F.isnotnull("date"))
         .withColumn("stay_year", F.year("date"))
         .groupingSets([place, place[:2], place[:1]], *place)
@@ -108,7 +108,7 @@ def hotel_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_booking_calendar(
     spark: SparkSession,
-    source_dir: str,
+    data: SourceData,
     first_day: date | str = "2017-01-01",
     last_day: date | str = "2022-12-31",
 ) -> DataFrame:
@@ -117,7 +117,7 @@ def daily_booking_calendar(
     `revenue` is that of the day's stays and rentals; `revenue_7d` adds the six days before it.
     """
     first, last = as_date(first_day), as_date(last_day)
-    booked = activities(Sources(spark, source_dir)).where(F.col("date").between(first, last))
+    booked = activities(Sources(spark, data)).where(F.col("date").between(first, last))
     # The window runs over the daily totals: one row per day of the period.
     week = Window.orderBy("date").rowsBetween(-6, Window.currentRow)
     return (

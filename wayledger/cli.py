@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def find_jobs() -> dict[str, Job]:
-    """Find the jobs: the public functions from a session and an input folder to a DataFrame."""
+    """Find the jobs: the public functions from a session and their input to a DataFrame."""
     names = (found.name for found in pkgutil.walk_packages(wayledger.__path__, "wayledger."))
     return {
         name: function
@@ -49,9 +49,9 @@ def find_jobs() -> dict[str, Job]:
 
 
 def _is_job(signature: inspect.Signature) -> bool:
-    session, folder, *_ = *signature.parameters, "", ""
-    returns_rows = signature.return_annotation == DataFrame.__name__
-    return session == "spark" and folder.endswith("_dir") and returns_rows
+    session, given, *_ = *signature.parameters, "", ""
+    takes_input = session == "spark" and (given == "data" or given.endswith("_dir"))
+    return takes_input and signature.return_annotation == DataFrame.__name__
 
 
 def _parameters(job: Job) -> list[inspect.Parameter]:

@@ -10,15 +10,15 @@ from wayledger.mart.entities import hotel_lines
 from wayledger.operators.joins import lookup, replace_keys
 from wayledger.operators.ranking import dense_ids, first_seen
 from wayledger.operators.reshape import union_all
-from wayledger.sources.feeds import Sources, id_column
+from wayledger.sources.feeds import SourceData, Sources, id_column
 
 
-def remap_hotel_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+def remap_hotel_ids(spark: SparkSession, data: SourceData) -> DataFrame:
     """Replace the supplier's hotel keys by dense ids in the review feed and the rooms alike.
 
     A key that the feed lacks stays as it is, so `hotel_ref` is text; `mapped` tells which it holds.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     rows = union_all(
         sources[name]
         .select(F.lit(name), id_column(name), "hotel_key")
@@ -29,10 +29,10 @@ def remap_hotel_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return replace_keys(rows, "hotel_ref", ids.select("hotel_key", "id"))
 
 
-def room_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+def room_labels(spark: SparkSession, data: SourceData) -> DataFrame:
     """Label every room like suite-305-04, and count the rooms of its hotel with the same label."""
     parts = (F.col("room_type"), F.col("room_no"), zero_padded(F.col("occupancy"), 2))
-    rooms = Sources(spark, source_dir)["rooms"].select(
+    rooms = Sources(spark, data)["rooms"].select(
         "room_id", "hotel_key", F.concat_ws("-", *map(printed, parts)).alias("label")
     )
     alike = rooms.groupBy("hotel_key", "label").agg(F.count("*").alias("same_label"))

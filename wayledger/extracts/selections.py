@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayledger.operators.ranking import slice_rows
 from wayledger.operators.reshape import union_all
 from wayledger.operators.sampling import choose, sample_rows
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 
 # The groups of the loyalty programme.
 LOYALTY_GROUPS = ("gold", "diamond", "platinum", "silver")
@@ -16,12 +16,12 @@ LOYALTY_GROUPS = ("gold", "diamond", "platinum", "silver")
 
 def source_row_slices(
     spark: SparkSession,
-    source_dir: str,
+    data: SourceData,
     flights: tuple[int, int] = (1, 50),
     rentals: tuple[int, int] = (49, 100),
 ) -> DataFrame:
     """Cut a range of flights and a range of rentals by position in the order of their ids."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     wanted = {
         "flight_feed": (("flight_id", "passenger_id", "flight_date"), flights),
         "rent_reservations": (("id", "guest_id", "rent_date"), rentals),
@@ -36,19 +36,19 @@ def source_row_slices(
 
 
 def sample_guests(
-    spark: SparkSession, source_dir: str, size: int = 50, seed: int = 42
+    spark: SparkSession, data: SourceData, size: int = 50, seed: int = 42
 ) -> DataFrame:
     """Draw a uniform sample of guests without replacement, the same one for the same seed."""
-    guests = Sources(spark, source_dir)["guests"].select("guest_id", "username", "nationality")
+    guests = Sources(spark, data)["guests"].select("guest_id", "username", "nationality")
     return sample_rows(guests, "guest_id", size, seed)
 
 
-def assign_loyalty_groups(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+def assign_loyalty_groups(spark: SparkSession, data: SourceData, seed: int = 42) -> DataFrame:
     """Spread the guests who aren't members evenly over the loyalty groups, as for a trial.
 
     A guest's group depends only on their id and the seed, so it stays as other guests come and go.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     return (
         sources["guests"]
         .join(sources["user_loyalty"], "guest_id", "left_anti")

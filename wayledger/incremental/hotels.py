@@ -10,7 +10,7 @@ from wayledger.mart.entities import hotel_lines
 from wayledger.operators.dedup import last_per_key
 from wayledger.operators.ranking import dense_ids, first_seen
 from wayledger.operators.reshape import union_all
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import scratch_folder
 from wayledger.sources.tables import MergedTable
 
@@ -56,11 +56,11 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 
 def upsert_hotel_dimension(
-    spark: SparkSession, source_dir: str, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Merge the review feed year by year into the hotel dimension at `target`, and return that."""
     dimension = HotelDimension(spark, target or scratch_folder(spark, "hotel_dimension"))
-    lines = hotel_lines(Sources(spark, source_dir)).select(*_FEED_COLUMNS, "received_at")
+    lines = hotel_lines(Sources(spark, data)).select(*_FEED_COLUMNS, "received_at")
     for year, delivery in by_year(lines).items():
         dimension.merge(delivery, year)
     return dimension.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayledger.incremental.batches import by_year
 from wayledger.operators.dedup import last_per_key
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import scratch_folder
 from wayledger.sources.tables import MergedTable
 
@@ -44,9 +44,9 @@ def _latest(versions: DataFrame) -> DataFrame:
     return last_per_key(versions, ["reservation_id"], "updated_at", first_received_at=first)
 
 
-def upsert_payments(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def upsert_payments(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
     """Merge the payment log year by year into the payments table at `target`, and return that."""
     payments = Payments(spark, target or scratch_folder(spark, "payments"))
-    for year, batch in by_year(Sources(spark, source_dir)["all_reserve"]).items():
+    for year, batch in by_year(Sources(spark, data)["all_reserve"]).items():
         payments.merge(batch, str(year))
     return payments.read()

@@ -10,7 +10,7 @@ from wayledger.incremental.batches import by_year
 from wayledger.mart.bookings import guest_stays
 from wayledger.operators.reshape import as_rows, union_all
 from wayledger.reports.guests import with_cohort, with_cohort_size
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import scratch_folder
 from wayledger.sources.tables import StoredTable
 
@@ -85,11 +85,11 @@ def _moves(state: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def refresh_cohort_retention(
-    spark: SparkSession, source_dir: str, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Refresh the retention report at `target` year by year, and return all its editions."""
     history = RetentionHistory(spark, target or scratch_folder(spark, "retention"))
-    stays = guest_stays(Sources(spark, source_dir)).select("guest_id", "stay_date", "received_at")
+    stays = guest_stays(Sources(spark, data)).select("guest_id", "stay_date", "received_at")
     for year, batch in by_year(stays).items():
         history.refresh(batch, year)
     return history.read()

@@ -12,121 +12,123 @@ from pyspark.sql import DataFrame, SparkSession
 from wayledger.mart.loader import Loader
 from wayledger.mart.schema import TABLES
 from wayledger.mart.store import Mart
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import scratch_folder
 
 
 def load_table(
-    spark: SparkSession, source_dir: str, table: str, target: str | None = None
+    spark: SparkSession, data: SourceData, table: str, target: str | None = None
 ) -> DataFrame:
     """Load any one table of the mart on its own."""
     mart = Mart(spark, target or scratch_folder(spark, table))
-    Loader(Sources(spark, source_dir), mart).load_alone(TABLES[table])
+    Loader(Sources(spark, data), mart).load_alone(TABLES[table])
     return mart[table]
 
 
-def load_all_reserve(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def load_all_reserve(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
     """Load each booking's latest payment from the payment log.
 
     If that version doesn't fit, the booking is rejected; an older one doesn't take its place.
     """
-    return load_table(spark, source_dir, "all_reserve", target)
+    return load_table(spark, data, "all_reserve", target)
 
 
-def load_guests(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def load_guests(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
     """Load the accounts unchanged, rejecting those without a phone or with too long a text."""
-    return load_table(spark, source_dir, "guests", target)
+    return load_table(spark, data, "guests", target)
 
 
-def load_user_loyalty(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def load_user_loyalty(
+    spark: SparkSession, data: SourceData, target: str | None = None
+) -> DataFrame:
     """Load each member's loyalty group and points, rejecting members who aren't guests."""
-    return load_table(spark, source_dir, "user_loyalty", target)
+    return load_table(spark, data, "user_loyalty", target)
 
 
-def load_hotels(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def load_hotels(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
     """Load one hotel per supplier key of the review feed, described by its first line.
 
     Hotels are numbered before they are checked, so a rejected one leaves a gap. The mapping from
     keys to ids is written as the table `hotel_id_map`.
     """
-    return load_table(spark, source_dir, "hotels", target)
+    return load_table(spark, data, "hotels", target)
 
 
 def load_hotel_reviews(
-    spark: SparkSession, source_dir: str, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Load the first review per hotel, guest and instant, its rating rounded to one decimal."""
-    return load_table(spark, source_dir, "hotel_reviews", target)
+    return load_table(spark, data, "hotel_reviews", target)
 
 
-def load_rooms(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def load_rooms(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
     """Load the rooms with integer room numbers and their hotels' dense ids."""
-    return load_table(spark, source_dir, "rooms", target)
+    return load_table(spark, data, "rooms", target)
 
 
 def load_hotel_reservations(
-    spark: SparkSession, source_dir: str, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Load the stays whose booking is known, as their guest and room must be if they name any."""
-    return load_table(spark, source_dir, "hotel_reservations", target)
+    return load_table(spark, data, "hotel_reservations", target)
 
 
 def load_airline_company(
-    spark: SparkSession, source_dir: str, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Load the airlines of the flight file, the unnamed one included, with their head offices."""
-    return load_table(spark, source_dir, "airline_company", target)
+    return load_table(spark, data, "airline_company", target)
 
 
-def load_planes(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def load_planes(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
     """Load each plane of the flight file as its first leg describes it, with that leg's airline."""
-    return load_table(spark, source_dir, "planes", target)
+    return load_table(spark, data, "planes", target)
 
 
-def load_flights(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def load_flights(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
     """Load every line of the flight file, rejecting invalid times and unknown passengers."""
-    return load_table(spark, source_dir, "flights", target)
+    return load_table(spark, data, "flights", target)
 
 
 def load_ticket_prices(
-    spark: SparkSession, source_dir: str, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Load the tickets whose booking is known, as their flight must be if they name one."""
-    return load_table(spark, source_dir, "ticket_prices", target)
+    return load_table(spark, data, "ticket_prices", target)
 
 
 def load_flight_reviews(
-    spark: SparkSession, source_dir: str, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Load the first review per flight, passenger and day, with its verdict's score."""
-    return load_table(spark, source_dir, "flight_reviews", target)
+    return load_table(spark, data, "flight_reviews", target)
 
 
 def load_car_rental_companies(
-    spark: SparkSession, source_dir: str, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Load one rental company for each state that has a car, seated at its first office there."""
-    return load_table(spark, source_dir, "car_rental_companies", target)
+    return load_table(spark, data, "car_rental_companies", target)
 
 
-def load_cars(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def load_cars(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
     """Load each vehicle's first complete listing, linked to the rental company of its state.
 
     Incomplete listings are rejected, never filled in. The mapping from listing ids to dense car
     ids is written as the table `car_id_map`.
     """
-    return load_table(spark, source_dir, "cars", target)
+    return load_table(spark, data, "cars", target)
 
 
 def load_rent_reservations(
-    spark: SparkSession, source_dir: str, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Load the rentals with their cars' dense ids, rejecting unknown bookings, guests and cars."""
-    return load_table(spark, source_dir, "rent_reservations", target)
+    return load_table(spark, data, "rent_reservations", target)
 
 
 def load_rental_reviews(
-    spark: SparkSession, source_dir: str, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Load the first verdict per guest, car and day of return from the rentals, with its score."""
-    return load_table(spark, source_dir, "rental_reviews", target)
+    return load_table(spark, data, "rental_reviews", target)

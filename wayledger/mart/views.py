@@ -12,7 +12,7 @@ from wayledger.functions.verdicts import flight_score, rental_score
 from wayledger.mart import entities
 from wayledger.mart.schema import TABLES
 from wayledger.operators.dedup import first_per_key
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 
 
 class TravelTables(Protocol):
@@ -27,7 +27,7 @@ class TravelTables(Protocol):
 
 
 class SourceViews:
-    """The tables that reports read, as views of the raw sources in `source_dir`.
+    """The tables that reports read, as views of the raw sources.
 
     No constraint is enforced, so rows that a load would reject are there. Nothing is numbered
     either: the sources' own keys stand in for the dense ids.
@@ -35,8 +35,8 @@ class SourceViews:
 
     hotel_id_label = "hotel_key"
 
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self._sources = Sources(spark, source_dir)
+    def __init__(self, spark: SparkSession, data: SourceData):
+        self._sources = Sources(spark, data)
 
     def __getitem__(self, name: str) -> DataFrame:
         table = TABLES[name]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wayledger.functions.measures import clamped
 from wayledger.models.training import fit_and_store, held_out, model_folder, report_quality
 from wayledger.operators.joins import lookup
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import materialize, scratch_folder
 
 _FLIGHT_INPUTS = ("airline", "departure", "destination_city", "flight_date", "duration")
@@ -23,7 +23,7 @@ _LOWEST_FARE, _HIGHEST_FARE = 0.01, 99_999_999.99
 
 
 def ticket_price_model(
-    spark: SparkSession, source_dir: str, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Estimate every ticket's fare from its class and flight, to price the tickets that lack one.
 
@@ -31,7 +31,7 @@ def ticket_price_model(
     logarithm, which also keeps every estimate positive.
     """
     target = target or scratch_folder(spark, "ticket_price_model")
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     tickets = lookup(sources["ticket_prices"], sources["flight_feed"], "flight_id").select(
         "ticket_id", held_out("ticket_id"), "prices", "classes", *_FLIGHT_INPUTS
     )

@@ -21,7 +21,7 @@ from wayledger.models.training import model_folder, report_quality
 from wayledger.operators.joins import lookup
 from wayledger.operators.ranking import number_in_groups, top_per_group
 from wayledger.operators.reshape import union_all
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import materialize, scratch_folder
 
 _PAIR = ["guest_id", "hotel_key"]
@@ -35,7 +35,7 @@ _PAGE = 8
 
 def hotel_recommendations(
     spark: SparkSession,
-    source_dir: str,
+    data: SourceData,
     target: str | None = None,
     year: int = 2022,
     places: int = 5,
@@ -46,7 +46,7 @@ def hotel_recommendations(
     among those who tried any new one, beside that share for recommending the most visited hotels.
     """
     target = target or scratch_folder(spark, "hotel_recommendations")
-    pairs = materialize(_guest_hotel_pairs(Sources(spark, source_dir), year))
+    pairs = materialize(_guest_hotel_pairs(Sources(spark, data), year))
     visits = pairs.where(F.col("stays") > 0)
     guests = materialize(_guests(visits))
     ranked = _rankings(guests, visits)

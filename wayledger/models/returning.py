@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from wayledger.mart.bookings import guest_stays
 from wayledger.models.training import fit_and_store, held_out, model_folder, report_quality
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import materialize, scratch_folder
 
 
 def guest_return_model(
-    spark: SparkSession, source_dir: str, target: str | None = None, year: int = 2022
+    spark: SparkSession, data: SourceData, target: str | None = None, year: int = 2022
 ) -> DataFrame:
     """Predict, from their stays before `year` alone, which guests stay again during it.
 
     The model is a logistic regression on how long ago, how often and how regularly they came.
     """
     target = target or scratch_folder(spark, "guest_return_model")
-    histories = materialize(_histories(guest_stays(Sources(spark, source_dir)), year))
+    histories = materialize(_histories(guest_stays(Sources(spark, data)), year))
     guests = histories.select("guest_id", held_out("guest_id"), "returned", _features())
     examples = guests.where(~F.col("held_out")).withColumn("label", F.col("returned").cast("int"))
     model = fit_and_store(LogisticRegression(regParam=0.001, tol=1e-4), examples, target)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wayledger.functions.measures import clamped
 from wayledger.functions.text import is_blank, is_missing
 from wayledger.models.training import fit_and_store, held_out, model_folder, report_quality
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import materialize, scratch_folder
 
 _LOWEST, _HIGHEST = 1.0, 5.0
@@ -20,7 +20,7 @@ _WORD_SLOTS = 2**15
 
 
 def review_rating_model(
-    spark: SparkSession, source_dir: str, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Estimate every review's rating from its text, for those with a missing or impossible one.
 
@@ -30,7 +30,7 @@ def review_rating_model(
     text, given = F.col("review_text"), F.col("review_rating")
     rating = F.when(given.between(_LOWEST, _HIGHEST), given).alias("rating")
     reviews = (
-        Sources(spark, source_dir)["hotel_review_feed"]
+        Sources(spark, data)["hotel_review_feed"]
         .where(~is_missing(text) & ~is_blank(text))
         .select("line_no", held_out("line_no"), rating, text)
     )

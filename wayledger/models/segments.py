@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wayledger.functions.times import as_date
 from wayledger.mart.bookings import guest_stays, stay_profiles
 from wayledger.models.training import fit_and_store, model_folder, report_quality
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import materialize, scratch_folder
 
 _MEASURES = ("recency", "frequency", "monetary")
@@ -22,7 +22,7 @@ _MEASURES = ("recency", "frequency", "monetary")
 
 def rfm_segments(
     spark: SparkSession,
-    source_dir: str,
+    data: SourceData,
     target: str | None = None,
     as_of: date | str = "2023-01-01",
     segments: int = 4,
@@ -35,7 +35,7 @@ def rfm_segments(
     """
     target = target or scratch_folder(spark, "rfm_segments")
     recency = F.datediff(F.lit(as_date(as_of)), "last_stay")
-    profiles = stay_profiles(guest_stays(Sources(spark, source_dir))).withColumn("recency", recency)
+    profiles = stay_profiles(guest_stays(Sources(spark, data))).withColumn("recency", recency)
     profiles = materialize(profiles.select("guest_id", *_MEASURES))
     stages = [
         StandardScaler(inputCol="measures", outputCol="features", withMean=True),

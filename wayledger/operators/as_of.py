@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayledger.functions.times import minute_number
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import flag_known, lookup
 from wayledger.operators.reshape import union_all
+from wayledger.sources.scratch import materialize
 
 # The most rows and events of one key that are left to a single task.
 _LIGHT_KEY_ROWS = 10_000
@@ -35,13 +36,18 @@ def as_of_instant(
 ) -> DataFrame:
     """Join as of a timestamp without a zone, where nothing bounds a key's timeline.
 
-    The keys are counted first. If all are light, one sort by key does it. Otherwise timelines are
-    cut into minutes, which are sorted in separate tasks.
+    The keys are counted first. Light ones need a single sort by key. The timelines of heavy ones
+    are cut into minutes, which are sorted in separate tasks.
     """
     sizes = union_all(side.select(*keys) for side in (rows, events)).dropna().groupBy(*keys).count()
-    if sizes.where(F.col("count") > _LIGHT_KEY_ROWS).isEmpty():
+    heavy_keys = sizes.where(F.col("count") > _LIGHT_KEY_ROWS).select(*keys)
+    if heavy_keys.isEmpty():
         return _by_key(rows, events, keys, time, name)
-    return _by_minute(rows, events, keys, time, name)
+    heavy_keys = materialize(heavy_keys)
+    sides = [flag_known(side, keys, heavy_keys, "_heavy") for side in (rows, events)]
+    light = (side.where(~F.col("_heavy")).drop("_heavy") for side in sides)
+    heavy = (side.where(F.col("_heavy")).drop("_heavy") for side in sides)
+    return union_all([_by_key(*light, keys, time, name), _by_minute(*heavy, keys, time, name)])
 
 
 def _by_key(

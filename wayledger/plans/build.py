@@ -13,7 +13,7 @@ from wayledger.mart.loader import FIRST_DELIVERY, Loader
 from wayledger.mart.schema import LOAD_ORDER, Table
 from wayledger.mart.store import Mart
 from wayledger.operators.reshape import as_rows
-from wayledger.sources.feeds import FEEDS, Sources
+from wayledger.sources.feeds import FEEDS, SourceData, Sources
 from wayledger.sources.scratch import scratch_folder
 from wayledger.threads import side_by_side
 
@@ -22,7 +22,7 @@ _log = logging.getLogger(__name__)
 
 def build_travel_mart(
     spark: SparkSession,
-    source_dir: str,
+    data: SourceData,
     target: str | None = None,
     database: str | None = None,
     delivery: str = FIRST_DELIVERY,
@@ -37,7 +37,7 @@ def build_travel_mart(
 
     The report is also written as the table `load_report`; `Outcome` explains its figures.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     mart = Mart(spark, target or scratch_folder(spark, "mart"), database)
     loader = _loader(sources, mart, delivery)
 
@@ -58,7 +58,7 @@ def build_travel_mart(
 
 
 def mart_reject_reasons(
-    spark: SparkSession, source_dir: str, target: str | None = None, delivery: str = FIRST_DELIVERY
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = FIRST_DELIVERY
 ) -> DataFrame:
     """Count the rows that each mart table rejected for each reason, to show what to fix first.
 
@@ -66,7 +66,7 @@ def mart_reject_reasons(
     each of them; `only_reason` counts the rows that nothing else is wrong with.
     """
     mart = Mart(spark, target or scratch_folder(spark, "mart"))
-    load_mart(Sources(spark, source_dir), mart, delivery)
+    load_mart(Sources(spark, data), mart, delivery)
     reasons = F.split("reason", REASON_SEPARATOR)
     alone = (F.size(reasons) == 1).alias("alone")
     return (

@@ -40,7 +40,7 @@ def run_from_files(
     """
     staged = stage_files(spark, csv_dir, f"{target}/staging", delivery)
     mart = Mart(spark, f"{target}/mart", database)
-    load_mart(Sources(spark, csv_dir, staged), mart, delivery)
+    load_mart(Sources(spark, staged), mart, delivery)
     inputs = repr((parameters, sorted(mart.deliveries())))
     reports = write_reports(
         mart,

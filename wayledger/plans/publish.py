@@ -13,13 +13,14 @@ from wayledger.operators.reshape import row_counts
 from wayledger.reports import guests, hotels, loyalty, rentals
 from wayledger.reports.parameters import DEFAULTS, ReportParameters
 from wayledger.sources.catalog import Database
+from wayledger.sources.feeds import SourceData
 from wayledger.sources.scratch import scratch_folder
 from wayledger.threads import side_by_side
 
 
 def publish_reports(
     spark: SparkSession,
-    source_dir: str,
+    data: SourceData,
     target: str | None = None,
     database: str | None = None,
     parameters: ReportParameters = DEFAULTS,
@@ -28,7 +29,7 @@ def publish_reports(
 
     `parameters` holds the cities, the date and `as_of`. Each run replaces the previous reports.
     """
-    return _publish(spark, SourceViews(spark, source_dir), target, database, parameters)
+    return _publish(spark, SourceViews(spark, data), target, database, parameters)
 
 
 def publish_mart_reports(

@@ -12,17 +12,17 @@ from wayledger.functions.times import SECONDS_PER_DAY, second_of_day
 from wayledger.mart.bookings import MAX_DAYS, room_stays
 from wayledger.operators.reshape import union_all
 from wayledger.operators.spans import shared_days
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 
 _MAX_FLIGHT_HOURS = 1_000
 
 
-def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def payment_reconciliation(spark: SparkSession, data: SourceData) -> DataFrame:
     """List the bookings whose latest payment disagrees with their stays, rentals and tickets.
 
     `status` is 'no_payment', 'no_lines', 'no_amount', 'overpaid' or 'underpaid'.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     payments = sources["all_reserve"].select("reservation_id", "amount", "received_at")
     lines = (
         sources[name].select("reservation_id", "prices")
@@ -51,29 +51,29 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def double_booked_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+def double_booked_stays(spark: SparkSession, data: SourceData) -> DataFrame:
     """Find the stays whose room another booking holds too, and count the nights they share.
 
     A stay that begins on another's day of departure doesn't clash with it.
     """
     span = ("room_id", "reservation_id", "stay_date", "nights")
-    stays = room_stays(Sources(spark, source_dir)).select("id", *span).dropna()
+    stays = room_stays(Sources(spark, data)).select("id", *span).dropna()
     return shared_days(stays, *span, "shared_nights").drop("reservation_id", "nights")
 
 
-def double_booked_cars(spark: SparkSession, source_dir: str) -> DataFrame:
+def double_booked_cars(spark: SparkSession, data: SourceData) -> DataFrame:
     """Find the rentals whose car another booking holds too, and count the days they share.
 
     A car can go out again on its day of return.
     """
     span = ("car_id", "reservation_id", "rent_date", "duration")
-    rentals = Sources(spark, source_dir)["rent_reservations"].select("id", *span).dropna()
+    rentals = Sources(spark, data)["rent_reservations"].select("id", *span).dropna()
     plausible = rentals.where(F.col("duration").between(1, MAX_DAYS))
     return shared_days(plausible, *span, "shared_days").drop("reservation_id", "duration")
 
 
 def flight_time_mismatches(
-    spark: SparkSession, source_dir: str, tolerance_seconds: int = 300
+    spark: SparkSession, data: SourceData, tolerance_seconds: int = 300
 ) -> DataFrame:
     """Find the flights whose take-off and landing times contradict their stated duration.
 
@@ -82,7 +82,7 @@ def flight_time_mismatches(
     elapsed = second_of_day(F.col("landing")) - second_of_day(F.col("take_off"))
     ahead = F.pmod(F.col("clock_seconds") - F.col("stated_seconds"), SECONDS_PER_DAY)
     return (
-        Sources(spark, source_dir)["flight_feed"]
+        Sources(spark, data)["flight_feed"]
         .where(F.col("duration").between(0, _MAX_FLIGHT_HOURS))
         .select(
             "flight_id",
@@ -96,7 +96,7 @@ def flight_time_mismatches(
 
 def rental_price_outliers(
     spark: SparkSession,
-    source_dir: str,
+    data: SourceData,
     lowest_rate: Decimal = Decimal(20),
     highest_rate: Decimal = Decimal(40),
 ) -> DataFrame:
@@ -105,7 +105,7 @@ def rental_price_outliers(
     days = F.col("duration").cast("bigint")
     low, high = (days * lowest_rate).cast(money), (days * highest_rate).cast(money)
     return (
-        Sources(spark, source_dir)["rent_reservations"]
+        Sources(spark, data)["rent_reservations"]
         .where((F.col("duration") >= 1) & ~price.between(low, high))
         .select(
             "id",

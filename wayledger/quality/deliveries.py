@@ -9,20 +9,20 @@ from wayledger.functions.measures import MONEY_TOTAL, money_total, percent
 from wayledger.functions.times import month_start, parse_instant
 from wayledger.mart.bookings import RENTAL_IDENTITY, STAY_IDENTITY
 from wayledger.operators.reshape import union_all
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 
 # After these numbers of days, a report on late arrivals shows how much had come in.
 _WAITING_DAYS = (2, 7, 30)
 
 
-def resent_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+def resent_bookings(spark: SparkSession, data: SourceData) -> DataFrame:
     """Show per month by how much the stays and rentals that were sent again inflate revenue.
 
     Such a row has a new id and perhaps a new price, and the reports count it a second time. Here
     only the version with the highest id is current; all others are `resent_rows`, and their prices
     are `overstated_revenue`.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     identities = {"hotel_reservations": STAY_IDENTITY, "rent_reservations": RENTAL_IDENTITY}
     identity = ["table_name", "reservation_id", "guest_id", "item_id", "date"]
     versions = union_all(
@@ -47,13 +47,13 @@ def resent_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_arrivals(spark: SparkSession, data: SourceData) -> DataFrame:
     """Show per source and month how long after their own date its rows arrived.
 
     The percentages that were in after 2, 7 and 30 days tell how long to wait before a month's
     figures can be trusted. Rows without a valid date are left out.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     own_dates = {
         "hotel_reservations": F.col("stay_date"),
         "rent_reservations": F.col("rent_date"),

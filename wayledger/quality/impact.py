@@ -8,20 +8,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.functions.measures import money_total, or_zero
+from wayledger.functions.measures import money_total
 from wayledger.operators.joins import flag_known, lookup
 from wayledger.operators.reshape import union_all
 from wayledger.quality.violations import SOURCE_FOREIGN_KEYS
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import materialize
 
 
-def rejected_guest_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+def rejected_guest_impact(spark: SparkSession, data: SourceData) -> DataFrame:
     """Show the rows and revenue that each source loses when guests without a phone are rejected.
 
     The loss follows the foreign keys: a lost guest's flights take their tickets and reviews along.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
+    # Few keys are lost. Stored, they have a known size, which usually allows a broadcast.
     guests = materialize(sources["guests"].where(F.isnull("phone")).select("guest_id"))
     legs = lookup(sources["flight_feed"], guests, {"passenger_id": "guest_id"})
     flights = materialize(legs.select("flight_id"))
@@ -37,15 +38,14 @@ def rejected_guest_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _losses(rows: DataFrame, lost_keys: Mapping[str, DataFrame]) -> DataFrame:
-    """Total the rows in which any column holds one of its lost keys, summing per key first."""
+    """Total the rows in which any column holds one of its lost keys."""
     price = F.col("prices") if "prices" in rows.columns else F.lit(0)
-    totals = rows.groupBy(*lost_keys).agg(F.count("*").alias("rows"), F.sum(price).alias("revenue"))
     lost = F.lit(False)
     for column, keys in lost_keys.items():
-        totals = flag_known(totals, [column], keys, f"lost_{column}")
+        rows = flag_known(rows, [column], keys, f"lost_{column}")
         lost |= F.col(f"lost_{column}")
-    return totals.agg(
-        or_zero(F.sum("rows")).alias("total_rows"),
-        or_zero(F.sum(F.when(lost, F.col("rows")))).alias("lost_rows"),
-        money_total(F.when(lost, F.col("revenue"))).alias("lost_revenue"),
+    return rows.agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(lost).alias("lost_rows"),
+        money_total(F.when(lost, price)).alias("lost_revenue"),
     )

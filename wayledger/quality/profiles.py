@@ -13,7 +13,7 @@ from wayledger.operators.dedup import first_per_key
 from wayledger.operators.joins import lookup
 from wayledger.operators.ranking import number_in_groups
 from wayledger.operators.reshape import as_rows, union_all
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import SourceData, Sources
 
 _VALUE_CLASSES = ("missing", "integers", "decimals", "texts")
 # The text columns that reports group, filter or score by.
@@ -33,14 +33,14 @@ _CATEGORIES = {
 
 def infer_source_column_types(
     spark: SparkSession,
-    source_dir: str,
+    data: SourceData,
     tables: Sequence[str] = ("vehicle_listings", "company_addresses", "rooms"),
 ) -> DataFrame:
     """Infer from all values which type each text column can take, so that it can be declared.
 
     Unlike a reader's own inference, the counts show how many values stand in the way of a type.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     inferred = (
         F.when((F.col("texts") > 0) | (F.col("integers") + F.col("decimals") == 0), "string")
         .when(F.col("decimals") > 0, "double")
@@ -71,13 +71,13 @@ def _value_class(text: Column) -> Column:
     )
 
 
-def category_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_spellings(spark: SparkSession, data: SourceData) -> DataFrame:
     """List the category values that differ only in case or outer spaces from a more common one.
 
     Reports compare text exactly, so 'Gold ' is a loyalty group apart from 'gold'. Each row maps
     such a `spelling` to the `usual_spelling`, ready to be sent to the supplier or used to clean up.
     """
-    sources, place = Sources(spark, source_dir), ["table_name", "column_name"]
+    sources, place = Sources(spark, data), ["table_name", "column_name"]
     counted = union_all(_count_spellings(sources[name], name) for name in _CATEGORIES)
     spellings = (
         counted.groupBy(*place, "spelling")
@@ -100,22 +100,22 @@ def _count_spellings(rows: DataFrame, table: str) -> DataFrame:
     return rows.groupBy(*columns).count().select(each, "count").dropna()
 
 
-def incomplete_listing_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def incomplete_listing_report(spark: SparkSession, data: SourceData) -> DataFrame:
     """Count the vehicle lines by the needed columns they lack; empty text stands for none."""
     return (
-        Sources(spark, source_dir)["vehicle_listings"]
+        Sources(spark, data)["vehicle_listings"]
         .groupBy(names_where(listing_gaps()).alias("missing_columns"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("listing_id").alias("vehicles"))
     )
 
 
-def hotel_detail_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+def hotel_detail_conflicts(spark: SparkSession, data: SourceData) -> DataFrame:
     """List the versions of each hotel whose details differ between lines of the review feed.
 
     Version 1 is the one that the mart takes; `differs_in` names where the others depart from it.
     """
     versions = (
-        hotel_lines(Sources(spark, source_dir))
+        hotel_lines(Sources(spark, data))
         .groupBy("hotel_key", *HOTEL_DETAILS)
         .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("row_count"))
     )

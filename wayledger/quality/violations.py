@@ -13,7 +13,7 @@ from wayledger.functions.text import has_no_value, is_blank, matches
 from wayledger.mart.schema import Field, landing_fields
 from wayledger.operators.keys import broken_keys, orphans
 from wayledger.operators.reshape import as_rows, union_all
-from wayledger.sources.feeds import FEEDS, Sources, id_column
+from wayledger.sources.feeds import FEEDS, SourceData, Sources, id_column
 
 # The source columns that become a primary key without being unique on delivery.
 SOURCE_KEYS = {
@@ -53,9 +53,9 @@ REQUIRED_COLUMNS = {
 }
 
 
-def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+def primary_key_violations(spark: SparkSession, data: SourceData) -> DataFrame:
     """Find the source keys that are repeated or partly null; their parts are given as text."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     found = union_all(
         broken_keys(sources[name], key).select(
             F.lit(name).alias("table_name"),
@@ -68,9 +68,9 @@ def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("table_name", "key_1", "key_2", "key_3", "row_count", "has_null")
 
 
-def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+def foreign_key_orphans(spark: SparkSession, data: SourceData) -> DataFrame:
     """Find the values that refer to no row of the parent source, and count the rows with each."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
     return union_all(
         orphans(
             sources[parent].select(key),
@@ -80,9 +80,9 @@ def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+def not_null_violations(spark: SparkSession, data: SourceData) -> DataFrame:
     """Count the nulls in each required column, and the blank texts that its constraint lets in."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, data)
 
     def counts(name: str, column: str) -> dict[str, Column | str]:
         blank = is_blank(F.col(column)) if FEEDS[name][column] == "string" else F.lit(False)
@@ -100,18 +100,18 @@ def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def text_length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+def text_length_violations(spark: SparkSession, data: SourceData) -> DataFrame:
     """List each source text that has more characters than its column in the mart takes."""
 
     def measure(value: Column, field: Field) -> dict[str, Column | int]:
         return {"max_length": field.max_length, "actual_length": F.length(value)}
 
     limited = {origin: field for origin, field in landing_fields().items() if field.max_length}
-    lengths = _inspect(Sources(spark, source_dir), limited, measure)
+    lengths = _inspect(Sources(spark, data), limited, measure)
     return lengths.where(F.col("actual_length") > F.col("max_length"))
 
 
-def numeric_fit_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+def numeric_fit_violations(spark: SparkSession, data: SourceData) -> DataFrame:
     """List each source value that is 'not_a_number' or 'out_of_range' for its mart column."""
 
     def diagnose(value: Column, field: Field) -> dict[str, Column]:
@@ -126,7 +126,7 @@ def numeric_fit_violations(spark: SparkSession, source_dir: str) -> DataFrame:
         for (name, column), field in landing_fields().items()
         if not field.max_length and field.type != FEEDS[name][column]
     }
-    return _inspect(Sources(spark, source_dir), converted, diagnose).where(F.isnotnull("reason"))
+    return _inspect(Sources(spark, data), converted, diagnose).where(F.isnotnull("reason"))
 
 
 def _inspect(

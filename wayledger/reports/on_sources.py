@@ -1,4 +1,4 @@
-"""The standard reports as jobs on a folder of raw sources, with no load before them.
+"""The standard reports as jobs on the raw sources, with no load before them.
 
 The three reports that SQL users call by name are registered in the session and run that way.
 """
@@ -13,70 +13,71 @@ from wayledger.functions.times import as_date
 from wayledger.mart.views import SourceViews
 from wayledger.reports import guests, hotels, loyalty, rentals, sql_functions
 from wayledger.reports.parameters import DEFAULTS
+from wayledger.sources.feeds import SourceData
 
 
 def hotel_reservations_by_city(
-    spark: SparkSession, source_dir: str, city: str = DEFAULTS.city
+    spark: SparkSession, data: SourceData, city: str = DEFAULTS.city
 ) -> DataFrame:
     """List all stays in the hotels of a city."""
-    sql_functions.register_stay_reports(SourceViews(spark, source_dir))
+    sql_functions.register_stay_reports(SourceViews(spark, data))
     return spark.sql("SELECT * FROM hotel_reservations_by_city(?)", args=[city])
 
 
-def rental_price_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+def rental_price_per_day(spark: SparkSession, data: SourceData) -> DataFrame:
     """Show each rental's price per day with its rental company and city."""
-    return rentals.price_per_day(SourceViews(spark, source_dir))
+    return rentals.price_per_day(SourceViews(spark, data))
 
 
-def hotel_rating_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def hotel_rating_revenue(spark: SparkSession, data: SourceData) -> DataFrame:
     """Give each reviewed hotel's average rating and total revenue, highest revenue first."""
-    return hotels.rating_and_revenue(SourceViews(spark, source_dir))
+    return hotels.rating_and_revenue(SourceViews(spark, data))
 
 
-def car_model_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+def car_model_rating(spark: SparkSession, data: SourceData) -> DataFrame:
     """Rank car models by average rental rating, then by number of rentals."""
-    return rentals.model_ratings(SourceViews(spark, source_dir))
+    return rentals.model_ratings(SourceViews(spark, data))
 
 
-def ticket_class_share(spark: SparkSession, source_dir: str) -> DataFrame:
+def ticket_class_share(spark: SparkSession, data: SourceData) -> DataFrame:
     """Show how each loyalty group's tickets spread over the cabin classes."""
-    return loyalty.class_shares(SourceViews(spark, source_dir))
+    return loyalty.class_shares(SourceViews(spark, data))
 
 
-def guest_revenue_and_loyalty(spark: SparkSession, source_dir: str) -> DataFrame:
+def guest_revenue_and_loyalty(spark: SparkSession, data: SourceData) -> DataFrame:
     """Give each guest's revenue and points with the established report's multiplied totals."""
-    sql_functions.register_revenue_and_points(SourceViews(spark, source_dir))
+    sql_functions.register_revenue_and_points(SourceViews(spark, data))
     return spark.sql("SELECT * FROM guest_revenue_and_loyalty()")
 
 
-def loyalty_group_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def loyalty_group_revenue(spark: SparkSession, data: SourceData) -> DataFrame:
     """Total the hotel revenue of each loyalty group."""
-    return loyalty.group_revenue(SourceViews(spark, source_dir))
+    return loyalty.group_revenue(SourceViews(spark, data))
 
 
-def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data: SourceData) -> DataFrame:
     """Give the share of each monthly cohort of guests that stays again in each later month."""
-    return guests.retention(SourceViews(spark, source_dir))
+    return guests.retention(SourceViews(spark, data))
 
 
 def guest_rfm(
-    spark: SparkSession, source_dir: str, as_of: datetime | str = DEFAULTS.as_of
+    spark: SparkSession, data: SourceData, as_of: datetime | str = DEFAULTS.as_of
 ) -> DataFrame:
     """Give each guest's recency, frequency and monetary value from hotel stays."""
-    return guests.recency_frequency_value(SourceViews(spark, source_dir), as_of)
+    return guests.recency_frequency_value(SourceViews(spark, data), as_of)
 
 
-def activity_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def activity_mix(spark: SparkSession, data: SourceData) -> DataFrame:
     """Give the share of guests who use each combination of hotel, rental and flight."""
-    return guests.service_mix(SourceViews(spark, source_dir))
+    return guests.service_mix(SourceViews(spark, data))
 
 
 def cheapest_hotel_reservation(
     spark: SparkSession,
-    source_dir: str,
+    data: SourceData,
     day: date | str = DEFAULTS.cheapest_date,
     city: str = DEFAULTS.cheapest_city,
 ) -> DataFrame:
     """Find the cheapest stay that starts on a day in a city."""
-    sql_functions.register_stay_reports(SourceViews(spark, source_dir))
+    sql_functions.register_stay_reports(SourceViews(spark, data))
     return spark.sql("SELECT * FROM cheapest_hotel_reservation(?, ?)", args=[as_date(day), city])

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from wayledger.threads import Once
 
+# What a job reads: a folder with `<source>.parquet` for each source, or DataFrames by source name.
+SourceData = str | Mapping[str, DataFrame]
+
 # Column names and types of each source. The first column identifies a row: it is never null, and
 # unique except in the two logs (all_reserve, flight_reviews), which repeat rows.
 FEEDS: dict[str, dict[str, str]] = {
@@ -148,37 +152,36 @@ def id_column(feed: str) -> str:
 
 
 class Sources:
-    """The raw sources in a folder, each a Parquet file or folder called `<name>.parquet`.
+    """The raw sources by name, each with exactly its declared columns and types.
 
     A source's files are listed once, on first use, so everything that is built from one `Sources`
-    sees the same state of the data. `tables` supplies sources that lie elsewhere.
+    sees the same state of the data.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, tables: Mapping[str, DataFrame] | None = None
-    ):
+    def __init__(self, spark: SparkSession, data: SourceData):
         self.spark = spark
-        self._folder = folder
-        self._given = dict(tables or {})
-        self._listed: Once[DataFrame] = Once()
+        self._data = data
+        self._tables: Once[DataFrame] = Once()
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name]
-        return self._listed.get(name, lambda: self._read(name))
+        return self._tables.get(name, lambda: self._read(name))
 
     def verify(self, name: str) -> None:
-        """Fail if a source's files lack a declared column, which would be read as all nulls."""
-        if name not in self._given:
-            found = self.spark.read.parquet(self._path(name)).columns
-            if missing := [column for column in FEEDS[name] if column not in found]:
-                raise MissingColumnsError(f"{self._path(name)} lacks: {', '.join(missing)}")
+        """Fail if a source lacks a declared column. In files, that would be read as all nulls."""
+        found = self._open(name, self.spark.read).columns
+        if missing := [column for column in FEEDS[name] if column not in found]:
+            raise MissingColumnsError(f"the source {name} lacks: {', '.join(missing)}")
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schema_of(FEEDS[name])).parquet(self._path(name))
-
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+        rows = self._open(name, self.spark.read.schema(schema_of(FEEDS[name])))
+        if rows.dtypes == list(FEEDS[name].items()):
+            return rows
+        return rows.select(*(F.col(column).cast(kind) for column, kind in FEEDS[name].items()))
+
+    def _open(self, name: str, reader: DataFrameReader) -> DataFrame:
+        if isinstance(self._data, Mapping):
+            return self._data[name]
+        return reader.parquet(f"{self._data}/{name}.parquet")
 
 
 def read_stream(
