@@ -20,7 +20,7 @@ from tests.support import (
 from wayledger.mart import loads
 from wayledger.mart.audit import audit_table
 from wayledger.mart.schema import LOAD_ORDER, TABLES
-from wayledger.mart.store import Mart
+from wayledger.mart.store import Mart, MartSnapshot, open_mart
 from wayledger.plain_sql import sql_for
 from wayledger.plans.build import build_travel_mart, mart_reject_reasons
 from wayledger.sources.feeds import FEEDS, MissingColumnsError, Sources
@@ -50,7 +50,7 @@ def expected_tables(folder: str) -> dict[str, list[tuple]]:
     return tables
 
 
-def assert_holds_the_sources(mart: Mart, folder: str) -> None:
+def assert_holds_the_sources(mart: MartSnapshot, folder: str) -> None:
     for name, rows in expected_tables(folder).items():
         assert rows, f"nothing gets into {name}, so it isn't tested"
         assert_same_rows(mart[name], rows)
@@ -62,7 +62,7 @@ def test_every_table_comes_after_its_parents():
 
 
 def test_rejections_cascade_to_the_children(spark, awkward, awkward_mart):
-    assert_holds_the_sources(Mart.open(spark, awkward_mart), awkward)
+    assert_holds_the_sources(open_mart(spark, awkward_mart), awkward)
 
 
 def test_the_report_accounts_for_every_candidate(spark, awkward, awkward_mart):
@@ -97,13 +97,13 @@ def test_a_load_that_stops_twice_ends_like_an_undisturbed_one(spark, sample, tar
         with crash_while_writing(table):
             build_travel_mart(spark, sample, target)
     with pytest.raises(ValueError, match="isn't finished"):
-        Mart.open(spark, target)
+        open_mart(spark, target)
     with pytest.raises(ValueError, match="initial must be finished first"):
         build_travel_mart(spark, sample, target, delivery="next")
     files = Mart(spark, target)["hotel_reservations"].inputFiles()
 
     build_travel_mart(spark, sample, target, database="resumed")
-    mart = Mart.open(spark, target)
+    mart = open_mart(spark, target)
     assert_holds_the_sources(mart, sample)
     assert mart["hotel_reservations"].inputFiles() == files
     assert all(spark.table(f"resumed.{name}").count() for name in ("guests", "hotel_id_map"))
@@ -134,6 +134,16 @@ def test_a_row_is_rejected_with_all_that_is_wrong_with_it(spark, tmp_path, targe
     ]
 
 
+def test_an_incomplete_listing_is_rejected_with_what_it_lacks(spark, tmp_path, target):
+    complete = {"listing_id": 900, "state": "ks", **CAR}
+    listings = [complete | {"fuel": "NA", "odometer": "unknown"}, complete, complete]
+    cars = loads.load_cars(spark, write_sources(tmp_path, vehicle_listings=listings), target)
+    mart = Mart(spark, target)
+    assert cars.count() == 1 and tuples(mart["car_id_map"]) == [(900, 2, "KS", 1)]
+    lacking = rejections(mart.table("cars").rejects(), "missing_columns")
+    assert lacking == [("fuel,odometer", "listing is incomplete")]
+
+
 def test_a_later_delivery_keeps_ids_and_builds_on_loaded_rows(spark, tmp_path, target):
     review = {"guest_id": 1, "review_date": "2021-05-10"}
     first = write_sources(
@@ -155,15 +165,19 @@ def test_a_later_delivery_keeps_ids_and_builds_on_loaded_rows(spark, tmp_path, t
         rent_reservations=[{"reservation_id": 50, "guest_id": 1, "car_id": 900}],
     )
     build_travel_mart(spark, first, target)
+    with crash_while_writing("rent_reservations"):
+        build_travel_mart(spark, second, target, delivery="june")
+    meanwhile = open_mart(spark, target)
     report = build_travel_mart(spark, second, target, delivery="june").collect()
 
-    mart = Mart.open(spark, target)
+    assert meanwhile["guests"].count() == 1
+    mart = open_mart(spark, target)
     assert ordered(mart["guests"].select("guest_id", "phone")) == [(1, "1"), (2, "2")]
     assert ordered(mart["hotels"].select("hotel_id", "name")) == [(1, "Old"), (2, "New")]
     assert ordered(mart["rooms"].select("room_id", "hotel_id")) == [(1, 1), (2, 2)]
     assert ordered(mart["cars"].select("car_id", "car_company_id")) == [(1, 1), (2, 2), (3, 1)]
     assert ordered(mart["rent_reservations"].select("reservation_id", "car_id")) == [(50, 1)]
-    assert ordered(mart.rejects("june").drop("record")) == [
+    assert ordered(mart.rejects().drop("record")) == [
         ("guests", "key is already loaded"),
         ("hotel_reviews", "key is already loaded"),
     ]
@@ -190,4 +204,4 @@ def test_a_source_that_lacks_a_column_is_refused_before_anything_is_loaded(spark
 
 def test_a_mistyped_location_is_not_taken_for_an_empty_mart(spark, target):
     with pytest.raises(FileNotFoundError):
-        Mart.open(spark, target)
+        open_mart(spark, target)

@@ -14,7 +14,7 @@ from tests.support import (
     write_csv,
     write_sources,
 )
-from wayledger.mart.store import Mart
+from wayledger.mart.store import open_mart
 from wayledger.mart.views import SourceViews
 from wayledger.plain_sql import sql_for
 from wayledger.plans.end_to_end import run_from_files
@@ -126,7 +126,7 @@ def test_a_city_is_a_value_and_never_sql(spark, awkward):
 
 
 def test_sql_functions_also_run_on_a_mart(spark, awkward_mart):
-    mart = Mart.open(spark, awkward_mart)
+    mart = open_mart(spark, awkward_mart)
     register_sql_functions(mart)
     stays = ordered(spark.sql("SELECT * FROM hotel_reservations_by_city('Paola')"))
     assert stays and stays == ordered(hotels.stays_in_city(mart, "Paola"))
@@ -145,7 +145,7 @@ def test_publishing_again_replaces_every_report(spark, awkward, empty, target):
 
 def test_reports_on_a_mart_see_only_its_accepted_rows(spark, awkward_mart, target):
     publish_mart_reports(spark, awkward_mart, target, "from_mart")
-    stays = Mart(spark, awkward_mart)["hotel_reservations"].collect()
+    stays = open_mart(spark, awkward_mart)["hotel_reservations"].collect()
     frequencies = spark.sql("SELECT guest_id, frequency FROM from_mart.guest_rfm").collect()
     assert dict(frequencies) == Counter(stay.guest_id for stay in stays)
 

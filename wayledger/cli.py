@@ -19,6 +19,13 @@ from wayledger.session import build_session
 
 Job = Callable[..., DataFrame]
 
+_COMMON_HELP = {
+    "data": "folder with <source>.parquet for each source",
+    "target": "folder for what the job stores",
+    "database": "name under which SQL finds the tables",
+    "every": 'keep running, with a batch at this interval, such as "5 minutes"',
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show its result or write it to `--output`."""
@@ -61,7 +68,7 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
 def _parser(jobs: dict[str, Job]) -> ArgumentParser:
     parser = ArgumentParser("wayledger", description=wayledger.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs.items():
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -78,7 +85,7 @@ def _parser(jobs: dict[str, Job]) -> ArgumentParser:
 def _add_option(command: ArgumentParser, name: str, default: object) -> None:
     flag = f"--{name.replace('_', '-')}"
     if default is inspect.Parameter.empty:
-        command.add_argument(name)
+        command.add_argument(name, help=_COMMON_HELP.get(name))
     elif is_dataclass(default):
         for field, value in asdict(default).items():
             _add_option(command, field, value)
@@ -86,7 +93,7 @@ def _add_option(command: ArgumentParser, name: str, default: object) -> None:
         # Credentials come from a file, so that they don't show up in the list of processes.
         command.add_argument(flag, type=_json_file, help="JSON file with the connection's settings")
     elif default is None:
-        command.add_argument(flag)
+        command.add_argument(flag, help=_COMMON_HELP.get(name))
     elif isinstance(default, tuple):
         command.add_argument(flag, type=type(default[0]), nargs="+", default=default)
     else:

@@ -110,21 +110,20 @@ def _car_companies(sources: Sources, ids: IdMaps) -> Candidates:
 
 
 def _cars(sources: Sources, ids: IdMaps) -> Candidates:
-    """Offer each car's own line, and the incomplete lines so that they show up as rejected."""
+    """Offer each car's own line, and the incomplete lines, which lack an id and are rejected."""
     companies = ids.car_companies().all.select("state", "car_company_id")
     numbers = lookup(ids.cars().new, companies, "state").select(
         F.col("first_seen").alias("line_no"), "car_id", "car_company_id"
     )
-    incomplete = F.col("missing_columns") != ""
     listings = (
         sources["vehicle_listings"]
         .join(numbers, "line_no", "left")
         .withColumn("missing_columns", names_where(entities.listing_gaps()))
-        .where(F.isnotnull("car_id") | incomplete)
+        .where(F.isnotnull("car_id") | (F.col("missing_columns") != ""))
         .withColumns({name: digits_to_int(F.col(name)) for name in entities.CAR_NUMBERS})
     )
     rows = _shaped(listings, schema.CARS, "line_no", "listing_id", "missing_columns")
-    return Candidates(rows, {"listing is incomplete": incomplete}, distinct_keys=True)
+    return Candidates(rows, distinct_keys=True)
 
 
 def _rentals_with_car_ids(sources: Sources, ids: IdMaps) -> DataFrame:

@@ -61,6 +61,7 @@ def check(
     rows = rows.select(*candidates.rows.columns, _reason(key_faults))
     if candidates.first_by:
         rows = _keep_first(rows, table, candidates.first_by)
+    # Values are checked last, so that no later row takes the place of a first one that is unfit.
     reason = _reason(candidates.faults | _value_faults(table), F.col("reason"))
     return rows.select(*candidates.rows.columns, reason)
 
@@ -73,7 +74,7 @@ def _reason(faults: Faults, *earlier: Column) -> Column:
 def _check_references(
     rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, Faults]:
-    faults = {f"{name} is missing": F.isnull(name) for name in table.key}
+    faults = {key.null_reason: F.isnull(key.name) for key in table.fields if key.name in table.key}
     for name, parent in table.foreign_keys.items():
         if parent in parents:
             known = f"_known_{name}"
@@ -93,7 +94,7 @@ def _value_faults(table: Table) -> Faults:
     for column in table.fields:
         value, limit = F.col(column.name), column.max_length
         if column.required:
-            faults[f"{column.name} is missing"] = value.isNull()
+            faults[column.null_reason] = value.isNull()
         if limit:
             faults[f"{column.name} is longer than {limit}"] = F.length(value) > limit
         if column.type.startswith("decimal"):

@@ -14,7 +14,8 @@ class Field:
 
     `parent` is the table whose key the column refers to. `origin` is the source column that it is
     filled from: by default the one of the same name in the table's source, otherwise "column" or
-    "source.column". A `derived` column is computed by the load.
+    "source.column". A `derived` column is computed by the load. `if_null` is the reason given for
+    a missing value where that says more than the column's name.
     """
 
     name: str
@@ -23,6 +24,12 @@ class Field:
     parent: str | None = None
     origin: str | None = None
     derived: bool = False
+    if_null: str | None = None
+
+    @property
+    def null_reason(self) -> str:
+        """Why a row is rejected that needs a value here and has none."""
+        return self.if_null or f"{self.name} is missing"
 
     @property
     def max_length(self) -> int | None:
@@ -139,9 +146,9 @@ HOTEL_REVIEWS = Table(
     source="hotel_review_feed",
     key=("hotel_id", "guest_id", "date"),
     fields=(
-        Field("hotel_id", "bigint", parent="hotels", derived=True),
+        Field("hotel_id", "bigint", parent="hotels", derived=True, if_null="hotel_key is missing"),
         Field("guest_id", "bigint", parent="guests"),
-        Field("date", "timestamp_ntz", derived=True),
+        Field("date", "timestamp_ntz", derived=True, if_null="review_date is missing or invalid"),
         Field("reviews", "string", origin="review_text"),
         Field("rating_score", "decimal(2,1)", origin="review_rating"),
     ),
@@ -232,7 +239,7 @@ CARS = Table(
     source="vehicle_listings",
     key=("car_id",),
     fields=(
-        Field("car_id", "bigint", derived=True),
+        Field("car_id", "bigint", derived=True, if_null="listing is incomplete"),
         Field("car_company_id", "bigint", parent="car_rental_companies", derived=True),
         Field("year", "int", origin="model_year"),
         Field("manufacturer", "varchar(255)"),
@@ -265,8 +272,8 @@ RENTAL_REVIEWS = Table(
     key=("guest_id", "car_id", "date"),
     fields=(
         Field("guest_id", "bigint", parent="guests"),
-        Field("car_id", "bigint", derived=True),
-        Field("date", "date", derived=True),
+        Field("car_id", "bigint", derived=True, if_null="car_id has no complete listing"),
+        Field("date", "date", derived=True, if_null="day of return is unknown or impossible"),
         Field("reviews", "string"),
         Field("rating_score", "int", derived=True),
     ),

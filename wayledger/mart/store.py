@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayledger.mart.schema import ID_MAPS, TABLES
+from wayledger.mart.schema import ID_MAPS, LOAD_ORDER, TABLES
 from wayledger.operators.id_sets import id_set
 from wayledger.operators.reshape import union_all
 from wayledger.sources.catalog import CheckedTable, Database
@@ -16,24 +16,11 @@ from wayledger.threads import Once
 class Mart:
     """The mart at `location`: `mart["guests"]` reads a table, and SQL finds it in `database`."""
 
-    hotel_id_label = "hotel_id"
-
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.database = Database(spark, location, database)
         self._tables: Once[CheckedTable] = Once()
         self._key_sets: Once[DataFrame] = Once()
 
-    @classmethod
-    def open(cls, spark: SparkSession, location: str, database: str | None = None) -> Mart:
-        """Open a mart for reading and register its tables, refusing one that isn't fully loaded."""
-        if not FileSystem(spark, location).exists(location):
-            raise FileNotFoundError(f"there is no mart at {location}")
-        mart = cls(spark, location, database)
-        mart.create_tables()
-        if mart.unfinished_deliveries() or not mart.deliveries():
-            raise ValueError(f"the load of the mart at {location} isn't finished")
-        return mart
-
     def create_tables(self) -> None:
         """Put all tables and id mappings into the catalog, with whatever rows they have."""
         for name in (*TABLES, *ID_MAPS):
@@ -52,9 +39,9 @@ class Mart:
         state = (name, *self.table(name).batches())
         return self._key_sets.get(state, lambda: materialize(id_set(self[name], *TABLES[name].key)))
 
-    def rejects(self, delivery: str | None = None) -> DataFrame:
+    def rejects(self, *deliveries: str) -> DataFrame:
         """Read the rejected rows of all tables: `table_name`, `reason` and the JSON `record`."""
-        return union_all(self.table(name).rejects(delivery) for name in TABLES)
+        return union_all(self.table(name).rejects(*deliveries) for name in TABLES)
 
     def deliveries(self) -> set[str]:
         """Name the deliveries that all tables have."""
@@ -67,3 +54,31 @@ class Mart:
 
     def _batches(self) -> list[set[str]]:
         return [set(self.table(name).batches()) for name in TABLES]
+
+
+class MartSnapshot:
+    """A mart as its finished deliveries left it, whatever is being loaded in the meantime."""
+
+    hotel_id_label = "hotel_id"
+
+    def __init__(self, mart: Mart):
+        self._mart = mart
+        self.deliveries = sorted(mart.deliveries())
+        if not self.deliveries:
+            raise ValueError(f"the load of the mart at {mart.database.location} isn't finished")
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._mart.table(name).read(*self.deliveries)
+
+    def rejects(self) -> DataFrame:
+        """Read the rejected rows of all tables: `table_name`, `reason` and the JSON `record`."""
+        return self._mart.rejects(*self.deliveries)
+
+
+def open_mart(spark: SparkSession, location: str, database: str | None = None) -> MartSnapshot:
+    """Open a loaded mart for reading, and register its tables in the session's catalog."""
+    if not FileSystem(spark, location).exists(f"{location}/{LOAD_ORDER[0].name}"):
+        raise FileNotFoundError(f"there is no mart at {location}")
+    mart = Mart(spark, location, database)
+    mart.create_tables()
+    return MartSnapshot(mart)

@@ -16,7 +16,7 @@ from wayledger.sources.feeds import SourceData, Sources
 
 
 class TravelTables(Protocol):
-    """Tables under the mart's table and column names: a loaded `Mart`, or `SourceViews`.
+    """Tables under the mart's table and column names: a `MartSnapshot`, or `SourceViews`.
 
     `hotel_id_label` is what reports call the values of `hotel_id`.
     """

@@ -4,9 +4,10 @@ A guest belongs to the audience of each of their favourite hotels, and to the au
 A hotel's score in an audience is the share of its members who visited the hotel; for a guest, it is
 the best score in any of their audiences, with that of everyone counting last.
 
-Every hotel thus has a score for every guest, yet neither all pairs of hotels nor all pairs of guest
-and hotel are formed. A guest who has seen k hotels finds their best five among the first k + 5 of
-their audiences' rankings, so the exact answer takes work in proportion to the visits.
+Every visit is thus learned from and every hotel has a score for every guest, yet neither all pairs
+of hotels nor all pairs of guest and hotel are formed. A guest who has seen k hotels finds their
+best five among the first k + 5 of their audiences' rankings, so the exact answer takes work in
+proportion to the visits.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wayledger.mart.loader import FIRST_DELIVERY
 from wayledger.mart.schema import TABLES
-from wayledger.mart.store import Mart
+from wayledger.mart.store import Mart, MartSnapshot
 from wayledger.operators.reshape import row_counts, union_all
 from wayledger.plans.build import load_mart
 from wayledger.plans.publish import write_reports
@@ -41,14 +41,14 @@ def run_from_files(
     staged = stage_files(spark, csv_dir, f"{target}/staging", delivery)
     mart = Mart(spark, f"{target}/mart", database)
     load_mart(Sources(spark, staged), mart, delivery)
-    inputs = repr((parameters, sorted(mart.deliveries())))
+    loaded = MartSnapshot(mart)
     reports = write_reports(
-        mart,
+        loaded,
         Database(spark, f"{target}/reports", database and f"{database}_reports"),
         parameters,
-        run=sha256(inputs.encode()).hexdigest()[:16],
+        run=sha256(repr((parameters, loaded.deliveries)).encode()).hexdigest()[:16],
     )
-    stages = {"staging": staged, "mart": {name: mart[name] for name in TABLES}, "reports": reports}
+    stages = {"staging": staged, "mart": {t: loaded[t] for t in TABLES}, "reports": reports}
     return union_all(
         row_counts(tables).select(F.lit(stage).alias("stage"), "*")
         for stage, tables in stages.items()

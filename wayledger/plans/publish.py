@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayledger.mart.store import Mart
+from wayledger.mart.store import open_mart
 from wayledger.mart.views import SourceViews, TravelTables
 from wayledger.operators.reshape import row_counts
 from wayledger.reports import guests, hotels, loyalty, rentals
@@ -40,7 +40,7 @@ def publish_mart_reports(
     parameters: ReportParameters = DEFAULTS,
 ) -> DataFrame:
     """Write the eleven reports on a loaded mart as tables at `target`, and count their rows."""
-    return _publish(spark, Mart.open(spark, mart_dir), target, database, parameters)
+    return _publish(spark, open_mart(spark, mart_dir), target, database, parameters)
 
 
 def standard_reports(given: ReportParameters) -> dict[str, Callable[[TravelTables], DataFrame]]:

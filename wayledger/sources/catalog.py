@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from hashlib import sha256
 from urllib.parse import unquote
 from uuid import uuid4
@@ -106,20 +106,23 @@ class CheckedTable:
         )
         self._register(self._stored.append(sorted_out, batch, partition_by="outcome"))
 
-    def read(self, batch: str | None = None) -> DataFrame:
-        """Read the accepted rows of all batches, or of one.
+    def read(self, *batches: str) -> DataFrame:
+        """Read the accepted rows of the named batches, or of all.
 
         This goes to the files, not through the catalog, which wouldn't tell Spark their size.
         """
-        return self._read("accepted", batch).select(*self._columns)
+        return self._read("accepted", batches).select(*self._columns)
 
-    def rejects(self, batch: str | None = None) -> DataFrame:
+    def rejects(self, *batches: str) -> DataFrame:
         """Read the rejected rows: `table_name`, `reason` and the JSON `record`."""
         table_name = F.lit(self.name).alias("table_name")
-        return self._read("rejected", batch).select(table_name, "reason", "record")
+        return self._read("rejected", batches).select(table_name, "reason", "record")
 
-    def _read(self, outcome: str, batch: str | None) -> DataFrame:
-        writes = self._stored.current() if batch is None else self._stored.labelled(batch)
+    def _read(self, outcome: str, batches: Sequence[str]) -> DataFrame:
+        if batches:
+            writes = [write for batch in batches for write in self._stored.labelled(batch)]
+        else:
+            writes = self._stored.current()
         return self._stored.read_partition(writes, "outcome", outcome)
 
     def _register(self, write: Write) -> None:
