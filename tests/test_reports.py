@@ -1,6 +1,7 @@
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from operator import itemgetter
 
 import pytest
@@ -104,6 +105,23 @@ def test_reports_come_sorted(spark, awkward, as_if_large, name):
     assert [*map(key, job(spark, awkward).collect())] == [*map(key, expected.fetchall())]
 
 
+def test_multiplied_totals_are_sums_over_every_combination_of_bookings(spark, awkward):
+    def prices(table, column):
+        sql = f"SELECT {column}, list(prices) FROM {table} GROUP BY 1"
+        return dict(query(awkward, sql).fetchall())
+
+    lines = [
+        prices("hotel_reservations", "guest_id"),
+        prices("ticket_prices", "reservation_id"),
+        prices("rent_reservations", "guest_id"),
+    ]
+    report = on_sources.guest_revenue_and_loyalty(spark, awkward).dropna(subset="total_revenue")
+    assert not report.isEmpty()
+    for row in report.collect():
+        combinations = product(*(by_guest[row.guest_id] for by_guest in lines))
+        assert row.total_revenue == sum(price or 0 for three in combinations for price in three)
+
+
 def test_reports_are_callable_from_sql(spark, awkward):
     tables = SourceViews(spark, awkward)
     register_sql_functions(tables)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ from wayledger.operators.keys import broken_keys, orphans
 from wayledger.operators.reshape import as_rows, union_all
 from wayledger.sources.feeds import FEEDS, SourceData, Sources, id_column
 
+# Whether a value fails a check, and the columns that describe it in the report.
+_Finding = tuple[Column, dict[str, Column | int]]
+
 # The source columns that become a primary key without being unique on delivery.
 SOURCE_KEYS = {
     "all_reserve": ("reservation_id",),
@@ -103,40 +108,46 @@ def not_null_violations(spark: SparkSession, data: SourceData) -> DataFrame:
 def text_length_violations(spark: SparkSession, data: SourceData) -> DataFrame:
     """List each source text that has more characters than its column in the mart takes."""
 
-    def measure(value: Column, field: Field) -> dict[str, Column | int]:
-        return {"max_length": field.max_length, "actual_length": F.length(value)}
+    def measure(value: Column, field: Field) -> _Finding:
+        length, limit = F.length(value), field.max_length
+        return length > limit, {"max_length": limit, "actual_length": length}
 
     limited = {origin: field for origin, field in landing_fields().items() if field.max_length}
-    lengths = _inspect(Sources(spark, data), limited, measure)
-    return lengths.where(F.col("actual_length") > F.col("max_length"))
+    return _failing_values(Sources(spark, data), limited, measure)
 
 
 def numeric_fit_violations(spark: SparkSession, data: SourceData) -> DataFrame:
     """List each source value that is 'not_a_number' or 'out_of_range' for its mart column."""
 
-    def diagnose(value: Column, field: Field) -> dict[str, Column]:
+    def diagnose(value: Column, field: Field) -> _Finding:
         reason = F.when(does_not_fit(value, field.type), "out_of_range")
         if field.type == "int":
             is_integer = matches(F.trim(value), "[+-]?[0-9]+")
             reason = F.when(is_integer, reason).when(~has_no_value(value), "not_a_number")
-        return {"raw_value": value.cast("string"), "reason": reason}
+        return F.isnotnull(reason), {"raw_value": value.cast("string"), "reason": reason}
 
     converted = {
         (name, column): field
         for (name, column), field in landing_fields().items()
         if not field.max_length and field.type != FEEDS[name][column]
     }
-    return _inspect(Sources(spark, data), converted, diagnose).where(F.isnotnull("reason"))
+    return _failing_values(Sources(spark, data), converted, diagnose)
 
 
-def _inspect(
+def _failing_values(
     sources: Sources,
     fields: Mapping[tuple[str, str], Field],
-    describe: Callable[[Column, Field], Mapping[str, Column | int]],
+    examine: Callable[[Column, Field], _Finding],
 ) -> DataFrame:
-    """Describe every value of the given source columns, in one scan of each source."""
+    """List the values of the given source columns that fail, in one scan of each source."""
     records = defaultdict(list)
     for (name, column), field in fields.items():
+        fails, details = examine(F.col(column), field)
         place = {"table_name": name, "column_name": column, "row_id": F.col(id_column(name))}
-        records[name].append({**place, **describe(F.col(column), field)})
-    return union_all(sources[name].select(as_rows(records[name])) for name in records)
+        records[name].append({**place, **details, "fails": fails})
+
+    def scan(name: str) -> DataFrame:
+        suspects = sources[name].where(reduce(or_, (record["fails"] for record in records[name])))
+        return suspects.select(as_rows(records[name]))
+
+    return union_all(map(scan, records)).where("fails").drop("fails")

@@ -19,56 +19,90 @@ from wayledger.sources.feeds import SourceData
 def hotel_reservations_by_city(
     spark: SparkSession, data: SourceData, city: str = DEFAULTS.city
 ) -> DataFrame:
-    """List all stays in the hotels of a city."""
+    """List all stays in the hotels of a city.
+
+    The city must match exactly, in any province. A hotel lies where its first feed line says.
+    """
     sql_functions.register_stay_reports(SourceViews(spark, data))
     return spark.sql("SELECT * FROM hotel_reservations_by_city(?)", args=[city])
 
 
 def rental_price_per_day(spark: SparkSession, data: SourceData) -> DataFrame:
-    """Show each rental's price per day with its rental company and city."""
+    """Show each rental's price per day with its rental company and city.
+
+    The price is rounded to the cent, halves away from zero, and null for a rental of no days.
+    Rentals of unknown cars are left out. Sorted by city, company and date, nulls last.
+    """
     return rentals.price_per_day(SourceViews(spark, data))
 
 
 def hotel_rating_revenue(spark: SparkSession, data: SourceData) -> DataFrame:
-    """Give each reviewed hotel's average rating and total revenue, highest revenue first."""
+    """Give each reviewed hotel's average rating and total revenue, highest revenue first.
+
+    A review needs a guest and a valid date, and counts once per guest and instant. Ratings are
+    rounded to one decimal, and those of 10 or more in size are taken as missing.
+    """
     return hotels.rating_and_revenue(SourceViews(spark, data))
 
 
 def car_model_rating(spark: SparkSession, data: SourceData) -> DataFrame:
-    """Rank car models by average rental rating, then by number of rentals."""
+    """Rank car models by average rental rating, then by number of rentals.
+
+    A verdict counts once per guest, car and day of return. A model without any is rated 0.
+    """
     return rentals.model_ratings(SourceViews(spark, data))
 
 
 def ticket_class_share(spark: SparkSession, data: SourceData) -> DataFrame:
-    """Show how each loyalty group's tickets spread over the cabin classes."""
+    """Show how each loyalty group's tickets spread over the cabin classes.
+
+    A ticket counts if its flight's passenger is a guest and a member. Each group adds up to 100%.
+    """
     return loyalty.class_shares(SourceViews(spark, data))
 
 
 def guest_revenue_and_loyalty(spark: SparkSession, data: SourceData) -> DataFrame:
-    """Give each guest's revenue and points with the established report's multiplied totals."""
+    """Give each guest's revenue and points with the established report's multiplied totals.
+
+    It is kept so that figures stay comparable with past ones; `reports.loyalty` explains how they
+    come about. For what a guest really spent, use `guest_total_spend`.
+    """
     sql_functions.register_revenue_and_points(SourceViews(spark, data))
     return spark.sql("SELECT * FROM guest_revenue_and_loyalty()")
 
 
 def loyalty_group_revenue(spark: SparkSession, data: SourceData) -> DataFrame:
-    """Total the hotel revenue of each loyalty group."""
+    """Total the hotel revenue of each loyalty group, highest first.
+
+    Members without a group form a null group. The stays of non-members are left out.
+    """
     return loyalty.group_revenue(SourceViews(spark, data))
 
 
 def cohort_retention(spark: SparkSession, data: SourceData) -> DataFrame:
-    """Give the share of each monthly cohort of guests that stays again in each later month."""
+    """Give the share of each monthly cohort of guests that stays again in each later month.
+
+    A cohort is the guests whose first stay falls in one month. Months without stays have no row.
+    """
     return guests.retention(SourceViews(spark, data))
 
 
 def guest_rfm(
     spark: SparkSession, data: SourceData, as_of: datetime | str = DEFAULTS.as_of
 ) -> DataFrame:
-    """Give each guest's recency, frequency and monetary value from hotel stays."""
+    """Give each guest's recency, frequency and monetary value from hotel stays.
+
+    Recency is in fractional days up to `as_of`. Stays without a guest form a last row of their own.
+    """
     return guests.recency_frequency_value(SourceViews(spark, data), as_of)
 
 
 def activity_mix(spark: SparkSession, data: SourceData) -> DataFrame:
-    """Give the share of guests who use each combination of hotel, rental and flight."""
+    """Give the share of guests who use each combination of hotel, rental and flight.
+
+    Guests who use nothing count in the total but get no row, so the seven shares can sum to less
+    than 100%.
+    """
     return guests.service_mix(SourceViews(spark, data))
 
 
@@ -78,6 +112,9 @@ def cheapest_hotel_reservation(
     day: date | str = DEFAULTS.cheapest_date,
     city: str = DEFAULTS.cheapest_city,
 ) -> DataFrame:
-    """Find the cheapest stay that starts on a day in a city."""
+    """Find the cheapest stay that starts on a day in a city.
+
+    Unpriced stays come last, and ties go to the lowest id, which is shown as `reservation_id`.
+    """
     sql_functions.register_stay_reports(SourceViews(spark, data))
     return spark.sql("SELECT * FROM cheapest_hotel_reservation(?, ?)", args=[as_date(day), city])

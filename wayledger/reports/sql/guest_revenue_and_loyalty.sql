@@ -1,15 +1,18 @@
--- Sums over every combination of a guest's stays, tickets and rentals, formed one by one.
-WITH combination AS (
-    SELECT *
-    FROM (SELECT guest_id AS account, first_name || ' ' || last_name AS full_name FROM guests)
-    LEFT JOIN (SELECT guest_id AS account, activity AS points FROM user_loyalty) USING (account)
-    LEFT JOIN (SELECT reservation_id AS account, prices AS fare FROM ticket_prices) USING (account)
-    LEFT JOIN (SELECT guest_id AS account, prices AS rental_price FROM rent_reservations) USING (account)
-    LEFT JOIN (SELECT guest_id AS account, prices AS stay_price FROM hotel_reservations) USING (account)
+-- Each guest's three sums, each multiplied by the row counts of the other two tables.
+WITH figures AS (
+    SELECT guest_id, first_name || ' ' || last_name AS guest_name,
+           (SELECT activity FROM user_loyalty WHERE guest_id = own.guest_id) AS points,
+           (SELECT {n: greatest(count(*), 1), total: sum(prices)} FROM hotel_reservations
+            WHERE guest_id = own.guest_id) AS stays,
+           (SELECT {n: greatest(count(*), 1), total: sum(prices)} FROM ticket_prices
+            WHERE reservation_id = own.guest_id) AS tickets,
+           (SELECT {n: greatest(count(*), 1), total: sum(prices)} FROM rent_reservations
+            WHERE guest_id = own.guest_id) AS rentals
+    FROM guests own
 )
-SELECT account AS guest_id, any_value(full_name) AS guest_name,
-       sum(stay_price) + sum(fare) + sum(rental_price) AS total_revenue,
-       sum(points) AS total_loyalty_points
-FROM combination
-GROUP BY account
+SELECT guest_id, guest_name,
+       stays.total * tickets.n * rentals.n + tickets.total * stays.n * rentals.n
+           + rentals.total * stays.n * tickets.n AS total_revenue,
+       points::DECIMAL(38, 2) * stays.n * tickets.n * rentals.n AS total_loyalty_points
+FROM figures
 ORDER BY 3 DESC NULLS FIRST
