@@ -37,6 +37,32 @@ VISITS = """
     WHERE guest_id IS NOT NULL AND hotel_key IS NOT NULL AND year(stay_date) <= 2022
     GROUP BY ALL
 """
+ALL_HOTELS_SCORED = """
+    WITH visit AS (
+        SELECT guest_id, hotel_key, count(*) AS stays, max(stay_date) AS last_stay
+        FROM hotel_reservations JOIN rooms USING (room_id)
+        WHERE guest_id IS NOT NULL AND hotel_key IS NOT NULL AND year(stay_date) < 2022
+        GROUP BY ALL
+    ),
+    member AS (
+        SELECT guest_id, 'of ' || hotel_key AS audience FROM visit
+        WINDOW liking AS (PARTITION BY guest_id ORDER BY stays DESC, last_stay DESC, hotel_key)
+        QUALIFY row_number() OVER liking <= 3
+        UNION SELECT guest_id, 'everyone' FROM visit
+    ),
+    scored AS (
+        SELECT audience, hotel_key,
+               count(*) / (max(count(*)) OVER (PARTITION BY audience) + 20)
+                   - (audience = 'everyone')::INTEGER AS score
+        FROM member JOIN visit USING (guest_id)
+        GROUP BY audience, hotel_key
+    )
+    SELECT guest_id, row_number() OVER (PARTITION BY guest_id ORDER BY max(score) DESC, hotel_key)
+           AS place, hotel_key, max(score)
+    FROM member JOIN scored USING (audience) ANTI JOIN visit USING (guest_id, hotel_key)
+    GROUP BY guest_id, hotel_key
+    QUALIFY place <= 5
+"""
 
 
 def quality(spark, target):
@@ -177,6 +203,11 @@ def test_every_guest_gets_five_unvisited_hotels_or_all_that_remain(spark, reques
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
 
 
+def test_recommendations_equal_those_from_scoring_every_hotel_for_every_guest(spark, sample):
+    expected = query(sample, ALL_HOTELS_SCORED).fetchall()
+    assert_same_rows(hotel_recommendations(spark, sample), expected)
+
+
 def test_recommendations_beat_the_most_visited_hotels(spark, sample, target):
     before, tried = visits(sample)
     lists = recommendation_lists(spark, sample, target)

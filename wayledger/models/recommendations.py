@@ -14,18 +14,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.mart.bookings import guest_stays
 from wayledger.models.training import model_folder, report_quality
 from wayledger.operators.joins import lookup
-from wayledger.operators.ranking import number_in_groups, top_per_group
+from wayledger.operators.ranking import number_in_groups, number_rows, top_per_group
 from wayledger.operators.reshape import union_all
 from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import materialize, scratch_folder
 
-_PAIR = ["guest_id", "hotel_key"]
+# Hotels go by a number from 1, which is much cheaper to shuffle than their key. An audience has the
+# number of its hotel.
+_PAIR = ["guest_id", "hotel"]
+_EVERYONE = 0
 # A guest's favourites are the hotels they stayed in most. Chance visits would blur the audiences.
 _FAVOURITES = 3
 # Added to the size of an audience, so that a share of very few members counts for less.
@@ -47,32 +50,36 @@ def hotel_recommendations(
     among those who tried any new one, beside that share for recommending the most visited hotels.
     """
     target = target or scratch_folder(spark, "hotel_recommendations")
-    pairs = materialize(_guest_hotel_pairs(Sources(spark, data), year))
+    sources = Sources(spark, data)
+    keys = sources["rooms"].select("hotel_key").dropna().distinct()
+    hotels = _stored(number_rows(keys, ["hotel_key"], "hotel"), target, "hotels")
+    pairs = materialize(_guest_hotel_pairs(sources, hotels, year))
     visits = pairs.where(F.col("stays") > 0)
     guests = materialize(_guests(visits))
-    ranked = _rankings(guests, visits)
-    ranked.write.parquet(model_folder(target))
-    rankings = spark.read.schema(ranked.schema).parquet(model_folder(target))
+    rankings = _stored(_rankings(guests, visits), target, "rankings")
     recommended = materialize(_best_unvisited(guests, visits, rankings, places))
 
     tried = pairs.where(F.col("stays") == 0).join(guests, "guest_id", "left_semi")
-    tested = guests.join(tried, "guest_id", "left_semi").withColumn("audiences", _everyone())
+    tested = guests.join(tried, "guest_id", "left_semi").withColumn("audiences", F.lit([_EVERYONE]))
     popular = _best_unvisited(tested, visits, rankings, places)
     report_quality(_hit_rates(tried, recommended, popular), target)
-    return recommended
+    return lookup(recommended, hotels, "hotel").select("guest_id", "place", "hotel_key", "score")
 
 
-def _everyone() -> Column:
-    """Give the list of audiences that has only that of everyone, which is called null."""
-    return F.array(F.lit(None).cast("string"))
+def _stored(rows: DataFrame, target: str, name: str) -> DataFrame:
+    """Write one table of the model and read it back."""
+    folder = f"{model_folder(target)}/{name}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _guest_hotel_pairs(sources: Sources, year: int) -> DataFrame:
+def _guest_hotel_pairs(sources: Sources, hotels: DataFrame, year: int) -> DataFrame:
     """Count each guest's `stays` per hotel before `year`; 0 marks a hotel first tried during it."""
-    earlier = F.when(F.col("stay_date") < date(year, 1, 1), F.col("stay_date"))
+    rooms = materialize(lookup(sources["rooms"], hotels, "hotel_key").select("room_id", "hotel"))
     stays = guest_stays(sources).where(F.col("stay_date") <= date(year, 12, 31))
+    earlier = F.when(F.col("stay_date") < date(year, 1, 1), F.col("stay_date"))
     return (
-        lookup(stays, sources["rooms"].where(F.isnotnull("hotel_key")), "room_id")
+        lookup(stays, rooms, "room_id")
         .groupBy(*_PAIR)
         .agg(F.count(earlier).alias("stays"), F.max(earlier).alias("last_stay"))
     )
@@ -80,56 +87,48 @@ def _guest_hotel_pairs(sources: Sources, year: int) -> DataFrame:
 
 def _guests(visits: DataFrame) -> DataFrame:
     """Give each guest's `audiences` and the number of hotels that they have `seen`."""
-    order = [F.desc("stays"), F.desc("last_stay"), F.asc("hotel_key")]
+    order = [F.desc("stays"), F.desc("last_stay"), F.asc("hotel")]
     favourites = (
         top_per_group(visits, ["guest_id"], order, _FAVOURITES)
         .groupBy("guest_id")
-        .agg(F.concat(F.collect_list("hotel_key"), _everyone()).alias("audiences"))
+        .agg(F.concat(F.collect_list("hotel"), F.lit([_EVERYONE])).alias("audiences"))
     )
     return favourites.join(visits.groupBy("guest_id").agg(F.count("*").alias("seen")), "guest_id")
 
 
 def _rankings(guests: DataFrame, visits: DataFrame) -> DataFrame:
-    """Give each hotel's `score` and `rank`, from 0, in each `audience` that visited it."""
-    audience = F.explode("audiences").alias("audience")
-    sizes = guests.select(audience).groupBy("audience").agg(F.count("*").alias("members"))
+    """Give each hotel's `score` and `rank` in each `audience` that visited it."""
     counts = (
         lookup(visits, guests, "guest_id")
-        .select(audience, "hotel_key")
-        .groupBy("audience", "hotel_key")
+        .select(F.explode("audiences").alias("audience"), "hotel")
+        .groupBy("audience", "hotel")
         .agg(F.count("*").alias("visitors"))
     )
-    ranked = number_in_groups(counts, ["audience"], [F.desc("visitors"), "hotel_key"], "rank", 0)
-    share = F.col("visitors") / (F.col("members") + _SHRINKAGE)
-    score = F.when(F.isnull("audience"), share - 1).otherwise(share)
-    return lookup(ranked, sizes, "audience", match_nulls=True).select(
-        "audience", "rank", "hotel_key", score.alias("score")
+    # All members of a hotel's audience have visited that hotel, so its count is their number.
+    ranked = number_in_groups(
+        counts, ["audience"], [F.desc("visitors"), "hotel"], "rank", members=F.max("visitors")
     )
+    share = F.col("visitors") / (F.col("members") + _SHRINKAGE)
+    score = F.when(F.col("audience") == _EVERYONE, share - 1).otherwise(share)
+    return ranked.select("audience", "rank", "hotel", score.alias("score"))
 
 
 def _best_unvisited(
     guests: DataFrame, visits: DataFrame, rankings: DataFrame, places: int
 ) -> DataFrame:
-    last_rank = F.col("seen") + places - 1
-    wanted = (
-        guests.withColumn("member_of", F.explode("audiences"))
-        .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(last_rank / _PAGE))))
-        .select("guest_id", "seen", "member_of", "page")
+    last_rank = F.col("seen") + places
+    wanted = guests.select("guest_id", "seen", F.explode("audiences").alias("audience")).withColumn(
+        "page", F.explode(F.sequence(F.lit(0), F.floor(last_rank / _PAGE)))
     )
-    on_page = [
-        F.col("member_of").eqNullSafe(F.col("audience")),
-        F.col("page") == F.floor(F.col("rank") / _PAGE),
-        F.col("rank") <= last_rank,
-    ]
-    candidates = wanted.join(rankings, on_page).select(*_PAIR, "score")
+    pages = rankings.withColumn("page", F.floor(F.col("rank") / _PAGE))
+    candidates = wanted.join(pages, ["audience", "page"]).where(F.col("rank") <= last_rank)
     unvisited = (
-        union_all([candidates, visits.select(*_PAIR, "stays")])
+        union_all([candidates.select(*_PAIR, "score"), visits.select(*_PAIR, "stays")])
         .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"), F.max("stays").alias("stays"))
         .where(F.isnull("stays"))
     )
-    best = top_per_group(unvisited, ["guest_id"], [F.desc("score"), F.asc("hotel_key")], places)
-    return best.select("guest_id", "place", "hotel_key", "score")
+    return top_per_group(unvisited, ["guest_id"], [F.desc("score"), F.asc("hotel")], places)
 
 
 def _hit_rates(tried: DataFrame, recommended: DataFrame, popular: DataFrame) -> DataFrame:

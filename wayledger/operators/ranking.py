@@ -42,17 +42,20 @@ def _rows_before(stored: DataFrame) -> Column:
 
 
 def number_in_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str, start: int = 1
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str, **totals: Column
 ) -> DataFrame:
-    """Number each group's rows from `start`; null keys are equal to each other.
+    """Number each group's rows from 1; null keys are equal to each other.
 
     Unlike with a window, a large group is spread over many tasks: the whole table is numbered,
-    group after group, and each group's first number is then subtracted.
+    group after group, and each group's first number is then subtracted. `totals` are aggregates
+    over a row's whole group, added under their keyword.
     """
     numbered = number_rows(rows, [*keys, *order], "_number")
-    firsts = numbered.groupBy(*keys).agg(F.min("_number").alias("_first"))
-    in_group = (F.col("_number") - F.col("_first") + start).alias(name)
-    return lookup(numbered, firsts, keys, match_nulls=True).select(*rows.columns, in_group)
+    groups = numbered.groupBy(*keys).agg(
+        F.min("_number").alias("_first"), *(total.alias(alias) for alias, total in totals.items())
+    )
+    in_group = (F.col("_number") - F.col("_first") + 1).alias(name)
+    return lookup(numbered, groups, keys, match_nulls=True).select(*rows.columns, in_group, *totals)
 
 
 def first_seen(rows: DataFrame, key: str, order: str) -> DataFrame:
