@@ -200,6 +200,12 @@ def test_shortest_paths_follow_direction_and_prefer_the_smallest_first_hop(spark
     assert Counter(source for source, *_ in paths) == dict.fromkeys("abcd", 4)
 
 
+def test_a_search_runs_to_the_end_of_a_long_line(spark):
+    edges = spark.createDataFrame(pairwise(range(13)), "tail int, head int")
+    expected = [(a, b, b - a, a + 1) for a in range(13) for b in range(a + 1, 13)]
+    assert ordered(fewest_hops(edges)) == expected
+
+
 @pytest.fixture
 def spans(chance):
     """Rows of id, resource, holder, first day and days, on both sides of 1970."""

@@ -73,7 +73,9 @@ def test_a_checked_table_is_typed_and_takes_columns_by_name(spark, target):
 
 
 def test_tables_are_registered_again_from_their_folder(spark, target):
-    CheckedTable(Database(spark, target), "notes", {"id": "bigint"}).append(spark.range(2), "one")
+    table = CheckedTable(Database(spark, target), "notes", {"id": "bigint"})
+    table.append(spark.range(1), "one")
+    table.append(spark.range(1, 2), "two")
     CheckedTable(Database(spark, target, "registered_again"), "notes", {"id": "bigint"})
     assert ids(spark.table("registered_again.notes")) == [0, 1]
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from wayledger.operators.joins import lookup, replace_keys
 from wayledger.operators.reshape import as_rows
-from wayledger.sources.scratch import materialize, scratch_folder
-from wayledger.sources.tables import StoredTable
+from wayledger.sources.scratch import materialize
+
+# A search goes this many hops between storing its pairs and looking whether it is done.
+_HOPS_PER_STEP = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,33 +69,28 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
 
     `edges` has two non-null columns, from and to. `hops` is the length of a shortest path and
     `first_hop` the smallest node that such a path visits first. Only the pairs that the previous
-    step found are extended, each once, so paths are never enumerated.
+    hop found are extended, each once, so paths are never enumerated.
     """
-    spark, pair = edges.sparkSession, ["source", "target"]
-    direct = (
-        edges.toDF(*pair)
+    edges = edges.toDF("source", "target").where(F.col("source") != F.col("target"))
+    edges = materialize(edges.distinct())
+    onward = edges.toDF("via", "beyond")
+    found = edges.withColumns({"hops": F.lit(1), "first_hop": F.col("target"), "new": F.lit(True)})
+    while not found.where("new").isEmpty():
+        for _ in range(_HOPS_PER_STEP):
+            found = _one_hop_further(found, onward)
+        found = materialize(found)
+    return found.drop("new")
+
+
+def _one_hop_further(found: DataFrame, onward: DataFrame) -> DataFrame:
+    """Extend the `new` pairs along each edge, and keep the best way for every pair."""
+    as_it_is = {"target": F.col("target"), "hops": F.col("hops"), "new": False}
+    extended = {"target": F.col("beyond"), "hops": F.col("hops") + 1, "new": True}
+    return (
+        found.join(onward, F.col("new") & (F.col("target") == F.col("via")), "left")
+        .select("source", "first_hop", as_rows([as_it_is, extended]))
         .where(F.col("source") != F.col("target"))
-        .distinct()
-        .withColumns({"hops": F.lit(1), "first_hop": F.col("target")})
+        .groupBy("source", "target")
+        .agg(F.min(F.struct("hops", "first_hop", "new")).alias("best"))
+        .select("source", "target", "best.*")
     )
-    found = StoredTable(spark, scratch_folder(spark, "hops"), direct.schema)
-    steps = [found.append(direct, "1")]
-    frontier = found.read(steps)
-    onward = frontier.select(*pair).toDF("target", "beyond")
-    while not frontier.isEmpty():
-        hops = len(steps) + 1
-        extended = (
-            frontier.join(onward, "target")
-            .where(F.col("source") != F.col("beyond"))
-            .select("source", "beyond", F.col("hops") + 1, "first_hop")
-        )
-        new_pairs = (
-            found.read(steps)
-            .union(extended)
-            .groupBy(*pair)
-            .agg(F.min("hops").alias("hops"), F.min("first_hop").alias("first_hop"))
-            .where(F.col("hops") == hops)
-        )
-        steps.append(found.append(new_pairs, str(hops)))
-        frontier = found.read(steps[-1:])
-    return found.read(steps)

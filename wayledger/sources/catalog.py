@@ -76,8 +76,8 @@ class CheckedTable:
             f"CREATE TABLE IF NOT EXISTS {self._catalog_name} ({schema_of(columns)}) USING parquet "
             f"PARTITIONED BY (load_batch string) LOCATION {_quoted(self._stored.location)}"
         )
-        for write in self._stored.current():
-            self._register(write)
+        if writes := self._stored.current():
+            self._register(*writes)
 
     def has(self, batch: str) -> bool:
         """Tell whether the batch with this label has been appended."""
@@ -125,12 +125,13 @@ class CheckedTable:
             writes = self._stored.current()
         return self._stored.read_partition(writes, "outcome", outcome)
 
-    def _register(self, write: Write) -> None:
-        self._spark.sql(
-            f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS "
+    def _register(self, *writes: Write) -> None:
+        partitions = " ".join(
             f"PARTITION (load_batch = {_quoted(write.label)}) "
             f"LOCATION {_quoted(write.path + '/outcome=accepted')}"
+            for write in writes
         )
+        self._spark.sql(f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS {partitions}")
 
 
 def _quoted(text: str) -> str:
