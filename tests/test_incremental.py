@@ -22,8 +22,8 @@ JANUARY, MARCH = date(2020, 1, 1), date(2020, 3, 1)
 @pytest.mark.parametrize(
     "job, table",
     [
-        (upsert_payments, "target"),
-        (upsert_hotel_dimension, "target"),
+        (upsert_payments, "payments"),
+        (upsert_hotel_dimension, "hotels"),
         (refresh_cohort_retention, "guest_months"),
         (refresh_cohort_retention, "reports"),
     ],
@@ -34,12 +34,23 @@ def test_a_stopped_replay_resumes_at_the_unfinished_year(spark, awkward, target,
     assert_same_rows(job(spark, awkward, target), query(awkward, sql_for(job)).fetchall())
 
 
+def test_a_later_run_adds_new_years_and_refuses_changed_ones(spark, target):
+    def run(*arrivals):
+        log = source_rows(spark, "all_reserve", [{"received_at": at} for at in arrivals])
+        return upsert_payments(spark, {"all_reserve": log}, target).count()
+
+    assert run("2020-05-01") == 1
+    assert run("2020-05-01", "2021-05-01") == 2
+    with pytest.raises(ValueError, match="up to 2021 have changed"):
+        run("2020-05-01", "2021-05-01", "2021-06-01")
+
+
 def test_payments_may_come_in_any_order_and_twice(spark, target):
     early = {"reservation_id": 1, "pay_method": "debit", "amount": "5", "received_at": "2020-01-01"}
     late = {"reservation_id": 1, "pay_method": "credit", "received_at": "2021-01-01"}
     payments = Payments(spark, target)
     payments.merge(source_rows(spark, "all_reserve", [late]), "a")
-    with crash_while_writing(target):
+    with crash_while_writing("payments"):
         payments.merge(source_rows(spark, "all_reserve", [early]), "b")
     assert payments.read().first().first_received_at == datetime(2021, 1, 1)
     for label in "bc":

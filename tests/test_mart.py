@@ -202,6 +202,12 @@ def test_a_source_that_lacks_a_column_is_refused_before_anything_is_loaded(spark
     assert Mart(spark, target)["all_reserve"].isEmpty()
 
 
+def test_a_table_loaded_alone_never_becomes_part_of_a_mart(spark, empty, target):
+    loads.load_guests(spark, empty, target)
+    with pytest.raises(ValueError, match="standalone"):
+        build_travel_mart(spark, empty, target)
+
+
 def test_a_mistyped_location_is_not_taken_for_an_empty_mart(spark, target):
     with pytest.raises(FileNotFoundError):
         open_mart(spark, target)

@@ -5,18 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.sources.files import FileSystem
-from wayledger.sources.scratch import scratch_folder
+from wayledger.sources.tables import StoredTable
 
 
-def by_year(rows: DataFrame) -> dict[int, DataFrame]:
+def by_year(rows: DataFrame, target: str) -> dict[int, DataFrame]:
     """Give each calendar year of `received_at`, in ascending order, with the rows of that year.
 
-    The history is written once into a folder per year, so that no batch scans the others.
+    Each year is written once into a folder of its own below `target`, so that no batch scans the
+    others and a resumed job gets the same batches. A later call adds new years. It fails if a year
+    has changed, since a job would skip that batch as done and lose its new rows unnoticed.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "batches")
-    rows.withColumn("year", F.year("received_at")).write.parquet(folder, partitionBy="year")
-    names = FileSystem(spark, folder).names_descending(f"{folder}/year=*")
-    years = sorted(int(name.removeprefix("year=")) for name in names)
-    return {year: spark.read.schema(rows.schema).parquet(f"{folder}/year={year}") for year in years}
+    stored = StoredTable(rows.sparkSession, f"{target}/batches", rows.schema)
+    dated = rows.withColumn("year", F.year("received_at"))
+    if known := _stored_years(stored):
+        in_known_year = F.col("year") <= max(known)
+        if dated.where(in_known_year).count() != sum(map(DataFrame.count, known.values())):
+            raise ValueError(f"rows of a year up to {max(known)} have changed since its batch")
+        dated = dated.where(~in_known_year)
+    stored.append(dated, "years", partition_by="year")
+    return _stored_years(stored)
+
+
+def _stored_years(stored: StoredTable) -> dict[int, DataFrame]:
+    writes = stored.current()
+    years = sorted(map(int, stored.partition_values(writes, "year")))
+    return {year: stored.read_partition(writes, "year", str(year)) for year in years}

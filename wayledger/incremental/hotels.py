@@ -25,7 +25,7 @@ class HotelDimension:
     """The table of hotels with their latest details and an id that never changes."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = MergedTable(spark, location, _SCHEMA, _latest)
+        self._table = MergedTable(spark, f"{location}/hotels", _SCHEMA, _latest)
 
     def merge(self, delivery: DataFrame, year: int) -> None:
         """Merge a year's delivery: its last line for a hotel overwrites the hotel's details.
@@ -59,8 +59,9 @@ def upsert_hotel_dimension(
     spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Merge the review feed year by year into the hotel dimension at `target`, and return that."""
-    dimension = HotelDimension(spark, target or scratch_folder(spark, "hotel_dimension"))
+    target = target or scratch_folder(spark, "hotel_dimension")
+    dimension = HotelDimension(spark, target)
     lines = hotel_lines(Sources(spark, data)).select(*_FEED_COLUMNS, "received_at")
-    for year, delivery in by_year(lines).items():
+    for year, delivery in by_year(lines, target).items():
         dimension.merge(delivery, year)
     return dimension.read()

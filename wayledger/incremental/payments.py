@@ -21,7 +21,7 @@ class Payments:
     """The table of each booking's latest payment. Batches may come in any order, or twice."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = MergedTable(spark, location, _SCHEMA, _latest)
+        self._table = MergedTable(spark, f"{location}/payments", _SCHEMA, _latest)
 
     def merge(self, log: DataFrame, label: str) -> None:
         """Merge rows of the payment log; a later version replaces an earlier one whole."""
@@ -46,7 +46,8 @@ def _latest(versions: DataFrame) -> DataFrame:
 
 def upsert_payments(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
     """Merge the payment log year by year into the payments table at `target`, and return that."""
-    payments = Payments(spark, target or scratch_folder(spark, "payments"))
-    for year, batch in by_year(Sources(spark, data)["all_reserve"]).items():
+    target = target or scratch_folder(spark, "payments")
+    payments = Payments(spark, target)
+    for year, batch in by_year(Sources(spark, data)["all_reserve"], target).items():
         payments.merge(batch, str(year))
     return payments.read()

@@ -88,8 +88,9 @@ def refresh_cohort_retention(
     spark: SparkSession, data: SourceData, target: str | None = None
 ) -> DataFrame:
     """Refresh the retention report at `target` year by year, and return all its editions."""
-    history = RetentionHistory(spark, target or scratch_folder(spark, "retention"))
+    target = target or scratch_folder(spark, "retention")
+    history = RetentionHistory(spark, target)
     stays = guest_stays(Sources(spark, data)).select("guest_id", "stay_date", "received_at")
-    for year, batch in by_year(stays).items():
+    for year, batch in by_year(stays, target).items():
         history.refresh(batch, year)
     return history.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from wayledger.threads import Once, side_by_side
 
 FIRST_DELIVERY = "initial"
 
+_log = logging.getLogger(__name__)
+
 
 class Loader:
     """Appends one delivery to a mart. A table that has the delivery is left alone.
@@ -43,10 +46,12 @@ class Loader:
     def _append(self, table: Table, parents: Callable[[Table], Mapping[str, DataFrame]]) -> None:
         stored = self._mart.table(table.name)
         earlier = stored.batches()
-        if self._delivery not in earlier:
-            candidates = candidates_for(table, self._sources, self._ids)
-            loaded = stored.read() if earlier else None
-            stored.append(check(candidates, table, parents(table), loaded), self._delivery)
+        if self._delivery in earlier:
+            _log.info("%s already has the delivery %s", table.name, self._delivery)
+            return
+        candidates = candidates_for(table, self._sources, self._ids)
+        loaded = stored.read() if earlier else None
+        stored.append(check(candidates, table, parents(table), loaded), self._delivery)
 
     def _loaded_parents(self, table: Table) -> dict[str, DataFrame]:
         def keys(parent: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Loads of single tables, for repairing or inspecting one table without building the whole mart.
+"""Loads of single tables, for those who need one table and not the whole mart.
 
 Each creates its table at `target`, checks the constraints, appends the accepted rows, keeps the
 rejected ones with their reasons, and returns the table. As no parent is loaded, references are
@@ -15,13 +15,16 @@ from wayledger.mart.store import Mart
 from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import scratch_folder
 
+# With a name of its own, such a load is never mistaken for a part of a whole, consistent one.
+_DELIVERY = "standalone"
+
 
 def load_table(
     spark: SparkSession, data: SourceData, table: str, target: str | None = None
 ) -> DataFrame:
     """Load any one table of the mart on its own."""
     mart = Mart(spark, target or scratch_folder(spark, table))
-    Loader(Sources(spark, data), mart).load_alone(TABLES[table])
+    Loader(Sources(spark, data), mart, _DELIVERY).load_alone(TABLES[table])
     return mart[table]
 
 

@@ -82,6 +82,11 @@ class StoredTable:
         folders = (f"{write.path}/{column}={value}" for write in writes)
         return self._scan([folder for folder in folders if self._files.exists(folder)])
 
+    def partition_values(self, writes: Sequence[Write], column: str) -> set[str]:
+        """Give the values that the partition column has in partitioned writes."""
+        folders = (self._files.names_descending(f"{write.path}/{column}=*") for write in writes)
+        return {name.removeprefix(f"{column}=") for names in folders for name in names}
+
     def append(self, rows: DataFrame, label: str, partition_by: str | None = None) -> Write:
         """Add rows to the table."""
         return self._write(rows, label, whole=False, partition_by=partition_by)
