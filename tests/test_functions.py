@@ -102,7 +102,8 @@ def test_a_share_of_nothing_is_null(check):
     check(measures.percent, "part int, whole int", {(1, 8): 12.5, (1, 0): None})
 
 
-def test_a_mean_keeps_all_its_digits(spark):
+def test_a_mean_keeps_all_its_digits(spark, check):
+    check(measures.mean_of, "total decimal(20,2), count bigint", {(Decimal("16.8"), 5): 3.36})
     ratings = [(Decimal(1),), (Decimal(1),), (Decimal(2),), (None,)]
     table = spark.createDataFrame(ratings, "rating decimal(2,1)")
     assert table.agg(measures.exact_mean("rating")).first()[0] == 4 / 3

@@ -22,7 +22,7 @@ from wayledger.mart.audit import audit_table
 from wayledger.mart.schema import LOAD_ORDER, TABLES
 from wayledger.mart.store import Mart, MartSnapshot, open_mart
 from wayledger.plain_sql import sql_for
-from wayledger.plans.build import build_travel_mart, mart_reject_reasons
+from wayledger.plans.build import build_travel_mart, load_mart, mart_reject_reasons
 from wayledger.sources.feeds import FEEDS, MissingColumnsError, Sources
 
 CAR = {"model_year": "2015", "odometer": "9"} | dict.fromkeys(
@@ -185,6 +185,22 @@ def test_a_later_delivery_keeps_ids_and_builds_on_loaded_rows(spark, tmp_path, t
     assert not any(row.bad_keys or row.orphans for row in report)
 
 
+def test_two_deliveries_give_the_same_mart_as_one(spark, sample, target):
+    sources = Sources(spark, sample)
+    is_early = dict.fromkeys(FEEDS, "false") | {
+        "guests": "true",
+        "all_reserve": "true",
+        "hotel_review_feed": "line_no < 500",
+        "vehicle_listings": "line_no < 100",
+        "flight_feed": "flight_id < 100",
+    }
+    addresses = {"company_addresses": sources["company_addresses"]}
+    for delivery, wanted in (("early", True), ("late", False)):
+        part = {name: sources[name].where(F.expr(is_early[name]) == wanted) for name in FEEDS}
+        load_mart(Sources(spark, part | addresses), Mart(spark, target), delivery)
+    assert_holds_the_sources(open_mart(spark, target), sample)
+
+
 def test_the_audit_finds_rows_that_bypassed_the_checks(spark, empty, target):
     mart = Mart(spark, target)
     members = spark.createDataFrame([(1,), (1,), (2,), (None,)], "guest_id bigint")

@@ -33,9 +33,14 @@ def clamped(value: Column | str, lowest: float, highest: float) -> Column:
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
 
 
+def mean_of(total: Column, count: Column) -> Column:
+    """Divide a sum of hundredths as whole numbers, so that 16.8 / 5 is 3.36 to the last digit."""
+    return ratio(total * 100, count * 100)
+
+
 def exact_mean(value: Column | str) -> Column:
     """Average a group from its exact sum; `avg` would cut a decimal's mean after few digits."""
-    return ratio(F.sum(value), F.count(value))
+    return mean_of(F.sum(value), F.count(value))
 
 
 def price_per_unit(price: Column, units: Column) -> Column:

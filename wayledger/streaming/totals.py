@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.functions.measures import money_total, or_zero, ratio
+from wayledger.functions.measures import mean_of, money_total, or_zero
 from wayledger.operators.reshape import union_all
 from wayledger.sources.tables import MergedTable
 from wayledger.streaming.runner import run_stream
@@ -92,7 +92,7 @@ def keep_guest_profiles(
 
 def hotel_ratings(spark: SparkSession, target: str) -> DataFrame:
     """Read each hotel's number of reviews and average rating."""
-    average = ratio(F.col("points"), F.col("reviews")).alias("avg_rating")
+    average = mean_of(F.col("points"), F.col("reviews")).alias("avg_rating")
     points = _hotel_points(spark, target).read()
     return points.select("hotel_key", "reviews", average, "last_received_at")
 
