@@ -61,6 +61,12 @@ def test_sql_function_arguments_reach_the_file_scan(spark, sample):
     assert "EqualTo(stay_date,2021-05-10)" in plan and "TakeOrderedAndProject" in plan
 
 
+def test_a_citys_rooms_thin_out_the_stays_before_they_are_shuffled(spark, sample, as_if_large):
+    any_size = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    with settings(spark, any_size):
+        assert "might_contain" in final_plan(on_sources.hotel_reservations_by_city(spark, sample))
+
+
 @pytest.mark.parametrize("report", [on_sources.hotel_rating_revenue, on_sources.car_model_rating])
 def test_reports_never_read_the_long_texts(spark, sample, report):
     assert not re.search("review_text|description", final_plan(report(spark, sample)))

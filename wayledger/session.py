@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a filter on a large dimension, such as one city's rooms, thin out facts before a shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10g",
     # A load writes accepted and rejected rows side by side; with both files open, no task sorts.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streaming state grows with the data, so it belongs on disk rather than on the heap.
