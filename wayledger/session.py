@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These settings affect speed and housekeeping only; results are the same in any session.
+# These settings affect speed and housekeeping only; exact results don't depend on them.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
