@@ -19,6 +19,19 @@ from wayledger.session import build_session
 
 Job = Callable[..., DataFrame]
 
+MART_PACKAGES = (
+    "analytics",
+    "extracts",
+    "incremental",
+    "mart",
+    "models",
+    "plans",
+    "quality",
+    "reports",
+    "sources",
+    "streaming",
+)
+
 _COMMON_HELP = {
     "data": "folder with <source>.parquet for each source",
     "target": "folder for what the job stores",
@@ -27,9 +40,9 @@ _COMMON_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = MART_PACKAGES) -> None:
     """Run the job that the arguments name, and show its result or write it to `--output`."""
-    jobs = find_jobs()
+    jobs = find_jobs(packages)
     options = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(wayledger.__name__).setLevel(logging.INFO)
@@ -43,9 +56,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(50, truncate=40)
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(packages: Sequence[str] = MART_PACKAGES) -> dict[str, Job]:
     """Find the jobs: the public functions from a session and their input to a DataFrame."""
-    names = (found.name for found in pkgutil.walk_packages(wayledger.__path__, "wayledger."))
+    names = (
+        found.name
+        for package in (import_module(f"wayledger.{name}") for name in packages)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
     return {
         name: function
         for module in map(import_module, names)

@@ -6,10 +6,10 @@ most one step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayledger.operators.joins import lookup, replace_keys
+from wayledger.operators.joins import lookup, salt, salted_lookup
 from wayledger.operators.reshape import as_rows
 from wayledger.sources.scratch import materialize
 
@@ -26,15 +26,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes the name of the member of its neighbourhood with the lowest hash. That shrinks a graph by
     a constant factor whatever its shape, so even a chain needs only logarithmically many steps.
     The first step goes by the ids themselves, which settles any star around a lowest id at once.
+    Edges are dealt into lots, so that those of a hub never meet in one task.
     """
     renamings = []
     edges = materialize(_simplified(edges.toDF("one", "other")))
     while not edges.isEmpty():
-        renaming = _representatives(edges, step=len(renamings))
-        renamings.append(renaming)
+        edges = edges.withColumn("lot", salt(edges, "one", "other"))
+        renaming = materialize(_representatives(edges, step=len(renamings)))
+        renamings.append(renaming.where("is_first_lot").select("node", "component"))
         for end in ("one", "other"):
-            edges = lookup(edges, renaming, {end: "node"}).withColumn(end, F.col("component"))
-            edges = edges.drop("component")
+            edges = lookup(edges, renaming.drop("is_first_lot"), {end: "node", "lot": "lot"})
+            edges = edges.withColumn(end, F.col("component")).drop("component")
         edges = materialize(_simplified(edges))
     if not renamings:
         return edges.toDF("node", "component")
@@ -42,7 +44,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Later renamings are the smaller ones, so they are combined first.
     components = renamings.pop()
     for renaming in reversed(renamings):
-        components = replace_keys(renaming, "component", components).select("node", "component")
+        later = components.toDF("component", "later")
+        components = salted_lookup(renaming, later, "component", "node", "left").select(
+            "node", F.coalesce("later", "component").alias("component")
+        )
     return components
 
 
@@ -60,8 +65,18 @@ def _representatives(edges: DataFrame, step: int) -> DataFrame:
 
     one, other = F.col("one"), F.col("other")
     lower = F.when(rank("one") < rank("other"), one).otherwise(other)
-    offers = edges.select(lower.alias("offer"), as_rows([{"node": one}, {"node": other}]))
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component"))
+    offers = edges.select("lot", lower.alias("offer"), as_rows([{"node": one}, {"node": other}]))
+    best, all_lots = F.min_by("offer", rank("offer")), Window.partitionBy("node")
+    return (
+        offers.groupBy("node", "lot")
+        .agg(best.alias("offer"))
+        .select(
+            "node",
+            "lot",
+            best.over(all_lots).alias("component"),
+            (F.col("lot") == F.min("lot").over(all_lots)).alias("is_first_lot"),
+        )
+    )
 
 
 def fewest_hops(edges: DataFrame) -> DataFrame:

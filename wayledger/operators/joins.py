@@ -22,24 +22,34 @@ def lookup(
     `on` names the key columns, or maps their names in `rows` to those in `table`. With
     `match_nulls`, a null key finds the row with a null key.
 
-    No broadcast is forced: Spark broadcasts `table` if its size allows. Otherwise adaptive
-    execution splits a hot key over many tasks, but only in a join that shares its shuffles with no
-    step before or after it. So the join is on private copies of the keys, which no other step can
-    be partitioned by.
+    No broadcast is forced: Spark broadcasts `table` if its size allows, and filters on a key reach
+    both sides. Where a key is known to be hot, use `salted_lookup`.
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
-    ours = {f"_ours_{name}": _copy(name) for name in on}
-    theirs = {f"_theirs_{name}": _copy(name) for name in on.values()}
+    theirs = {name: f"_theirs_{name}" for name in on.values()}
     equal = F.equal_null if match_nulls else eq
-    conditions = [equal(F.col(one), F.col(other)) for one, other in zip(ours, theirs, strict=True)]
-    others = table.withColumns(theirs).drop(*on.values())
-    return rows.withColumns(ours).join(others, conditions, how).drop(*ours, *theirs)
+    conditions = [equal(F.col(ours), F.col(theirs[name])) for ours, name in on.items()]
+    return rows.join(table.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
 
 
-def _copy(column: str) -> Column:
-    """Give a column's value through an expression that the optimizer doesn't see through."""
-    return F.greatest(column, column)
+def salt(rows: DataFrame, *columns: str) -> Column:
+    """Deal rows repeatably, by their `columns`, into as many lots as a shuffle has partitions."""
+    lots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*columns), F.lit(lots)).cast("int")
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Do a `lookup` in which the rows of one key are spread over all tasks by another column.
+
+    A row of `table` is copied only to the lots in which its key occurs, so rare keys cost no
+    copies. `rows` is read twice and should be cheap to read.
+    """
+    salted = rows.withColumn("_salt", salt(rows, spread_by))
+    copies = lookup(salted.select(key, "_salt").distinct(), table, key)
+    return lookup(salted, copies, [key, "_salt"], how).drop("_salt")
 
 
 def flag_known(rows: DataFrame, columns: Sequence[str], keys: DataFrame, flag: str) -> DataFrame:

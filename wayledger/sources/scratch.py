@@ -6,7 +6,6 @@ Like Spark's own checkpoints they stay until the cluster's housekeeping removes
 
 from __future__ import annotations
 
-from tempfile import mkdtemp
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder below the shared one in `spark.checkpoint.dir`.
 
-    Only a session on a single machine may leave that setting out; it gets a temporary folder.
+    A session without a checkpoint folder gets `_scratch` in its warehouse, which is shared as well.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(mkdtemp(prefix="wayledger-"))
-        root = context.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
+    )
     return f"{root.rstrip('/')}/wayledger/{context.applicationId}/{purpose}-{uuid4().hex}"
 
 
