@@ -23,7 +23,9 @@ def ranks():
 
 
 def expected_ids(ranks, texts):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return [encoding.encode_ordinary(text or "") for text in texts]
 
 
@@ -49,7 +51,9 @@ def test_the_queue_gives_buckets_by_rising_rank():
 def test_odd_texts_and_very_long_pre_tokens(ranks):
     letters = "".join(random.Random(5).choices("abcdefghijklmnopqrstuvwxyzé", k=30_000))
     odd = ["it's  we'LL\r\n\r\n 12,345.6 <|endoftext|>  ", "a\x1c\x85\u2028 b", letters]
-    runs = [unit * count for unit in ("a", " ", "\n", "0", "-", "ab", "🙂") for count in (2, 3, 5_001)]
+    runs = [
+        unit * count for unit in ("a", " ", "\n", "0", "-", "ab", "🙂") for count in (2, 3, 5_001)
+    ]
     assert_encodes_like_tiktoken(ranks, ODD_TEXTS[1:] + odd + runs)
     assert_encodes_like_tiktoken(ranks, [""])
 
@@ -71,9 +75,15 @@ def test_vocabularies_whose_merges_open_up_lower_ranks(seed):
 
 
 def test_the_job_digests_the_ids_and_their_decoding(spark, small_sample, ranks):
-    ids, texts = zip(*tuples(spark.read.parquet(f"{small_sample}/documents.parquet")["doc_id", "text"]))
+    ids, texts = zip(
+        *tuples(spark.read.parquet(f"{small_sample}/documents.parquet")["doc_id", "text"])
+    )
     expected = [
-        (doc_id, len(tokens), *(sha256(s.encode()).hexdigest() for s in (" ".join(map(str, tokens)), text)))
+        (
+            doc_id,
+            len(tokens),
+            *(sha256(s.encode()).hexdigest() for s in (" ".join(map(str, tokens)), text)),
+        )
         for doc_id, text, tokens in zip(ids, texts, expected_ids(ranks, texts))
     ]
     assert ordered(token_round_trip(spark, small_sample)) == ordered(expected)
@@ -82,8 +92,12 @@ def test_the_job_digests_the_ids_and_their_decoding(spark, small_sample, ranks):
 def test_every_row_makes_the_round_trip(spark, ranks):
     vocabulary = Vocabulary(ranks)
     rows = [(None, text, None) for text in ODD_TEXTS * 2]
-    coded = decode_ids(encode_texts(with_clashing_columns(rows_of(spark, rows)), vocabulary), vocabulary)
-    assert [row.decoded for row in coded.collect()] == [(text or "").encode() for _, text, _ in rows]
+    coded = decode_ids(
+        encode_texts(with_clashing_columns(rows_of(spark, rows)), vocabulary), vocabulary
+    )
+    assert [row.decoded for row in coded.collect()] == [
+        (text or "").encode() for _, text, _ in rows
+    ]
     assert encode_texts(rows_of(spark, []), vocabulary).collect() == []
 
 

@@ -19,7 +19,13 @@ def brute_force(texts):
     for number, text in enumerate(texts):
         groups["".join(WORD.findall(text or ""))].append((-len(text or ""), number))
     return [
-        (number, min(group)[1], len(group), number == min(group)[1], sha256(bare.encode()).hexdigest())
+        (
+            number,
+            min(group)[1],
+            len(group),
+            number == min(group)[1],
+            sha256(bare.encode()).hexdigest(),
+        )
         for bare, group in groups.items()
         for _, number in group
     ]

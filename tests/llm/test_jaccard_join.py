@@ -39,7 +39,9 @@ def families(seed):
     generator, texts = random.Random(seed), []
     for length in (6, 12, 40, 100, 300):
         source = prose(generator, length)
-        texts += [edited(generator, source, generator.randint(0, length // 25 + 1)) for _ in range(15)]
+        texts += [
+            edited(generator, source, generator.randint(0, length // 25 + 1)) for _ in range(15)
+        ]
     chain = prose(generator, 300)
     texts += [chain[start : start + 74] for start in range(0, 200, 10)]
     passage = prose(generator, 64)
@@ -95,7 +97,9 @@ def test_very_long_texts_are_compared_to_their_end(spark):
 
 
 def test_odd_ids_extra_columns_and_no_rows(spark):
-    rows = [(-5, "a b", "x"), (-5, "a b", "x"), (2**62, "A  b", None), (None, "c", "x"), (3, None, "x")]
+    rows = [
+        (-5, "a b", "x"), (-5, "a b", "x"), (2**62, "A  b", None), (None, "c", "x"), (3, None, "x")
+    ]
     docs = with_clashing_columns(rows_of(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes and ordered(kept.select("doc_id")) == [(-5,), (3,)]

@@ -31,7 +31,9 @@ def taken_by_source(plan):
 
 def test_excess_is_shared_again_until_no_source_is_over_its_limit(spark, as_if_large):
     # 1,500 words by 3:1:2:3. "B" stops at 200; of the rest, null would get 650 and stops at 600.
-    plan = plan_mix(rows_of(spark, corpus({"B": 100, "a": 300, "é": 300, None: 300})), MIX).collect()
+    plan = plan_mix(
+        rows_of(spark, corpus({"B": 100, "a": 300, "é": 300, None: 300})), MIX
+    ).collect()
     targets = {row.source: row.target for row in plan}
     assert targets == pytest.approx({"B": 200, "a": 700 / 3, "é": 1400 / 3, None: 600})
     assert taken_by_source(plan) == {"B": 200, "a": 233, "é": 467, None: 600}

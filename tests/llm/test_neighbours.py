@@ -17,7 +17,7 @@ def embeddings(spark, rows):
 
 
 def recall(spark, vectors, every, search):
-    """Search, check each reported distance and rank, and give the share of true neighbours found."""
+    """Search, check each distance and rank, and give the share of true neighbours found."""
     vectors = vectors.astype(np.float32).astype(np.float64)
     rows = embeddings(spark, list(enumerate(vectors.tolist())))
     found = ordered(nearest_neighbours(rows, F.col("vec_id") % every == 0, 10, search))

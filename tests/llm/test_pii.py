@@ -45,7 +45,9 @@ def plain_spans(text):
 
 
 def redactions(docs, model=None):
-    found = find_personal_data(docs, model).select("doc_id", redacted(F.col("text"), F.col("spans")))
+    found = find_personal_data(docs, model).select(
+        "doc_id", redacted(F.col("text"), F.col("spans"))
+    )
     return [text for _, text in ordered(found)]
 
 
@@ -65,7 +67,9 @@ def test_reliabilities_are_recovered_from_votes_alone():
     generator, reliability = np.random.default_rng(0), np.array([0.95, 0.8, 0.7, 0.6])
     truth = np.where(generator.random((50_000, 1)) < 0.4, 1, -1)
     votes = np.where(generator.random((50_000, 4)) < reliability, truth, -truth)
-    patterns, counts = np.unique(votes * (generator.random(votes.shape) < 0.8), axis=0, return_counts=True)
+    patterns, counts = np.unique(
+        votes * (generator.random(votes.shape) < 0.8), axis=0, return_counts=True
+    )
     model = fit_label_model(np.zeros(len(patterns), int), patterns, counts)
     assert model.reliability == pytest.approx(reliability, abs=0.02)
     assert model.share[0] == pytest.approx(0.4, abs=0.02)
@@ -102,7 +106,9 @@ def test_the_classifier_learns_contexts_that_no_labeler_knows(spark):
     texts += [f"ships sail past {unknown()} {unknown()} daily" for _ in range(50)]
     model = train_pii_model(documents(spark, texts))
     unseen = ["the interview with Zork Koch today", "ships sail past Zork Koch daily"]
-    assert redactions(documents(spark, unseen), model) == ["the interview with [NAME] today", unseen[1]]
+    assert redactions(documents(spark, unseen), model) == [
+        "the interview with [NAME] today", unseen[1]
+    ]
 
 
 def test_the_job_keeps_all_certain_spans_and_leaves_clean_documents_alone(spark, sample):

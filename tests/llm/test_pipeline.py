@@ -55,9 +55,13 @@ def test_each_stage_applies_its_decisions_to_what_the_last_one_kept(spark, small
     ],
 )
 def test_stages_take_odd_rows_and_empty_tables(spark, tmp_path, name, ids):
-    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     rows = [(number, text, None) for number, text in enumerate(ODD_TEXTS)]
-    rows += [(7, "long " * 50_000, "a"), (7, "long " * 50_000, "a"), (8, "ONE", "a"), (None, "z", "a")]
+    rows += [
+        (7, "long " * 50_000, "a"), (7, "long " * 50_000, "a"), (8, "ONE", "a"), (None, "z", "a")
+    ]
     docs, stage = with_clashing_columns(rows_of(spark, rows)), dict(corpus_pipeline.STAGES)[name]
 
     result = stage(spark, docs, str(tmp_path))

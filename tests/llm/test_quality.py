@@ -57,7 +57,9 @@ def test_a_given_quantile_rejects_that_share_of_the_corpus(spark, sample):
 def test_scores_depend_on_the_text_alone(spark):
     texts = half_junk(40)
     long = " ".join(prose(random.Random(11), 100_000, 10**9))
-    odd = [(None, texts[1], None), (1, texts[1], "x"), (50, None, "x"), (51, " ", "x"), (52, long, "x")]
+    odd = [
+        (None, texts[1], None), (1, texts[1], "x"), (50, None, "x"), (51, " ", "x"), (52, long, "x")
+    ]
     docs = with_clashing_columns(documents(spark, texts).union(rows_of(spark, odd)))
     labels = labels_of(spark, [(number, number % 2) for number in range(20)])
 

@@ -55,7 +55,9 @@ def test_features_by_hand(spark):
     features = finding.withColumns(secret_features()).first()
     assert (features.length, features.dictionary_coverage) == (10, 0.8)
     assert (features.letter_digit_transitions, features.case_transitions) == (0.2, 0.2)
-    assert (features.follows_secret_word, features.is_assigned, features.path_of_examples) == (1, 1, 1)
+    assert (
+        features.follows_secret_word, features.is_assigned, features.path_of_examples
+    ) == (1, 1, 1)
 
 
 def test_held_out_findings_are_judged_right_and_without_python(spark):
@@ -69,8 +71,13 @@ def test_held_out_findings_are_judged_right_and_without_python(spark):
 def test_the_scan_drops_false_alarms_and_copes_with_odd_rows(spark):
     secret = "9fA3c07B1e5D42c8aF60b7"
     rows = [(1, f"token = {secret}", None)] * 2 + [(None, f"token = {secret}", "a")]
-    rows += [(2, f"checksum = {secret}", "src/b.py"), *((at, t, None) for at, t in enumerate(ODD_TEXTS, 3))]
-    found = scan_for_secrets(with_clashing_columns(rows_of(spark, rows)), reviewed(spark, 50, seed=3))
+    rows += [
+        (2, f"checksum = {secret}", "src/b.py"),
+        *((at, t, None) for at, t in enumerate(ODD_TEXTS, 3)),
+    ]
+    found = scan_for_secrets(
+        with_clashing_columns(rows_of(spark, rows)), reviewed(spark, 50, seed=3)
+    )
     assert ordered(found.drop("score")) == [(1, None, 8, 30, "9fA3...")]
 
 

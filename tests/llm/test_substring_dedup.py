@@ -63,7 +63,9 @@ def test_removed_words_are_those_of_comparing_all_windows(spark, as_if_large, wi
         start = generator.randrange(300)
         texts.append(prose(generator, 9) + source[start : start + length] + prose(generator, 9))
     texts += [prose(generator, 3_000, vocabulary) for vocabulary in (2, 2, 3)]
-    texts += [["a"] * window, ["a"] * 99, ["b", "c"] * 70, prose(generator, 7) * 30, source[:window]]
+    texts += [
+        ["a"] * window, ["a"] * 99, ["b", "c"] * 70, prose(generator, 7) * 30, source[:window]
+    ]
     texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2
     generator.shuffle(texts)
 
@@ -85,7 +87,9 @@ def test_a_repeat_at_the_end_of_a_very_long_text(spark):
 
 
 def test_layout_odd_ids_extra_columns_and_no_rows(spark):
-    rows = [(1, "a b c", "x"), (1, "a b c", "x"), (None, "c d e", "x"), (2, " z\na b c  d\te", None)]
+    rows = [
+        (1, "a b c", "x"), (1, "a b c", "x"), (None, "c d e", "x"), (2, " z\na b c  d\te", None)
+    ]
     result = remove_repeated_passages(with_clashing_columns(rows_of(spark, rows)), window=3)
     assert ordered(result.select("doc_id", "kept_text")) == [(1, "a b c"), (2, " z\nd\te")]
     assert remove_repeated_passages(rows_of(spark, [])).isEmpty()

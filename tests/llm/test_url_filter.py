@@ -29,7 +29,9 @@ def test_the_automaton_agrees_with_regular_expressions(count):
     tokens = [*"aabb//é.?*", "**", r"\*"]
     globs = ["".join(generator.choices(tokens, k=generator.randint(3, 7))) for _ in range(count)]
     texts = ["".join(generator.choices("aabb/é.*", k=generator.randint(0, 9))) for _ in range(600)]
-    expected = [next((at for at, glob in enumerate(globs) if matches(glob, t)), None) for t in texts]
+    expected = [
+        next((at for at, glob in enumerate(globs) if matches(glob, t)), None) for t in texts
+    ]
     assert WildcardAutomaton(globs).first_match(pa.array(texts)).to_pylist() == expected
 
 

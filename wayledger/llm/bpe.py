@@ -43,7 +43,9 @@ class Vocabulary:
     `pattern` finds the pre-tokens. It sees the characters in `as_symbols` as mere symbols.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, as_symbols: str = ""):
+    def __init__(
+        self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, as_symbols: str = ""
+    ):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         ids = set(ranks.values())

@@ -39,7 +39,7 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Curves:
-    """Per curve, the `axes` onto which centred vectors are projected and the `shifts` of its grid."""
+    """Per curve, the `axes` that centred vectors are projected onto, and its grid's `shifts`."""
 
     centre: np.ndarray
     axes: np.ndarray

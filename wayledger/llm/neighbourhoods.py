@@ -49,7 +49,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Bags:
 
 
 def take_census(texts: DataFrame, width: int) -> DataFrame:
-    """Store each document's `n_shingles`, and the `popular` ones that it shares within its batch."""
+    """Store each document's `n_shingles`, and the `popular` ones that it shares in its batch."""
     schema = "doc_id bigint, n_shingles bigint, popular array<struct<name: bigint, documents: int>>"
     return store(map_texts(texts, partial(_census, width=width), schema, _PIECE_BYTES))
 
@@ -57,7 +57,7 @@ def take_census(texts: DataFrame, width: int) -> DataFrame:
 def neighbourhoods(
     texts: DataFrame, census: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
-    """List the members of each `witness`: `doc_id`, `n_shingles`, and `n_shared` with any others."""
+    """List the members of each `witness`: `doc_id`, `n_shingles`, and `n_shared` with others."""
     common = _commonest(census)
     buckets = (census.agg(F.sum("n_shingles")).first()[0] or 0) // _BUCKET_SHINGLES + 1
     postings = map_texts(
@@ -161,5 +161,7 @@ def _shared_shingles(postings: pa.RecordBatch, common: _Common) -> Columns:
     # Counts within a tenth of each other are taken as equal, which leaves fewer kinds to report.
     commonness = np.rint(8 * np.log2(documents[shingle])).astype(np.int32)
     kinds = {"doc_id": doc_id[is_shared], "commonness": commonness, "witness": witness[shingle]}
-    counted = pa.table(kinds).group_by(list(kinds), use_threads=False).aggregate([([], "count_all")])
+    counted = pa.table(kinds).group_by(
+        list(kinds), use_threads=False
+    ).aggregate([([], "count_all")])
     return {name: counted[name] for name in kinds} | {"shingles": counted["count_all"]}

@@ -66,7 +66,9 @@ def nearest_neighbours(
     points = store(_points(rows, k))
     n_points = points.count()
     if not n_points:
-        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return rows.sparkSession.createDataFrame(
+            [], "query_id long, rank int, vec_id long, score double"
+        )
 
     index = store(_placed(points, n_points, search))
     window = _calibrated_window(index, k, search)
@@ -96,7 +98,9 @@ def _usable(embeddings: DataFrame, is_query: Column) -> DataFrame:
     rows = one_per_id(rows, "vec_id", "embedding")
     length = rows.agg(F.max(F.size(vector))).first()[0] or 0
     zero = F.lit(0).cast(rows.schema["embedding"].dataType.elementType)
-    filled = rows.withColumn("embedding", F.concat(vector, F.array_repeat(zero, length - F.size(vector))))
+    filled = rows.withColumn(
+        "embedding", F.concat(vector, F.array_repeat(zero, length - F.size(vector)))
+    )
     halves = (F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low"))
     return filled.withColumn("digest", F.struct(*halves))
 
@@ -125,7 +129,9 @@ def _placed(points: DataFrame, n_points: int, search: Search) -> DataFrame:
 
     keys = store(points.select("point", F.posexplode(keys_of("embedding")).alias("curve", "key")))
     numbered = number_rows(keys, ["curve", "key", "point"], "number", start=0)
-    positions = F.transform(F.sort_array(F.collect_list("number")), lambda number: number % n_points)
+    positions = F.transform(
+        F.sort_array(F.collect_list("number")), lambda number: number % n_points
+    )
     placed = numbered.groupBy("point").agg(positions.alias("positions"))
     return points.select("point", "is_query", "embedding").join(placed, "point")
 
@@ -189,7 +195,9 @@ def _in_block(rows: pa.RecordBatch, k: int) -> Columns:
     return _nearest(queries["point"].to_numpy(), as_matrix(queries["embedding"]), points, k + 1)
 
 
-def _nearest(origins: np.ndarray, queries: np.ndarray, points: pa.RecordBatch, count: int) -> Columns:
+def _nearest(
+    origins: np.ndarray, queries: np.ndarray, points: pa.RecordBatch, count: int
+) -> Columns:
     """Give each query's `count` nearest points exactly.
 
     A matrix product gives all squared distances up to a rounding error. Those that could be among

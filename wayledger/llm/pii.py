@@ -30,8 +30,8 @@ from wayledger.operators.ranking import top_per_group
 _PRIOR_RELIABILITY, _PRIOR_SHARE, _PRIOR_WEIGHT = 0.85, 0.3, 10
 _HASHED_FEATURES = 2**17
 _PENALTY = 0.3
-# The classifier's log-odds for a span of which it has learned nothing.
-_UNSEEN = -0.5
+# A span needs these log-odds, so that one of which nothing was learned is left alone.
+_MARGIN = 0.5
 _SHAPE_CLASSES = re.compile(r"(\d+)|([A-ZÀ-ÖØ-Þ]+)|([^\W\d_]+)")
 
 
@@ -55,22 +55,26 @@ class PiiModel:
     weights: np.ndarray
 
     def accepts(self, mention: Mention) -> bool:
-        """Tell whether a span is more likely personal data than not."""
+        """Tell whether a span is clearly more likely personal data than not."""
         features = _vote_features(mention.kind, _votes(mention)) + _text_features(mention)
-        return self.weights[features].sum() + _UNSEEN > 0
+        return self.weights[features].sum() > _MARGIN
 
 
 def fit_label_model(kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Run expectation-maximisation to its fixed point, on patterns of votes and their counts."""
-    model = LabelModel(np.full(votes.shape[1], _PRIOR_RELIABILITY), np.full(len(KINDS), _PRIOR_SHARE))
+    model = LabelModel(
+        np.full(votes.shape[1], _PRIOR_RELIABILITY), np.full(len(KINDS), _PRIOR_SHARE)
+    )
     has_votes = votes.any(axis=1)
     while True:
         is_true = model.probability(kinds, votes)
         right = (counts * is_true) @ (votes > 0) + (counts * (1 - is_true)) @ (votes < 0)
-        # A labeler is taken to be better than chance, which fixes which of the two classes is which.
+        # A labeler is taken to be better than chance, which tells the two classes apart.
         reliability = _smoothed(right, counts @ (votes != 0), _PRIOR_RELIABILITY).clip(0.55, 0.97)
         # Spans that nobody voted on say nothing about their kind, and count as was believed.
-        true_spans = np.bincount(kinds, counts * np.where(has_votes, is_true, _PRIOR_SHARE), len(KINDS))
+        true_spans = np.bincount(
+            kinds, counts * np.where(has_votes, is_true, _PRIOR_SHARE), len(KINDS)
+        )
         share = _smoothed(true_spans, np.bincount(kinds, counts, len(KINDS)), _PRIOR_SHARE)
         before, model = model, LabelModel(reliability, share.clip(0.02, 0.98))
         if np.allclose(before.reliability, reliability) and np.allclose(before.share, model.share):

@@ -28,7 +28,9 @@ SURNAMES = frozenset(
     """.split()
 )
 # Words that end the name of a street, and words that make a name that of a place or a body.
-STREET_WORDS = frozenset("ave avenue blvd boulevard court drive lane place rd road st street way".split())
+STREET_WORDS = frozenset(
+    "ave avenue blvd boulevard court drive lane place rd road st street way".split()
+)
 IMPERSONAL_WORDS = frozenset(
     """
     airport bank city college company county foundation gmbh group hotel inc institute island lake
@@ -117,7 +119,9 @@ def known_last_word(mention: Mention) -> int:
 
 def impersonal_word(mention: Mention) -> int:
     """Vote against a name that is one of a place, a body or a thing."""
-    is_personal = IMPERSONAL_WORDS.isdisjoint(mention.words) and STREET_WORDS.isdisjoint(mention.words)
+    is_personal = IMPERSONAL_WORDS.isdisjoint(
+        mention.words
+    ) and STREET_WORDS.isdisjoint(mention.words)
     return -int(mention.kind == "name" and not is_personal)
 
 

@@ -36,7 +36,7 @@ class Ranker:
     weights: np.ndarray
 
     def strength(self, features: Column) -> Column:
-        """Give the strength of a text from its `features_of`; without words it is minus infinity."""
+        """Give a text's strength from its `features_of`; without words it is minus infinity."""
 
         @F.arrow_udf("double")
         def strength(lists: pa.Array) -> pa.Array:
@@ -118,12 +118,19 @@ def quantile_threshold(
     one in the widest gap. Documents of equal strength always fall on the same side.
     """
     strength, quality = F.col("strength"), F.col("quality")
-    votes = labels.groupBy("doc_id").agg(F.avg(F.when(quality.isin(0, 1), quality)).alias("quality"))
+    votes = labels.groupBy("doc_id").agg(
+        F.avg(F.when(quality.isin(0, 1), quality)).alias("quality")
+    )
     histogram = (
         strengths.where(strength > -np.inf)
         .join(votes, "doc_id", "left")
         .groupBy(F.floor(F.asinh(strength) * _BINS_PER_UNIT).alias("bin"))
-        .agg(F.min(strength), F.max(strength), F.count("*"), *(F.count_if(quality == q) for q in (0, 1)))
+        .agg(
+            F.min(strength),
+            F.max(strength),
+            F.count("*"),
+            *(F.count_if(quality == q) for q in (0, 1)),
+        )
         .toArrow()
         .sort_by("bin")
     )
@@ -156,7 +163,9 @@ def score_quality(
     """
     strengths, _, threshold = _train(docs, labels, reject_share, max_pairs)
     score = _score(F.col("strength"), threshold)
-    return strengths.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+    return strengths.select(
+        "doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
 
 
 def drop_low_quality(

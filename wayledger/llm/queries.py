@@ -69,10 +69,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str, window: int = 20) ->
     """Count each document's words in repeated passages, with a digest of the words that stay."""
     cut = remove_repeated_passages(read_table(spark, tables_dir, "documents"), window)
     single_spaced = F.trim(F.regexp_replace("kept_text", rf"{SPACE}(?:{SPACE}+|(?<!\x20))", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
 
 
-def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Count each document's tokens, with digests of their ids and of what these decode to."""
     coded = round_trip(production_vocabulary(spark, tokenizer_dir)).alias("coded")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", coded)
@@ -144,6 +148,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def near_copies(spark: SparkSession, tables_dir: str, similarity: Similarity = Similarity()) -> DataFrame:
+def near_copies(
+    spark: SparkSession, tables_dir: str, similarity: Similarity = Similarity()
+) -> DataFrame:
     """Give each document the smallest id that it reaches over links between similar texts."""
     return similarity_components(read_table(spark, tables_dir, "documents"), similarity)

@@ -55,7 +55,9 @@ def secret_features() -> dict[str, Column]:
         "letter_digit_transitions": rate("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
         "case_transitions": rate("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "unchanged_transitions": rate(r"(.)(?=\1)"),
-        "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(value), known_words, "")) / length,
+        "dictionary_coverage": 1 - F.length(
+            F.regexp_replace(F.lower(value), known_words, "")
+        ) / length,
         "is_stand_in": _contains(value, STAND_IN_WORDS),
         "has_issuer_prefix": value.rlike(_ISSUER_PREFIX),
         "is_assigned": before.rlike(r"""[=:] ?["']?$"""),

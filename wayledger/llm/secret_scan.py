@@ -56,7 +56,9 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     )
     end = F.sum("advance").over(Window.partitionBy("doc_id").orderBy("pos"))
     start = (F.col("end") - F.length("value")).alias("start")
-    return matches.withColumn("end", end).select("doc_id", "path", start, "end", "value", "before", "after")
+    return matches.withColumn("end", end).select(
+        "doc_id", "path", start, "end", "value", "before", "after"
+    )
 
 
 def train_secret_filter(
@@ -70,14 +72,20 @@ def train_secret_filter(
     examples = labelled.where(F.col("is_secret").isNotNull()).select(
         "value", "before", "after", "path", F.col("is_secret").cast("double").alias("label")
     )
-    drawn = store(examples.orderBy(F.xxhash64(*examples.columns), *examples.columns).limit(max_findings))
+    drawn = store(
+        examples.orderBy(F.xxhash64(*examples.columns), *examples.columns).limit(max_findings)
+    )
     if not drawn.agg(F.min("label") < F.max("label")).first()[0]:
         return None
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed)
+    forest = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed
+    )
     return forest.fit(store(drawn.select("label", _feature_vector().alias("features"))))
 
 
-def score_findings(findings: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
+def score_findings(
+    findings: DataFrame, forest: RandomForestClassificationModel | None
+) -> DataFrame:
     """Add or replace `score`: the chance that a finding is a secret, or 1 without a forest."""
     if forest is None:
         return findings.withColumn("score", F.lit(1.0))
@@ -96,7 +104,9 @@ def scan_for_secrets(
     reported. See `find_candidates` for odd rows, and `train_secret_filter` for the labels.
     """
     scored = score_findings(find_candidates(docs, path), train_secret_filter(labelled))
-    hint = F.concat(F.left("value", F.least(F.floor(F.length("value") / 4), F.lit(4))), F.lit("..."))
+    hint = F.concat(
+        F.left("value", F.least(F.floor(F.length("value") / 4), F.lit(4))), F.lit("...")
+    )
     accepted = store(scored.select("doc_id", "path", "start", "end", "score", hint.alias("hint")))
     return accepted.where(F.col("score") >= threshold)
 
