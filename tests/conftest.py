@@ -3,11 +3,19 @@ from __future__ import annotations
 import pytest
 
 from tests.awkward import awkward_rows
-from tests.support import AS_IF_LARGE, sample_data, settings, write_sources
+from tests.support import (
+    AS_IF_LARGE,
+    ordered,
+    sample_data,
+    settings,
+    source_rows,
+    write_packed,
+    write_sources,
+)
 from wayledger.mart.store import Mart
 from wayledger.plans.build import load_mart
 from wayledger.session import build_session
-from wayledger.sources.feeds import Sources
+from wayledger.sources.feeds import FEEDS, Sources
 
 
 @pytest.fixture(scope="session")
@@ -43,7 +51,9 @@ def small_sample() -> str:
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
-    return write_sources(tmp_path_factory.mktemp("awkward"), files=3, **awkward_rows(seed=1))
+    folder = tmp_path_factory.mktemp("awkward")
+    write_sources(folder, files=3, **awkward_rows(seed=1))
+    return write_packed(folder, **awkward_rows(seed=2))
 
 
 @pytest.fixture(scope="session")
@@ -79,3 +89,14 @@ def target(tmp_path) -> str:
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def run(spark):
+    """Run a job on a few rows of some sources, all others being empty."""
+
+    def on_rows(job, *parameters, **rows) -> list[tuple]:
+        data = {feed: source_rows(spark, feed, rows.get(feed, [])) for feed in FEEDS}
+        return ordered(job(spark, data, *parameters))
+
+    return on_rows

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayledger.plain_sql import sql_for
 from wayledger.sources.csv_files import SUPPLIER_HEADERS
 from wayledger.sources.feeds import FEEDS, id_column, schema_of
+from wayledger.sources.packed import PACKED_TABLES
 from wayledger.sources.tables import StoredTable
 
 # With these, Spark plans small tables like large ones: no broadcasts, and many tasks per stage.
@@ -30,6 +31,10 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+# What a listing needs beside its id and state to be complete.
+CAR = {"model_year": "2015", "odometer": "9"} | dict.fromkeys(
+    ("manufacturer", "model", "car_condition", "cylinders", "fuel", "paint_color", "body_type"), ""
+)
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -77,6 +82,17 @@ def write_sources(folder: Path, files: int = 1, **rows: Iterable[Mapping]) -> st
             share = table.take(pa.array(range(part, table.num_rows, files), pa.int64()))
             pq.write_table(share, folder / f"{feed}.parquet" / f"part-{part}.parquet")
     assert not rows, "unknown source"
+    return write_packed(folder)
+
+
+def write_packed(folder: Path, **rows: Iterable[Mapping]) -> str:
+    """Write or replace the packed second delivery beside the sources in a folder."""
+    for name, feeds in PACKED_TABLES.items():
+        parts = {feed: arrow_table(feed, rows.get(feed, [])) for feed in feeds}
+        table = pa.concat_tables(parts.values(), promote_options="default")
+        source = pa.array([feed for feed in feeds for _ in range(len(parts[feed]))], pa.string())
+        numbered = table.append_column("row_no", pa.array(range(len(table)), pa.int64()))
+        pq.write_table(numbered.append_column("source", source), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -103,10 +119,10 @@ def source_rows(spark: SparkSession, feed: str, rows: Iterable[Mapping]) -> Data
 def query(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run SQL in DuckDB over the sources in a folder."""
     connection = duckdb.connect()
-    for feed in FEEDS:
-        path = Path(folder) / f"{feed}.parquet"
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {feed} AS FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        if path.stem in sql:
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection.sql(sql)
 
 

@@ -5,9 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_same_rows, ordered, tuples, write_csv
+from tests.support import assert_same_rows, ordered, settings, tuples, write_csv
+from wayledger.plans.staging import stage_files
 from wayledger.sources.csv_files import read_csv, read_feed_csv, read_vehicles, stage_hotel_reviews
 from wayledger.sources.feeds import FEEDS, MissingColumnsError, Sources
+from wayledger.sources.fingerprints import ChangedInputError
 
 COLUMNS = {"id": "int", "note": "string"}
 
@@ -81,3 +83,42 @@ def test_staging_twice_keeps_one_copy_of_the_reviews(spark, files, target):
     expected = (1, "h1", "Inn", "00417", 5, datetime(2019, 4, 3, 8, 15), "Fine", Decimal("4.15"))
     for _ in range(2):
         assert tuples(stage_hotel_reviews(spark, path, target)) == [expected]
+
+
+def splits_of(size: int) -> dict[str, str]:
+    return {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "1"}
+
+
+def test_one_large_file_of_stays_is_read_by_several_tasks(spark, awkward, tmp_path):
+    path = write_csv(awkward, "hotel_reservations", tmp_path)
+    with settings(spark, splits_of(5_000)):
+        stays = read_feed_csv(spark, "hotel_reservations", path)
+        assert stays.rdd.getNumPartitions() > 5
+        assert_same_rows(stays, tuples(Sources(spark, awkward)["hotel_reservations"]))
+
+
+@pytest.mark.parametrize("split_bytes", [150, 10**6])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_numbers_follow_the_files_however_they_are_split(spark, files, split_bytes, line_end):
+    parts = [range(1, 40), range(0), range(40, 300), range(300, 310)]
+    path = files(*(line_end.join(["id", *map(str, part), ""]) for part in parts))
+    with settings(spark, splits_of(split_bytes)):
+        numbered = ordered(read_csv(spark, path, {"line_no": "bigint", "id": "int"}))
+    assert numbered == [(number, number) for number in range(1, 310)]
+
+
+def test_line_breaks_inside_a_field_are_not_counted(spark, files):
+    path = files('id,note\n7,"a\r\nb\n"\n7,"a\r\nb\n"\n', "id,note\n3,c\n")
+    numbered = read_csv(spark, path, {"line_no": "bigint", **COLUMNS})
+    assert ordered(numbered) == [(1, 7, "a\r\nb\n"), (2, 7, "a\r\nb\n"), (3, 3, "c")]
+
+
+def test_a_file_that_changed_after_it_was_staged_is_refused(spark, tmp_path, target):
+    def stage():
+        return stage_files(spark, str(tmp_path), target, "may", ["user_loyalty"])["user_loyalty"]
+
+    (tmp_path / "user_loyalty.csv").write_text("guest_id,loyalty_group,activity\n1,gold,5\n")
+    assert stage().count() == stage().count() == 1
+    (tmp_path / "user_loyalty.csv").write_text("guest_id,loyalty_group,activity\n22,gold,5\n")
+    with pytest.raises(ChangedInputError, match="user_loyalty"):
+        stage()

@@ -9,12 +9,20 @@ from tests.support import (
     query,
     rejections,
     source_rows,
+    write_packed,
+    write_sources,
 )
 from wayledger.incremental.hotels import HotelDimension, upsert_hotel_dimension
 from wayledger.incremental.payments import Payments, upsert_payments
 from wayledger.incremental.retention import RetentionHistory, refresh_cohort_retention
-from wayledger.incremental.serial_ids import StayJournal
+from wayledger.incremental.serial_ids import (
+    RENTALS,
+    STAYS,
+    Journal,
+    append_rentals_with_serial_ids,
+)
 from wayledger.plain_sql import sql_for
+from wayledger.sources.fingerprints import ChangedInputError
 
 JANUARY, MARCH = date(2020, 1, 1), date(2020, 3, 1)
 
@@ -34,15 +42,41 @@ def test_a_stopped_replay_resumes_at_the_unfinished_year(spark, awkward, target,
     assert_same_rows(job(spark, awkward, target), query(awkward, sql_for(job)).fetchall())
 
 
-def test_a_later_run_adds_new_years_and_refuses_changed_ones(spark, target):
-    def run(*arrivals):
-        log = source_rows(spark, "all_reserve", [{"received_at": at} for at in arrivals])
-        return upsert_payments(spark, {"all_reserve": log}, target).count()
+def test_a_later_run_merges_new_and_grown_years_and_refuses_altered_ones(spark, target):
+    def amount(*versions):
+        rows = [{"reservation_id": 1, "amount": paid, "received_at": at} for paid, at in versions]
+        log = source_rows(spark, "all_reserve", rows)
+        return upsert_payments(spark, {"all_reserve": log}, target).first().amount
+
+    january, june, later = ("5", "2020-01-01"), ("9", "2020-06-01"), ("7", "2021-01-01")
+    assert amount(january) == 5
+    with pytest.raises(ChangedInputError, match="rows of 2020"):
+        amount(june)
+    assert amount(january, june) == 9
+    assert amount(later) == 7
+
+
+def test_a_grown_year_updates_the_hotels_by_its_highest_line(spark, target):
+    def dimension(*lines):
+        rows = [{"line_no": number, "hotel_key": key, "name": str(number)} for number, key in lines]
+        feed = {"hotel_review_feed": source_rows(spark, "hotel_review_feed", rows)}
+        return [row[:3] for row in ordered(upsert_hotel_dimension(spark, feed, target))]
+
+    assert dimension((5, "a"), (6, "b")) == [(1, "a", "5"), (2, "b", "6")]
+    grown = dimension((5, "a"), (6, "b"), (1, "a"), (7, "b"), (2, "c"))
+    assert grown == [(1, "a", "5"), (2, "b", "7"), (3, "c", "2")]
+
 
-    assert run("2020-05-01") == 1
-    assert run("2020-05-01", "2021-05-01") == 2
-    with pytest.raises(ValueError, match="up to 2021 have changed"):
-        run("2020-05-01", "2021-05-01", "2021-06-01")
+def test_stays_that_turn_up_for_a_past_year_count_from_the_present_report_on(spark, target):
+    def reports(*arrivals):
+        rows = [
+            {"guest_id": n, "stay_date": MARCH, "received_at": at} for n, at in enumerate(arrivals)
+        ]
+        stays = {"hotel_reservations": source_rows(spark, "hotel_reservations", rows)}
+        return ordered(refresh_cohort_retention(spark, stays, target)["batch_year", "cohort_size"])
+
+    assert reports("2020-05-01", "2021-05-01") == [(2020, 1), (2021, 2)]
+    assert reports("2020-05-01", "2021-05-01", "2020-06-01", "2021-06-01") == [(2020, 1), (2021, 4)]
 
 
 def test_payments_may_come_in_any_order_and_twice(spark, target):
@@ -102,14 +136,39 @@ def test_serial_ids_have_no_gaps_after_rejects_empty_batches_and_stops(spark, ta
         rows = [{"id": number, "reservation_id": number or None} for number in ids]
         return source_rows(spark, "hotel_reservations", rows)
 
-    journal = StayJournal(spark, target)
+    journal = Journal(spark, STAYS, target)
     journal.append(stays(), batch=1)
     journal.append(stays(70, 0, 50), batch=2)
     later = stays(60, 10)
     with crash_while_writing("stay_journal"):
         journal.append(later, batch=3)
     for _ in range(2):
-        StayJournal(spark, target).append(later.select(*reversed(later.columns)), batch=3)
+        Journal(spark, STAYS, target).append(later.select(*reversed(later.columns)), batch=3)
     numbered = ordered(journal.read().select("serial_id", "batch", "source_id"))
     assert numbered == [(1, 2, 50), (2, 2, 70), (3, 3, 10), (4, 3, 60)]
     assert rejections(journal.rejects(), "source_id") == [(0, "reservation_id is missing")]
+    with pytest.raises(ChangedInputError):
+        journal.append(stays(61, 10), batch=3)
+
+
+def test_a_rental_is_numbered_once_whichever_delivery_brings_it(spark, tmp_path, target):
+    def rental(number, booking=1, **others):
+        return {"id": number, "reservation_id": booking, **others}
+
+    write_sources(tmp_path, rent_reservations=[rental(9), rental(4, None), rental(7)])
+    second = [rental(9, prices="1"), rental(7), rental(4), rental(2, 5), rental(2, 6)]
+    folder = write_packed(
+        tmp_path, rent_reservations=[*second, rental(None), rental(2, received_at=None)]
+    )
+    with crash_while_writing("rental_journal", "2"):
+        append_rentals_with_serial_ids(spark, folder, target)
+    for _ in range(2):
+        table = append_rentals_with_serial_ids(spark, folder, target)
+        assert [row[:4] for row in ordered(table)] == [
+            (1, 1, 7, 1), (2, 1, 9, 1), (3, 2, 2, 6), (4, 2, 4, 1)
+        ]
+    assert rejections(Journal(spark, RENTALS, target).rejects(), "source_id") == [
+        (4, "reservation_id is missing"),
+        (7, "repeats a loaded row"),
+        (9, "conflicts with a loaded row"),
+    ]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    CAR,
     assert_same_rows,
     crash_while_writing,
     failing_once,
@@ -17,17 +18,16 @@ from tests.support import (
     tuples,
     write_sources,
 )
-from wayledger.mart import loads
+from wayledger.analytics.cohorts import cohort_lifetime_value
+from wayledger.mart import loader, loads
 from wayledger.mart.audit import audit_table
 from wayledger.mart.schema import LOAD_ORDER, TABLES
 from wayledger.mart.store import Mart, MartSnapshot, open_mart
 from wayledger.plain_sql import sql_for
 from wayledger.plans.build import build_travel_mart, load_mart, mart_reject_reasons
 from wayledger.sources.feeds import FEEDS, MissingColumnsError, Sources
+from wayledger.sources.fingerprints import ChangedInputError
 
-CAR = {"model_year": "2015", "odometer": "9"} | dict.fromkeys(
-    ("manufacturer", "model", "car_condition", "cylinders", "fuel", "paint_color", "body_type"), ""
-)
 OFFERED = {
     "hotels": "SELECT DISTINCT hotel_key FROM hotel_review_feed",
     "airline_company": "SELECT DISTINCT airline FROM flight_feed",
@@ -178,8 +178,11 @@ def test_a_later_delivery_keeps_ids_and_builds_on_loaded_rows(spark, tmp_path, t
     assert ordered(mart["cars"].select("car_id", "car_company_id")) == [(1, 1), (2, 2), (3, 1)]
     assert ordered(mart["rent_reservations"].select("reservation_id", "car_id")) == [(50, 1)]
     assert ordered(mart.rejects().drop("record")) == [
-        ("guests", "key is already loaded"),
-        ("hotel_reviews", "key is already loaded"),
+        ("june", "car_rental_companies", "repeats a loaded row"),
+        ("june", "cars", "conflicts with a loaded row"),
+        ("june", "guests", "conflicts with a loaded row"),
+        ("june", "hotel_reviews", "repeats a loaded row"),
+        ("june", "hotels", "conflicts with a loaded row"),
     ]
     assert report[1] == ("guests", 2, 2, 1, 1, 0, 0)
     assert not any(row.bad_keys or row.orphans for row in report)
@@ -227,3 +230,46 @@ def test_a_table_loaded_alone_never_becomes_part_of_a_mart(spark, empty, target)
 def test_a_mistyped_location_is_not_taken_for_an_empty_mart(spark, target):
     with pytest.raises(FileNotFoundError):
         open_mart(spark, target)
+
+
+def accounts(folder, *ids):
+    return write_sources(folder, guests=[{"guest_id": number, "phone": "1"} for number in ids])
+
+
+@pytest.mark.parametrize("job", [build_travel_mart, loads.load_guests])
+def test_other_rows_under_a_known_delivery_name_are_refused(spark, tmp_path, target, job):
+    job(spark, accounts(tmp_path / "first", 1, 2, 3), target)
+    job(spark, accounts(tmp_path / "same", 3, 2, 1), target)
+    with pytest.raises(ChangedInputError, match="other rows of guests"):
+        job(spark, accounts(tmp_path / "other", 1, 2, 4), target)
+
+
+def test_a_single_table_takes_further_deliveries(spark, tmp_path, target):
+    loads.load_guests(spark, accounts(tmp_path / "first", 1), target)
+    both = loads.load_guests(spark, accounts(tmp_path / "second", 1, 2), target, delivery="june")
+    assert ordered(both.select("guest_id")) == [(1,), (2,)]
+
+
+def test_a_row_that_the_load_loses_fails_the_audit(spark, tmp_path, target, monkeypatch):
+    checked = loader.check
+    monkeypatch.setattr(loader, "check", lambda *given: checked(*given).limit(1))
+    with pytest.raises(RuntimeError, match="rows of guests don't add up"):
+        build_travel_mart(spark, accounts(tmp_path / "sources", 1, 2), target)
+
+
+def test_a_rejected_parent_is_told_from_an_unknown_one(run):
+    stays = [{"reservation_id": 1, "guest_id": guest} for guest in (1, 2, 2, 3)]
+    guests = [{"phone": "1"}, {}]
+    assert run(mart_reject_reasons, guests=guests, all_reserve=[{}], hotel_reservations=stays) == [
+        ("guests", "phone is missing", 1, 1),
+        ("hotel_reservations", "guest_id is not in guests", 1, 1),
+        ("hotel_reservations", "guest_id was rejected from guests", 2, 2),
+    ]
+
+
+def test_any_job_names_a_column_that_its_source_lacks(spark, small_sample, tmp_path):
+    stays = Sources(spark, small_sample)["hotel_reservations"].withColumnRenamed("prices", "price")
+    stays.write.partitionBy("nights").parquet(f"{tmp_path}/a b/hotel_reservations.parquet")
+    for data in (f"{tmp_path}/a b", {"hotel_reservations": stays}):
+        with pytest.raises(MissingColumnsError, match="hotel_reservations lacks: prices$"):
+            cohort_lifetime_value(spark, data)

@@ -14,12 +14,13 @@ from tests.support import assert_same_rows, ordered
 from wayledger.operators import as_of, ranking
 from wayledger.operators.dedup import first_per_key, last_per_key
 from wayledger.operators.graph import connected_components, fewest_hops
-from wayledger.operators.id_sets import flag_members, has_repeats, id_set
+from wayledger.operators.id_sets import flag_members, id_set
 from wayledger.operators.joins import lookup, replace_keys
 from wayledger.operators.quantiles import exact_spread, with_bands
 from wayledger.operators.reshape import row_counts
 from wayledger.operators.running import running_totals
 from wayledger.operators.spans import merge_spans, month_masks, shared_days
+from wayledger.sources.fingerprints import fingerprints
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 EXTREME_IDS = [-(2**63), -65, -64, -1, 0, 63, 64, 2**31, 2**63 - 1]
@@ -64,10 +65,23 @@ def test_an_id_set_holds_exactly_its_ids(spark, chance):
     assert_same_rows(flagged, [(value, value is not None and value in members) for value in asked])
 
 
+def test_a_fingerprint_ignores_order_but_not_a_moved_null_or_a_pair_of_copies(spark):
+    tables = {
+        "original": [(1, 5, None), (2, 6, 6), (2, 6, 6)],
+        "reversed": [(2, 6, 6), (2, 6, 6), (1, 5, None)],
+        "moved": [(1, None, 5), (2, 6, 6), (2, 6, 6)],
+        "other copies": [(1, 5, None), (2, 7, 7), (2, 7, 7)],
+    }
+    found = fingerprints(
+        {name: spark.createDataFrame(rows, "id int, a int, b int") for name, rows in tables.items()}
+    )
+    assert found["original"] == found["reversed"] and len(set(found.values())) == 3
+
+
 @pytest.mark.parametrize("extra", [None, -(2**63), -1, 63])
 def test_a_single_repeated_id_is_noticed(spark, extra):
     table = spark.createDataFrame(zip([*EXTREME_IDS, None, extra]), "id bigint")
-    assert has_repeats(table, "id") == (extra is not None)
+    assert fingerprints({"ids": table})["ids"].repeats_ids == (extra is not None)
 
 
 @pytest.mark.parametrize("size", [0, 1, 3, 2_000])

@@ -103,9 +103,8 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(f.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for f in files)
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_without_a_checkpoint_folder_scratch_tables_lie_in_the_warehouse():
     session = mock.Mock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = "yarn"
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_folder(session, "step")
+    session.conf = {"spark.sql.warehouse.dir": "hdfs:///warehouse/"}
+    session.sparkContext.getCheckpointDir.return_value = None
+    assert scratch_folder(session, "step").startswith("hdfs:///warehouse/_scratch/")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.text import printed, zero_padded
 from wayledger.mart.entities import hotel_lines
-from wayledger.operators.joins import lookup, replace_keys
+from wayledger.operators.joins import replace_keys, salted_lookup
 from wayledger.operators.ranking import dense_ids, first_seen
 from wayledger.operators.reshape import union_all
 from wayledger.sources.feeds import SourceData, Sources, id_column
@@ -36,4 +36,5 @@ def room_labels(spark: SparkSession, data: SourceData) -> DataFrame:
         "room_id", "hotel_key", F.concat_ws("-", *map(printed, parts)).alias("label")
     )
     alike = rooms.groupBy("hotel_key", "label").agg(F.count("*").alias("same_label"))
-    return lookup(rooms, alike, ["hotel_key", "label"], match_nulls=True).drop("hotel_key")
+    counted = salted_lookup(rooms, alike, ["hotel_key", "label"], "room_id", match_nulls=True)
+    return counted.drop("hotel_key")

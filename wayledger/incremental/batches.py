@@ -2,31 +2,56 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayledger.operators.reshape import union_all
+from wayledger.sources.fingerprints import ChangedInputError, row_hash
 from wayledger.sources.tables import StoredTable
 
 
-def by_year(rows: DataFrame, target: str) -> dict[int, DataFrame]:
-    """Give each calendar year of `received_at`, in ascending order, with the rows of that year.
+class Batch(NamedTuple):
+    """Rows received in one `year`. The `label` is the year, and more if it is a further batch."""
+
+    year: int
+    label: str
+    rows: DataFrame
+
+
+def by_year(rows: DataFrame, target: str) -> list[Batch]:
+    """Give all batches so far in the order in which to take them: per call, by `received_at` year.
 
-    Each year is written once into a folder of its own below `target`, so that no batch scans the
-    others and a resumed job gets the same batches. A later call adds new years. It fails if a year
-    has changed, since a job would skip that batch as done and lose its new rows unnoticed.
+    Each batch is written once into a folder of its own below `target`, so that none scans the
+    others and a resumed job gets the same ones. A later call adds new years, and what a known year
+    has gained as a further batch. It fails if a year has lost or altered rows, which can't be taken
+    back; a year that is no longer there at all counts as archived.
     """
     stored = StoredTable(rows.sparkSession, f"{target}/batches", rows.schema)
-    dated = rows.withColumn("year", F.year("received_at"))
-    if known := _stored_years(stored):
-        in_known_year = F.col("year") <= max(known)
-        if dated.where(in_known_year).count() != sum(map(DataFrame.count, known.values())):
-            raise ValueError(f"rows of a year up to {max(known)} have changed since its batch")
-        dated = dated.where(~in_known_year)
-    stored.append(dated, "years", partition_by="year")
-    return _stored_years(stored)
-
-
-def _stored_years(stored: StoredTable) -> dict[int, DataFrame]:
-    writes = stored.current()
-    years = sorted(map(int, stored.partition_values(writes, "year")))
-    return {year: stored.read_partition(writes, "year", str(year)) for year in years}
+    if known := _batches(stored):
+        rows = _not_yet_stored(rows, known)
+    stored.append(rows.withColumn("year", F.year("received_at")), "years", partition_by="year")
+    return _batches(stored)
+
+
+def _batches(stored: StoredTable) -> list[Batch]:
+    batches: list[Batch] = []
+    for write in stored.current():
+        for year in sorted(map(int, stored.partition_values([write], "year"))):
+            earlier = sum(batch.year == year for batch in batches)
+            label = f"{year}_{earlier + 1}" if earlier else str(year)
+            batches.append(Batch(year, label, stored.read_partition([write], "year", str(year))))
+    return batches
+
+
+def _not_yet_stored(rows: DataFrame, known: list[Batch]) -> DataFrame:
+    """Compare the years by their hashes, and only those that differ row by row."""
+    year, before = F.year("received_at"), union_all(batch.rows for batch in known)
+    digest = F.struct(F.count("*"), F.sum(row_hash(rows).cast("decimal(20,0)")))
+    now, then = (dict(side.groupBy(year).agg(digest).collect()) for side in (rows, before))
+    has_changed = year.isin([each for each in now.keys() & then.keys() if now[each] != then[each]])
+    ours, theirs = rows.where(has_changed), before.where(has_changed)
+    if lost := theirs.exceptAll(ours).agg(F.min(year)).first()[0]:
+        raise ChangedInputError(f"rows of {lost} that were merged before are altered or gone")
+    return rows.where(~year.isin(list(then))).union(ours.exceptAll(theirs))

@@ -16,7 +16,7 @@ from wayledger.sources.tables import MergedTable
 
 _SCHEMA = """
     hotel_id bigint, hotel_key string, name string, city string, stars int,
-    first_year int, last_year int
+    first_year int, last_year int, line_no bigint
 """
 _FEED_COLUMNS = ("hotel_key", "line_no", "name", "city", "stars")
 
@@ -27,12 +27,14 @@ class HotelDimension:
     def __init__(self, spark: SparkSession, location: str):
         self._table = MergedTable(spark, f"{location}/hotels", _SCHEMA, _latest)
 
-    def merge(self, delivery: DataFrame, year: int) -> None:
+    def merge(self, delivery: DataFrame, year: int, label: str | None = None) -> None:
         """Merge a year's delivery: its last line for a hotel overwrites the hotel's details.
 
-        New hotels get the next free ids in the order of their first lines.
+        New hotels get the next free ids in the order of their first lines. Further lines of a year
+        that was merged before need a `label` of their own.
         """
-        if self._table.has(str(year)):
+        label = label or str(year)
+        if self._table.has(label):
             return
         lines = delivery.where(F.isnotnull("hotel_key")).select(*_FEED_COLUMNS)
         known = self._table.read_uncombined().where(F.isnotnull("hotel_id"))
@@ -41,18 +43,18 @@ class HotelDimension:
         details = last_per_key(lines, ["hotel_key"], "line_no").withColumns(
             {"first_year": F.lit(year), "last_year": F.lit(year)}
         )
-        self._table.merge(union_all([details, new_ids]).drop("line_no", "first_seen"), str(year))
+        self._table.merge(union_all([details, new_ids]).drop("first_seen"), label)
 
     def read(self) -> DataFrame:
         """Read the dimension as of the last finished delivery."""
-        return self._table.read()
+        return self._table.read().drop("line_no")
 
 
 def _latest(rows: DataFrame) -> DataFrame:
-    """Take a hotel's details from its latest year, and its id from the one row that has it."""
-    return last_per_key(
-        rows, ["hotel_key"], "last_year", hotel_id=F.min("hotel_id"), first_year=F.min("first_year")
-    )
+    """Take a hotel's details from its last line, and its id from the one row that has it."""
+    ordered = rows.withColumn("place", F.struct("last_year", "line_no"))
+    earliest = {name: F.min(name) for name in ("hotel_id", "first_year")}
+    return last_per_key(ordered, ["hotel_key"], "place", **earliest).drop("place")
 
 
 def upsert_hotel_dimension(
@@ -62,6 +64,6 @@ def upsert_hotel_dimension(
     target = target or scratch_folder(spark, "hotel_dimension")
     dimension = HotelDimension(spark, target)
     lines = hotel_lines(Sources(spark, data)).select(*_FEED_COLUMNS, "received_at")
-    for year, delivery in by_year(lines, target).items():
-        dimension.merge(delivery, year)
+    for delivery in by_year(lines, target):
+        dimension.merge(delivery.rows, delivery.year, delivery.label)
     return dimension.read()

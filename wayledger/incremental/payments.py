@@ -48,6 +48,6 @@ def upsert_payments(spark: SparkSession, data: SourceData, target: str | None =
     """Merge the payment log year by year into the payments table at `target`, and return that."""
     target = target or scratch_folder(spark, "payments")
     payments = Payments(spark, target)
-    for year, batch in by_year(Sources(spark, data)["all_reserve"], target).items():
-        payments.merge(batch, str(year))
+    for batch in by_year(Sources(spark, data)["all_reserve"], target):
+        payments.merge(batch.rows, batch.label)
     return payments.read()

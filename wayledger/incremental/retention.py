@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +35,12 @@ class RetentionHistory:
         self._state = StoredTable(spark, f"{location}/guest_months", _STATE)
         self._reports = StoredTable(spark, f"{location}/reports", _REPORT)
 
-    def refresh(self, stays: DataFrame, year: int) -> None:
-        """Take in the stays received in a year and write the report as it then stands."""
-        label = str(year)
+    def refresh(self, stays: DataFrame, year: int, part: str | None = None) -> None:
+        """Take in the stays received in a year and write the report as it then stands.
+
+        Further stays need a `part` name of their own, and their report supersedes that year's.
+        """
+        label = f"{year}_{part}" if part else str(year)
         if self._reports.has(label):
             return
         reports = self._reports.current()
@@ -57,8 +62,9 @@ class RetentionHistory:
         self._reports.append(with_cohort_size(cells).withColumn("batch_year", F.lit(year)), label)
 
     def read(self) -> DataFrame:
-        """Read the reports of all finished batches."""
-        return self._reports.read()
+        """Read the last finished report of each year."""
+        last = {write.label.partition("_")[0]: write for write in self._reports.current()}
+        return self._reports.read(list(last.values()))
 
 
 def _moves(state: DataFrame, batch: DataFrame) -> DataFrame:
@@ -91,6 +97,10 @@ def refresh_cohort_retention(
     target = target or scratch_folder(spark, "retention")
     history = RetentionHistory(spark, target)
     stays = guest_stays(Sources(spark, data)).select("guest_id", "stay_date", "received_at")
-    for year, batch in by_year(stays, target).items():
-        history.refresh(batch, year)
+    batches = by_year(stays, target)
+    # Stays that turn up for a year gone by count from the present report on.
+    for batch, year in zip(batches, accumulate((each.year for each in batches), max), strict=True):
+        history.refresh(
+            batch.rows, year, part=None if batch.label == str(year) else f"of_{batch.label}"
+        )
     return history.read()

@@ -1,4 +1,4 @@
-"""A table of stays that numbers its rows as a database's serial column does."""
+"""Tables of stays and of rentals that number their rows as a database's serial column does."""
 
 from __future__ import annotations
 
@@ -10,50 +10,89 @@ from wayledger.mart.schema import Field, Table
 from wayledger.operators.ranking import number_rows
 from wayledger.operators.reshape import union_all
 from wayledger.sources.catalog import CheckedTable, Database
+from wayledger.sources.feeds import SourceData, Sources
+from wayledger.sources.fingerprints import fingerprints, pin_inputs
+from wayledger.sources.packed import unpack_delivery
+from wayledger.sources.scratch import materialize, scratch_folder
 
-_STAYS = Table(
+_BOOKING = (
+    Field("source_id", "bigint", origin="id"),
+    Field("reservation_id", "bigint", required=True),
+    Field("guest_id", "bigint"),
+)
+STAYS = Table(
     "stay_journal",
     source="hotel_reservations",
     key=("source_id",),
     fields=(
-        Field("batch", "int", derived=True),
-        Field("source_id", "bigint", origin="id"),
-        Field("reservation_id", "bigint", required=True),
-        Field("guest_id", "bigint"),
+        *_BOOKING,
         Field("room_id", "bigint"),
         Field("stay_date", "date"),
         Field("nights", "int"),
         Field("prices", "decimal(10,2)"),
     ),
 )
+RENTALS = Table(
+    "rental_journal",
+    source="rent_reservations",
+    key=("source_id",),
+    fields=(
+        *_BOOKING,
+        Field("car_id", "bigint"),
+        Field("date", "date", origin="rent_date"),
+        Field("duration", "int"),
+        Field("prices", "decimal(10,2)"),
+    ),
+)
 
 
-class StayJournal:
-    """An append-only table of stays whose `serial_id` runs from 1 without gaps across batches."""
+class Journal:
+    """An append-only `table` whose `serial_id` runs from 1 without gaps across batches."""
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
-        columns = {"serial_id": "bigint", **_STAYS.columns}
-        self._table = CheckedTable(Database(spark, location, database), _STAYS.name, columns)
+    def __init__(
+        self, spark: SparkSession, table: Table, location: str, database: str | None = None
+    ):
+        columns = {"serial_id": "bigint", "batch": "int", **table.columns}
+        self._location, self._declared = location, table
+        self._table = CheckedTable(Database(spark, location, database), table.name, columns)
 
-    def append(self, stays: DataFrame, batch: int) -> None:
-        """Append a batch, matching columns by name and numbering its stays in the order of `id`.
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Append a batch, matching columns by name and numbering its rows in the order of `id`.
 
-        Stays without a booking are set aside and use up no number.
+        Rows without a booking, and those whose id was appended before, are set aside and use up no
+        number. The same batch again changes nothing; other rows under its number are refused.
         """
-        if self._table.has(str(batch)):
+        table, label = self._declared, str(batch)
+        rows = rows.withColumnsRenamed(table.renames).select(*table.columns)
+        inputs = fingerprints({table.name: rows})
+        pin_inputs(rows.sparkSession, self._location, label, inputs)
+        if self._table.has(label):
             return
-        named = stays.withColumnsRenamed(_STAYS.renames).withColumn("batch", F.lit(batch))
-        offered = Candidates(named.select(*_STAYS.columns), distinct_keys=True)
-        checked = check(offered, _STAYS, parents={})
-        (highest,) = self._table.read().agg(F.max("serial_id")).first()
+        (highest,) = self.read().agg(F.max("serial_id")).first()
+        offered = Candidates(rows, distinct_keys=not inputs[table.name].repeats_ids)
+        checked = check(offered, table, parents={}, loaded=self.read() if highest else None)
+        if highest:
+            # Numbering reads its input more than once, which shouldn't repeat the join.
+            checked = materialize(checked)
         accepted, start = F.isnull("reason"), (highest or 0) + 1
         numbered = number_rows(checked.where(accepted), ["source_id"], "serial_id", start)
-        self._table.append(union_all([numbered, checked.where(~accepted)]), str(batch))
+        sorted_out = union_all([numbered, checked.where(~accepted)])
+        self._table.append(sorted_out.withColumn("batch", F.lit(batch)), label)
 
     def read(self) -> DataFrame:
-        """Read the accepted stays of all batches."""
+        """Read the accepted rows of all batches."""
         return self._table.read()
 
     def rejects(self) -> DataFrame:
-        """Read the rejected stays with their reasons."""
+        """Read the rejected rows with their reasons."""
         return self._table.rejects()
+
+
+def append_rentals_with_serial_ids(
+    spark: SparkSession, data: SourceData, target: str | None = None
+) -> DataFrame:
+    """Append the rentals of the first and of the packed second delivery, and return the table."""
+    journal = Journal(spark, RENTALS, target or scratch_folder(spark, RENTALS.name))
+    journal.append(Sources(spark, data)[RENTALS.source], batch=1)
+    journal.append(unpack_delivery(spark, data, [RENTALS.source])[RENTALS.source], batch=2)
+    return journal.read()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.measures import or_zero
 from wayledger.functions.text import upper_case
-from wayledger.mart.schema import Table
+from wayledger.mart import entities
+from wayledger.mart.schema import CARS, Table
 from wayledger.mart.store import Mart
 from wayledger.operators.id_sets import flag_members
 from wayledger.operators.reshape import union_all
@@ -19,6 +20,9 @@ from wayledger.sources.feeds import Sources
 class Outcome(NamedTuple):
     """What a delivery `offered` a table, what of it was `loaded` and `dropped`, and what is wrong.
 
+    The three are counted apart. `dropped` adds up the candidates that were rejected, superseded by
+    another with their key, or never described completely, so a lost row shows in the balance.
+
     Over the whole table, `bad_keys` counts the rows whose primary key is null or repeats another's,
     and `orphans` the references without a parent row. Both are 0 in a sound mart.
     """
@@ -32,42 +36,52 @@ class Outcome(NamedTuple):
 
 def audit_table(table: Table, sources: Sources, mart: Mart, delivery: str) -> Outcome:
     """Measure one table after a delivery has been loaded into it and its parents."""
-    one = F.lit(1)
     tallies = union_all(
         [
-            _offered(table, sources).select(one.alias("offered")),
-            mart.table(table.name).read(delivery).select(one.alias("loaded")),
-            _with_orphans(table, mart).select(one.alias("stored"), "orphans"),
+            _offered(table, sources),
+            _written(table, mart, delivery),
+            _with_orphans(table, mart).select(F.lit(1).alias("stored"), "orphans"),
             _sound_keys(table, mart),
         ]
     )
     total = tallies.agg(*(or_zero(F.sum(name)).alias(name) for name in tallies.columns)).first()
-    return Outcome(
-        offered=total.offered,
-        loaded=total.loaded,
-        dropped=total.offered - total.loaded,
-        bad_keys=total.stored - total.sound_keys,
-        orphans=total.orphans,
-    )
+    bad_keys = total.stored - total.sound_keys
+    return Outcome(total.offered, total.loaded, total.dropped, bad_keys, total.orphans)
 
 
 def _offered(table: Table, sources: Sources) -> DataFrame:
-    """Give a row for everything in the sources that could have become a row of the table."""
-    rows = sources[table.source]
+    """Tally all that could have become a row of the table, and what no source row describes."""
+    rows, one = sources[table.source], F.lit(1).alias("offered")
     match table.name:
         case "hotels":
-            return rows.select("hotel_key").distinct()
+            value, is_described = F.col("hotel_key"), F.isnotnull("hotel_key")
         case "airline_company":
-            return rows.select("airline").distinct()
+            value, is_described = F.col("airline"), F.lit(True)
         case "planes":
-            return rows.select("plane_id").distinct()
+            value, is_described = F.col("plane_id"), F.isnotnull("plane_id")
         case "cars":
-            return rows.select("listing_id").distinct()
+            value, is_described = F.col("listing_id"), entities.is_complete_listing()
         case "car_rental_companies":
-            return rows.select(upper_case(F.col("state"))).distinct()
+            cars = entities.cars(sources).select("state", F.lit(True).alias("is_car"))
+            rows = union_all([rows.select(upper_case(F.col("state")).alias("state")), cars])
+            value, is_described = F.col("state"), F.isnotnull("is_car")
         case "rental_reviews":
-            return rows.where(F.isnotnull("reviews"))
-    return rows
+            return rows.where(F.isnotnull("reviews")).select(one)
+        case _:
+            return rows.select(one)
+    undescribed = (~F.bool_or(is_described)).cast("int").alias("dropped")
+    return rows.groupBy(value).agg(undescribed).select(one, "dropped")
+
+
+def _written(table: Table, mart: Mart, delivery: str) -> DataFrame:
+    is_rejected = F.isnotnull("reason")
+    if table is CARS:
+        # These rejects are lines of the file; a vehicle that has only such is undescribed.
+        is_rejected &= ~F.col("reason").contains(CARS.fields[0].null_reason)
+    return mart.table(table.name).outcomes(delivery).select(
+        F.isnull("reason").cast("int").alias("loaded"),
+        (is_rejected.cast("int") + or_zero("supersedes")).alias("dropped"),
+    )
 
 
 def _with_orphans(table: Table, mart: Mart) -> DataFrame:

@@ -8,153 +8,174 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions.text import digits_to_int, names_where
-from wayledger.functions.times import days_later, is_clock_time, parse_instant
+from wayledger.functions.times import days_later, parse_instant
 from wayledger.functions.verdicts import flight_score, rental_score
 from wayledger.mart import entities, schema
-from wayledger.mart.constraints import Candidates, Faults
+from wayledger.mart.constraints import Candidates
 from wayledger.mart.id_maps import IdMaps
 from wayledger.mart.schema import Table
+from wayledger.mart.store import Mart
 from wayledger.operators.dedup import first_per_key, last_per_key
-from wayledger.operators.id_sets import has_repeats
-from wayledger.operators.joins import lookup
-from wayledger.sources.feeds import Sources
+from wayledger.operators.joins import lookup, salted_lookup
+from wayledger.sources.feeds import Sources, id_column
 
 # All states of the vehicle file lie in this country.
 RENTAL_COUNTRY = "United States"
+# The source column whose lowest value wins where a table is offered several rows for a key.
+_FIRST_BY = {"hotel_reviews": "line_no", "flight_reviews": "review_id", "rental_reviews": "id"}
+# What a rejected row keeps beside its table's columns, to trace it and to judge it again.
+_EVIDENCE = {
+    "all_reserve": {"received_at": "timestamp_ntz"},
+    "hotels": {"hotel_key": "string"},
+    "rooms": {"room_no_text": "string", "hotel_key": "string"},
+    "hotel_reviews": {"line_no": "bigint", "hotel_key": "string", "review_date": "string"},
+    "planes": {"flight_id": "bigint"},
+    "flight_reviews": {"review_id": "bigint"},
+    "cars": {"line_no": "bigint", "listing_id": "bigint", "missing_columns": "string"},
+    "rent_reservations": {"listing_id": "bigint"},
+    "rental_reviews": {"id": "bigint", "listing_id": "bigint"},
+}
+
+
+def sources_of(table: Table) -> set[str]:
+    """Name the sources that a table's rows and their dense ids are derived from."""
+    numbered_by = {"hotel_id": "hotel_review_feed", "car_id": "vehicle_listings"}
+    filled_from = {table.source, *(source for source, _ in table.origins.values())}
+    return filled_from | {source for key, source in numbered_by.items() if key in table.columns}
 
 
 def candidates_for(table: Table, sources: Sources, ids: IdMaps) -> Candidates:
     """Derive the rows offered to a table. Most tables take their source's rows as they are."""
-    if table.name in _DERIVATIONS:
-        return _DERIVATIONS[table.name](sources, ids)
-    return as_delivered(table, sources)
+    derive = _DERIVATIONS.get(table.name)
+    rows = derive(sources, ids) if derive else sources[table.source]
+    return _offered(
+        rows.withColumnsRenamed(table.renames), table, ids, _has_distinct_keys(table, sources)
+    )
 
 
 def as_delivered(table: Table, sources: Sources) -> Candidates:
     """Offer a table the rows of its source unchanged."""
-    return _row_by_row(_shaped(sources[table.source], table), table, sources, faults={})
+    rows = sources[table.source].withColumnsRenamed(table.renames).select(*table.columns)
+    return Candidates(rows, distinct_keys=_has_distinct_keys(table, sources))
 
 
-def _row_by_row(rows: DataFrame, table: Table, sources: Sources, faults: Faults) -> Candidates:
-    """Offer one row per source row. Only if the source repeats an id are the rows compared."""
-    repeats = has_repeats(sources[table.source], *table.key)
-    return Candidates(rows, faults, distinct_keys=not repeats)
+def retried_candidates(table: Table, mart: Mart, delivery: str) -> Candidates:
+    """Offer a table the rows of a delivery that it rejected, with the ids that exist by now."""
+    rows = mart.table(table.name).rejected_rows(delivery, **_EVIDENCE.get(table.name, {}))
+    return _offered(rows, table, mart, distinct_keys=False)
 
 
-def _shaped(rows: DataFrame, table: Table, *evidence: str) -> DataFrame:
-    """Select the table's columns, and the `evidence` that helps to trace a rejected row."""
-    return rows.withColumnsRenamed(table.renames).select(*table.columns, *evidence)
+def _has_distinct_keys(table: Table, sources: Sources) -> bool:
+    """Tell whether no key is offered twice, as it can be only where the key is the source's id."""
+    if table is schema.ALL_RESERVE or table.key != (id_column(table.source),):
+        return True
+    return not sources.fingerprints([table.source])[table.source].repeats_ids
 
 
-def _payments(sources: Sources, ids: IdMaps) -> Candidates:
-    latest = last_per_key(sources["all_reserve"], ["reservation_id"], "received_at")
-    return Candidates(_shaped(latest, schema.ALL_RESERVE, "received_at"), distinct_keys=True)
+def _offered(rows: DataFrame, table: Table, ids: IdMaps | Mart, distinct_keys: bool) -> Candidates:
+    """Give rows the dense ids of the hotel or car that they name, and their table's own rules."""
+    faults = {}
+    match table.name:
+        case "rooms":
+            rows = _with_id(rows, ids["hotel_id_map"], spread_by="room_id")
+            faults["room_no is not a number"] = F.isnotnull("room_no_text") & F.isnull("room_no")
+            faults["hotel_key is not in the feed"] = F.isnotnull("hotel_key") & F.isnull("hotel_id")
+        case "hotel_reviews":
+            rows = _with_id(rows, ids["hotel_id_map"], spread_by="line_no")
+        case "rent_reservations":
+            rows = _with_id(rows, ids["car_id_map"], spread_by="id")
+            faults[
+                "car_id has no complete listing"
+            ] = F.isnotnull("listing_id") & F.isnull("car_id")
+        case "rental_reviews":
+            rows = _with_id(rows, ids["car_id_map"], spread_by="id")
+    wanted = [*table.columns, *_EVIDENCE.get(table.name, {}), *({"supersedes"} & set(rows.columns))]
+    return Candidates(rows.select(wanted), faults, _FIRST_BY.get(table.name), distinct_keys)
 
 
-def _hotels(sources: Sources, ids: IdMaps) -> Candidates:
-    hotels = entities.hotels(sources).join(ids.hotels().new, "hotel_key")
-    return Candidates(_shaped(hotels, schema.HOTELS, "hotel_key"), distinct_keys=True)
+def _with_id(rows: DataFrame, mapping: DataFrame, spread_by: str) -> DataFrame:
+    key, *_, dense_id = mapping.columns
+    return salted_lookup(rows.drop(dense_id), mapping.select(key, dense_id), key, spread_by, "left")
 
 
-def _rooms(sources: Sources, ids: IdMaps) -> Candidates:
-    rooms = lookup(sources["rooms"], ids.hotels().all, "hotel_key", "left").withColumns(
-        {"room_no_text": F.col("room_no"), "room_no": digits_to_int(F.trim("room_no"))}
-    )
-    faults = {
-        "room_no is not a number": F.isnotnull("room_no_text") & F.isnull("room_no"),
-        "hotel_key is not in the feed": F.isnotnull("hotel_key") & F.isnull("hotel_id"),
-    }
-    rows = _shaped(rooms, schema.ROOMS, "room_no_text", "hotel_key")
-    return _row_by_row(rows, schema.ROOMS, sources, faults)
+def _payments(sources: Sources, ids: IdMaps) -> DataFrame:
+    log = sources["all_reserve"]
+    return last_per_key(log, ["reservation_id"], "received_at", supersedes=F.count("*") - 1)
+
+
+def _hotels(sources: Sources, ids: IdMaps) -> DataFrame:
+    return entities.hotels(sources).join(ids["hotel_id_map"], "hotel_key")
 
 
-def _hotel_reviews(sources: Sources, ids: IdMaps) -> Candidates:
-    feed = sources["hotel_review_feed"].withColumn("date", parse_instant(F.col("review_date")))
-    reviews = lookup(feed, ids.hotels().all, "hotel_key", "left")
-    rows = _shaped(reviews, schema.HOTEL_REVIEWS, "line_no", "hotel_key", "review_date")
-    return Candidates(rows, first_by="line_no")
+def _rooms(sources: Sources, ids: IdMaps) -> DataFrame:
+    number = {"room_no_text": F.col("room_no"), "room_no": digits_to_int(F.trim("room_no"))}
+    return sources["rooms"].withColumns(number)
 
 
-def _airlines(sources: Sources, ids: IdMaps) -> Candidates:
+def _hotel_reviews(sources: Sources, ids: IdMaps) -> DataFrame:
+    return sources["hotel_review_feed"].withColumn("date", parse_instant(F.col("review_date")))
+
+
+def _airlines(sources: Sources, ids: IdMaps) -> DataFrame:
+    flown = sources["flight_feed"].select("airline").distinct()
+    airlines = lookup(flown, ids["airline_id_map"], "airline", match_nulls=True)
     offices = entities.first_offices(sources, by="name")
-    airlines = lookup(ids.airlines().new, offices, {"airline": "name"}, "left", match_nulls=True)
-    return Candidates(_shaped(airlines, schema.AIRLINE_COMPANY), distinct_keys=True)
+    return lookup(airlines, offices, {"airline": "name"}, "left", match_nulls=True)
 
 
-def _planes(sources: Sources, ids: IdMaps) -> Candidates:
+def _planes(sources: Sources, ids: IdMaps) -> DataFrame:
     legs = sources["flight_feed"].where(F.isnotnull("plane_id"))
     planes = first_per_key(legs, ["plane_id"], "flight_id")
-    owned = lookup(planes, ids.airlines().all, "airline", "left", match_nulls=True)
-    return Candidates(_shaped(owned, schema.PLANES, "flight_id"), distinct_keys=True)
-
-
-def _flights(sources: Sources, ids: IdMaps) -> Candidates:
-    faults = {
-        f"{name} is not a time of day": ~is_clock_time(F.col(name))
-        for name in ("take_off", "landing")
-    }
-    rows = _shaped(sources["flight_feed"], schema.FLIGHTS)
-    return _row_by_row(rows, schema.FLIGHTS, sources, faults)
+    return salted_lookup(planes, ids["airline_id_map"], "airline", "plane_id", match_nulls=True)
 
 
-def _flight_reviews(sources: Sources, ids: IdMaps) -> Candidates:
-    scored = sources["flight_reviews"].withColumn("rating_score", flight_score(F.col("reviews")))
-    return Candidates(_shaped(scored, schema.FLIGHT_REVIEWS, "review_id"), first_by="review_id")
+def _flight_reviews(sources: Sources, ids: IdMaps) -> DataFrame:
+    return sources["flight_reviews"].withColumn("rating_score", flight_score(F.col("reviews")))
 
 
-def _car_companies(sources: Sources, ids: IdMaps) -> Candidates:
+def _car_companies(sources: Sources, ids: IdMaps) -> DataFrame:
+    companies = ids["car_company_id_map"].join(
+        ids.delivered_cars().select("state").distinct(), "state"
+    )
     offices = entities.first_offices(sources, by="state")
-    companies = lookup(ids.car_companies().new, offices, "state", "left")
-    rows = companies.withColumn("country", F.lit(RENTAL_COUNTRY))
-    return Candidates(_shaped(rows, schema.CAR_RENTAL_COMPANIES), distinct_keys=True)
+    return lookup(companies, offices, "state", "left").withColumn("country", F.lit(RENTAL_COUNTRY))
 
 
-def _cars(sources: Sources, ids: IdMaps) -> Candidates:
+def _cars(sources: Sources, ids: IdMaps) -> DataFrame:
     """Offer each car's own line, and the incomplete lines, which lack an id and are rejected."""
-    companies = ids.car_companies().all.select("state", "car_company_id")
-    numbers = lookup(ids.cars().new, companies, "state").select(
+    owned = _with_id(ids.delivered_cars(), ids["car_company_id_map"], spread_by="listing_id")
+    numbers = owned.join(ids["car_id_map"].select("listing_id", "car_id"), "listing_id").select(
         F.col("first_seen").alias("line_no"), "car_id", "car_company_id"
     )
-    listings = (
+    return (
         sources["vehicle_listings"]
         .join(numbers, "line_no", "left")
         .withColumn("missing_columns", names_where(entities.listing_gaps()))
         .where(F.isnotnull("car_id") | (F.col("missing_columns") != ""))
         .withColumns({name: digits_to_int(F.col(name)) for name in entities.CAR_NUMBERS})
     )
-    rows = _shaped(listings, schema.CARS, "line_no", "listing_id", "missing_columns")
-    return Candidates(rows, distinct_keys=True)
-
-
-def _rentals_with_car_ids(sources: Sources, ids: IdMaps) -> DataFrame:
-    rentals = sources["rent_reservations"].withColumnRenamed("car_id", "listing_id")
-    return lookup(rentals, ids.cars().all.select("listing_id", "car_id"), "listing_id", "left")
 
 
-def _rentals(sources: Sources, ids: IdMaps) -> Candidates:
-    rows = _shaped(_rentals_with_car_ids(sources, ids), schema.RENT_RESERVATIONS, "listing_id")
-    faults = {"car_id has no complete listing": F.isnotnull("listing_id") & F.isnull("car_id")}
-    return _row_by_row(rows, schema.RENT_RESERVATIONS, sources, faults)
+def _rentals(sources: Sources, ids: IdMaps) -> DataFrame:
+    return sources["rent_reservations"].withColumnRenamed("car_id", "listing_id")
 
 
-def _rental_reviews(sources: Sources, ids: IdMaps) -> Candidates:
-    reviews = (
-        _rentals_with_car_ids(sources, ids)
+def _rental_reviews(sources: Sources, ids: IdMaps) -> DataFrame:
+    return (
+        _rentals(sources, ids)
         .where(F.isnotnull("reviews"))
         .withColumn("date", days_later(F.col("rent_date"), F.col("duration")))
         .withColumn("rating_score", rental_score(F.col("reviews")))
     )
-    return Candidates(_shaped(reviews, schema.RENTAL_REVIEWS, "id", "listing_id"), first_by="id")
 
 
-_DERIVATIONS: dict[str, Callable[[Sources, IdMaps], Candidates]] = {
+_DERIVATIONS: dict[str, Callable[[Sources, IdMaps], DataFrame]] = {
     "all_reserve": _payments,
     "hotels": _hotels,
     "rooms": _rooms,
     "hotel_reviews": _hotel_reviews,
     "airline_company": _airlines,
     "planes": _planes,
-    "flights": _flights,
     "flight_reviews": _flight_reviews,
     "car_rental_companies": _car_companies,
     "cars": _cars,

@@ -13,15 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions.measures import does_not_fit
+from wayledger.functions.times import is_clock_time
 from wayledger.mart.schema import Table
 from wayledger.operators.dedup import first_per_key
-from wayledger.operators.id_sets import flag_members, id_set
-from wayledger.operators.joins import flag_known
+from wayledger.operators.id_sets import flag_members
+from wayledger.operators.joins import flag_known, lookup
 from wayledger.operators.keys import broken_keys
+from wayledger.sources.feeds import value_type
 
 Faults = dict[str, Column]
 # Stands between the reasons of a row that has several.
 REASON_SEPARATOR = "; "
+# The reasons for a sound row whose key the table already has.
+REPEATED = "repeats a loaded row"
+CONFLICTING = "conflicts with a loaded row"
 
 
 @dataclass(frozen=True)
@@ -47,13 +52,12 @@ def check(
 ) -> DataFrame:
     """Add `reason` to the candidates: all that is wrong with a row, or null if it is accepted.
 
-    `parents` holds the id set of each parent table that references are checked against. `loaded`
-    are the rows that the table already has, if any; their keys are taken.
+    `parents` holds the id set of each parent table that references are checked against, and may
+    have the keys that it rejected as a second mask. `loaded` are the rows that the table already
+    has, if any; their keys are taken. Where the first row of a key wins, the result also counts the
+    rows that each `supersedes`.
     """
     rows, key_faults = _check_references(candidates.rows, table, parents)
-    if loaded is not None:
-        rows = _flag_taken(rows, table, loaded, "_taken")
-        key_faults["key is already loaded"] = F.col("_taken")
     if not (candidates.distinct_keys or candidates.first_by):
         repeated = broken_keys(candidates.rows, table.key).select(*table.key)
         rows = flag_known(rows, table.key, repeated, "_repeated")
@@ -63,7 +67,16 @@ def check(
         rows = _keep_first(rows, table, candidates.first_by)
     # Values are checked last, so that no later row takes the place of a first one that is unfit.
     reason = _reason(candidates.faults | _value_faults(table), F.col("reason"))
-    return rows.select(*candidates.rows.columns, reason)
+    rows = rows.withColumn("reason", reason)
+    return rows if loaded is None else _reject_taken(rows, table, loaded)
+
+
+def as_stored(table: Table) -> Column:
+    """Give a struct of a row's values in the types of the table; null for one that doesn't fit."""
+    typed = (
+        F.col(name).try_cast(value_type(kind)).alias(name) for name, kind in table.columns.items()
+    )
+    return F.struct(*typed)
 
 
 def _reason(faults: Faults, *earlier: Column) -> Column:
@@ -77,16 +90,23 @@ def _check_references(
     faults = {key.null_reason: F.isnull(key.name) for key in table.fields if key.name in table.key}
     for name, parent in table.foreign_keys.items():
         if parent in parents:
-            known = f"_known_{name}"
-            rows = flag_members(rows, name, parents[parent], known)
-            faults[f"{name} is not in {parent}"] = F.isnotnull(name) & ~F.col(known)
+            known, rejected = f"_known_{name}", f"_rejected_{name}"
+            rows = flag_members(rows, name, parents[parent], known, rejected)
+            is_absent = F.isnotnull(name) & ~F.col(known)
+            was_rejected = F.col(rejected) if rejected in rows.columns else F.lit(False)
+            faults[f"{name} is not in {parent}"] = is_absent & ~was_rejected
+            faults[f"{name} was rejected from {parent}"] = is_absent & was_rejected
     return rows, faults
 
 
-def _flag_taken(rows: DataFrame, table: Table, loaded: DataFrame, flag: str) -> DataFrame:
-    if len(table.key) == 1:
-        return flag_members(rows, *table.key, id_set(loaded, *table.key), flag)
-    return flag_known(rows, table.key, loaded.select(*table.key), flag)
+def _reject_taken(rows: DataFrame, table: Table, loaded: DataFrame) -> DataFrame:
+    """Reject the sound rows whose key is loaded. The others may share keys, and are scattered."""
+    apart = F.when(F.isnull("reason"), 0).otherwise(F.hash(*rows.columns).bitwiseOR(1))
+    earlier = loaded.select(*table.key, F.lit(0).alias("_apart"), as_stored(table).alias("_loaded"))
+    met = lookup(rows.withColumn("_apart", apart), earlier, [*table.key, "_apart"], "left")
+    verdict = F.when(F.col("_loaded") == as_stored(table), REPEATED).otherwise(CONFLICTING)
+    reason = F.when(F.isnotnull("_loaded"), verdict).otherwise(F.col("reason"))
+    return met.withColumn("reason", reason).select(*rows.columns)
 
 
 def _value_faults(table: Table) -> Faults:
@@ -97,6 +117,8 @@ def _value_faults(table: Table) -> Faults:
             faults[column.null_reason] = value.isNull()
         if limit:
             faults[f"{column.name} is longer than {limit}"] = F.length(value) > limit
+        if column.time_of_day:
+            faults[f"{column.name} is not a time of day"] = ~is_clock_time(value)
         if column.type.startswith("decimal"):
             faults[f"{column.name} does not fit {column.type}"] = does_not_fit(value, column.type)
     return faults
@@ -105,4 +127,5 @@ def _value_faults(table: Table) -> Faults:
 def _keep_first(rows: DataFrame, table: Table, order: str) -> DataFrame:
     """Keep the first row of each sound key. Rows with a broken key stay, to be rejected singly."""
     apart = rows.withColumn("_apart", F.when(F.col("reason").isNotNull(), F.col(order)))
-    return first_per_key(apart, [*table.key, "_apart"], order)
+    first = first_per_key(apart, [*table.key, "_apart"], order, supersedes=F.count("*") - 1)
+    return first.select(*rows.columns, "supersedes")

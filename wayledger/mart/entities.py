@@ -52,9 +52,14 @@ def listing_gaps() -> dict[str, Column]:
     return gaps | {name: digits_to_int(F.col(name)).isNull() for name in CAR_NUMBERS}
 
 
+def is_complete_listing() -> Column:
+    """Tell whether a line of the vehicle file has all that a car needs."""
+    return ~reduce(or_, listing_gaps().values())
+
+
 def cars(sources: Sources) -> DataFrame:
     """Give each vehicle's first complete listing, with its `state` in upper case."""
-    complete = sources["vehicle_listings"].where(~reduce(or_, listing_gaps().values()))
+    complete = sources["vehicle_listings"].where(is_complete_listing())
     first = first_per_key(complete.select("line_no", *CAR_COLUMNS), ["listing_id"], "line_no")
     return first.withColumn("state", upper_case(F.col("state")))
 

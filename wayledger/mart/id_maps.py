@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -12,18 +11,12 @@ from wayledger.mart.schema import ID_MAPS
 from wayledger.mart.store import Mart
 from wayledger.operators.ranking import dense_ids, first_seen
 from wayledger.sources.feeds import Sources
+from wayledger.sources.scratch import materialize
 from wayledger.threads import Once
 
 
-class IdMap(NamedTuple):
-    """The ids of `all` keys so far, and those of the keys that are `new` in this delivery."""
-
-    all: DataFrame
-    new: DataFrame
-
-
 class IdMaps:
-    """Id mappings: tables of the mart, to which a delivery adds its new keys when first needed.
+    """Id mappings by name: tables of the mart, to which a delivery adds its new keys when needed.
 
     Parents and children thus read the same stored ids, also when a load is resumed, an id never
     changes, and users can trace it back to the supplier's key. Threads may share one instance.
@@ -33,38 +26,30 @@ class IdMaps:
         self._sources = sources
         self._mart = mart
         self._delivery = delivery
-        self._maps: Once[IdMap] = Once()
-
-    def hotels(self) -> IdMap:
-        """Map `hotel_key` to `hotel_id`, in the order of the hotels' first lines."""
-        lines = entities.hotel_lines(self._sources)
-        return self._map("hotel_id_map", lambda: first_seen(lines, "hotel_key", "line_no"))
-
-    def airlines(self) -> IdMap:
-        """Map `airline`, null included, to `airline_company_id`, in the order of first flights."""
-        legs = self._sources["flight_feed"]
-        return self._map("airline_id_map", lambda: first_seen(legs, "airline", "flight_id"))
-
-    def cars(self) -> IdMap:
-        """Map `listing_id` to `car_id`, with the line (`first_seen`) and `state` of its listing."""
-
-        def keys() -> DataFrame:
-            cars = entities.cars(self._sources).withColumnRenamed("line_no", "first_seen")
-            return cars.select("listing_id", "first_seen", "state")
-
-        return self._map("car_id_map", keys)
-
-    def car_companies(self) -> IdMap:
-        """Map each `state` that has a car to `car_company_id`, in the order of their first cars."""
-        cars = self.cars().new
-        return self._map("car_company_id_map", lambda: first_seen(cars, "state", "first_seen"))
-
-    def _map(self, name: str, keys: Callable[[], DataFrame]) -> IdMap:
-        def extend() -> IdMap:
-            table = self._mart.table(name)
-            if not table.has(self._delivery):
-                key, *_, id_column = ID_MAPS[name]
-                table.append(dense_ids(keys(), key, id_column, known=table.read()), self._delivery)
-            return IdMap(table.read(), table.read(self._delivery))
-
-        return self._maps.get(name, extend)
+        self._done: Once[DataFrame] = Once()
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._done.get(name, lambda: self._extended(name))
+
+    def delivered_cars(self) -> DataFrame:
+        """Give the `listing_id`, line (`first_seen`) and `state` of each car of this delivery."""
+
+        def cars() -> DataFrame:
+            lines = entities.cars(self._sources).withColumnRenamed("line_no", "first_seen")
+            return materialize(lines.select("listing_id", "first_seen", "state"))
+
+        return self._done.get("cars", cars)
+
+    def _extended(self, name: str) -> DataFrame:
+        key, *_, id_column = ID_MAPS[name]
+        delivered: dict[str, Callable[[], DataFrame]] = {
+            "hotel_id_map": lambda: first_seen(entities.hotel_lines(self._sources), key, "line_no"),
+            "airline_id_map": lambda: first_seen(self._sources["flight_feed"], key, "flight_id"),
+            "car_company_id_map": lambda: first_seen(self.delivered_cars(), key, "first_seen"),
+            "car_id_map": self.delivered_cars,
+        }
+        table = self._mart.table(name)
+        if not table.has(self._delivery):
+            known = table.read() if table.batches() else None
+            table.append(dense_ids(delivered[name](), key, id_column, known), self._delivery)
+        return table.read()

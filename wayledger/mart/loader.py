@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 
-from wayledger.mart.candidates import candidates_for
+from wayledger.mart.candidates import candidates_for, sources_of
 from wayledger.mart.constraints import check
 from wayledger.mart.id_maps import IdMaps
 from wayledger.mart.schema import TABLES, Table
 from wayledger.mart.store import Mart
 from wayledger.operators.id_sets import id_set
 from wayledger.sources.feeds import Sources, id_column
+from wayledger.sources.fingerprints import pin_inputs
 from wayledger.sources.scratch import materialize
 from wayledger.threads import Once, side_by_side
 
@@ -35,12 +36,18 @@ class Loader:
         self._ids = IdMaps(sources, mart, delivery)
         self._loads: Once[None] = Once()
 
+    def pin(self, feeds: Collection[str]) -> None:
+        """Fail if the delivery was begun with other rows in one of these sources."""
+        inputs = self._sources.fingerprints(feeds)
+        pin_inputs(self._sources.spark, self._mart.database.location, self._delivery, inputs)
+
     def load_with_parents(self, table: Table) -> None:
         """Load a table after its parents, checking its references against what they accepted."""
         self._loads.get(table, lambda: self._append(table, self._loaded_parents))
 
     def load_alone(self, table: Table) -> None:
         """Load a table without its parents, checking its references against their raw sources."""
+        self.pin(sources_of(table) | {parent.source for parent in _delivered_parents(table)})
         self._loads.get(table, lambda: self._append(table, self._raw_parents))
 
     def _append(self, table: Table, parents: Callable[[Table], Mapping[str, DataFrame]]) -> None:
@@ -58,14 +65,17 @@ class Loader:
             self.load_with_parents(TABLES[parent])
             return self._mart.key_set(parent)
 
-        return {parent: keys(parent) for parent in table.foreign_keys.values()}
+        return side_by_side(self._sources.spark, keys, table.foreign_keys.values())
 
     def _raw_parents(self, table: Table) -> dict[str, DataFrame]:
-        """Leave out the parents that are derived; a child gets their ids by the same derivation."""
-
         def keys(parent: str) -> DataFrame:
             return materialize(id_set(self._sources[TABLES[parent].source], *TABLES[parent].key))
 
-        parents = (TABLES[name] for name in table.foreign_keys.values())
-        delivered = [parent.name for parent in parents if parent.key == (id_column(parent.source),)]
-        return side_by_side(self._sources.spark, keys, delivered)
+        names = [parent.name for parent in _delivered_parents(table)]
+        return side_by_side(self._sources.spark, keys, names)
+
+
+def _delivered_parents(table: Table) -> list[Table]:
+    """Leave out the parents that are derived; a child gets their ids by the same derivation."""
+    parents = (TABLES[name] for name in table.foreign_keys.values())
+    return [parent for parent in parents if parent.key == (id_column(parent.source),)]

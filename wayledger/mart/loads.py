@@ -3,6 +3,9 @@
 Each creates its table at `target`, checks the constraints, appends the accepted rows, keeps the
 rejected ones with their reasons, and returns the table. As no parent is loaded, references are
 checked against the raw sources. Without a `target`, a new scratch folder is used.
+
+Further rows are appended under a new `delivery` name. Under a known name the same rows change
+nothing, and others are refused.
 """
 
 from __future__ import annotations
@@ -16,122 +19,140 @@ from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import scratch_folder
 
 # With a name of its own, such a load is never mistaken for a part of a whole, consistent one.
-_DELIVERY = "standalone"
+STANDALONE = "standalone"
 
 
 def load_table(
-    spark: SparkSession, data: SourceData, table: str, target: str | None = None
+    spark: SparkSession,
+    data: SourceData,
+    table: str,
+    target: str | None = None,
+    delivery: str = STANDALONE,
 ) -> DataFrame:
     """Load any one table of the mart on its own."""
     mart = Mart(spark, target or scratch_folder(spark, table))
-    Loader(Sources(spark, data), mart, _DELIVERY).load_alone(TABLES[table])
+    Loader(Sources(spark, data), mart, delivery).load_alone(TABLES[table])
     return mart[table]
 
 
-def load_all_reserve(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
+def load_all_reserve(
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
+) -> DataFrame:
     """Load each booking's latest payment from the payment log.
 
     If that version doesn't fit, the booking is rejected; an older one doesn't take its place.
     """
-    return load_table(spark, data, "all_reserve", target)
+    return load_table(spark, data, "all_reserve", target, delivery)
 
 
-def load_guests(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
+def load_guests(
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
+) -> DataFrame:
     """Load the accounts unchanged, rejecting those without a phone or with too long a text."""
-    return load_table(spark, data, "guests", target)
+    return load_table(spark, data, "guests", target, delivery)
 
 
 def load_user_loyalty(
-    spark: SparkSession, data: SourceData, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
 ) -> DataFrame:
     """Load each member's loyalty group and points, rejecting members who aren't guests."""
-    return load_table(spark, data, "user_loyalty", target)
+    return load_table(spark, data, "user_loyalty", target, delivery)
 
 
-def load_hotels(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
+def load_hotels(
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
+) -> DataFrame:
     """Load one hotel per supplier key of the review feed, described by its first line.
 
     Hotels are numbered before they are checked, so a rejected one leaves a gap. The mapping from
     keys to ids is written as the table `hotel_id_map`.
     """
-    return load_table(spark, data, "hotels", target)
+    return load_table(spark, data, "hotels", target, delivery)
 
 
 def load_hotel_reviews(
-    spark: SparkSession, data: SourceData, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
 ) -> DataFrame:
     """Load the first review per hotel, guest and instant, its rating rounded to one decimal."""
-    return load_table(spark, data, "hotel_reviews", target)
+    return load_table(spark, data, "hotel_reviews", target, delivery)
 
 
-def load_rooms(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
+def load_rooms(
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
+) -> DataFrame:
     """Load the rooms with integer room numbers and their hotels' dense ids."""
-    return load_table(spark, data, "rooms", target)
+    return load_table(spark, data, "rooms", target, delivery)
 
 
 def load_hotel_reservations(
-    spark: SparkSession, data: SourceData, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
 ) -> DataFrame:
     """Load the stays whose booking is known, as their guest and room must be if they name any."""
-    return load_table(spark, data, "hotel_reservations", target)
+    return load_table(spark, data, "hotel_reservations", target, delivery)
 
 
 def load_airline_company(
-    spark: SparkSession, data: SourceData, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
 ) -> DataFrame:
     """Load the airlines of the flight file, the unnamed one included, with their head offices."""
-    return load_table(spark, data, "airline_company", target)
+    return load_table(spark, data, "airline_company", target, delivery)
 
 
-def load_planes(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
+def load_planes(
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
+) -> DataFrame:
     """Load each plane of the flight file as its first leg describes it, with that leg's airline."""
-    return load_table(spark, data, "planes", target)
+    return load_table(spark, data, "planes", target, delivery)
 
 
-def load_flights(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
+def load_flights(
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
+) -> DataFrame:
     """Load every line of the flight file, rejecting invalid times and unknown passengers."""
-    return load_table(spark, data, "flights", target)
+    return load_table(spark, data, "flights", target, delivery)
 
 
 def load_ticket_prices(
-    spark: SparkSession, data: SourceData, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
 ) -> DataFrame:
     """Load the tickets whose booking is known, as their flight must be if they name one."""
-    return load_table(spark, data, "ticket_prices", target)
+    return load_table(spark, data, "ticket_prices", target, delivery)
 
 
 def load_flight_reviews(
-    spark: SparkSession, data: SourceData, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
 ) -> DataFrame:
     """Load the first review per flight, passenger and day, with its verdict's score."""
-    return load_table(spark, data, "flight_reviews", target)
+    return load_table(spark, data, "flight_reviews", target, delivery)
 
 
 def load_car_rental_companies(
-    spark: SparkSession, data: SourceData, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
 ) -> DataFrame:
     """Load one rental company for each state that has a car, seated at its first office there."""
-    return load_table(spark, data, "car_rental_companies", target)
+    return load_table(spark, data, "car_rental_companies", target, delivery)
 
 
-def load_cars(spark: SparkSession, data: SourceData, target: str | None = None) -> DataFrame:
+def load_cars(
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
+) -> DataFrame:
     """Load each vehicle's first complete listing, linked to the rental company of its state.
 
     Incomplete listings are rejected, never filled in. The mapping from listing ids to dense car
     ids is written as the table `car_id_map`.
     """
-    return load_table(spark, data, "cars", target)
+    return load_table(spark, data, "cars", target, delivery)
 
 
 def load_rent_reservations(
-    spark: SparkSession, data: SourceData, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
 ) -> DataFrame:
     """Load the rentals with their cars' dense ids, rejecting unknown bookings, guests and cars."""
-    return load_table(spark, data, "rent_reservations", target)
+    return load_table(spark, data, "rent_reservations", target, delivery)
 
 
 def load_rental_reviews(
-    spark: SparkSession, data: SourceData, target: str | None = None
+    spark: SparkSession, data: SourceData, target: str | None = None, delivery: str = STANDALONE
 ) -> DataFrame:
     """Load the first verdict per guest, car and day of return from the rentals, with its score."""
-    return load_table(spark, data, "rental_reviews", target)
+    return load_table(spark, data, "rental_reviews", target, delivery)

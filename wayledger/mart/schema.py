@@ -5,6 +5,7 @@ Loads, audits, the quality reports and the database export all work from this on
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 
@@ -15,7 +16,8 @@ class Field:
     `parent` is the table whose key the column refers to. `origin` is the source column that it is
     filled from: by default the one of the same name in the table's source, otherwise "column" or
     "source.column". A `derived` column is computed by the load. `if_null` is the reason given for
-    a missing value where that says more than the column's name.
+    a missing value where that says more than the column's name. A `time_of_day` is text in the
+    form HH:mm:ss here, and has the type TIME in a database.
     """
 
     name: str
@@ -25,6 +27,7 @@ class Field:
     origin: str | None = None
     derived: bool = False
     if_null: str | None = None
+    time_of_day: bool = False
 
     @property
     def null_reason(self) -> str:
@@ -191,8 +194,8 @@ FLIGHTS = Table(
         Field("departure", "varchar(100)"),
         Field("destination", "varchar(100)", origin="destination_city"),
         Field("date", "date", origin="flight_date"),
-        Field("take_off", "string"),
-        Field("landing", "string"),
+        Field("take_off", "string", time_of_day=True),
+        Field("landing", "string", time_of_day=True),
         Field("duration", "double"),
     ),
 )
@@ -328,3 +331,12 @@ ID_MAPS = {
 def landing_fields() -> dict[tuple[str, str], Field]:
     """Give the mart column that each (source, column) is stored in."""
     return {origin: field for table in LOAD_ORDER for field, origin in table.origins.items()}
+
+
+def with_ancestors(tables: Iterable[Table]) -> tuple[Table, ...]:
+    """Give some tables and all that they refer to, directly or not, parents first."""
+    needed = {table.name for table in tables}
+    for table in reversed(LOAD_ORDER):
+        if table.name in needed:
+            needed.update(table.foreign_keys.values())
+    return tuple(table for table in LOAD_ORDER if table.name in needed)

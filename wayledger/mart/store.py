@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wayledger.mart.schema import ID_MAPS, LOAD_ORDER, TABLES
+from wayledger.mart.schema import ID_MAPS, LOAD_ORDER, TABLES, Table
 from wayledger.operators.id_sets import id_set
 from wayledger.operators.reshape import union_all
 from wayledger.sources.catalog import CheckedTable, Database
 from wayledger.sources.files import FileSystem
 from wayledger.sources.scratch import materialize
-from wayledger.threads import Once
+from wayledger.threads import Once, side_by_side
 
 
 class Mart:
@@ -21,10 +24,9 @@ class Mart:
         self._tables: Once[CheckedTable] = Once()
         self._key_sets: Once[DataFrame] = Once()
 
-    def create_tables(self) -> None:
-        """Put all tables and id mappings into the catalog, with whatever rows they have."""
-        for name in (*TABLES, *ID_MAPS):
-            self.table(name)
+    def create_tables(self, tables: Sequence[Table] = LOAD_ORDER) -> None:
+        """Put the tables and id mappings into the catalog, with whatever rows they have."""
+        side_by_side(self.database.spark, self.table, [*(table.name for table in tables), *ID_MAPS])
 
     def table(self, name: str) -> CheckedTable:
         """Open a table, creating it with its declared types if it doesn't exist."""
@@ -35,35 +37,56 @@ class Mart:
         return self.table(name).read()
 
     def key_set(self, name: str) -> DataFrame:
-        """Give the id set of a table's one-column key. It is built once for all its children."""
-        state = (name, *self.table(name).batches())
-        return self._key_sets.get(state, lambda: materialize(id_set(self[name], *TABLES[name].key)))
+        """Give the id set of a table's one-column key, with the keys of its `rejected` rows beside.
+
+        It is built once for all the table's children.
+        """
+        table, (key,) = self.table(name), TABLES[name].key
+
+        def build() -> DataFrame:
+            rejected = F.get_json_object("record", f"$.{key}").cast("bigint").alias(key)
+            return materialize(id_set(table.read(), key, rejected=table.rejects().select(rejected)))
+
+        return self._key_sets.get((name, *table.batches()), build)
 
     def rejects(self, *deliveries: str) -> DataFrame:
-        """Read the rejected rows of all tables: `table_name`, `reason` and the JSON `record`."""
+        """Read all tables' rejects: `delivery`, `table_name`, `reason` and the JSON `record`."""
         return union_all(self.table(name).rejects(*deliveries) for name in TABLES)
 
-    def deliveries(self) -> set[str]:
+    def deliveries(self, tables: Sequence[Table] = LOAD_ORDER) -> set[str]:
         """Name the deliveries that all tables have."""
-        return set.intersection(*self._batches())
+        return set.intersection(*self._batches(tables))
+
+    def require_finished(self, delivery: str) -> None:
+        """Fail unless all tables have a delivery."""
+        if delivery not in self.deliveries():
+            raise ValueError(f"the mart has no finished delivery {delivery}")
+
+    def require_open_for(self, delivery: str, tables: Sequence[Table] = LOAD_ORDER) -> None:
+        """Fail if a delivery is still to be loaded while another is half done.
 
-    def unfinished_deliveries(self) -> set[str]:
-        """Name the deliveries that some tables have and others lack."""
-        batches = self._batches()
-        return set.union(*batches) - set.intersection(*batches)
+        Its rows would be rejected because their parents are merely not loaded yet.
+        """
+        batches = self._batches(tables)
+        finished = set.intersection(*batches)
+        if delivery not in finished and (others := set.union(*batches) - finished - {delivery}):
+            raise ValueError(f"delivery {', '.join(sorted(others))} must be finished first")
 
-    def _batches(self) -> list[set[str]]:
-        return [set(self.table(name).batches()) for name in TABLES]
+    def _batches(self, tables: Sequence[Table]) -> list[set[str]]:
+        return [set(self.table(table.name).batches()) for table in tables]
 
 
 class MartSnapshot:
-    """A mart as its finished deliveries left it, whatever is being loaded in the meantime."""
+    """A mart as its finished deliveries left it, whatever is being loaded in the meantime.
+
+    A delivery counts as finished once the `tables` that are of interest all have it.
+    """
 
     hotel_id_label = "hotel_id"
 
-    def __init__(self, mart: Mart):
+    def __init__(self, mart: Mart, tables: Sequence[Table] = LOAD_ORDER):
         self._mart = mart
-        self.deliveries = sorted(mart.deliveries())
+        self.deliveries = sorted(mart.deliveries(tables))
         if not self.deliveries:
             raise ValueError(f"the load of the mart at {mart.database.location} isn't finished")
 
@@ -71,14 +94,24 @@ class MartSnapshot:
         return self._mart.table(name).read(*self.deliveries)
 
     def rejects(self) -> DataFrame:
-        """Read the rejected rows of all tables: `table_name`, `reason` and the JSON `record`."""
+        """Read all tables' rejects: `delivery`, `table_name`, `reason` and the JSON `record`."""
         return self._mart.rejects(*self.deliveries)
 
 
-def open_mart(spark: SparkSession, location: str, database: str | None = None) -> MartSnapshot:
-    """Open a loaded mart for reading, and register its tables in the session's catalog."""
+def existing_mart(spark: SparkSession, location: str, database: str | None = None) -> Mart:
+    """Give the mart at a location, and fail rather than create one there."""
     if not FileSystem(spark, location).exists(f"{location}/{LOAD_ORDER[0].name}"):
         raise FileNotFoundError(f"there is no mart at {location}")
-    mart = Mart(spark, location, database)
-    mart.create_tables()
-    return MartSnapshot(mart)
+    return Mart(spark, location, database)
+
+
+def open_mart(
+    spark: SparkSession,
+    location: str,
+    database: str | None = None,
+    tables: Sequence[Table] = LOAD_ORDER,
+) -> MartSnapshot:
+    """Open a loaded mart for reading, and register its tables in the session's catalog."""
+    mart = existing_mart(spark, location, database)
+    mart.create_tables(tables)
+    return MartSnapshot(mart, tables)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayledger.functions.times import minute_number
-from wayledger.operators.joins import flag_known, lookup
+from wayledger.operators.joins import flag_known, salted_lookup
 from wayledger.operators.reshape import union_all
 from wayledger.sources.scratch import materialize
 
@@ -106,7 +106,8 @@ def _answer(
     rows: DataFrame, timeline: DataFrame, keys: Sequence[str], time: str, name: str
 ) -> DataFrame:
     point = [*keys, time]
-    return lookup(rows, timeline.where("_asked").select(*point, name), point, "left")
+    answers = timeline.where("_asked").select(*point, name)
+    return salted_lookup(rows, answers, point, rows.columns, "left")
 
 
 def _latest(

@@ -10,12 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayledger.operators.joins import lookup, salt, salted_lookup
-from wayledger.operators.reshape import as_rows
+from wayledger.operators.reshape import as_rows, union_all
 from wayledger.sources.scratch import materialize
 
-# A search goes this many hops between storing its pairs and looking whether it is done.
-_HOPS_PER_STEP = 3
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` that is linked to another a `component`: the id of one of its members.
@@ -89,23 +86,14 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("source", "target").where(F.col("source") != F.col("target"))
     edges = materialize(edges.distinct())
     onward = edges.toDF("via", "beyond")
-    found = edges.withColumns({"hops": F.lit(1), "first_hop": F.col("target"), "new": F.lit(True)})
-    while not found.where("new").isEmpty():
-        for _ in range(_HOPS_PER_STEP):
-            found = _one_hop_further(found, onward)
-        found = materialize(found)
-    return found.drop("new")
-
-
-def _one_hop_further(found: DataFrame, onward: DataFrame) -> DataFrame:
-    """Extend the `new` pairs along each edge, and keep the best way for every pair."""
-    as_it_is = {"target": F.col("target"), "hops": F.col("hops"), "new": False}
-    extended = {"target": F.col("beyond"), "hops": F.col("hops") + 1, "new": True}
-    return (
-        found.join(onward, F.col("new") & (F.col("target") == F.col("via")), "left")
-        .select("source", "first_hop", as_rows([as_it_is, extended]))
-        .where(F.col("source") != F.col("target"))
-        .groupBy("source", "target")
-        .agg(F.min(F.struct("hops", "first_hop", "new")).alias("best"))
-        .select("source", "target", "best.*")
-    )
+    frontiers = [edges.withColumns({"hops": F.lit(1), "first_hop": F.col("target")})]
+    while not frontiers[-1].isEmpty():
+        reached = (
+            frontiers[-1]
+            .join(onward, (F.col("target") == F.col("via")) & (F.col("source") != F.col("beyond")))
+            .groupBy("source", F.col("beyond").alias("target"))
+            .agg(F.lit(len(frontiers) + 1).alias("hops"), F.min("first_hop").alias("first_hop"))
+        )
+        new = reached.join(union_all(frontiers), ["source", "target"], "left_anti")
+        frontiers.append(materialize(new))
+    return union_all(frontiers)

@@ -11,35 +11,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions.bits import single_bit
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import salted_lookup
+from wayledger.operators.reshape import union_all
 
 
-def id_set(rows: DataFrame, column: str) -> DataFrame:
-    """Pack the non-null values of an integer column into a set."""
-    return _blocks(rows, column).select("block", "mask")
+def id_set(rows: DataFrame, column: str, **beside: DataFrame) -> DataFrame:
+    """Pack the non-null values of an integer column into a set.
 
-
-def flag_members(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
-    """Add the never-null column `flag`: is the value of `column` in the set `ids`?"""
-    block, position = _place(column)
-    found = lookup(rows.withColumn("_block", block), ids.toDF("_block", "_mask"), "_block", "left")
-    return found.select(*rows.columns, F.bit_get("_mask", position).eqNullSafe(1).alias(flag))
-
-
-def has_repeats(rows: DataFrame, column: str) -> bool:
-    """Tell whether any non-null value of an integer column occurs more than once."""
-    return not _blocks(rows, column).where(F.col("values") > F.bit_count("mask")).isEmpty()
-
-
-def _blocks(rows: DataFrame, column: str) -> DataFrame:
-    block, position = _place(column)
-    return (
-        rows.where(F.isnotnull(column))
-        .groupBy(block.alias("block"))
-        .agg(F.bit_or(single_bit(position)).alias("mask"), F.count("*").alias("values"))
+    Each keyword adds a mask of its name for that column of other rows, so one join asks both sets.
+    """
+    masks = {"mask": rows, **beside}
+    bits = union_all(
+        members.where(F.isnotnull(column)).select(*block_and_bit(column)).toDF("block", name)
+        for name, members in masks.items()
+    )
+    return bits.groupBy("block").agg(*(F.bit_or(name).alias(name) for name in masks))
+
+
+def flag_members(rows: DataFrame, column: str, ids: DataFrame, *flags: str) -> DataFrame:
+    """Add never-null `flags`, one for each mask of `ids`: is the value of `column` in that set?
+
+    The rows of a frequent id, or of null, are spread over the tasks by their other ids.
+    """
+    block, bit = block_and_bit(column)
+    masks = dict(zip(flags, ids.columns[1:]))
+    asked = ids.select("block", *masks.values()).toDF("_block", *masks)
+    all_ids = [name for name, kind in rows.dtypes if kind == "bigint" or name == column]
+    found = salted_lookup(rows.withColumn("_block", block), asked, "_block", all_ids, "left")
+    answers = (F.coalesce(F.col(flag).bitwiseAND(bit) != 0, F.lit(False)) for flag in masks)
+    return found.select(
+        *rows.columns, *(answer.alias(flag) for answer, flag in zip(answers, masks))
     )
 
 
-def _place(column: str) -> tuple[Column, Column]:
-    """Give an id's block and its position in the block's mask."""
-    return F.shiftright(column, 6), F.col(column).bitwiseAND(63).cast("int")
+def block_and_bit(column: str) -> tuple[Column, Column]:
+    """Give an id's `block` and its `bit` in the block's mask."""
+    bit = single_bit(F.col(column).bitwiseAND(63))
+    return F.shiftright(column, 6).alias("block"), bit.alias("bit")

@@ -26,7 +26,7 @@ def lookup(
     both sides. Where a key is known to be hot, use `salted_lookup`.
     """
     if not isinstance(on, Mapping):
-        on = {name: name for name in ([on] if isinstance(on, str) else on)}
+        on = {name: name for name in _listed(on)}
     theirs = {name: f"_theirs_{name}" for name in on.values()}
     equal = F.equal_null if match_nulls else eq
     conditions = [equal(F.col(ours), F.col(theirs[name])) for ours, name in on.items()]
@@ -40,16 +40,35 @@ def salt(rows: DataFrame, *columns: str) -> Column:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    spread_by: str | Sequence[str],
+    how: str = "inner",
+    *,
+    match_nulls: bool = False,
 ) -> DataFrame:
-    """Do a `lookup` in which the rows of one key are spread over all tasks by another column.
+    """Do a `lookup` in which the rows of one key are spread over all tasks by other columns.
 
     A row of `table` is copied only to the lots in which its key occurs, so rare keys cost no
-    copies. `rows` is read twice and should be cheap to read.
+    copies; to find those, the keys of `rows` are read a second time. A table that Spark will
+    broadcast anyway needs none of this.
     """
-    salted = rows.withColumn("_salt", salt(rows, spread_by))
-    copies = lookup(salted.select(key, "_salt").distinct(), table, key)
-    return lookup(salted, copies, [key, "_salt"], how).drop("_salt")
+    if _is_broadcast(table):
+        return lookup(rows, table, on, how, match_nulls=match_nulls)
+    salted, lot = rows.withColumn("_salt", salt(rows, *_listed(spread_by))), [*_listed(on), "_salt"]
+    copies = lookup(salted.select(lot).distinct(), table, on, match_nulls=match_nulls)
+    return lookup(salted, copies, lot, how, match_nulls=match_nulls).drop("_salt")
+
+
+def _is_broadcast(table: DataFrame) -> bool:
+    """Tell whether Spark's own estimate of a table's size is within its limit for broadcasts."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _listed(names: str | Sequence[str]) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)
 
 
 def flag_known(rows: DataFrame, columns: Sequence[str], keys: DataFrame, flag: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wayledger.operators.reshape import as_rows
 from wayledger.operators.running import running_totals
+from wayledger.sources.scratch import materialize
 
 
 def exact_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -21,7 +22,7 @@ def exact_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     For an even count the median is the mean of the two middle values.
     """
     decimal = rows.schema[value].dataType
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")))
     ranked = running_totals(
         counts.withColumn("_units", (F.col(value) * 10**decimal.scale).cast("bigint")),
         keys,

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import salted_lookup
 from wayledger.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
@@ -55,7 +55,8 @@ def number_in_groups(
         F.min("_number").alias("_first"), *(total.alias(alias) for alias, total in totals.items())
     )
     in_group = (F.col("_number") - F.col("_first") + 1).alias(name)
-    return lookup(numbered, groups, keys, match_nulls=True).select(*rows.columns, in_group, *totals)
+    placed = salted_lookup(numbered, groups, keys, spread_by="_number", match_nulls=True)
+    return placed.select(*rows.columns, in_group, *totals)
 
 
 def first_seen(rows: DataFrame, key: str, order: str) -> DataFrame:

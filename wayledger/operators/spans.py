@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.bits import bit_range
 from wayledger.functions.times import MINUTES_PER_DAY, day_number, month_start, months_apart
-from wayledger.operators.joins import lookup
-
-_WEEK = 7
+from wayledger.operators.joins import salted_lookup
+from wayledger.operators.reshape import as_rows
 
 
 def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
@@ -50,39 +49,38 @@ def shared_days(
 
     The rows are distinct, none of the four columns is null, and a span has at least one day.
 
-    Spans are never compared in pairs. A day of a resource is contested if its lowest and highest
-    holder differ; one aggregation finds that for a week at a time, and each span is then laid over
-    the contested days of its weeks.
+    Spans are neither compared in pairs nor cut into days, so their length costs nothing. A sweep
+    over the days on which one begins or ends counts the contested days up to each, and a span has
+    the difference between its two ends.
     """
-    pieces = _week_masks(rows, first_day, days)
-
-    def contested(weekday: int) -> Column:
-        holders = F.when(F.bit_get("_days", F.lit(weekday)) == 1, F.col(holder))
-        return F.when(F.min(holders) != F.max(holders), 1 << weekday).otherwise(0)
-
-    clashes = (
-        pieces.groupBy(resource, "_week")
-        .agg(sum(map(contested, range(_WEEK))).alias("_contested"))
-        .where(F.col("_contested") != 0)
+    first = day_number(first_day)
+    both_ends = [{"_day": first, "_step": 1}, {"_day": first + F.col(days), "_step": -1}]
+    ends = rows.select("*", as_rows(both_ends))
+    step, own = F.col("_step"), Window.partitionBy(resource, holder).orderBy("_day")
+    held = F.sum(step).over(own)
+    changes = (
+        ends.groupBy(resource, holder, "_day")
+        .agg(F.sum(step).alias("_step"))
+        .withColumn("_step", (held > 0).cast("int") - (held - step > 0).cast("int"))
+        .groupBy(resource, "_day")
+        .agg(F.sum(step).alias("_step"))
+    )
+    timeline = Window.partitionBy(resource).orderBy("_day")
+    was_contested = F.sum(step).over(timeline) - step > 1
+    stretch = F.when(was_contested, F.col("_day") - F.lag("_day").over(timeline))
+    contested = (
+        changes.withColumn("_stretch", stretch)
+        .select(resource, "_day", F.sum("_stretch").over(timeline).alias("_so_far"))
+        .where(F.col("_so_far") > 0)
     )
-    shared = F.bit_count(F.col("_days").bitwiseAND(F.col("_contested")))
     return (
-        lookup(pieces, clashes, [resource, "_week"])
-        .where(shared > 0)
+        salted_lookup(ends, contested, [resource, "_day"], spread_by=rows.columns)
         .groupBy(*rows.columns)
-        .agg(F.sum(shared).cast("int").alias(name))
+        .agg(F.sum(-step * F.col("_so_far")).cast("int").alias(name))
+        .where(F.col(name) > 0)
     )
 
 
-def _week_masks(rows: DataFrame, first_day: str, days: str) -> DataFrame:
-    """Cut each span into a row per `_week`, named by its first day, with a mask of its `_days`."""
-    first, week = day_number(first_day), F.col("_week")
-    last = first + F.col(days) - 1
-    weeks = F.sequence(first - F.pmod(first, F.lit(_WEEK)), last, F.lit(_WEEK).cast("bigint"))
-    held = bit_range(F.greatest(first - week, F.lit(0)), F.least(last - week, F.lit(_WEEK - 1)))
-    return rows.withColumn("_week", F.explode(weeks)).withColumn("_days", held)
-
-
 def merge_spans(rows: DataFrame, key: str, start: str, end: str, **totals: Column) -> DataFrame:
     """Merge each key's spans of days that overlap or follow each other without a free day.
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.mart.audit import Outcome, audit_table
+from wayledger.mart.candidates import sources_of
 from wayledger.mart.constraints import REASON_SEPARATOR
 from wayledger.mart.loader import FIRST_DELIVERY, Loader
-from wayledger.mart.schema import LOAD_ORDER, Table
+from wayledger.mart.schema import LOAD_ORDER, Table, with_ancestors
 from wayledger.mart.store import Mart
 from wayledger.operators.reshape import as_rows
-from wayledger.sources.feeds import FEEDS, SourceData, Sources
+from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import scratch_folder
 from wayledger.threads import side_by_side
 
@@ -33,18 +35,21 @@ def build_travel_mart(
     stop, call it again with the same arguments: finished tables are kept and the rest are loaded.
 
     Later sources are appended under a new `delivery` name. Ids already given stay the same, new
-    rows may refer to old ones, and a row whose key the mart already has is rejected.
+    rows may refer to old ones, and a row whose key the mart already has is rejected. Other rows
+    under a known name are refused.
 
     The report is also written as the table `load_report`; `Outcome` explains its figures.
     """
     sources = Sources(spark, data)
     mart = Mart(spark, target or scratch_folder(spark, "mart"), database)
-    loader = _loader(sources, mart, delivery)
+    loader = _loader(sources, mart, delivery, LOAD_ORDER)
 
     def load_and_audit(table: Table) -> Outcome:
         loader.load_with_parents(table)
         outcome = audit_table(table, sources, mart, delivery)
         _log.info("%s: %s", table.name, outcome)
+        if outcome.loaded + outcome.dropped != outcome.offered:
+            raise RuntimeError(f"the rows of {table.name} don't add up: {outcome}")
         return outcome
 
     outcomes = side_by_side(spark, load_and_audit, LOAD_ORDER)
@@ -63,7 +68,8 @@ def mart_reject_reasons(
     """Count the rows that each mart table rejected for each reason, to show what to fix first.
 
     The delivery is loaded unless the mart at `target` has it. A row with several reasons counts for
-    each of them; `only_reason` counts the rows that nothing else is wrong with.
+    each of them; `only_reason` counts the rows that nothing else is wrong with. A reference to a
+    parent that was itself rejected has another reason than one to a parent that never came.
     """
     mart = Mart(spark, target or scratch_folder(spark, "mart"))
     load_mart(Sources(spark, data), mart, delivery)
@@ -77,16 +83,21 @@ def mart_reject_reasons(
     )
 
 
-def load_mart(sources: Sources, mart: Mart, delivery: str = FIRST_DELIVERY) -> None:
-    """Load a delivery into all tables that still lack it, each as soon as its parents have it."""
-    side_by_side(sources.spark, _loader(sources, mart, delivery).load_with_parents, LOAD_ORDER)
+def load_mart(
+    sources: Sources,
+    mart: Mart,
+    delivery: str = FIRST_DELIVERY,
+    tables: Sequence[Table] = LOAD_ORDER,
+) -> None:
+    """Load a delivery into the tables that still lack it, each as soon as its parents have it."""
+    tables = with_ancestors(tables)
+    side_by_side(sources.spark, _loader(sources, mart, delivery, tables).load_with_parents, tables)
 
 
-def _loader(sources: Sources, mart: Mart, delivery: str) -> Loader:
+def _loader(sources: Sources, mart: Mart, delivery: str, tables: Sequence[Table]) -> Loader:
     """Make sure that the delivery can be loaded, since what is appended can't be taken back."""
-    side_by_side(sources.spark, sources.verify, FEEDS)
-    mart.create_tables()
-    # Rows would otherwise be rejected for good because their parents are merely not loaded yet.
-    if others := mart.unfinished_deliveries() - {delivery}:
-        raise ValueError(f"delivery {', '.join(sorted(others))} must be finished first")
-    return Loader(sources, mart, delivery)
+    mart.create_tables(tables)
+    mart.require_open_for(delivery, tables)
+    loader = Loader(sources, mart, delivery)
+    loader.pin(set().union(*map(sources_of, tables)))
+    return loader

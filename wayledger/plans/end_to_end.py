@@ -13,12 +13,10 @@ from wayledger.mart.store import Mart, MartSnapshot
 from wayledger.operators.reshape import row_counts, union_all
 from wayledger.plans.build import load_mart
 from wayledger.plans.publish import write_reports
+from wayledger.plans.staging import stage_files
 from wayledger.reports.parameters import DEFAULTS, ReportParameters
 from wayledger.sources.catalog import Database
-from wayledger.sources.csv_files import read_feed_csv
-from wayledger.sources.feeds import FEEDS, Sources, schema_of
-from wayledger.sources.tables import StoredTable
-from wayledger.threads import side_by_side
+from wayledger.sources.feeds import Sources
 
 
 def run_from_files(
@@ -53,17 +51,3 @@ def run_from_files(
         row_counts(tables).select(F.lit(stage).alias("stage"), "*")
         for stage, tables in stages.items()
     )
-
-
-def stage_files(
-    spark: SparkSession, csv_dir: str, staging_dir: str, delivery: str
-) -> dict[str, DataFrame]:
-    """Parse each source's files once into Parquet, since the load reads most of them repeatedly."""
-
-    def stage(feed: str) -> DataFrame:
-        table = StoredTable(spark, f"{staging_dir}/{feed}", schema_of(FEEDS[feed]))
-        if not table.has(delivery):
-            table.append(read_feed_csv(spark, feed, f"{csv_dir}/{feed}.csv"), delivery)
-        return table.read(table.labelled(delivery))
-
-    return side_by_side(spark, stage, FEEDS)

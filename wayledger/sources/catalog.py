@@ -10,11 +10,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.sources.feeds import schema_of
+from wayledger.operators.reshape import union_all
+from wayledger.sources.feeds import schema_of, value_type
 from wayledger.sources.files import FileSystem
 from wayledger.sources.tables import StoredTable, Write
 
-_REJECT_COLUMNS = {"reason": "string", "record": "string"}
+_BOOKKEEPING = {
+    "delivery": "string", "supersedes": "bigint", "reason": "string", "record": "string"
+}
+# The part of a revision that holds the replaced rows. No label has a dot.
+_HISTORY = "replaced.rows"
 
 
 class Database:
@@ -64,20 +69,26 @@ class CheckedTable:
 
     Creating the object creates the table. Accepted and rejected rows of a batch are written in one
     pass and take effect together; the accepted ones then become the partition `load_batch`.
+
+    Accepted rows change only through `replace_rows`. That writes new editions of the batches that
+    it affects into a *revision*, which also holds the replaced rows and takes effect as a whole.
     """
 
     def __init__(self, database: Database, name: str, columns: Mapping[str, str]):
         self.name = name
         self._spark = database.spark
-        self._columns = {column: _value_type(declared) for column, declared in columns.items()}
-        self._stored = database.stored(name, self._columns | _REJECT_COLUMNS)
+        self._columns = {column: value_type(declared) for column, declared in columns.items()}
+        self._stored = database.stored(name, self._columns | _BOOKKEEPING)
+        self._revisions = database.stored(
+            f"{name}_revisions", self._columns | {"replaced_by": "string"}
+        )
         self._catalog_name = f"{database.name}.{name}"
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._catalog_name} ({schema_of(columns)}) USING parquet "
             f"PARTITIONED BY (load_batch string) LOCATION {_quoted(self._stored.location)}"
         )
-        if writes := self._stored.current():
-            self._register(*writes)
+        self._register(self._first_editions())
+        self._register_revised()
 
     def has(self, batch: str) -> bool:
         """Tell whether the batch with this label has been appended."""
@@ -92,53 +103,122 @@ class CheckedTable:
 
         `rows` has the table's columns in any order. If it also has the column `reason`, the rows in
         which that isn't null are rejected: they are kept whole, further columns included, as JSON.
+        A column `supersedes` counts the rows that were left out in favour of each one.
         """
         if self.has(batch):
             return
         reason = F.col("reason") if "reason" in rows.columns else F.lit(None).cast("string")
+        supersedes = F.col("supersedes") if "supersedes" in rows.columns else F.lit(0)
         accepted = F.isnull(reason)
-        record = F.to_json(F.struct(*(name for name in rows.columns if name != "reason")))
+        record = F.to_json(F.struct(*(name for name in rows.columns if name not in _BOOKKEEPING)))
         sorted_out = rows.select(
             *(F.when(accepted, F.col(c).cast(kind)).alias(c) for c, kind in self._columns.items()),
+            F.lit(batch).alias("delivery"),
+            supersedes.cast("bigint").alias("supersedes"),
             reason.alias("reason"),
             F.when(~accepted, record).alias("record"),
             F.when(accepted, "accepted").otherwise("rejected").alias("outcome"),
         )
-        self._register(self._stored.append(sorted_out, batch, partition_by="outcome"))
+        write = self._stored.append(sorted_out, batch, partition_by="outcome")
+        self._register({batch: f"{write.path}/outcome=accepted"})
+
+    def replace_rows(self, rows: DataFrame, key: Sequence[str], batch: str) -> None:
+        """Replace accepted rows by the `rows` with their key that a batch brought, unless done."""
+        if self._revisions.has(batch):
+            return
+        batches = self.batches()
+        if later := [
+            label for label in batches[batches.index(batch) :] if self._revisions.has(label)
+        ]:
+            raise ValueError(f"{self.name} already has the later corrections of {later[0]}")
+        hit = self.read_with_batch().join(rows, list(key), "left_semi").select("load_batch")
+        if not (affected := [label for (label,) in hit.distinct().collect()]):
+            return
+        row = F.struct(*self._columns)
+        new = rows.select(*key, row.alias("new"))
+        editions = F.array(
+            F.struct(F.coalesce("new", row).alias("row"), F.col("load_batch").alias("part")),
+            F.when(F.isnotnull("new"), F.struct(row.alias("row"), F.lit(_HISTORY).alias("part"))),
+        )
+        both = self.read_with_batch(*affected).join(new, list(key), "left")
+        revision = both.select(F.inline(F.array_compact(editions))).select(
+            "row.*", F.when(F.col("part") == _HISTORY, batch).alias("replaced_by"), "part"
+        )
+        self._revisions.append(revision, batch, partition_by="part")
+        self._register_revised()
 
     def read(self, *batches: str) -> DataFrame:
         """Read the accepted rows of the named batches, or of all.
 
         This goes to the files, not through the catalog, which wouldn't tell Spark their size.
         """
-        return self._read("accepted", batches).select(*self._columns)
+        revised = self._revised_editions()
+        folders = (
+            revised.get(label, first) for label, first in self._first_editions(batches).items()
+        )
+        return self._stored.read_folders(folders).select(*self._columns)
+
+    def read_with_batch(self, *batches: str) -> DataFrame:
+        """Read like `read`, with the label of each row's batch as `load_batch`."""
+        labels = batches or self.batches()
+        return union_all(
+            self.read(label).withColumn("load_batch", F.lit(label)) for label in labels
+        )
 
     def rejects(self, *batches: str) -> DataFrame:
-        """Read the rejected rows: `table_name`, `reason` and the JSON `record`."""
-        table_name = F.lit(self.name).alias("table_name")
-        return self._read("rejected", batches).select(table_name, "reason", "record")
+        """Read the rejected rows: `delivery`, `table_name`, `reason` and the JSON `record`."""
+        rows = self._stored.read_partition(self._writes(batches), "outcome", "rejected")
+        return rows.select("delivery", F.lit(self.name).alias("table_name"), "reason", "record")
 
-    def _read(self, outcome: str, batches: Sequence[str]) -> DataFrame:
-        if batches:
-            writes = [write for batch in batches for write in self._stored.labelled(batch)]
-        else:
-            writes = self._stored.current()
-        return self._stored.read_partition(writes, "outcome", outcome)
+    def rejected_rows(self, batch: str, **further: str) -> DataFrame:
+        """Read a batch's rejects as they were offered, with their `reason`.
 
-    def _register(self, *writes: Write) -> None:
+        They have the table's columns, decimals at any width, and `further` ones by name and type.
+        """
+        wide = {c: "decimal(38,10)" for c, kind in self._columns.items() if "decimal" in kind}
+        offered = F.from_json("record", schema_of(further | self._columns | wide))
+        return self.rejects(batch).select(F.inline(F.array(offered)), "reason")
+
+    def outcomes(self, batch: str) -> DataFrame:
+        """Read the `reason`, null if accepted, and `supersedes` of each row of a batch."""
+        rows = self._stored.read_partition(self._writes([batch]), "outcome", "accepted", "rejected")
+        return rows.select("reason", "supersedes")
+
+    def history(self) -> DataFrame:
+        """Read the replaced versions of rows, with the batch that each was `replaced_by`."""
+        return self._revisions.read_partition(self._revisions.current(), "part", _HISTORY)
+
+    def _writes(self, batches: Sequence[str]) -> list[Write]:
+        if not batches:
+            return self._stored.current()
+        return [write for batch in batches for write in self._stored.labelled(batch)]
+
+    def _first_editions(self, batches: Sequence[str] = ()) -> dict[str, str]:
+        return {write.label: f"{write.path}/outcome=accepted" for write in self._writes(batches)}
+
+    def _revised_editions(self) -> dict[str, str]:
+        return {
+            label: f"{write.path}/part={label}"
+            for write in self._revisions.current()
+            for label in self._revisions.partition_values([write], "part") - {_HISTORY}
+        }
+
+    def _register(self, folders: Mapping[str, str]) -> None:
         partitions = " ".join(
-            f"PARTITION (load_batch = {_quoted(write.label)}) "
-            f"LOCATION {_quoted(write.path + '/outcome=accepted')}"
-            for write in writes
+            f"PARTITION (load_batch = {_quoted(label)}) LOCATION {_quoted(folder)}"
+            for label, folder in folders.items()
         )
-        self._spark.sql(f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS {partitions}")
+        if partitions:
+            self._spark.sql(f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS {partitions}")
+
+    def _register_revised(self) -> None:
+        for label, folder in self._revised_editions().items():
+            self._spark.sql(
+                f"ALTER TABLE {self._catalog_name} PARTITION (load_batch = {_quoted(label)}) "
+                f"SET LOCATION {_quoted(folder)}"
+            )
 
 
 def _quoted(text: str) -> str:
     """Write text as an SQL literal, for the clauses of DDL that take no parameters."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _value_type(declared: str) -> str:
-    """Give the type of a column's values: a length limit belongs to the table, not to the text."""
-    return "string" if declared.startswith("varchar") else declared

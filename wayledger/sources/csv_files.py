@@ -1,8 +1,9 @@
 """Reading the suppliers' CSV files.
 
 The files are UTF-8 with a header line, commas, quotes doubled inside quoted fields, and NA for a
-missing value. Fields may hold line breaks, so a file can't be split between tasks: deliver a large
-source as many files.
+missing value. A file of numbers and dates, such as that of the stays, is split among as many tasks
+as its size asks for. Text may hold line breaks, and a file with text is read by one task: deliver a
+large source of that kind as many files.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wayledger.functions.text import MISSING, digits_to_int, has_no_value
 from wayledger.functions.times import parse_instant
 from wayledger.sources.feeds import FEEDS, MissingColumnsError
+from wayledger.sources.file_order import number_records, place_in_files
 from wayledger.sources.tables import StoredTable
 
 # The headers of the columns that a supplier calls by another name.
@@ -30,10 +32,10 @@ SUPPLIER_HEADERS = {
     },
 }
 
+_LINE_NUMBER = "line_no"
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     # With a detected line end, CR LF inside a quoted field would be turned into LF.
     "lineSep": "\n",
     # Compare the header of every file with the first one's, and stop at a broken row.
@@ -52,12 +54,15 @@ def read_csv(
 
     `headers` gives a column's header where that isn't its name. Other columns are skipped. The
     field NA is null, quoted or not. An empty field is empty text in a text column and null in any
-    other. A field that isn't of its declared type stops the job.
+    other. A field that isn't of its declared type stops the job. Files without a declared `line_no`
+    get it from their order: by name, then position, not counting headers or breaks inside a field.
     """
     first_line = spark.read.text(path, lineSep="\n").first()
     header_line = first_line.value if first_line else ""
     found = next(csv.reader([header_line]), [])
     needed = {name: (headers or {}).get(name, name) for name in columns}
+    if needs_numbers := _LINE_NUMBER in needed and needed[_LINE_NUMBER] not in found:
+        del needed[_LINE_NUMBER]
     if missing := [header for header in needed.values() if header not in found]:
         raise MissingColumnsError(f"the header of {path} lacks: {', '.join(missing)}")
 
@@ -70,10 +75,17 @@ def read_csv(
 
     # Fields are read as text, since Spark's own conversion can't tell NA from an empty field.
     as_text = StructType([StructField(header, StringType()) for header in as_parsed])
-    rows = spark.read.options(**_DIALECT).schema(as_text).csv(path)
-    return rows.toDF(*(f"_{index}" for index in range(len(found)))).select(
-        *(_typed(fields[found.index(needed[name])], name, kind) for name, kind in columns.items())
+    has_text = bool(set(found) - {needed[name] for name in needed if columns[name] != "string"})
+    rows = spark.read.options(**_DIALECT, multiLine=has_text).schema(as_text).csv(path)
+    place = place_in_files() if needs_numbers else []
+    placed = rows.select("*", *place)
+    further = placed.columns[len(found) :]
+    typed = placed.toDF(*(f"_{index}" for index in range(len(found))), *further).select(
+        *(
+            _typed(fields[found.index(needed[name])], name, columns[name]) for name in needed
+        ), *further
     )
+    return number_records(typed, _LINE_NUMBER).select(*columns) if needs_numbers else typed
 
 
 def _typed(field: Column, name: str, data_type: str) -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayledger.sources.files import FileSystem
+from wayledger.sources.fingerprints import Fingerprint, fingerprints
 from wayledger.threads import Once
 
 # What a job reads: a folder with `<source>.parquet` for each source, or DataFrames by source name.
@@ -146,11 +149,39 @@ def schema_of(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
+def value_type(declared: str) -> str:
+    """Give the type of a column's values: a length limit belongs to the table, not to the text."""
+    return "string" if declared.startswith("varchar") else declared
+
+
 def id_column(feed: str) -> str:
     """Name the column that identifies a row of the source."""
     return next(iter(FEEDS[feed]))
 
 
+def read_declared(
+    spark: SparkSession, data: SourceData, name: str, columns: Mapping[str, str]
+) -> DataFrame:
+    """Read a table with exactly the declared columns and types, and fail if it lacks one.
+
+    Spark would read such a column as all nulls. A folder's first and last file are checked.
+    """
+    if isinstance(data, Mapping):
+        rows, found = data[name], set(data[name].columns)
+    else:
+        rows, found = spark.read.schema(schema_of(columns)).parquet(
+            f"{data}/{name}.parquet"
+        ), set(columns)
+        files, storage = sorted(rows.inputFiles()), FileSystem(spark, data)
+        for file in {*files[:1], *files[-1:]}:
+            found &= storage.parquet_columns(file) | set(re.findall(r"/(\w+)=", file))
+    if missing := [column for column in columns if column not in found]:
+        raise MissingColumnsError(f"the source {name} lacks: {', '.join(missing)}")
+    if rows.dtypes == list(columns.items()):
+        return rows
+    return rows.select(*(F.col(column).cast(kind) for column, kind in columns.items()))
+
+
 class Sources:
     """The raw sources by name, each with exactly its declared columns and types.
 
@@ -162,26 +193,18 @@ class Sources:
         self.spark = spark
         self._data = data
         self._tables: Once[DataFrame] = Once()
+        self._fingerprints: dict[str, Fingerprint] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._tables.get(name, lambda: self._read(name))
-
-    def verify(self, name: str) -> None:
-        """Fail if a source lacks a declared column. In files, that would be read as all nulls."""
-        found = self._open(name, self.spark.read).columns
-        if missing := [column for column in FEEDS[name] if column not in found]:
-            raise MissingColumnsError(f"the source {name} lacks: {', '.join(missing)}")
-
-    def _read(self, name: str) -> DataFrame:
-        rows = self._open(name, self.spark.read.schema(schema_of(FEEDS[name])))
-        if rows.dtypes == list(FEEDS[name].items()):
-            return rows
-        return rows.select(*(F.col(column).cast(kind) for column, kind in FEEDS[name].items()))
-
-    def _open(self, name: str, reader: DataFrameReader) -> DataFrame:
-        if isinstance(self._data, Mapping):
-            return self._data[name]
-        return reader.parquet(f"{self._data}/{name}.parquet")
+        return self._tables.get(
+            name, lambda: read_declared(self.spark, self._data, name, FEEDS[name])
+        )
+
+    def fingerprints(self, names: Collection[str]) -> dict[str, Fingerprint]:
+        """Give the fingerprints of some sources. Those not yet known are taken in one pass."""
+        if unknown := sorted(set(names) - set(self._fingerprints)):
+            self._fingerprints |= fingerprints({name: self[name] for name in unknown})
+        return {name: self._fingerprints[name] for name in names}
 
 
 def read_stream(

@@ -8,12 +8,13 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """A read-only view of the file system that holds `location`, through Spark's Hadoop client."""
+    """The file system that holds `location`, through Spark's Hadoop client. It removes nothing."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._files = self._path(location).getFileSystem(self._settings)
 
     def qualified(self, path: str) -> str:
         """Give a path in full, with its scheme."""
@@ -23,6 +24,18 @@ class FileSystem:
         """Tell whether there is a file or folder at a path."""
         return self._files.exists(self._path(path))
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder with its parents, unless it exists."""
+        self._files.mkdirs(self._path(path))
+
+    def parquet_columns(self, uri: str) -> set[str]:
+        """Name the columns of one Parquet file, from its footer and without starting a job."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._settings, self._path(self._jvm.java.net.URI(uri)))
+        return {
+            field.getName() for field in footer.getFileMetaData().getSchema().getFields().toArray()
+        }
+
     def size(self, folder: str) -> int:
         """Give the bytes of all files below a folder."""
         return self._files.getContentSummary(self._path(folder)).getLength()

@@ -9,7 +9,7 @@ a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,9 +77,12 @@ class StoredTable:
         writes = self.current() if writes is None else writes
         return self._scan([write.path for write in writes])
 
-    def read_partition(self, writes: Sequence[Write], column: str, value: str) -> DataFrame:
-        """Read the rows with one value of the partition column from partitioned writes."""
-        folders = (f"{write.path}/{column}={value}" for write in writes)
+    def read_partition(self, writes: Sequence[Write], column: str, *values: str) -> DataFrame:
+        """Read the rows with some values of the partition column from partitioned writes."""
+        return self.read_folders(f"{w.path}/{column}={value}" for w in writes for value in values)
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """Read partitions by their folders. One that had no rows has none."""
         return self._scan([folder for folder in folders if self._files.exists(folder)])
 
     def partition_values(self, writes: Sequence[Write], column: str) -> set[str]:
