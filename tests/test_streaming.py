@@ -134,15 +134,27 @@ def test_stays_get_their_latest_payment_in_time(spark, inbox, deliver, target, f
     assert amounts() == [(1, None), (2, -30), (3, 2), (4, None), (5, None), (6, 80)]
 
 
-def test_rows_that_can_no_longer_match_are_not_carried_along(spark, inbox, deliver, target):
-    deliver(
-        hotel_reservations=[stay(1), stay(2, days=100)],
-        all_reserve=[payment(1, 0), payment(2, 100)],
-    )
+@pytest.mark.parametrize("batches", [1, 2])
+def test_a_payment_delivered_after_later_ones_still_matches(spark, inbox, deliver, target, batches):
+    deliver(hotel_reservations=[stay(1)], all_reserve=[payment(2, 4), payment(3, 400)])
+    if batches == 2:
+        streams.follow_payments(spark, inbox, target)
+    deliver(hotel_reservations=[stay(2, days=34)], all_reserve=[payment(1, 1)])
+    matched = streams.follow_payments(spark, inbox, target)
+    assert ordered(matched.select("id", "amount")) == [(1, 1), (2, 4)]
+
+
+def test_a_small_batch_rewrites_no_payment_and_matches_only_its_bookings(
+    spark, inbox, deliver, target
+):
+    bookings = range(1, 50)
+    deliver(hotel_reservations=map(stay, bookings), all_reserve=[payment(n, 0) for n in bookings])
     streams.follow_payments(spark, inbox, target)
-    stored = spark.read.parquet(f"{target}/matches/00000001-batch_0")
-    assert ordered(stored.select("reservation_id", "role")) == [
-        (1, "settled"),
-        (2, "open"),
-        (2, "payment"),
-    ]
+    deliver(all_reserve=[payment(7, 1)])
+    with crash_while_writing("arrivals"):
+        streams.follow_payments(spark, inbox, target)
+    assert streams.follow_payments(spark, inbox, target).count() == 49
+    for write in ("arrivals/00000003-batch_1", "matches/00000002-batch_1"):
+        assert ordered(
+            spark.read.parquet(f"{target}/{write}")["reservation_id", "amount"]
+        ) == [(7, 1)]

@@ -1,50 +1,50 @@
 """Matching arriving stays with arriving payments.
 
 A stream-to-stream join would pair every stay of a booking with every payment of it, in one task,
-and would hold back the stays at the end of the stream. Here each micro-batch runs an as-of join
-over the rows that can still match, and writes three things at once: the stays that are settled, the
-stays that are still open with their match so far, and the payments that are still needed.
+would hold back the stays at the end of the stream, and would drop late rows. Here each row is
+stored once, by the period in which it was received. A micro-batch reads only the periods within
+reach of its own rows, takes from them the rows of its own bookings, and matches these by an as-of
+join. A match only ever gives way to a later payment, so the order of arrival doesn't matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayledger.functions.times import day_number
 from wayledger.operators.as_of import as_of_instant
+from wayledger.operators.joins import salted_lookup
 from wayledger.operators.reshape import union_all
-from wayledger.sources.tables import StoredTable, Write
+from wayledger.sources.tables import MergedTable, StoredTable, Write
 from wayledger.streaming.runner import run_stream
 
-_SCHEMA = """
-    id bigint, reservation_id bigint, received_at timestamp_ntz, paid_at timestamp_ntz,
-    amount decimal(14,2)
-"""
+# A row with an `id` is a stay, and any other a payment.
+_ARRIVALS = "id bigint, reservation_id bigint, received_at timestamp_ntz, amount decimal(14,2)"
+_MATCHES = "id bigint, reservation_id bigint, paid_at timestamp_ntz, amount decimal(14,2)"
+_PERIOD = timedelta(days=64)
 
 
 @dataclass(frozen=True)
 class PaymentTerms:
-    """A payment counts for a stay if it arrives from `before` the stay's report to `after` it.
-
-    Each stream comes in the order of `received_at`, give or take `disorder`. A row that is later
-    than that is still taken in, but only meets the rows that are still held.
-    """
+    """A payment counts for a stay if it arrives from `before` the stay's report to `after` it."""
 
     before: timedelta = timedelta(days=30)
     after: timedelta = timedelta(days=2)
-    disorder: timedelta = timedelta(days=1)
 
 
-def matched_stays(spark: SparkSession, target: str) -> DataFrame:
-    """Read every stay so far with its latest payment in time; `paid_at` is null if it has none."""
-    table = _table(spark, target)
-    writes = table.current()
-    stays = union_all([_part(table, writes, "settled"), _part(table, writes[-1:], "open")])
-    return stays.drop("received_at")
+def matched_stays(spark: SparkSession, target: str) -> MergedTable:
+    """Open the table of all stays with their latest payment in time, or a null `paid_at`."""
+
+    def latest(matches: DataFrame) -> DataFrame:
+        return matches.groupBy("id", "reservation_id").agg(
+            F.max("paid_at").alias("paid_at"), F.max_by("amount", "paid_at").alias("amount")
+        )
+
+    return MergedTable(spark, f"{target}/matches", _MATCHES, latest)
 
 
 def match_payments(
@@ -54,69 +54,46 @@ def match_payments(
     every: str | None = None,
     terms: PaymentTerms = PaymentTerms(),
 ) -> DataFrame:
-    """Match the stream of stays with the stream of payments, and return `matched_stays`."""
-    table = _table(stays.sparkSession, target)
-    arrivals = union_all(
+    """Match the stream of stays with the stream of payments, and return the `matched_stays`."""
+    arrivals = StoredTable(stays.sparkSession, f"{target}/arrivals", _ARRIVALS)
+    matches = matched_stays(stays.sparkSession, target)
+    period = F.floor(day_number(F.col("received_at").cast("date")) / _PERIOD.days)
+    both = union_all(
         [
             stays.select("id", "reservation_id", "received_at"),
-            payments.select("reservation_id", F.col("received_at").alias("paid_at"), "amount"),
+            payments.select("reservation_id", "received_at", "amount"),
         ]
     )
 
     def store(batch: DataFrame, label: str) -> None:
-        if not table.has(label):
-            held = (_part(table, table.latest(), role) for role in ("open", "payment"))
-            table.append(_advance(union_all([batch, *held]), terms), label, partition_by="role")
-
-    run_stream(arrivals, target, store, every)
-    return matched_stays(stays.sparkSession, target)
-
-
-def _table(spark: SparkSession, target: str) -> StoredTable:
-    return StoredTable(spark, f"{target}/matches", _SCHEMA)
-
-
-def _part(table: StoredTable, writes: Sequence[Write], role: str) -> DataFrame:
-    return table.read_partition(writes, "role", role)
-
-
-def _advance(rows: DataFrame, terms: PaymentTerms) -> DataFrame:
-    """Match all stays and payments at hand, and give the rows worth keeping their `role`."""
-    is_stay = F.isnotnull("id")
-    stays = rows.where(is_stay).select("id", "reservation_id", "received_at")
-    payments = rows.where(~is_stay).select("reservation_id", "paid_at", "amount")
-    opens, closes = F.col("received_at") - terms.before, F.col("received_at") + terms.after
-
-    latest = as_of_instant(
-        stays.withColumn("time", closes),
-        payments.withColumnRenamed("paid_at", "time"),
-        ["reservation_id"],
-        "time",
-        "payment",
+        if not matches.has(label):
+            (write,) = arrivals.labelled(label) or [arrivals.append(batch, label, "period")]
+            matches.merge(_match(_concerned(arrivals, write, terms), terms), label)
+
+    run_stream(both.withColumn("period", period), target, store, every)
+    return matches.read()
+
+
+def _concerned(arrivals: StoredTable, write: Write, terms: PaymentTerms) -> DataFrame:
+    """Give the rows of a batch, and the earlier rows of the other kind that they could match."""
+    periods = arrivals.partition_values([write], "period")
+    reach = -(-max(terms.before, terms.after) // _PERIOD)
+    nearby = {str(int(own) + step) for own in periods for step in range(-reach, reach + 1)}
+    earlier = [other for other in arrivals.current() if other.number < write.number]
+    side = F.isnull("id").alias("is_payment")
+
+    new = arrivals.read_partition([write], "period", *periods)
+    old = arrivals.read_partition(earlier, "period", *nearby).select("*", side)
+    wanted = new.select("reservation_id", (~side).alias("is_payment")).distinct()
+    partners = salted_lookup(old, wanted, wanted.columns, spread_by=["id", "received_at"])
+    return union_all([new, partners.drop("is_payment")])
+
+
+def _match(rows: DataFrame, terms: PaymentTerms) -> DataFrame:
+    received_at, is_stay = F.col("received_at"), F.isnotnull("id")
+    stays = rows.where(is_stay).drop("amount").withColumn("time", received_at + terms.after)
+    payments = rows.where(~is_stay).select("reservation_id", received_at.alias("time"), "amount")
+    in_time = F.when(F.col("payment.time") >= received_at - terms.before, F.col("payment"))
+    return as_of_instant(stays, payments, ["reservation_id"], "time", "payment").select(
+        "id", "reservation_id", in_time["time"].alias("paid_at"), in_time["amount"].alias("amount")
     )
-    in_time = F.when(F.col("payment.time") >= opens, F.col("payment"))
-
-    stays_reach, payments_reach = (mark - terms.disorder for mark in _newest(rows))
-    settled = closes < payments_reach
-    last_stay = F.col("paid_at") + terms.before
-    spent = (last_stay < stays_reach) & (last_stay + terms.after < payments_reach)
-    return union_all(
-        [
-            latest.select(
-                *stays.columns,
-                in_time["time"].alias("paid_at"),
-                in_time["amount"].alias("amount"),
-                F.when(settled, "settled").otherwise("open").alias("role"),
-            ),
-            payments.where(~spent.eqNullSafe(True)).withColumn("role", F.lit("payment")),
-        ]
-    )
-
-
-def _newest(rows: DataFrame) -> list[Column]:
-    """Give the times of the newest stay and payment. A null, for none, lets no row be released.
-
-    They are fetched as text, since a Python datetime would come back in the session's time zone.
-    """
-    marks = rows.agg(F.max("received_at").cast("string"), F.max("paid_at").cast("string")).first()
-    return [F.lit(mark).cast("timestamp_ntz") for mark in marks]
