@@ -39,28 +39,29 @@ VISITS = """
 """
 ALL_HOTELS_SCORED = """
     WITH visit AS (
-        SELECT guest_id, hotel_key, count(*) AS stays, max(stay_date) AS last_stay
+        SELECT guest_id, hotel_key, circle, count(*) AS stays
         FROM hotel_reservations JOIN rooms USING (room_id)
-        WHERE guest_id IS NOT NULL AND hotel_key IS NOT NULL AND year(stay_date) < 2022
+        JOIN '{model}/hotels/*.parquet' USING (hotel_key)
+        JOIN (FROM '{model}/rankings/*.parquet' WHERE circle > 0) USING (hotel)
+        WHERE guest_id IS NOT NULL AND year(stay_date) < 2022
         GROUP BY ALL
     ),
-    member AS (
-        SELECT guest_id, 'of ' || hotel_key AS audience FROM visit
-        WINDOW liking AS (PARTITION BY guest_id ORDER BY stays DESC, last_stay DESC, hotel_key)
-        QUALIFY row_number() OVER liking <= 3
-        UNION SELECT guest_id, 'everyone' FROM visit
+    hotel AS (
+        SELECT hotel_key, circle, count(*) / (sum(count(*)) OVER () + 20) AS of_all,
+               count(*) / (sum(count(*)) OVER (PARTITION BY circle) + 20) AS of_circle
+        FROM visit GROUP BY hotel_key, circle
     ),
     scored AS (
-        SELECT audience, hotel_key,
-               count(*) / (max(count(*)) OVER (PARTITION BY audience) + 20)
-                   - (audience = 'everyone')::INTEGER AS score
-        FROM member JOIN visit USING (guest_id)
-        GROUP BY audience, hotel_key
+        SELECT guest_id, hotel.hotel_key,
+               coalesce(of_circle * sum(stays) FILTER (visit.circle = hotel.circle), of_all - 1)
+                   AS score
+        FROM visit, hotel
+        GROUP BY guest_id, hotel.hotel_key, of_circle, of_all
+        HAVING bool_and(visit.hotel_key <> hotel.hotel_key)
     )
-    SELECT guest_id, row_number() OVER (PARTITION BY guest_id ORDER BY max(score) DESC, hotel_key)
-           AS place, hotel_key, max(score)
-    FROM member JOIN scored USING (audience) ANTI JOIN visit USING (guest_id, hotel_key)
-    GROUP BY guest_id, hotel_key
+    SELECT guest_id, row_number() OVER (PARTITION BY guest_id ORDER BY score DESC, hotel_key)
+           AS place, hotel_key, score
+    FROM scored
     QUALIFY place <= 5
 """
 
@@ -203,9 +204,32 @@ def test_every_guest_gets_five_unvisited_hotels_or_all_that_remain(spark, reques
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
 
 
-def test_recommendations_equal_those_from_scoring_every_hotel_for_every_guest(spark, sample):
-    expected = query(sample, ALL_HOTELS_SCORED).fetchall()
-    assert_same_rows(hotel_recommendations(spark, sample), expected)
+def test_recommendations_equal_those_from_scoring_every_hotel_for_every_guest(
+    spark, sample, target, as_if_large
+):
+    recommended = hotel_recommendations(spark, sample, target)
+    expected = query(sample, ALL_HOTELS_SCORED.format(model=f"{target}/model"))
+    assert_same_rows(recommended, expected.fetchall())
+
+
+def test_a_guests_fourth_hotel_brings_in_a_candidate(run):
+    habits = {1: "aaaabbbcccd", 2: "ddddee", 3: "eeedd", **dict.fromkeys(range(4, 9), "p")}
+    stays = [
+        {"guest_id": guest, "room_id": ord(hotel), "stay_date": "2020-01-01"}
+        for guest, hotels in habits.items()
+        for hotel in hotels
+    ]
+    rooms = [{"room_id": ord(hotel), "hotel_key": hotel} for hotel in "abcdep"]
+    lists = run(hotel_recommendations, hotel_reservations=stays, rooms=rooms)
+    assert [row[:3] for row in lists[:2]] == [(1, 1, "e"), (1, 2, "p")]
+
+
+def test_a_flight_of_any_length_is_priced_by_its_duration(run):
+    hours = [2.0, 60.0, 900.0, 60.0, 200.0, 900.0]
+    tickets = [{"flight_id": at, "prices": str(50 * h)} for at, h in enumerate(hours, start=1)]
+    legs = [{"duration": length} for length in hours]
+    fares = [row[-1] for row in run(ticket_price_model, flight_feed=legs, ticket_prices=tickets)]
+    assert fares[0] < fares[1] < fares[4] < fares[2]
 
 
 def test_recommendations_beat_the_most_visited_hotels(spark, sample, target):

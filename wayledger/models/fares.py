@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.functions.measures import clamped
-from wayledger.models.training import fit_and_store, held_out, model_folder, report_quality
+from wayledger.models.training import (
+    UNTIL_CONVERGED,
+    fit_and_store,
+    held_out,
+    model_folder,
+    report_quality,
+)
 from wayledger.operators.joins import lookup
 from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import materialize, scratch_folder
@@ -16,8 +24,6 @@ from wayledger.sources.scratch import materialize, scratch_folder
 _FLIGHT_INPUTS = ("airline", "departure", "destination_city", "flight_date", "duration")
 # Categories are hashed, so unseen ones need no special care and the model's size is fixed.
 _CATEGORY_SLOTS = 2**15
-# A stated duration beyond this many hours counts as unknown.
-_LONGEST_FLIGHT = 48
 # The range of a price column, which estimates are kept within.
 _LOWEST_FARE, _HIGHEST_FARE = 0.01, 99_999_999.99
 
@@ -45,7 +51,7 @@ def ticket_price_model(
         .agg(F.avg(F.log("prices")).alias("label"), F.count("*").alias("tickets"))
     )
     regression = LinearRegression(
-        weightCol="tickets", regParam=0.005, solver="l-bfgs", maxIter=30, tol=1e-4
+        weightCol="tickets", regParam=0.005, solver="l-bfgs", maxIter=UNTIL_CONVERGED, tol=1e-4
     )
     model = fit_and_store(regression, examples, target)
     predictions = _predict(model, tickets).select("ticket_id", "held_out", "prices", "predicted")
@@ -68,7 +74,7 @@ def price_tickets(tickets: DataFrame, target: str) -> DataFrame:
 
 def _traits() -> dict[str, Column]:
     duration = F.col("duration")
-    hours = F.when((duration > 0) & (duration <= _LONGEST_FLIGHT), duration)
+    hours = F.when((duration > 0) & (duration < math.inf), duration)
     given = {name: F.col(name) for name in ("classes", "airline", "departure", "destination_city")}
     return given | {
         "route": F.concat_ws(" > ", "departure", "destination_city"),

@@ -1,13 +1,13 @@
 """Hotels to suggest to each guest.
 
-A guest belongs to the audience of each of their favourite hotels, and to the audience of everyone.
-A hotel's score in an audience is the share of its members who visited the hotel; for a guest, it is
-the best score in any of their audiences, with that of everyone counting last.
-
-Every visit is thus learned from and every hotel has a score for every guest, yet neither all pairs
-of hotels nor all pairs of guest and hotel are formed. A guest who has seen k hotels finds their
-best five among the first k + 5 of their audiences' rankings, so the exact answer takes work in
-proportion to the visits.
+Guests keep to *circles* of hotels. Every visit ties its hotel to the one that the guest stayed in
+most; each hotel joins the hotel to which it is tied closest, and the groups that result are the
+circles. A hotel's score for a guest is the guest's stays in its circle times the hotel's share of
+that circle's visits. Hotels of other circles follow by their share of all visits.
+
+Every visit thus shapes the circles and its guest's scores, yet neither all pairs of hotels nor all
+pairs of guest and hotel are formed. A guest who has seen k hotels of a circle finds its best five
+among the first k + 5 of its ranking, so the exact answer takes work in proportion to the visits.
 """
 
 from __future__ import annotations
@@ -19,19 +19,18 @@ from pyspark.sql import functions as F
 
 from wayledger.mart.bookings import guest_stays
 from wayledger.models.training import model_folder, report_quality
-from wayledger.operators.joins import lookup
+from wayledger.operators.graph import connected_components
+from wayledger.operators.joins import salted_lookup
 from wayledger.operators.ranking import number_in_groups, number_rows, top_per_group
-from wayledger.operators.reshape import union_all
+from wayledger.operators.reshape import as_rows, union_all
 from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import materialize, scratch_folder
 
-# Hotels go by a number from 1, which is much cheaper to shuffle than their key. An audience has the
-# number of its hotel.
+# Hotels go by a number from 1, which is much cheaper to shuffle than their key. A circle has the
+# number of one of its hotels.
 _PAIR = ["guest_id", "hotel"]
-_EVERYONE = 0
-# A guest's favourites are the hotels they stayed in most. Chance visits would blur the audiences.
-_FAVOURITES = 3
-# Added to the size of an audience, so that a share of very few members counts for less.
+_ALL_HOTELS = 0
+# Added to the visits of a circle, so that a share of very few counts for less.
 _SHRINKAGE = 20
 # Rankings are looked up in pages, which spreads the long lookup of an agency over many tasks.
 _PAGE = 8
@@ -55,15 +54,16 @@ def hotel_recommendations(
     hotels = _stored(number_rows(keys, ["hotel_key"], "hotel"), target, "hotels")
     pairs = materialize(_guest_hotel_pairs(sources, hotels, year))
     visits = pairs.where(F.col("stays") > 0)
-    guests = materialize(_guests(visits))
-    rankings = _stored(_rankings(guests, visits), target, "rankings")
-    recommended = materialize(_best_unvisited(guests, visits, rankings, places))
+    rankings = _stored(_rankings(visits), target, "rankings")
+    interests = materialize(_interests(visits, rankings))
+    recommended = materialize(_best_unvisited(interests, visits, rankings, places))
 
+    guests = interests.where(F.col("circle") == _ALL_HOTELS)
     tried = pairs.where(F.col("stays") == 0).join(guests, "guest_id", "left_semi")
-    tested = guests.join(tried, "guest_id", "left_semi").withColumn("audiences", F.lit([_EVERYONE]))
-    popular = _best_unvisited(tested, visits, rankings, places)
+    popular = _best_unvisited(guests.join(tried, "guest_id", "left_semi"), visits, rankings, places)
     report_quality(_hit_rates(tried, recommended, popular), target)
-    return lookup(recommended, hotels, "hotel").select("guest_id", "place", "hotel_key", "score")
+    named = salted_lookup(recommended, hotels, "hotel", spread_by="guest_id")
+    return named.select("guest_id", "place", "hotel_key", "score")
 
 
 def _stored(rows: DataFrame, target: str, name: str) -> DataFrame:
@@ -75,55 +75,84 @@ def _stored(rows: DataFrame, target: str, name: str) -> DataFrame:
 
 def _guest_hotel_pairs(sources: Sources, hotels: DataFrame, year: int) -> DataFrame:
     """Count each guest's `stays` per hotel before `year`; 0 marks a hotel first tried during it."""
-    rooms = materialize(lookup(sources["rooms"], hotels, "hotel_key").select("room_id", "hotel"))
+    rooms = salted_lookup(sources["rooms"], hotels, "hotel_key", spread_by="room_id")
     stays = guest_stays(sources).where(F.col("stay_date") <= date(year, 12, 31))
     earlier = F.when(F.col("stay_date") < date(year, 1, 1), F.col("stay_date"))
     return (
-        lookup(stays, rooms, "room_id")
+        salted_lookup(stays, materialize(rooms.select("room_id", "hotel")), "room_id", "id")
         .groupBy(*_PAIR)
         .agg(F.count(earlier).alias("stays"), F.max(earlier).alias("last_stay"))
     )
 
 
-def _guests(visits: DataFrame) -> DataFrame:
-    """Give each guest's `audiences` and the number of hotels that they have `seen`."""
-    order = [F.desc("stays"), F.desc("last_stay"), F.asc("hotel")]
-    favourites = (
-        top_per_group(visits, ["guest_id"], order, _FAVOURITES)
-        .groupBy("guest_id")
-        .agg(F.concat(F.collect_list("hotel"), F.lit([_EVERYONE])).alias("audiences"))
+def _closest_hotels(visits: DataFrame) -> DataFrame:
+    """Pair each hotel with the one to which its visits tie it closest."""
+    guests = visits.groupBy("guest_id").agg(
+        F.max_by("hotel", F.struct("stays", "last_stay", "hotel")).alias("favourite"),
+        F.count("*").alias("seen"),
     )
-    return favourites.join(visits.groupBy("guest_id").agg(F.count("*").alias("seen")), "guest_id")
-
-
-def _rankings(guests: DataFrame, visits: DataFrame) -> DataFrame:
-    """Give each hotel's `score` and `rank` in each `audience` that visited it."""
-    counts = (
-        lookup(visits, guests, "guest_id")
-        .select(F.explode("audiences").alias("audience"), "hotel")
-        .groupBy("audience", "hotel")
-        .agg(F.count("*").alias("visitors"))
+    hotel, favourite = F.col("hotel"), F.col("favourite")
+    both_ways = [{"hotel": hotel, "other": favourite}, {"hotel": favourite, "other": hotel}]
+    ties = (
+        salted_lookup(visits, guests, "guest_id", spread_by="hotel")
+        .where(hotel != favourite)
+        # An agency that books everywhere says less about each hotel than a regular guest does.
+        .select(
+            as_rows(both_ways), (F.col("stays") / F.sqrt("seen")).cast("decimal(18,6)").alias("tie")
+        )
+        .groupBy("hotel", "other")
+        .agg(F.sum("tie").alias("tie"))
     )
-    # All members of a hotel's audience have visited that hotel, so its count is their number.
+    # Without a discount for its visitors, every hotel would be closest to the most popular one.
+    visitors = visits.groupBy(hotel.alias("other")).count()
+    closeness = F.struct(F.col("tie") / F.cbrt("count"), "other")
+    discounted = salted_lookup(ties, visitors, "other", spread_by="hotel")
+    return discounted.groupBy("hotel").agg(F.max_by("other", closeness))
+
+
+def _rankings(visits: DataFrame) -> DataFrame:
+    """Give each hotel's `share` and `rank` in its `circle`, and among all hotels."""
+    circles = connected_components(_closest_hotels(visits)).toDF("hotel", "circle")
+    both = F.array(F.coalesce("circle", "hotel"), F.lit(_ALL_HOTELS))
+    counts = visits.groupBy("hotel").count().join(circles, "hotel", "left")
+    members = materialize(counts.withColumn("circle", F.explode(both)))
     ranked = number_in_groups(
-        counts, ["audience"], [F.desc("visitors"), "hotel"], "rank", members=F.max("visitors")
+        members, ["circle"], [F.desc("count"), "hotel"], "rank", visits=F.sum("count")
+    )
+    share = F.col("count") / (F.col("visits") + _SHRINKAGE)
+    return ranked.select("circle", "rank", "hotel", share.alias("share"))
+
+
+def _interests(visits: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Give each guest's `stays` in a circle, and the number of its hotels that they have `seen`."""
+    circles = rankings.groupBy("hotel").agg(F.collect_list("circle").alias("circles"))
+    return (
+        salted_lookup(visits, circles, "hotel", spread_by="guest_id")
+        .withColumn("circle", F.explode("circles"))
+        .groupBy("guest_id", "circle")
+        .agg(F.sum("stays").alias("stays"), F.count("*").alias("seen"))
     )
-    share = F.col("visitors") / (F.col("members") + _SHRINKAGE)
-    score = F.when(F.col("audience") == _EVERYONE, share - 1).otherwise(share)
-    return ranked.select("audience", "rank", "hotel", score.alias("score"))
 
 
 def _best_unvisited(
-    guests: DataFrame, visits: DataFrame, rankings: DataFrame, places: int
+    interests: DataFrame, visits: DataFrame, rankings: DataFrame, places: int
 ) -> DataFrame:
-    last_rank = F.col("seen") + places
-    wanted = guests.select("guest_id", "seen", F.explode("audiences").alias("audience")).withColumn(
+    last_rank, share = F.col("seen") + places, F.col("share")
+    wanted = interests.withColumn(
         "page", F.explode(F.sequence(F.lit(0), F.floor(last_rank / _PAGE)))
     )
-    pages = rankings.withColumn("page", F.floor(F.col("rank") / _PAGE))
-    candidates = wanted.join(pages, ["audience", "page"]).where(F.col("rank") <= last_rank)
+    pages = rankings.groupBy("circle", F.floor(F.col("rank") / _PAGE).alias("page")).agg(
+        F.collect_list(F.struct("rank", "hotel", "share")).alias("entries")
+    )
+    score = F.when(F.col("circle") == _ALL_HOTELS, share - 1).otherwise(share * F.col("stays"))
+    candidates = (
+        salted_lookup(wanted, pages, ["circle", "page"], spread_by="guest_id")
+        .select("*", F.inline("entries"))
+        .where(F.col("rank") <= last_rank)
+        .select(*_PAIR, score.alias("score"))
+    )
     unvisited = (
-        union_all([candidates.select(*_PAIR, "score"), visits.select(*_PAIR, "stays")])
+        union_all([candidates, visits.select(*_PAIR, "stays")])
         .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"), F.max("stays").alias("stays"))
         .where(F.isnull("stays"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.times import as_date
 from wayledger.mart.bookings import guest_stays, stay_profiles
-from wayledger.models.training import fit_and_store, model_folder, report_quality
+from wayledger.models.training import UNTIL_CONVERGED, fit_and_store, model_folder, report_quality
 from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import materialize, scratch_folder
 
@@ -39,7 +39,7 @@ def rfm_segments(
     profiles = materialize(profiles.select("guest_id", *_MEASURES))
     stages = [
         StandardScaler(inputCol="measures", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment"),
+        KMeans(k=segments, seed=seed, maxIter=UNTIL_CONVERGED, tol=0.005, predictionCol="segment"),
     ]
     # Spark's k-means fails unless there are two different points.
     (varied,) = profiles.agg(F.min(_measures()) != F.max(_measures())).first()

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 _log = logging.getLogger(__name__)
 _ONE_HELD_OUT_IN = 5
+# As a limit of iterations, this leaves it to the tolerance to end a fit.
+UNTIL_CONVERGED = 2**31 - 1
 
 
 def held_out(key: str) -> Column:
