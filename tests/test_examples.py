@@ -8,20 +8,9 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import ordered, source_rows
 from wayledger.analytics import estimates, flights, guests, hotels, revenue
 from wayledger.extracts.labels import room_labels
 from wayledger.quality import business_rules, deliveries, profiles
-from wayledger.sources.feeds import FEEDS
-
-
-@pytest.fixture
-def run(spark):
-    def on_rows(job, *parameters, **rows) -> list[tuple]:
-        data = {feed: source_rows(spark, feed, rows.get(feed, [])) for feed in FEEDS}
-        return ordered(job(spark, data, *parameters))
-
-    return on_rows
 
 
 def may(day: int) -> date:
@@ -76,8 +65,8 @@ def test_a_night_flight_is_in_the_air_across_midnight(run):
 def test_a_price_is_divided_over_two_months_without_losing_a_cent(run):
     stays, rooms = [stay(31, 3, prices="100")], [{"hotel_key": "h"}] * 2
     months = run(hotels.hotel_monthly_rates, hotel_reservations=stays, rooms=rooms)
-    assert [row[2:4] for row in months] == [(1, Decimal("33.33")), (2, Decimal("66.67"))]
-    assert months[1][4:] == pytest.approx((66.67 / 2, 66.67 / 60))
+    assert [row[2:5] for row in months] == [(1, 0, Decimal("33.33")), (2, 0, Decimal("66.67"))]
+    assert months[1][5:] == pytest.approx((66.67 / 2, 66.67 / 60))
 
 
 def test_a_night_that_is_held_twice_is_occupied_once(run):

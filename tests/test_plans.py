@@ -3,15 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, settings
+from wayledger.analytics.flights import route_fares
+from wayledger.analytics.hotels import top_hotels_per_city
+from wayledger.mart.views import SourceViews
 from wayledger.operators.dedup import first_per_key
 from wayledger.operators.id_sets import flag_members, id_set
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import lookup, salted_lookup
 from wayledger.operators.ranking import number_in_groups, top_per_group
 from wayledger.reports import on_sources
+from wayledger.reports.hotels import stays_in_city
 from wayledger.reports.loyalty import revenue_and_points
+from wayledger.reports.sql_functions import register_sql_functions
+from wayledger.sources.feeds import Sources
 
 ROWS = 90_000
 
@@ -30,6 +37,23 @@ def skewed(spark, as_if_large):
         yield spark.range(ROWS, numPartitions=16).withColumn("key", key)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Note the optimized plan of each table that is written."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(optimized(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
+def optimized(rows) -> str:
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def largest_task_share(rows) -> float:
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
     assert len(tasks) == ROWS
@@ -37,8 +61,9 @@ def largest_task_share(rows) -> float:
 
 
 @pytest.mark.parametrize("how, match_nulls", [("inner", False), ("left", False), ("left", True)])
-def test_a_lookup_splits_a_hot_key_even_against_a_grouped_table(skewed, how, match_nulls):
-    found = lookup(skewed, skewed.groupBy("key").count(), "key", how, match_nulls=match_nulls)
+def test_a_salted_lookup_splits_a_hot_key_against_a_grouped_table(skewed, how, match_nulls):
+    sizes = skewed.groupBy("key").count()
+    found = salted_lookup(skewed, sizes, "key", "id", how, match_nulls=match_nulls)
     assert largest_task_share(found) < 0.1
 
 
@@ -61,10 +86,40 @@ def test_sql_function_arguments_reach_the_file_scan(spark, sample):
     assert "EqualTo(stay_date,2021-05-10)" in plan and "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize(
+    "report", [on_sources.hotel_reservations_by_city, on_sources.cheapest_hotel_reservation]
+)
+def test_the_city_picks_its_hotels_before_they_meet_their_rooms(spark, sample, report):
+    plan = optimized(report(spark, sample, city="Perry"))
+    assert re.search(r"Filter .*city#\d+ = Perry.*\n.* Aggregate \[hotel_key", plan)
+
+
+def test_registering_the_sql_functions_writes_nothing(spark, sample, written):
+    register_sql_functions(SourceViews(spark, sample))
+    assert not written
+
+
+def test_a_filter_on_a_lookups_key_reaches_both_scans(spark, sample):
+    sources = Sources(spark, sample)
+    found = lookup(sources["hotel_reservations"], sources["rooms"], "room_id").where("room_id = 5")
+    assert optimized(found).count(" = 5)") == 2
+
+
+@pytest.mark.parametrize("job, fact", [(top_hotels_per_city, "id"), (route_fares, "ticket_id")])
+def test_the_facts_are_scanned_once(spark, sample, written, job, fact):
+    last = optimized(job(spark, sample))
+    assert "".join([*written, last]).count(f"Relation [{fact}#") == 1
+
+
+def test_retention_shuffles_the_guests_once(spark, sample):
+    plan = final_plan(on_sources.cohort_retention(spark, sample))
+    assert plan.count("Exchange hashpartitioning(guest_id") == 1 and plan.count("Exchange ") == 3
+
+
 def test_a_citys_rooms_thin_out_the_stays_before_they_are_shuffled(spark, sample, as_if_large):
     any_size = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
     with settings(spark, any_size):
-        assert "might_contain" in final_plan(on_sources.hotel_reservations_by_city(spark, sample))
+        assert "might_contain" in final_plan(stays_in_city(SourceViews(spark, sample), "Perry"))
 
 
 @pytest.mark.parametrize("report", [on_sources.hotel_rating_revenue, on_sources.car_model_rating])

@@ -16,7 +16,7 @@ from wayledger.mart.bookings import (
     stay_profiles,
 )
 from wayledger.operators.graph import connected_components
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import salted_lookup
 from wayledger.operators.quantiles import with_bands
 from wayledger.operators.reshape import as_rows
 from wayledger.operators.spans import merge_spans
@@ -102,7 +102,7 @@ def guest_identity_clusters(spark: SparkSession, data: SourceData) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.min("node").alias("lowest"), F.count("*").alias("accounts")
     )
-    linked = lookup(members, clusters, "component").withColumnRenamed("node", "guest_id")
+    linked = salted_lookup(members.toDF("guest_id", "component"), clusters, "component", "guest_id")
     return guests.join(linked, "guest_id", "left").select(
         "guest_id",
         F.coalesce("lowest", "guest_id").alias("cluster_id"),
@@ -127,4 +127,5 @@ def _account_links(guests: DataFrame) -> DataFrame:
         .agg(F.min("guest_id").alias("lowest"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
-    return lookup(contacts, shared, ["kind", "contact"]).select("guest_id", "lowest")
+    linked = salted_lookup(contacts, shared, ["kind", "contact"], spread_by="guest_id")
+    return linked.select("guest_id", "lowest")

@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.functions.measures import MONEY_TOTAL, or_zero, percent, ratio
-from wayledger.functions.times import parse_instant
-from wayledger.mart.bookings import guest_stays, room_stays
+from wayledger.functions.times import days_later, parse_instant
+from wayledger.mart.bookings import STAY_IDENTITY, guest_stays, room_stays
 from wayledger.mart.entities import hotel_lines
 from wayledger.mart.views import SourceViews
 from wayledger.operators.as_of import as_of_day
+from wayledger.operators.dedup import last_per_key
 from wayledger.operators.joins import lookup
 from wayledger.operators.ranking import top_per_group
 from wayledger.operators.spans import month_masks
-from wayledger.reports.hotels import located_stays, revenue_per_hotel
+from wayledger.reports.hotels import located_rooms, located_stays, revenue_per_hotel
 from wayledger.sources.feeds import SourceData, Sources
+from wayledger.sources.scratch import materialize
 
 
 def cheapest_stay_by_city_and_date(spark: SparkSession, data: SourceData) -> DataFrame:
@@ -23,14 +25,20 @@ def cheapest_stay_by_city_and_date(spark: SparkSession, data: SourceData) -> Dat
 
     Stays without a price come last, and of equal prices the lowest id wins.
     """
-    offer = F.struct(F.col("id").alias("stay_id"), "hotel_name", "nights", "prices", "room_type")
-    cheapest = F.min_by(offer, F.struct(F.isnull("prices"), "prices", "id"))
-    return (
-        located_stays(SourceViews(spark, data))
-        .where(F.isnotnull("city") & F.isnotnull("date"))
+    tables = SourceViews(spark, data)
+    rooms = materialize(located_rooms(tables).where(F.isnotnull("city")))
+    offer = F.struct(
+        F.isnull("prices"), "prices", F.col("id").alias("stay_id"), "nights", "room_id"
+    )
+    winners = (
+        located_stays(tables, rooms.select("room_id", "city"))
+        .where(F.isnotnull("date"))
         .groupBy(F.col("date").alias("stay_date"), "city")
-        .agg(cheapest.alias("cheapest"), F.count("*").alias("candidates"))
-        .select("city", "stay_date", "cheapest.*", "candidates")
+        .agg(F.min(offer).alias("cheapest"), F.count("*").alias("candidates"))
+        .select("stay_date", "cheapest.*", "candidates")
+    )
+    return lookup(winners, rooms, "room_id").select(
+        "city", "stay_date", "stay_id", "hotel_name", "nights", "prices", "room_type", "candidates"
     )
 
 
@@ -40,7 +48,7 @@ def top_hotels_per_city(spark: SparkSession, data: SourceData, places: int = 3)
     Cities of one name in different provinces are kept apart. Ties go to the lower hotel key.
     """
     tables, town = SourceViews(spark, data), ["province", "city"]
-    hotels = (
+    hotels = materialize(
         tables["hotels"]
         .where(F.isnotnull("city"))
         .join(revenue_per_hotel(tables), "hotel_id", "left")
@@ -74,30 +82,50 @@ def hotel_monthly_occupancy(spark: SparkSession, data: SourceData) -> DataFrame:
 def hotel_monthly_rates(spark: SparkSession, data: SourceData) -> DataFrame:
     """Give each hotel's average daily rate and revenue per available room, month by month.
 
-    Only stays with a positive price count. One that runs into another month has its price divided
-    by its nights in each, in whole cents that add up to the price.
+    A stay that was sent again counts once, in its version with the highest id, if that has a
+    positive price and any positive number of nights. The price is divided over the months by their
+    nights, in whole cents that add up to it. A stay that would outlast the calendar ends with its
+    first month.
+
+    A room is sold once a night. What further stays hold of it is shown as `overbooked_nights`, and
+    while their revenue counts for the daily rate, they add nothing per available room.
     """
 
     def cents_for(nights: Column) -> Column:
-        return F.call_function("div", F.col("cents") * nights, F.col("nights"))
+        cents = (F.col("prices") * 100).cast("decimal(10,0)")
+        return F.call_function("div", cents * nights, F.col("nights"))
 
-    sources = Sources(spark, data)
-    sold = F.bit_count("day_mask")
-    earlier = F.greatest(F.datediff("month", "stay_date"), F.lit(0))
-    stays = room_stays(sources).withColumn("cents", (F.col("prices") * 100).cast("bigint"))
-    pieces = month_masks(stays.where(F.col("prices") > 0), "stay_date", "nights")
-    earned = pieces.groupBy("room_id", "month").agg(
-        F.sum(sold).alias("sold"),
-        F.sum(cents_for(earlier + sold) - cents_for(earlier)).alias("cents"),
+    sources, first = Sources(spark, data), F.col("stay_date")
+    current = last_per_key(
+        sources["hotel_reservations"].dropna(subset=["room_id", "stay_date"]), STAY_IDENTITY, "id"
+    )
+    is_endless = F.isnull(days_later(first, F.col("nights")))
+    nights = F.when(is_endless, F.datediff(F.last_day(first), first) + 1).otherwise(F.col("nights"))
+    stays = current.where(
+        (F.col("prices") > 0) & (F.col("nights") > 0)
+    ).withColumn("nights", nights)
+
+    booked, earlier = F.bit_count("day_mask"), F.greatest(F.datediff("month", first), F.lit(0))
+    earned = (
+        month_masks(stays, "stay_date", "nights")
+        .groupBy("room_id", "month")
+        .agg(
+            F.sum(booked).alias("booked"),
+            F.bit_count(F.bit_or("day_mask")).alias("sold"),
+            F.sum(cents_for(earlier + booked) - cents_for(earlier)).alias("cents"),
+        )
     )
     revenue = (F.sum("cents").cast(MONEY_TOTAL) / 100).cast(MONEY_TOTAL)
-    return _per_hotel_and_month(earned, sources, nights_sold=F.sum("sold"), revenue=revenue).select(
+    totals = {"booked": F.sum("booked"), "nights_sold": F.sum("sold"), "revenue": revenue}
+    daily_rate = ratio(F.col("revenue"), F.col("booked"))
+    return _per_hotel_and_month(earned, sources, **totals).select(
         "hotel_key",
         "month",
         "nights_sold",
+        (F.col("booked") - F.col("nights_sold")).alias("overbooked_nights"),
         "revenue",
-        ratio(F.col("revenue"), F.col("nights_sold")).alias("average_daily_rate"),
-        ratio(F.col("revenue"), F.col("on_offer")).alias("revenue_per_available_room"),
+        daily_rate.alias("average_daily_rate"),
+        (daily_rate * F.col("nights_sold") / F.col("on_offer")).alias("revenue_per_available_room"),
     )
 
 

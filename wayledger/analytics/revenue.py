@@ -14,8 +14,9 @@ from wayledger.mart.views import SourceViews
 from wayledger.operators.dedup import last_per_key
 from wayledger.operators.reshape import union_all
 from wayledger.operators.spans import calendar
-from wayledger.reports.hotels import located_stays
+from wayledger.reports.hotels import located_rooms, located_stays
 from wayledger.sources.feeds import SourceData, Sources
+from wayledger.sources.scratch import materialize
 
 
 def guest_total_spend(spark: SparkSession, data: SourceData) -> DataFrame:
@@ -85,20 +86,23 @@ def hotel_revenue_rollup(spark: SparkSession, data: SourceData) -> DataFrame:
 
     `level` tells a subtotal from a hotel's own null province or city.
     """
-    place = ["stay_year", "province", "city"]
+    tables, place = SourceViews(spark, data), ["stay_year", "province", "city"]
     level = (
         F.when(F.grouping("province") == 1, "all")
         .when(F.grouping("city") == 1, "province")
         .otherwise("city")
     )
     return (
-        located_stays(SourceViews(spark, data))
+        located_stays(tables, materialize(located_rooms(tables)))
         .where(F.isnotnull("date"))
         .withColumn("stay_year", F.year("date"))
+        # Each row is copied for the three levels, so a guest's stays in a city are summed first.
+        .groupBy(*place, "guest_id")
+        .agg(F.count("*").alias("stays"), F.sum("prices").alias("prices"))
         .groupingSets([place, place[:2], place[:1]], *place)
         .agg(
             level.alias("level"),
-            F.count("*").alias("stays"),
+            F.sum("stays").alias("stays"),
             F.count_distinct("guest_id").alias("guests"),
             money_total("prices").alias("revenue"),
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.measures import money_total
 from wayledger.functions.times import SECONDS_PER_DAY, second_of_day
-from wayledger.mart.bookings import MAX_DAYS, room_stays
+from wayledger.mart.bookings import room_stays
 from wayledger.operators.reshape import union_all
 from wayledger.operators.spans import shared_days
 from wayledger.sources.feeds import SourceData, Sources
@@ -54,7 +54,8 @@ def payment_reconciliation(spark: SparkSession, data: SourceData) -> DataFrame:
 def double_booked_stays(spark: SparkSession, data: SourceData) -> DataFrame:
     """Find the stays whose room another booking holds too, and count the nights they share.
 
-    A stay that begins on another's day of departure doesn't clash with it.
+    A stay that begins on another's day of departure doesn't clash with it. Only stays of 1 to 365
+    nights count.
     """
     span = ("room_id", "reservation_id", "stay_date", "nights")
     stays = room_stays(Sources(spark, data)).select("id", *span).dropna()
@@ -64,12 +65,12 @@ def double_booked_stays(spark: SparkSession, data: SourceData) -> DataFrame:
 def double_booked_cars(spark: SparkSession, data: SourceData) -> DataFrame:
     """Find the rentals whose car another booking holds too, and count the days they share.
 
-    A car can go out again on its day of return.
+    Rentals of any length count, and a car can go out again on its day of return.
     """
     span = ("car_id", "reservation_id", "rent_date", "duration")
     rentals = Sources(spark, data)["rent_reservations"].select("id", *span).dropna()
-    plausible = rentals.where(F.col("duration").between(1, MAX_DAYS))
-    return shared_days(plausible, *span, "shared_days").drop("reservation_id", "duration")
+    lasting = rentals.where(F.col("duration") >= 1)
+    return shared_days(lasting, *span, "shared_days").drop("reservation_id", "duration")
 
 
 def flight_time_mismatches(

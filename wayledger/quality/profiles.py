@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wayledger.functions.text import ascii_lower_case, has_no_value, matches, names_where
 from wayledger.mart.entities import HOTEL_DETAILS, hotel_lines, listing_gaps
 from wayledger.operators.dedup import first_per_key
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import lookup, salted_lookup
 from wayledger.operators.ranking import number_in_groups
 from wayledger.operators.reshape import as_rows, union_all
 from wayledger.sources.feeds import SourceData, Sources
@@ -128,7 +128,8 @@ def hotel_detail_conflicts(spark: SparkSession, data: SourceData) -> DataFrame:
         {name: ~F.col(name).eqNullSafe(F.col("first")[name]) for name in HOTEL_DETAILS}
     )
     facts = ["first_line_no", "row_count", "differs_in"]
-    conflicts = lookup(versions, disputed, "hotel_key").withColumn("differs_in", differs_in)
+    conflicts = salted_lookup(versions, disputed, "hotel_key", spread_by="first_line_no")
+    conflicts = conflicts.withColumn("differs_in", differs_in)
     numbered = number_in_groups(
         conflicts.select("hotel_key", *facts), ["hotel_key"], ["first_line_no"], "version_no"
     )

@@ -44,17 +44,22 @@ def with_cohort_size(cells: DataFrame) -> DataFrame:
 
 
 def cohort_cells(activities: DataFrame) -> DataFrame:
-    """Count the `active_guests` per cohort and month from rows with a `guest_id` and a `date`."""
-    guest_months = (
-        activities.where(F.isnotnull("guest_id"))
-        .select("guest_id", month_start("date").alias("activity_month"))
-        .distinct()
-    )
+    """Count the `active_guests` per cohort and month from rows with a `guest_id` and a `date`.
+
+    A guest is shuffled once, as a set of months. The calendar bounds that set, and also the number
+    of cells, which are brought into one partition for the steps that follow.
+    """
+    # In a struct, the null month of an undated activity is a member of the set like any other.
+    month = F.struct(month_start("date").alias("activity_month"))
     return (
-        with_cohort(guest_months)
+        activities.where(F.isnotnull("guest_id"))
+        .groupBy("guest_id")
+        .agg(month_start(F.min("date")).alias("cohort_month"), F.collect_set(month).alias("months"))
         .where(F.isnotnull("cohort_month"))
+        .select("cohort_month", F.inline("months"))
         .groupBy("cohort_month", "activity_month")
         .agg(F.count("*").alias("active_guests"))
+        .repartition(1)
     )
 
 

@@ -10,28 +10,46 @@ from pyspark.sql import functions as F
 from wayledger.functions.measures import MONEY_TOTAL, exact_mean, or_zero
 from wayledger.functions.times import as_date
 from wayledger.mart.views import TravelTables
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import lookup, salted_lookup
 from wayledger.sources.scratch import materialize
 
+# Two reports over `located_stays`, stated in SQL so that the table functions share their text.
+STAYS_IN_CITY = """
+    SELECT s.hotel_name, s.date, s.nights, s.prices AS price, s.room_type
+    FROM {stays} s
+    WHERE s.city = {city}
+"""
+CHEAPEST_STAY = """
+    SELECT s.id AS reservation_id, s.hotel_name, s.city, s.date AS reservation_date,
+           s.nights, s.prices, s.room_type
+    FROM {stays} s
+    WHERE s.date = {day} AND s.city = {city}
+    ORDER BY s.prices NULLS LAST, s.id
+    LIMIT 1
+"""
+
+
+def located_rooms(tables: TravelTables) -> DataFrame:
+    """Give the rooms of known hotels: `room_id`, `hotel_name`, `city`, `province`, `room_type`."""
+    hotels = tables["hotels"].selectExpr(
+        "hotel_id", "name AS hotel_name", "city", "state AS province"
+    )
+    rooms = salted_lookup(tables["rooms"], hotels, "hotel_id", spread_by="room_id")
+    return rooms.select("room_id", "hotel_name", "city", "province", "room_type")
+
 
-def located_stays(tables: TravelTables, city: str | None = None) -> DataFrame:
-    """Give the stays in known hotels, or in those of one `city`, with what is known of the place.
+def located_stays(tables: TravelTables, rooms: DataFrame) -> DataFrame:
+    """Give the stays in some of the `located_rooms`, with what is known of the place.
 
-    That is `hotel_name`, `city`, `province` and `room_type`. The rooms meet their hotels first and
-    are stored, so Spark knows their size: if they fit a broadcast, the stays are never shuffled.
+    If the rooms are stored, Spark knows their size beforehand: it then broadcasts them if they fit,
+    or else thins out the stays with a Bloom filter, rather than shuffle all stays.
     """
-    hotels = tables["hotels"].withColumnsRenamed({"name": "hotel_name", "state": "province"})
-    if city is not None:
-        hotels = hotels.where(F.col("city") == city)
-    rooms = lookup(tables["rooms"], hotels, "hotel_id")
-    places = materialize(rooms.select("room_id", "hotel_name", "city", "province", "room_type"))
-    return lookup(tables["hotel_reservations"], places, "room_id")
+    return lookup(tables["hotel_reservations"], rooms, "room_id")
 
 
 def stays_in_city(tables: TravelTables, city: str) -> DataFrame:
     """List all stays in the hotels of exactly this city."""
-    price = F.col("prices").alias("price")
-    return located_stays(tables, city).select("hotel_name", "date", "nights", price, "room_type")
+    return _for_city(STAYS_IN_CITY, tables, city)
 
 
 def cheapest_stay(tables: TravelTables, day: date | str, city: str) -> DataFrame:
@@ -39,14 +57,12 @@ def cheapest_stay(tables: TravelTables, day: date | str, city: str) -> DataFrame
 
     The report's `reservation_id` is the stay's own id, not that of its booking.
     """
-    return (
-        located_stays(tables, city)
-        .where(F.col("date") == as_date(day))
-        .select("id", "hotel_name", "city", "date", "nights", "prices", "room_type")
-        .orderBy(F.asc_nulls_last("prices"), "id")
-        .limit(1)
-        .withColumnsRenamed({"id": "reservation_id", "date": "reservation_date"})
-    )
+    return _for_city(CHEAPEST_STAY, tables, city, day=as_date(day))
+
+
+def _for_city(report: str, tables: TravelTables, city: str, **values: object) -> DataFrame:
+    rooms = materialize(located_rooms(tables).where(F.col("city") == city))
+    return rooms.sparkSession.sql(report, stays=located_stays(tables, rooms), city=city, **values)
 
 
 def rating_and_revenue(tables: TravelTables) -> DataFrame:

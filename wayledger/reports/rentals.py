@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.measures import or_zero, price_per_unit, ratio
 from wayledger.mart.views import TravelTables
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import salted_lookup
 from wayledger.operators.reshape import union_all
 
 
@@ -15,9 +15,9 @@ def price_per_day(tables: TravelTables) -> DataFrame:
     """Show each rental's price per day with its company and that company's city."""
     cars = tables["cars"].select("car_id", "car_company_id")
     companies = tables["car_rental_companies"].select("car_company_id", "name", "city")
-    rentals = lookup(tables["rent_reservations"], cars, "car_id")
+    rentals = salted_lookup(tables["rent_reservations"], cars, "car_id", spread_by="id")
     return (
-        lookup(rentals, companies, "car_company_id", "left")
+        salted_lookup(rentals, companies, "car_company_id", spread_by="id", how="left")
         # The id lets the sort spread one company's busy day over several tasks.
         .orderBy(*map(F.asc_nulls_last, ("city", "name", "date", "id")))
         .select(

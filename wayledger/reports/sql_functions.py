@@ -4,7 +4,8 @@
     SELECT * FROM cheapest_hotel_reservation('2021-5-10', 'Paola')
     SELECT * FROM guest_revenue_and_loyalty()
 
-Spark expands a call into the report's plan, so the arguments are pushed down to the file scans.
+Registering them computes nothing. Spark expands a call into the report's plan, so the day reaches
+the scan of the stays, and the city picks its hotels before these meet their rooms.
 The functions are temporary: they belong to the session and to the tables registered last.
 """
 
@@ -13,26 +14,7 @@ from __future__ import annotations
 from wayledger.mart.views import TravelTables
 from wayledger.reports import hotels, loyalty
 
-_STAYS_IN_CITY = """
-    CREATE OR REPLACE TEMPORARY FUNCTION hotel_reservations_by_city(city STRING) RETURNS TABLE
-    RETURN SELECT s.hotel_name, s.date, s.nights, s.prices AS price, s.room_type
-    FROM wayledger_stays s
-    WHERE s.city = hotel_reservations_by_city.city
-"""
-_CHEAPEST_STAY = """
-    CREATE OR REPLACE TEMPORARY FUNCTION cheapest_hotel_reservation(day DATE, city STRING)
-    RETURNS TABLE
-    RETURN SELECT s.id AS reservation_id, s.hotel_name, s.city, s.date AS reservation_date,
-                  s.nights, s.prices, s.room_type
-    FROM wayledger_stays s
-    WHERE s.date = day AND s.city = cheapest_hotel_reservation.city
-    ORDER BY s.prices NULLS LAST, s.id
-    LIMIT 1
-"""
-_REVENUE_AND_POINTS = """
-    CREATE OR REPLACE TEMPORARY FUNCTION guest_revenue_and_loyalty() RETURNS TABLE
-    RETURN SELECT * FROM wayledger_guest_revenue
-"""
+_FUNCTION = "CREATE OR REPLACE TEMPORARY FUNCTION {}({}) RETURNS TABLE RETURN {}"
 
 
 def register_sql_functions(tables: TravelTables) -> None:
@@ -43,14 +25,19 @@ def register_sql_functions(tables: TravelTables) -> None:
 
 def register_stay_reports(tables: TravelTables) -> None:
     """Define `hotel_reservations_by_city(city)` and `cheapest_hotel_reservation(day, city)`."""
-    stays = hotels.located_stays(tables)
+    stays = hotels.located_stays(tables, hotels.located_rooms(tables))
     stays.createOrReplaceTempView("wayledger_stays")
-    stays.sparkSession.sql(_STAYS_IN_CITY)
-    stays.sparkSession.sql(_CHEAPEST_STAY)
+    for name, parameters, report in (
+        ("hotel_reservations_by_city", "city STRING", hotels.STAYS_IN_CITY),
+        ("cheapest_hotel_reservation", "day DATE, city STRING", hotels.CHEAPEST_STAY),
+    ):
+        body = report.format(stays="wayledger_stays", day=f"{name}.day", city=f"{name}.city")
+        stays.sparkSession.sql(_FUNCTION.format(name, parameters, body))
 
 
 def register_revenue_and_points(tables: TravelTables) -> None:
     """Define `guest_revenue_and_loyalty()`."""
     report = loyalty.revenue_and_points(tables)
     report.createOrReplaceTempView("wayledger_guest_revenue")
-    report.sparkSession.sql(_REVENUE_AND_POINTS)
+    body = "SELECT * FROM wayledger_guest_revenue"
+    report.sparkSession.sql(_FUNCTION.format("guest_revenue_and_loyalty", "", body))
