@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10g",
     # A load writes accepted and rejected rows side by side; with both files open, no task sorts.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A load runs hundreds of small stages, and should compile the code of each only once.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Noting the Python line behind every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state grows with the data, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
