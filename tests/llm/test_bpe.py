@@ -61,7 +61,8 @@ def test_odd_texts_and_very_long_pre_tokens(ranks):
 def test_characters_of_all_scripts_split_as_in_tiktoken(spark, ranks):
     points = [*range(0xD800), *range(0xE000, 0x34000)]
     texts = [f"{chr(point)}'s" for point in points]
-    assert_encodes_like_tiktoken(ranks, texts, production_vocabulary(spark))
+    vocabulary = production_vocabulary(spark, Path(os.environ["TOKENIZER_DIR"]).absolute().as_uri())
+    assert_encodes_like_tiktoken(ranks, texts, vocabulary)
 
 
 @pytest.mark.parametrize("seed", range(20))

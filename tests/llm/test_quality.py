@@ -27,6 +27,7 @@ def test_features_by_hand():
     named = dict(zip(FEATURES, features))
     assert named["share_of_digits"] == 2 / 18
     assert named["share_of_commonest_word"] == 4 / 6
+    assert named["share_of_doubled_words"] == 3 / 6
     assert named["share_of_repeated_trigrams"] == 1 / 6
     assert not empty.any()
 

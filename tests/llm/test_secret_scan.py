@@ -20,7 +20,7 @@ from wayledger.llm.secret_scan import (
 FINDING = "value string, before string, after string, path string, is_secret boolean"
 
 
-def reviewed(spark, count, seed):
+def labelled_findings(spark, count, seed):
     """Make up findings that only their value, or their neighbours, or their path, gives away."""
     generator, rows = random.Random(seed), []
     for _ in range(count):
@@ -61,8 +61,8 @@ def test_features_by_hand(spark):
 
 
 def test_held_out_findings_are_judged_right_and_without_python(spark):
-    forest = train_secret_filter(reviewed(spark, 100, seed=1))
-    scored = score_findings(reviewed(spark, 100, seed=2), forest)
+    forest = train_secret_filter(labelled_findings(spark, 100, seed=1))
+    scored = score_findings(labelled_findings(spark, 100, seed=2), forest)
     assert scored.where((F.col("score") >= 0.5) != F.col("is_secret")).count() <= 5
     plan = final_plan(score_findings(find_candidates(documents(spark, ["a=0123456789"])), forest))
     assert not re.search("Python|Pandas|Arrow", plan)
@@ -76,7 +76,7 @@ def test_the_scan_drops_false_alarms_and_copes_with_odd_rows(spark):
         *((at, t, None) for at, t in enumerate(ODD_TEXTS, 3)),
     ]
     found = scan_for_secrets(
-        with_clashing_columns(rows_of(spark, rows)), reviewed(spark, 50, seed=3)
+        with_clashing_columns(rows_of(spark, rows)), labelled_findings(spark, 50, seed=3)
     )
     assert ordered(found.drop("score")) == [(1, None, 8, 30, "9fA3...")]
 

@@ -12,6 +12,7 @@ import re
 from base64 import b64decode
 from collections.abc import Mapping
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -78,9 +79,15 @@ class Vocabulary:
 
 
 def read_vocabulary(spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
-    """Read a rank file, in which each line has a token in base64 and its rank."""
-    lines = spark.read.text(path).where(F.trim("value") != "").limit(MAX_TOKENS + 1).collect()
-    entries = (line.value.split() for line in lines)
+    """Read a rank file, in which each line has a token in base64 and its rank.
+
+    A plain path need only exist where the job is started; a URI is read through Spark.
+    """
+    if "://" in path:
+        lines = [row.value for row in spark.read.text(path).limit(MAX_TOKENS + 1).collect()]
+    else:
+        lines = Path(path).read_text(encoding="ascii").splitlines()
+    entries = (line.split() for line in lines if line.strip())
     ranks = {b64decode(token): int(rank) for token, rank in entries}
     return Vocabulary(ranks, pattern, as_symbols=letters_added_after(spark, UNICODE_VERSION))
 

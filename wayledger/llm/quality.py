@@ -22,7 +22,8 @@ from wayledger.llm.text_features import FEATURES, text_features
 # Each feature enters the sum as so many ramps between its quantiles, so its effect can bend.
 _RAMPS = 6
 _PENALTY = 1.0
-_PARTNERS = 8
+# A labelled document is compared with so many of the other kind.
+_PARTNERS = 4
 # Quantiles are read from a histogram of all strengths. Its bins widen with the distance from 0, so
 # there are a few ten thousand at most, whatever the size of the corpus.
 _BINS_PER_UNIT = 1024

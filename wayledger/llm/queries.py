@@ -8,7 +8,6 @@ as the corpus, the job reports digests of it, so that runs are easy to compare.
 from __future__ import annotations
 
 import os
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from wayledger.llm.neighbours import Search, nearest_neighbours
 from wayledger.llm.pii import find_personal_data
 from wayledger.llm.pii_candidates import CERTAIN_KINDS
 from wayledger.llm.quality import score_quality
+from wayledger.llm.secret_scan import scan_for_secrets
 from wayledger.llm.substring_dedup import remove_repeated_passages
 from wayledger.llm.url_filter import ALLOW, BLOCK, glob_rule, judge_urls, longest_first, site_rule
 
@@ -56,8 +56,7 @@ def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def production_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:
     """Read the rank file from a URI or a local folder, by default the one in TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    location = folder if "://" in folder else f"file://{Path(folder).absolute()}"
-    return read_vocabulary(spark, f"{location}/{RANK_FILE}")
+    return read_vocabulary(spark, f"{folder}/{RANK_FILE}")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,6 +147,12 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def leaked_secrets(spark: SparkSession, tables_dir: str, findings_dir: str) -> DataFrame:
+    """List the credentials in the documents, as judged by a forest trained on labelled findings."""
+    docs = read_table(spark, tables_dir, "documents")
+    return scan_for_secrets(docs, spark.read.parquet(findings_dir))
+
+
 def near_copies(
     spark: SparkSession, tables_dir: str, similarity: Similarity = Similarity()
 ) -> DataFrame:

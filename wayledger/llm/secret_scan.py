@@ -64,7 +64,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 def train_secret_filter(
     labelled: DataFrame, max_findings: int = 20_000, trees: int = 40, depth: int = 9, seed: int = 0
 ) -> RandomForestClassificationModel | None:
-    """Fit the forest to reviewed findings: `value`, `before`, `after`, `path` and `is_secret`.
+    """Fit the forest to labelled findings: `value`, `before`, `after`, `path` and `is_secret`.
 
     At most `max_findings` of them are used, chosen by hash. Those with a null label are ignored.
     Unless both labels occur there is nothing to learn, and the result is None.

@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from wayledger.llm.arrays import list_sums
+from wayledger.llm.arrays import list_sums, opens_run
 from wayledger.llm.batches import utf8_bytes
 from wayledger.llm.words import shingle_bags, split_words, word_names
 
@@ -29,6 +29,7 @@ FEATURES = (
     "share_of_short_words",
     "share_of_capitalised_words",
     "share_of_commonest_word",
+    "share_of_doubled_words",
     "share_of_repeated_words",
     "share_of_repeated_trigrams",
 )
@@ -44,6 +45,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     cell = np.repeat(np.arange(len(texts)) * len(_CLASSES), n_bytes) + byte_class
     per_class = np.bincount(cell, minlength=len(texts) * len(_CLASSES)).reshape(len(texts), -1)
     is_capitalised = byte_class[words.start] == list(_CLASSES).index("capitals")
+    is_doubled = np.append(~opens_run(names), False)
+    is_doubled[words.bounds] = False
 
     vocabulary, trigrams = (shingle_bags(names, words.bounds, width) for width in (1, 3))
     commonest = np.zeros(len(texts), np.int64)
@@ -54,6 +57,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
         list_sums(lengths <= 3, words.bounds),
         list_sums(is_capitalised, words.bounds),
         commonest,
+        list_sums(is_doubled, words.bounds),
         list_sums(vocabulary.counts - 1, vocabulary.bounds),
         list_sums(trigrams.counts - 1, trigrams.bounds),
     ]
