@@ -6,14 +6,13 @@ sources. They say what a job returns with no regard for scale, and the tests hol
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
-from importlib import resources
-from importlib.resources.abc import Traversable
+from pathlib import Path
 
 
-def _file(job: Callable) -> Traversable:
-    package = job.__module__.rpartition(".")[0]
-    return resources.files(package) / "sql" / f"{job.__name__}.sql"
+def _file(job: Callable) -> Path:
+    return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
 
 
 def has_sql(job: Callable) -> bool:
