@@ -90,6 +90,8 @@ def _compared(
     group has several spellings. Each batch first compares its own stretches and sends one delegate
     per group; the others stay with their document. So the commonest passage makes no hot key.
     """
+    # A task that runs again must form the same batches, or it would choose other delegates.
+    docs = docs.sortWithinPartitions("doc_id")
     settled = map_batches(docs, partial(_compare_batch, stretches_of, keys), _STRETCHES)
     home = F.when(~F.col("is_delegate"), F.col("doc_id"))
     in_order = Window.partitionBy(*keys, "home").orderBy("spelling", "doc_id", "start")
