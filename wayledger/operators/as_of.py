@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayledger.functions.times import minute_number
-from wayledger.operators.joins import flag_known, salted_lookup
+from wayledger.operators.joins import salted_lookup
 from wayledger.operators.reshape import union_all
 from wayledger.sources.scratch import materialize
 
@@ -43,9 +43,9 @@ def as_of_instant(
     heavy_keys = sizes.where(F.col("count") > _LIGHT_KEY_ROWS).select(*keys)
     if heavy_keys.isEmpty():
         return _by_key(rows, events, keys, time, name)
-    heavy_keys = materialize(heavy_keys)
-    sides = [flag_known(side, keys, heavy_keys, "_heavy") for side in (rows, events)]
-    light = (side.where(~F.col("_heavy")).drop("_heavy") for side in sides)
+    marked = materialize(heavy_keys.withColumn("_heavy", F.lit(True)))
+    sides = [salted_lookup(side, marked, keys, side.columns, "left") for side in (rows, events)]
+    light = (side.where(F.isnull("_heavy")).drop("_heavy") for side in sides)
     heavy = (side.where(F.col("_heavy")).drop("_heavy") for side in sides)
     return union_all([_by_key(*light, keys, time, name), _by_minute(*heavy, keys, time, name)])
 

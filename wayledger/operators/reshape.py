@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats; a column that a table lacks is null there."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+    stacked = reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), tables)
+    # Spark 4.1 may plan a union of equally partitioned tables as keeping that partitioning, and
+    # then run it as a plain concatenation. Groups are torn apart, so that rule is switched off.
+    stacked.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
+    return stacked
 
 
 def as_rows(records: Iterable[Mapping[str, Column | str | int]]) -> Column:

@@ -62,7 +62,9 @@ def cheapest_stay(tables: TravelTables, day: date | str, city: str) -> DataFrame
 
 def _for_city(report: str, tables: TravelTables, city: str, **values: object) -> DataFrame:
     rooms = materialize(located_rooms(tables).where(F.col("city") == city))
-    return rooms.sparkSession.sql(report, stays=located_stays(tables, rooms), city=city, **values)
+    query = report.format(stays="{stays}", city=":city", day=":day")
+    stays = located_stays(tables, rooms)
+    return rooms.sparkSession.sql(query, args={"city": city, **values}, stays=stays)
 
 
 def rating_and_revenue(tables: TravelTables) -> DataFrame:
