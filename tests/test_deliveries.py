@@ -4,10 +4,12 @@ Guest 2 first comes without a phone, which costs their flight and its ticket, an
 vehicle 800 come only later. All details are made up.
 """
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
+from tests.plain_mart import PlainMart, read_delivery
 from tests.support import (
     CAR,
     assert_same_rows,
@@ -120,18 +122,40 @@ def test_the_story_with_a_stop_in_every_step(spark, story, target):
     assert mart["rental_reviews"].first().reviews == "Average"
     still_failing = mart.table("rooms").rejects("replay-of-initial")
     assert rejections(still_failing, "room_id") == [(3, "hotel_key is not in the feed")]
-    assert apply_mart_corrections(spark, story, target).count() == 4
 
 
-def test_a_replay_leaves_nothing_that_offering_the_delivery_anew_would_add(spark, awkward, target):
-    recovered = replay_rejected_rows(spark, awkward, target).groupBy("table_name").count()
-    first = {name: len(rows) for name, rows in expected_tables(awkward).items()}
-    anew = {
-        row.table_name: row for row in append_delivery(spark, awkward, target, "anew").collect()
-    }
-    assert not any(row.appended for row in anew.values()) and recovered.count() >= 8
-    for name, count in recovered.collect():
-        assert anew[name].repeated >= first[name] + count
+def identity(table: str, key: tuple) -> tuple:
+    first, second, day = (*key, None, None)[:3]
+    return table, first, second, day and datetime.fromisoformat(str(day))
+
+
+def test_all_three_jobs_follow_the_rules_row_by_row(spark, awkward, target):
+    first, second, plain = read_delivery(awkward, False), read_delivery(awkward, True), PlainMart()
+    before = Counter(name for name, *_ in plain.offer(first))
+    outcomes, report, corrections = plain.offer(second), [], []
+    for name in TABLES:
+        found = [differs for table, *_, differs in outcomes if table == name]
+        rows = plain.tables[name].values()
+        id_sum = sum(row[column] or 0 for row in rows for column in row if column.endswith("_id"))
+        counts = found.count(None), found.count([]), sum(map(bool, found))
+        report.append((name, before[name], *counts, len(rows), id_sum))
+    for name, key, row, differs in outcomes:
+        old = plain.tables[name][key]
+        changes = [(row[c] or 0) - (old[c] or 0) for c in row if c in ("prices", "amount")]
+        if differs:
+            corrections.append((*identity(name, key), ",".join(differs), *(changes or [None])))
+    recovered = [
+        (*identity(name, key), row.get("prices"))
+        for name, key, row, differs in plain.offer(first)
+        if differs is None
+    ]
+
+    assert corrections and recovered
+    assert_same_rows(append_mart_delivery(spark, awkward, target), report)
+    assert_same_rows(replay_rejected_rows(spark, awkward, target), recovered)
+    assert_same_rows(apply_mart_corrections(spark, awkward, target), corrections)
+    again = append_delivery(spark, awkward, target, "initial")
+    assert ordered(again["table_name", "appended"]) == sorted(before.items())
 
 
 def test_corrections_cannot_undo_later_ones(spark, target):
