@@ -55,9 +55,7 @@ def test_features_by_hand(spark):
     features = finding.withColumns(secret_features()).first()
     assert (features.length, features.dictionary_coverage) == (10, 0.8)
     assert (features.letter_digit_transitions, features.case_transitions) == (0.2, 0.2)
-    assert (
-        features.follows_secret_word, features.is_assigned, features.path_of_examples
-    ) == (1, 1, 1)
+    assert features.follows_secret_word == features.is_assigned == features.path_of_examples == 1
 
 
 def test_held_out_findings_are_judged_right_and_without_python(spark):

@@ -27,9 +27,8 @@ def fit_logistic(
 
     def loss(weights: np.ndarray) -> float:
         log_odds = times(weights)
-        return (
-            np.logaddexp(0, log_odds) - targets * log_odds
-        ).sum() + penalty / 2 * weights @ weights
+        misfit = np.logaddexp(0, log_odds) - targets * log_odds
+        return misfit.sum() + penalty / 2 * weights @ weights
 
     def newton_step(weights: np.ndarray) -> np.ndarray:
         predicted = sigmoid(times(weights))

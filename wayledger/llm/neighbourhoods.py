@@ -161,7 +161,6 @@ def _shared_shingles(postings: pa.RecordBatch, common: _Common) -> Columns:
     # Counts within a tenth of each other are taken as equal, which leaves fewer kinds to report.
     commonness = np.rint(8 * np.log2(documents[shingle])).astype(np.int32)
     kinds = {"doc_id": doc_id[is_shared], "commonness": commonness, "witness": witness[shingle]}
-    counted = pa.table(kinds).group_by(
-        list(kinds), use_threads=False
-    ).aggregate([([], "count_all")])
+    grouped = pa.table(kinds).group_by(list(kinds), use_threads=False)
+    counted = grouped.aggregate([([], "count_all")])
     return {name: counted[name] for name in kinds} | {"shingles": counted["count_all"]}

@@ -119,9 +119,7 @@ def known_last_word(mention: Mention) -> int:
 
 def impersonal_word(mention: Mention) -> int:
     """Vote against a name that is one of a place, a body or a thing."""
-    is_personal = IMPERSONAL_WORDS.isdisjoint(
-        mention.words
-    ) and STREET_WORDS.isdisjoint(mention.words)
+    is_personal = all(words.isdisjoint(mention.words) for words in (IMPERSONAL_WORDS, STREET_WORDS))
     return -int(mention.kind == "name" and not is_personal)
 
 

@@ -38,9 +38,9 @@ SPAM_HOST_WORDS = ("adult", "bets", "casino", "pills", "poker", "porn", "spam",
 BINARY_SUFFIXES = ("apk", "dmg", "exe", "iso", "mp?", "zip")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<name>.parquet` from a folder."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def is_held_out() -> Column:
@@ -48,9 +48,9 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
-def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Read the labels that are not held out."""
-    return read_table(spark, tables_dir, "labels").where(~is_held_out())
+    return read_table(spark, folder, "labels").where(~is_held_out())
 
 
 def production_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:

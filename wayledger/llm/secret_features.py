@@ -40,6 +40,7 @@ def secret_features() -> dict[str, Column]:
     )
     length = F.greatest(F.length(value), F.lit(1))
     known_words = "|".join(sorted(DICTIONARY, key=len, reverse=True))
+    unknown = F.regexp_replace(F.lower(value), known_words, "")
     last_word = F.regexp_extract(before, r"([A-Za-z][A-Za-z0-9]*)[^A-Za-z0-9]*$", 1)
 
     def rate(pattern: str) -> Column:
@@ -55,9 +56,7 @@ def secret_features() -> dict[str, Column]:
         "letter_digit_transitions": rate("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
         "case_transitions": rate("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "unchanged_transitions": rate(r"(.)(?=\1)"),
-        "dictionary_coverage": 1 - F.length(
-            F.regexp_replace(F.lower(value), known_words, "")
-        ) / length,
+        "dictionary_coverage": 1 - F.length(unknown) / length,
         "is_stand_in": _contains(value, STAND_IN_WORDS),
         "has_issuer_prefix": value.rlike(_ISSUER_PREFIX),
         "is_assigned": before.rlike(r"""[=:] ?["']?$"""),
