@@ -71,6 +71,14 @@ def test_a_reference_check_splits_a_hot_key(skewed):
     assert largest_task_share(flag_members(skewed, "key", id_set(skewed, "id"), "known")) < 0.1
 
 
+def test_a_salted_lookup_spreads_null_keys_and_copies_only_for_heavy_ones(skewed):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    found = salted_lookup(rows, skewed.selectExpr("id AS key", "-id AS value"), "key", "id", "left")
+    assert largest_task_share(found) < 0.1
+    assert found.where("NOT (value <=> -key)").isEmpty()
+    assert "TakeOrderedAndProject(limit=32" in final_plan(found)
+
+
 def test_numbering_splits_a_hot_group(skewed):
     assert largest_task_share(number_in_groups(skewed, ["key"], ["id"], "number")) < 0.2
 

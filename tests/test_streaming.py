@@ -155,6 +155,5 @@ def test_a_small_batch_rewrites_no_payment_and_matches_only_its_bookings(
         streams.follow_payments(spark, inbox, target)
     assert streams.follow_payments(spark, inbox, target).count() == 49
     for write in ("arrivals/00000003-batch_1", "matches/00000002-batch_1"):
-        assert ordered(
-            spark.read.parquet(f"{target}/{write}")["reservation_id", "amount"]
-        ) == [(7, 1)]
+        written = spark.read.parquet(f"{target}/{write}")
+        assert ordered(written["reservation_id", "amount"]) == [(7, 1)]

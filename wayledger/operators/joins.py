@@ -8,6 +8,8 @@ from operator import eq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SAMPLE_ONE_IN = 127
+
 
 def lookup(
     rows: DataFrame,
@@ -35,8 +37,7 @@ def lookup(
 
 def salt(rows: DataFrame, *columns: str) -> Column:
     """Deal rows repeatably, by their `columns`, into as many lots as a shuffle has partitions."""
-    lots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*columns), F.lit(lots)).cast("int")
+    return F.pmod(F.xxhash64(*columns), F.lit(_partitions(rows))).cast("int")
 
 
 def salted_lookup(
@@ -48,20 +49,42 @@ def salted_lookup(
     *,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Do a `lookup` in which the rows of one key are spread over all tasks by other columns.
+    """Do a `lookup` in which the rows of a hot key are spread over the tasks by other columns.
 
-    A row of `table` is copied only to the lots in which its key occurs, so rare keys cost no
-    copies; to find those, the keys of `rows` are read a second time. A table that Spark will
-    broadcast anyway needs none of this.
+    Only the heaviest keys are salted, and only their rows of `table` are copied. To find them, the
+    keys of `rows` are read a second time. A table that Spark will broadcast needs none of this.
     """
-    if _is_broadcast(table):
+    if fits_broadcast(table):
         return lookup(rows, table, on, how, match_nulls=match_nulls)
-    salted, lot = rows.withColumn("_salt", salt(rows, *_listed(spread_by))), [*_listed(on), "_salt"]
-    copies = lookup(salted.select(lot).distinct(), table, on, match_nulls=match_nulls)
-    return lookup(salted, copies, lot, how, match_nulls=match_nulls).drop("_salt")
+    keys, spread = _listed(on), F.xxhash64(*_listed(spread_by))
+    heavy, lots = F.broadcast(_heavy_keys(rows, keys, spread)), F.coalesce("_lots", F.lit(1))
+
+    def salted(side: DataFrame, lot: Column) -> DataFrame:
+        marked = lookup(side, heavy, keys, "left", match_nulls=True)
+        return marked.withColumn("_salt", lot).drop("_lots")
+
+    dealt = salted(rows, F.pmod(spread, lots))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), lots - 1)))
+    return lookup(dealt, copies, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
+
+
+def _heavy_keys(rows: DataFrame, keys: Sequence[str], spread: Column) -> DataFrame:
+    """Give the commonest keys of a repeatable sample, each with a number of `_lots` to fill.
+
+    They are no more than a shuffle has partitions, so they can always be broadcast, and any other
+    key has at most about one partition's share of the rows.
+    """
+    sample = rows.where(spread % _SAMPLE_ONE_IN == 0).select(*keys, spread).distinct()
+    heaviest = sample.groupBy(*keys).count().orderBy(F.desc("count"), *keys)
+    lots = F.least("count", F.lit(_partitions(rows))).alias("_lots")
+    return heaviest.limit(_partitions(rows)).select(*keys, lots)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _is_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether Spark's own estimate of a table's size is within its limit for broadcasts."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
