@@ -40,11 +40,12 @@ def run_from_files(
     mart = Mart(spark, f"{target}/mart", database)
     load_mart(Sources(spark, staged), mart, delivery)
     loaded = MartSnapshot(mart)
+    state = parameters, loaded.deliveries, [mart.table(name).corrections() for name in TABLES]
     reports = write_reports(
         loaded,
         Database(spark, f"{target}/reports", database and f"{database}_reports"),
         parameters,
-        run=sha256(repr((parameters, loaded.deliveries)).encode()).hexdigest()[:16],
+        run=sha256(repr(state).encode()).hexdigest()[:16],
     )
     stages = {"staging": staged, "mart": {t: loaded[t] for t in TABLES}, "reports": reports}
     return union_all(

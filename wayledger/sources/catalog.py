@@ -98,6 +98,10 @@ class CheckedTable:
         """List the labels of the appended batches, oldest first."""
         return [write.label for write in self._stored.current()]
 
+    def corrections(self) -> list[str]:
+        """List the batches whose rows have replaced others, oldest first."""
+        return [write.label for write in self._revisions.current()]
+
     def append(self, rows: DataFrame, batch: str) -> None:
         """Append a batch by column name, unless the one with this label is already in.
 
@@ -124,13 +128,11 @@ class CheckedTable:
 
     def replace_rows(self, rows: DataFrame, key: Sequence[str], batch: str) -> None:
         """Replace accepted rows by the `rows` with their key that a batch brought, unless done."""
-        if self._revisions.has(batch):
+        batches, applied = self.batches(), self.corrections()
+        if batch in applied:
             return
-        batches = self.batches()
-        if later := [
-            label for label in batches[batches.index(batch) :] if self._revisions.has(label)
-        ]:
-            raise ValueError(f"{self.name} already has the later corrections of {later[0]}")
+        if applied and batches.index(applied[-1]) > batches.index(batch):
+            raise ValueError(f"{self.name} already has the later corrections of {applied[-1]}")
         hit = self.read_with_batch().join(rows, list(key), "left_semi").select("load_batch")
         if not (affected := [label for (label,) in hit.distinct().collect()]):
             return
