@@ -38,12 +38,14 @@ def located_rooms(tables: TravelTables) -> DataFrame:
     return rooms.select("room_id", "hotel_name", "city", "province", "room_type")
 
 
-def located_stays(tables: TravelTables, rooms: DataFrame) -> DataFrame:
-    """Give the stays in some of the `located_rooms`, with what is known of the place.
+def located_stays(tables: TravelTables, rooms: DataFrame | None = None) -> DataFrame:
+    """Give the stays in all `located_rooms`, or in some of them, with what is known of the place.
 
-    If the rooms are stored, Spark knows their size beforehand: it then broadcasts them if they fit,
-    or else thins out the stays with a Bloom filter, rather than shuffle all stays.
+    If the rooms are stored, as they are by default, Spark knows their size beforehand: it then
+    broadcasts them if they fit, or else thins out the stays with a Bloom filter.
     """
+    if rooms is None:
+        rooms = materialize(located_rooms(tables))
     return lookup(tables["hotel_reservations"], rooms, "room_id")
 
 
