@@ -54,7 +54,7 @@ def salted_lookup(
     Only the heaviest keys are salted, and only their rows of `table` are copied. To find them, the
     keys of `rows` are read a second time. A table that Spark will broadcast needs none of this.
     """
-    if fits_broadcast(table):
+    if _fits_broadcast(table):
         return lookup(rows, table, on, how, match_nulls=match_nulls)
     keys, spread = _listed(on), F.xxhash64(*_listed(spread_by))
     heavy, lots = F.broadcast(_heavy_keys(rows, keys, spread)), F.coalesce("_lots", F.lit(1))
@@ -84,7 +84,7 @@ def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def _fits_broadcast(table: DataFrame) -> bool:
     """Tell whether Spark's own estimate of a table's size is within its limit for broadcasts."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
