@@ -96,14 +96,14 @@ def hotel_monthly_rates(spark: SparkSession, data: SourceData) -> DataFrame:
         return F.call_function("div", cents * nights, F.col("nights"))
 
     sources, first = Sources(spark, data), F.col("stay_date")
-    current = last_per_key(
-        sources["hotel_reservations"].dropna(subset=["room_id", "stay_date"]), STAY_IDENTITY, "id"
-    )
+    versions = sources["hotel_reservations"].dropna(subset=["room_id", "stay_date"])
     is_endless = F.isnull(days_later(first, F.col("nights")))
     nights = F.when(is_endless, F.datediff(F.last_day(first), first) + 1).otherwise(F.col("nights"))
-    stays = current.where(
-        (F.col("prices") > 0) & (F.col("nights") > 0)
-    ).withColumn("nights", nights)
+    stays = (
+        last_per_key(versions, STAY_IDENTITY, "id")
+        .where((F.col("prices") > 0) & (F.col("nights") > 0))
+        .withColumn("nights", nights)
+    )
 
     booked, earlier = F.bit_count("day_mask"), F.greatest(F.datediff("month", first), F.lit(0))
     earned = (

@@ -48,9 +48,8 @@ def candidates_for(table: Table, sources: Sources, ids: IdMaps) -> Candidates:
     """Derive the rows offered to a table. Most tables take their source's rows as they are."""
     derive = _DERIVATIONS.get(table.name)
     rows = derive(sources, ids) if derive else sources[table.source]
-    return _offered(
-        rows.withColumnsRenamed(table.renames), table, ids, _has_distinct_keys(table, sources)
-    )
+    named = rows.withColumnsRenamed(table.renames)
+    return _offered(named, table, ids, _has_distinct_keys(table, sources))
 
 
 def as_delivered(table: Table, sources: Sources) -> Candidates:
@@ -84,9 +83,8 @@ def _offered(rows: DataFrame, table: Table, ids: IdMaps | Mart, distinct_keys: b
             rows = _with_id(rows, ids["hotel_id_map"], spread_by="line_no")
         case "rent_reservations":
             rows = _with_id(rows, ids["car_id_map"], spread_by="id")
-            faults[
-                "car_id has no complete listing"
-            ] = F.isnotnull("listing_id") & F.isnull("car_id")
+            is_unlisted = F.isnotnull("listing_id") & F.isnull("car_id")
+            faults["car_id has no complete listing"] = is_unlisted
         case "rental_reviews":
             rows = _with_id(rows, ids["car_id_map"], spread_by="id")
     wanted = [*table.columns, *_EVIDENCE.get(table.name, {}), *({"supersedes"} & set(rows.columns))]

@@ -38,10 +38,8 @@ def flag_members(rows: DataFrame, column: str, ids: DataFrame, *flags: str) -> D
     asked = ids.select("block", *masks.values()).toDF("_block", *masks)
     all_ids = [name for name, kind in rows.dtypes if kind == "bigint" or name == column]
     found = salted_lookup(rows.withColumn("_block", block), asked, "_block", all_ids, "left")
-    answers = (F.coalesce(F.col(flag).bitwiseAND(bit) != 0, F.lit(False)) for flag in masks)
-    return found.select(
-        *rows.columns, *(answer.alias(flag) for answer, flag in zip(answers, masks))
-    )
+    answers = ((F.col(flag).bitwiseAND(bit) != 0).eqNullSafe(True).alias(flag) for flag in masks)
+    return found.select(*rows.columns, *answers)
 
 
 def block_and_bit(column: str) -> tuple[Column, Column]:

@@ -54,8 +54,8 @@ def read_csv(
 
     `headers` gives a column's header where that isn't its name. Other columns are skipped. The
     field NA is null, quoted or not. An empty field is empty text in a text column and null in any
-    other. A field that isn't of its declared type stops the job. Files without a declared `line_no`
-    get it from their order: by name, then position, not counting headers or breaks inside a field.
+    other. A field that isn't of its declared type stops the job. If `line_no` is wanted and the
+    files have none, their records are counted off by file name and position.
     """
     first_line = spark.read.text(path, lineSep="\n").first()
     header_line = first_line.value if first_line else ""
@@ -80,11 +80,9 @@ def read_csv(
     place = place_in_files() if needs_numbers else []
     placed = rows.select("*", *place)
     further = placed.columns[len(found) :]
-    typed = placed.toDF(*(f"_{index}" for index in range(len(found))), *further).select(
-        *(
-            _typed(fields[found.index(needed[name])], name, columns[name]) for name in needed
-        ), *further
-    )
+    by_position = placed.toDF(*(f"_{index}" for index in range(len(found))), *further)
+    values = (_typed(fields[found.index(needed[name])], name, columns[name]) for name in needed)
+    typed = by_position.select(*values, *further)
     return number_records(typed, _LINE_NUMBER).select(*columns) if needs_numbers else typed
 
 

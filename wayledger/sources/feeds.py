@@ -169,10 +169,8 @@ def read_declared(
     if isinstance(data, Mapping):
         rows, found = data[name], set(data[name].columns)
     else:
-        rows, found = spark.read.schema(schema_of(columns)).parquet(
-            f"{data}/{name}.parquet"
-        ), set(columns)
-        files, storage = sorted(rows.inputFiles()), FileSystem(spark, data)
+        rows = spark.read.schema(schema_of(columns)).parquet(f"{data}/{name}.parquet")
+        files, storage, found = sorted(rows.inputFiles()), FileSystem(spark, data), set(columns)
         for file in {*files[:1], *files[-1:]}:
             found &= storage.parquet_columns(file) | set(re.findall(r"/(\w+)=", file))
     if missing := [column for column in columns if column not in found]:
