@@ -85,7 +85,7 @@ def test_neighbourhoods_and_shingles_too_large_for_a_task(spark, monkeypatch):
     for name, value in {"_BUCKET_SHINGLES": 2_000, "_COMMON_FROM": 5, "_MOST_COMMON": 90}.items():
         monkeypatch.setattr(neighbourhoods, name, value)
     texts = families(8)
-    found = similarity_components(documents(spark, texts), Similarity(subtree_shingles=1_000))
+    found = similarity_components(documents(spark, texts), Similarity(subtree_shingles=6_000))
     assert ordered(found) == brute_force(texts)
 
 

@@ -34,7 +34,7 @@ from wayledger.operators.graph import connected_components
 from wayledger.operators.joins import salted_lookup
 
 # A document weighs its shingles and this many more, which bounds the number in a subtree as well.
-_DOCUMENT_WEIGHT = 250
+_DOCUMENT_WEIGHT = 2_000
 # Above the subtrees a node has up to 2**4 children, and a bitmap of this many bits.
 _FAN_OUT_BITS = 4
 _UPPER_BITMAP_BITS = 2**16
