@@ -21,7 +21,7 @@ from wayledger.llm.arrays import GOLDEN, bounds_of, ranges, run_bounds, scramble
 
 # A quarter of all neighbours are a left-right pair.
 _GROWTH_PER_PHASE = 4 / 3
-_NUMBER_BITS = 36
+_NUMBER_BITS = 32
 
 
 class _Symbols(NamedTuple):
@@ -49,17 +49,21 @@ class Grammar:
             level = self._name_pairs(self._name_runs(level), phase)
 
     def anchors(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Find the longest interior symbol of the window at each start; ties go to the latest.
+        """Choose one high interior symbol of the window at each start, by its content alone.
 
+        Length counts up to a quarter of the window, which makes a symbol rare enough. Then the
+        narrowest context wins, since that symbol serves the most windows, and then the latest.
         Gives the symbols' names, and numbers that tell the occurrences of a name apart.
         """
         symbols = _Symbols(*map(np.concatenate, zip(*self._formed, strict=True)))
         fits = (symbols.high - symbols.low <= self._window) & (symbols.low >= 0)
         number = np.flatnonzero(fits & (symbols.end - symbols.start > 1))
-        length = (symbols.end[number] - symbols.start[number]).astype(np.int64)
+        length = np.minimum(symbols.end[number] - symbols.start[number], -(-self._window // 4))
+        room = self._window - (symbols.high[number] - symbols.low[number])
+        merit = length.astype(np.int64) * self._window + room
         first_window = np.maximum(symbols.high[number] - self._window, 0)
         best = _highest_covering(
-            first_window, symbols.low[number], length << _NUMBER_BITS | number, len(self._words)
+            first_window, symbols.low[number], merit << _NUMBER_BITS | number, len(self._words)
         )
         # A window inside one long run has no interior symbols but its words.
         chosen = np.maximum(best[starts] % 2**_NUMBER_BITS, starts)

@@ -1,7 +1,7 @@
 """Removal of repeated passages, found through the symbols of a recompression grammar.
 
-The *anchor* of a window is its longest interior symbol, so equal windows have equal anchors.
-Consecutive windows around one anchor form a *stretch*; there is about one for every eight words.
+The *anchor* of a window is one of its high interior symbols, and equal windows have equal anchors.
+Consecutive windows around one anchor form a *stretch*; there is about one for every seven words.
 
 1. The stretches of the whole corpus meet by anchor. One whose anchor is not shared holds no repeat.
    One that is spelled by the same symbols as an earlier one holds nothing but repeats.
@@ -72,9 +72,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     )
     # Both uses of this join read the same shuffle, so the texts are moved once.
     judged = texts.join(verdicts, "doc_id", "left")
-    windows = _compared(
-        judged.drop("repeats"), partial(_contested_windows, window=window), ["spelling", "anchor"]
-    )
+    unsure = judged.where(F.size("contested") > 0).drop("repeats")
+    windows = _compared(unsure, partial(_contested_windows, window=window), ["spelling", "anchor"])
     further = windows.where(is_repeat).groupBy("doc_id").agg(F.collect_list(place).alias("further"))
     repeats = F.flatten(F.array_compact(F.array("repeats", "further"))).alias("repeats")
     marked = judged.join(further, "doc_id", "left").select("doc_id", "text", repeats)
