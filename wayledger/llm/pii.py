@@ -24,7 +24,6 @@ from wayledger.llm.corpus import store, text_of
 from wayledger.llm.logistic import fit_logistic, sigmoid
 from wayledger.llm.pii_candidates import KINDS, candidate_spans
 from wayledger.llm.pii_labelers import LABELERS, Mention, mention_of
-from wayledger.operators.ranking import top_per_group
 
 # What is believed before any vote is seen, and how many spans that belief is worth.
 _PRIOR_RELIABILITY, _PRIOR_SHARE, _PRIOR_WEIGHT = 0.85, 0.3, 10
@@ -85,22 +84,26 @@ def train_pii_model(docs: DataFrame, max_examples: int = 50_000) -> PiiModel:
     """Learn from the candidate spans in `text` which of them are personal data.
 
     The label model is fitted to the counts of all votes; there are only so many patterns of them.
-    The classifier is fitted to at most `max_examples` distinct spans, or one for each pattern if
-    that is more, drawn evenly from the patterns so that rare ones are not missed.
+    The classifier is fitted to at most `max_examples` distinct spans, drawn about evenly from the
+    patterns so that rare ones are not missed.
     """
-    texts = docs.select(text_of().alias("text"))
+    texts, pattern = docs.select(text_of().alias("text")), ["kind", "votes"]
     candidates = map_texts(texts, _candidates, "kind int, votes array<int>, features array<int>")
-    spans = store(candidates.groupBy("kind", "votes", "features").count())
-    patterns = spans.groupBy("kind", "votes").agg(F.sum("count").alias("count"))
-    patterns = _fetch_sorted(patterns, len(KINDS) * 3 ** len(LABELERS))
-    labels = fit_label_model(*_kinds_and_votes(patterns), patterns["count"].to_numpy())
-
-    # Up to 1,000 rows for a group, Spark applies the limit before it shuffles.
-    each = min(max(max_examples // max(len(patterns), 1), 1), 1_000)
-    voted_on = spans.where(F.exists("votes", lambda vote: vote != 0)).drop("count")
-    order = [F.xxhash64("features"), F.col("features")]
-    examples = top_per_group(voted_on, ["kind", "votes"], order, each)
-    return PiiModel(labels, _fit_classifier(_fetch_sorted(examples, each * len(patterns)), labels))
+    spans = store(candidates.groupBy(*pattern, "features").count())
+    sizes = F.sum("count").alias("spans"), F.count("*").alias("distinct_spans")
+    patterns = store(spans.groupBy(*pattern).agg(*sizes))
+    counted = _fetch_sorted(patterns, len(KINDS) * 3 ** len(LABELERS))
+    labels = fit_label_model(*_kinds_and_votes(counted), counted["spans"].to_numpy())
+
+    # Each value of the draw falls on about one span of every pattern that has so many.
+    draw = F.pmod(F.xxhash64("features"), F.col("distinct_spans")).alias("draw")
+    examples = (
+        spans.where(F.exists("votes", lambda vote: vote != 0))
+        .join(F.broadcast(patterns), pattern)
+        .select(draw, *pattern, "features")
+        .where(F.col("draw") <= max_examples // max(len(counted), 1))
+    )
+    return PiiModel(labels, _fit_classifier(_fetch_sorted(examples, max_examples), labels))
 
 
 def find_personal_data(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
