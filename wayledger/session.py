@@ -19,6 +19,11 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A load runs hundreds of small stages, and should compile the code of each only once.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # With a class loader per session, compiling asks the application for each name that it tries,
+    # and every stream compiles all its code anew. No job adds jars or files to a session.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A plan is described again after each of its stages, even if nobody reads the description.
+    "spark.sql.ui.explainMode": "simple",
     # Noting the Python line behind every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state grows with the data, so it belongs on disk rather than on the heap.
