@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, ordered
 from wayledger.operators import as_of, ranking
 from wayledger.operators.dedup import first_per_key, last_per_key
-from wayledger.operators.graph import connected_components, fewest_hops
+from wayledger.operators.graph import connected_components, fewest_hops, pointer_components
 from wayledger.operators.id_sets import flag_members, id_set
 from wayledger.operators.joins import lookup, replace_keys
 from wayledger.operators.quantiles import exact_spread, with_bands
@@ -205,6 +205,23 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, chance):
     assert all(component in members for component, members in found.items())
 
 
+def test_pointers_lead_into_a_pair_a_loop_and_a_ring(spark, chance):
+    nodes = chance.sample(range(10**12), 300)
+    chain, star, ring = nodes[:40], nodes[40:293], nodes[293:]
+    pointers = [
+        *pairwise([*chain, chain[-2]]),
+        *((leaf, star[0]) for leaf in star),
+        *pairwise([*ring, ring[2]]),
+    ]
+    found = defaultdict(list)
+    table = spark.createDataFrame(pointers, "tail bigint, head bigint")
+    for node, component in sorted(pointer_components(table).collect()):
+        found[component].append(node)
+    assert sorted(found.values(), key=len) == [sorted(ring), sorted(chain), sorted(star)]
+    assert all(component in members for component, members in found.items())
+    assert pointer_components(table.limit(0)).isEmpty()
+
+
 def test_shortest_paths_follow_direction_and_prefer_the_smallest_first_hop(spark):
     arrows = ["ac", "ab", "bd", "cd", "da", "de", "de", "ee"]
     edges = spark.createDataFrame(map(tuple, arrows), "tail string, head string")

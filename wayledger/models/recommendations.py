@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wayledger.mart.bookings import guest_stays
 from wayledger.models.training import model_folder, report_quality
-from wayledger.operators.graph import connected_components
+from wayledger.operators.graph import pointer_components
 from wayledger.operators.joins import salted_lookup
 from wayledger.operators.ranking import number_in_groups, number_rows, top_per_group
 from wayledger.operators.reshape import as_rows, union_all
@@ -112,7 +112,7 @@ def _closest_hotels(visits: DataFrame) -> DataFrame:
 
 def _rankings(visits: DataFrame) -> DataFrame:
     """Give each hotel's `share` and `rank` in its `circle`, and among all hotels."""
-    circles = connected_components(_closest_hotels(visits)).toDF("hotel", "circle")
+    circles = pointer_components(_closest_hotels(visits)).toDF("hotel", "circle")
     both = F.array(F.coalesce("circle", "hotel"), F.lit(_ALL_HOTELS))
     counts = visits.groupBy("hotel").count().join(circles, "hotel", "left")
     members = materialize(counts.withColumn("circle", F.explode(both)))

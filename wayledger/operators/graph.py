@@ -76,6 +76,28 @@ def _representatives(edges: DataFrame, step: int) -> DataFrame:
     )
 
 
+def pointer_components(pointers: DataFrame) -> DataFrame:
+    """Give each `node` its `component` in a graph where every node points at exactly one node.
+
+    `pointers` has two non-null id columns, from and to. Each component is a cycle with trees that
+    lead into it. The pointers are doubled until all of them end on a cycle, so the steps depend on
+    the depth of the trees and not on their size; only the cycles need `connected_components`.
+    """
+    pointers = reached = materialize(pointers.toDF("node", "end"))
+    ends_before = None
+    while True:
+        doubled = salted_lookup(reached, reached.toDF("end", "beyond"), "end", spread_by="node")
+        reached = materialize(doubled.select("node", F.col("beyond").alias("end")))
+        ends = reached.select(F.col("end").alias("node")).distinct()
+        if (ends_now := ends.count()) == ends_before:
+            break
+        ends_before = ends_now
+
+    cycles = connected_components(pointers.join(ends, "node")).toDF("end", "cycle")
+    labelled = salted_lookup(reached, cycles, "end", "node", "left")
+    return labelled.select("node", F.coalesce("cycle", "end").alias("component"))
+
+
 def fewest_hops(edges: DataFrame) -> DataFrame:
     """List each `source` and each other `target` that it reaches, by breadth-first search.
 
