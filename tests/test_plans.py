@@ -79,6 +79,15 @@ def test_a_salted_lookup_spreads_null_keys_and_copies_only_for_heavy_ones(skewed
     assert "TakeOrderedAndProject(limit=32" in final_plan(found)
 
 
+@pytest.mark.parametrize("hot", [0, None])
+def test_a_lookup_in_a_chain_splits_the_hot_key_of_its_origin(skewed, hot):
+    rows = skewed.withColumn("key", F.when(F.col("key") != 0, F.col("key")).otherwise(hot))
+    table = skewed.selectExpr("id AS key", "-id AS value")
+    found = salted_lookup(rows, table, "key", "id", "left", origin=rows)
+    assert largest_task_share(found) < 0.1
+    assert found.count() == found.where("value <=> -key").count() == ROWS
+
+
 def test_numbering_splits_a_hot_group(skewed):
     assert largest_task_share(number_in_groups(skewed, ["key"], ["id"], "number")) < 0.2
 

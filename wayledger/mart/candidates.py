@@ -93,7 +93,8 @@ def _offered(rows: DataFrame, table: Table, ids: IdMaps | Mart, distinct_keys: b
 
 def _with_id(rows: DataFrame, mapping: DataFrame, spread_by: str) -> DataFrame:
     key, *_, dense_id = mapping.columns
-    return salted_lookup(rows.drop(dense_id), mapping.select(key, dense_id), key, spread_by, "left")
+    ids = mapping.select(key, dense_id)
+    return salted_lookup(rows.drop(dense_id), ids, key, spread_by, "left", origin=rows)
 
 
 def _payments(sources: Sources, ids: IdMaps) -> DataFrame:

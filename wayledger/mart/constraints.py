@@ -88,10 +88,11 @@ def _check_references(
     rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, Faults]:
     faults = {key.null_reason: F.isnull(key.name) for key in table.fields if key.name in table.key}
+    offered = rows
     for name, parent in table.foreign_keys.items():
         if parent in parents:
             known, rejected = f"_known_{name}", f"_rejected_{name}"
-            rows = flag_members(rows, name, parents[parent], known, rejected)
+            rows = flag_members(rows, name, parents[parent], known, rejected, origin=offered)
             is_absent = F.isnotnull(name) & ~F.col(known)
             was_rejected = F.col(rejected) if rejected in rows.columns else F.lit(False)
             faults[f"{name} is not in {parent}"] = is_absent & ~was_rejected

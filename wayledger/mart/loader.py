@@ -12,6 +12,7 @@ from wayledger.mart.constraints import check
 from wayledger.mart.id_maps import IdMaps
 from wayledger.mart.schema import TABLES, Table
 from wayledger.mart.store import Mart
+from wayledger.memory import release_freed_memory
 from wayledger.operators.id_sets import id_set
 from wayledger.sources.feeds import Sources, id_column
 from wayledger.sources.fingerprints import pin_inputs
@@ -59,6 +60,7 @@ class Loader:
         candidates = candidates_for(table, self._sources, self._ids)
         loaded = stored.read() if earlier else None
         stored.append(check(candidates, table, parents(table), loaded), self._delivery)
+        release_freed_memory(self._sources.spark)
 
     def _loaded_parents(self, table: Table) -> dict[str, DataFrame]:
         def keys(parent: str) -> DataFrame:

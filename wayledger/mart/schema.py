@@ -340,3 +340,8 @@ def with_ancestors(tables: Iterable[Table]) -> tuple[Table, ...]:
         if table.name in needed:
             needed.update(table.foreign_keys.values())
     return tuple(table for table in LOAD_ORDER if table.name in needed)
+
+
+def least_dependent_first(tables: Iterable[Table]) -> list[Table]:
+    """Order tables parents first, and so that those next to each other seldom wait on another."""
+    return sorted(tables, key=lambda table: len(with_ancestors([table])))

@@ -28,16 +28,21 @@ def id_set(rows: DataFrame, column: str, **beside: DataFrame) -> DataFrame:
     return bits.groupBy("block").agg(*(F.bit_or(name).alias(name) for name in masks))
 
 
-def flag_members(rows: DataFrame, column: str, ids: DataFrame, *flags: str) -> DataFrame:
+def flag_members(
+    rows: DataFrame, column: str, ids: DataFrame, *flags: str, origin: DataFrame | None = None
+) -> DataFrame:
     """Add never-null `flags`, one for each mask of `ids`: is the value of `column` in that set?
 
-    The rows of a frequent id, or of null, are spread over the tasks by their other ids.
+    The rows of a frequent id, or of null, are spread over the tasks by their other ids. Where several
+    columns are checked in turn, `origin` gives the rows before the first; see `salted_lookup`.
     """
     block, bit = block_and_bit(column)
     masks = dict(zip(flags, ids.columns[1:]))
     asked = ids.select("block", *masks.values()).toDF("_block", *masks)
     all_ids = [name for name, kind in rows.dtypes if kind == "bigint" or name == column]
-    found = salted_lookup(rows.withColumn("_block", block), asked, "_block", all_ids, "left")
+    asking = rows.withColumn("_block", block)
+    origin = None if origin is None else origin.withColumn("_block", block)
+    found = salted_lookup(asking, asked, "_block", all_ids, "left", origin=origin)
     answers = ((F.col(flag).bitwiseAND(bit) != 0).eqNullSafe(True).alias(flag) for flag in masks)
     return found.select(*rows.columns, *answers)
 

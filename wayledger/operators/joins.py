@@ -48,24 +48,37 @@ def salted_lookup(
     how: str = "inner",
     *,
     match_nulls: bool = False,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Do a `lookup` in which the rows of a hot key are spread over the tasks by other columns.
 
     Only the heaviest keys are salted, and only their rows of `table` are copied. To find them, the
     keys of `rows` are read a second time. A table that Spark will broadcast needs none of this.
+
+    That search is part of the plan, which therefore triples with each lookup of a chain. A chain
+    passes the rows that it starts from as `origin`: their heaviest keys are then fetched at once,
+    and the plan holds `rows` a single time. The key must be one column for that.
     """
     if _fits_broadcast(table):
         return lookup(rows, table, on, how, match_nulls=match_nulls)
     keys, spread = _listed(on), F.xxhash64(*_listed(spread_by))
-    heavy, lots = F.broadcast(_heavy_keys(rows, keys, spread)), F.coalesce("_lots", F.lit(1))
+    if origin is None:
+        heavy, lots = F.broadcast(_heavy_keys(rows, keys, spread)), F.coalesce("_lots", F.lit(1))
+        rows = lookup(rows, heavy, keys, "left", match_nulls=True)
+        table = lookup(table, heavy, keys, "left", match_nulls=True)
+    else:
+        lots = _fetched_lots(origin, keys, spread)
+    dealt = rows.withColumn("_salt", F.pmod(spread, lots)).drop("_lots")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), lots - 1))).drop("_lots")
+    return lookup(dealt, copies, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
 
-    def salted(side: DataFrame, lot: Column) -> DataFrame:
-        marked = lookup(side, heavy, keys, "left", match_nulls=True)
-        return marked.withColumn("_salt", lot).drop("_lots")
 
-    dealt = salted(rows, F.pmod(spread, lots))
-    copies = salted(table, F.explode(F.sequence(F.lit(0), lots - 1)))
-    return lookup(dealt, copies, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
+def _fetched_lots(rows: DataFrame, keys: Sequence[str], spread: Column) -> Column:
+    """Give the number of lots that a key fills, as an expression that lists the heavy keys."""
+    (key,) = keys
+    heavy = _heavy_keys(rows, keys, spread).collect()
+    is_heavy = F.isnull(key) | F.col(key).isin([value for value, _ in heavy])
+    return F.when(is_heavy, max((lots for _, lots in heavy), default=1)).otherwise(1)
 
 
 def _heavy_keys(rows: DataFrame, keys: Sequence[str], spread: Column) -> DataFrame:

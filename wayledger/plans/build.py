@@ -12,12 +12,12 @@ from wayledger.mart.audit import Outcome, audit_table
 from wayledger.mart.candidates import sources_of
 from wayledger.mart.constraints import REASON_SEPARATOR
 from wayledger.mart.loader import FIRST_DELIVERY, Loader
-from wayledger.mart.schema import LOAD_ORDER, Table, with_ancestors
+from wayledger.mart.schema import LOAD_ORDER, Table, least_dependent_first, with_ancestors
 from wayledger.mart.store import Mart
 from wayledger.operators.reshape import as_rows
 from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.scratch import scratch_folder
-from wayledger.threads import side_by_side
+from wayledger.threads import TABLES_AT_ONCE, side_by_side
 
 _log = logging.getLogger(__name__)
 
@@ -89,9 +89,10 @@ def load_mart(
     delivery: str = FIRST_DELIVERY,
     tables: Sequence[Table] = LOAD_ORDER,
 ) -> None:
-    """Load a delivery into the tables that still lack it, each as soon as its parents have it."""
+    """Load a delivery into the tables that still lack it, a few at a time and parents first."""
     tables = with_ancestors(tables)
-    side_by_side(sources.spark, _loader(sources, mart, delivery, tables).load_with_parents, tables)
+    load = _loader(sources, mart, delivery, tables).load_with_parents
+    side_by_side(sources.spark, load, least_dependent_first(tables), TABLES_AT_ONCE)
 
 
 def _loader(sources: Sources, mart: Mart, delivery: str, tables: Sequence[Table]) -> Loader:

@@ -22,7 +22,7 @@ from wayledger.plans.build import load_mart
 from wayledger.sources.feeds import SourceData, Sources
 from wayledger.sources.packed import unpack_delivery
 from wayledger.sources.scratch import scratch_folder
-from wayledger.threads import Once, side_by_side
+from wayledger.threads import TABLES_AT_ONCE, Once, side_by_side
 
 SECOND_DELIVERY = "second"
 
@@ -110,7 +110,7 @@ def _delivery_report(mart: Mart, delivery: str) -> DataFrame:
         return {"table_name": table.name, **dict(zip(figures, rows.agg(*figures.values()).first()))}
 
     spark = mart.database.spark
-    lines = as_rows(side_by_side(spark, measure, LOAD_ORDER).values())
+    lines = as_rows(side_by_side(spark, measure, LOAD_ORDER, TABLES_AT_ONCE).values())
     types = dict.fromkeys(figures, "bigint") | {"id_sum": "decimal(38,0)"}
     typed = {name: F.col(name).cast(kind) for name, kind in types.items()}
     return spark.range(1, numPartitions=1).select(lines).withColumns(typed)

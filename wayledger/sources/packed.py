@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wayledger.operators.dedup import last_per_key
 from wayledger.sources.feeds import FEEDS, SourceData, id_column, read_declared
 from wayledger.sources.scratch import materialize
-from wayledger.threads import side_by_side
+from wayledger.threads import TABLES_AT_ONCE, side_by_side
 
 # The sources that each table of a packed delivery holds.
 PACKED_TABLES = {
@@ -43,4 +43,4 @@ def unpack_delivery(
         key = needed if feed == "all_reserve" else needed[:1]
         return materialize(last_per_key(own, key, "row_no").select(*FEEDS[feed]))
 
-    return side_by_side(spark, unpack, feeds)
+    return side_by_side(spark, unpack, feeds, TABLES_AT_ONCE)

@@ -12,15 +12,22 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
+# Each table that is being worked on keeps plans, buffers and threads in the application's process.
+TABLES_AT_ONCE = 4
+
 
 def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Collection[Item],
+    at_once: int | None = None,
 ) -> dict[Item, Result]:
     """Apply `work` to a few items at once, each in a thread that is in the caller's job group.
 
+    With `at_once`, only so many run together, and the others follow in their order.
     If any of them fails, the first failure is raised once all have ended.
     """
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(items), 1)) as pool:
         jobs = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
         return {item: job.result() for item, job in jobs.items()}
 
