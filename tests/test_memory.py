@@ -11,6 +11,8 @@ from wayledger.mart.store import Mart
 from wayledger.memory import release_freed_memory
 from wayledger.operators.id_sets import id_set
 from wayledger.plans.build import load_mart
+from wayledger.plans.deliveries import replay_rejects
+from wayledger.sources.catalog import CheckedTable
 from wayledger.sources.feeds import Sources
 
 
@@ -45,5 +47,11 @@ def test_a_delivery_is_loaded_into_few_tables_at_once(spark, empty, target, monk
     assert len(loads.counts) == len(LOAD_ORDER) and 1 < max(loads.counts) <= 4
 
 
+def test_rejects_are_replayed_into_few_tables_at_once(spark, awkward_mart, monkeypatch):
+    monkeypatch.setattr(CheckedTable, "has", visits := Overlap(result=True))
+    replay_rejects(spark, awkward_mart, "initial")
+    assert len(visits.counts) == len(LOAD_ORDER) and 1 < max(visits.counts) <= 4
+
+
 def test_the_jvm_accepts_the_request_to_release_memory(spark):
     assert release_freed_memory(spark)

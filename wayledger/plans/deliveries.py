@@ -15,8 +15,9 @@ from wayledger.functions.text import names_where
 from wayledger.mart.candidates import retried_candidates
 from wayledger.mart.constraints import CONFLICTING, REPEATED, as_stored, check
 from wayledger.mart.loader import FIRST_DELIVERY
-from wayledger.mart.schema import LOAD_ORDER, TABLES, Table
+from wayledger.mart.schema import LOAD_ORDER, TABLES, Table, least_dependent_first
 from wayledger.mart.store import Mart, existing_mart
+from wayledger.memory import release_freed_memory
 from wayledger.operators.reshape import as_rows, union_all
 from wayledger.plans.build import load_mart
 from wayledger.sources.feeds import SourceData, Sources
@@ -140,7 +141,7 @@ def _correct(mart: Mart, delivery: str) -> DataFrame:
 
 
 def _replay(mart: Mart, delivery: str, label: str) -> DataFrame:
-    attempt, done = f"{label}-of-{delivery}", Once[DataFrame]()
+    spark, attempt, done = mart.database.spark, f"{label}-of-{delivery}", Once[DataFrame]()
     mart.require_finished(delivery)
     mart.require_open_for(attempt)
 
@@ -155,12 +156,14 @@ def _replay(mart: Mart, delivery: str, label: str) -> DataFrame:
                 parents[parent] = mart.key_set(parent)
             candidates = retried_candidates(table, mart, delivery)
             stored.append(check(candidates, table, parents, stored.read()), attempt)
+            release_freed_memory(spark)
         prices = F.col("prices") if "prices" in table.columns else F.lit(None)
         return stored.read(attempt).select(
             *_identity(table), prices.cast("decimal(10,2)").alias("prices")
         )
 
-    return union_all(side_by_side(mart.database.spark, recovered, LOAD_ORDER).values())
+    lists = side_by_side(spark, recovered, least_dependent_first(LOAD_ORDER), TABLES_AT_ONCE)
+    return union_all(lists[table] for table in LOAD_ORDER)
 
 
 def _identity(table: Table) -> list[Column]:
