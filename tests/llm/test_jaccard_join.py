@@ -89,6 +89,18 @@ def test_neighbourhoods_and_shingles_too_large_for_a_task(spark, monkeypatch):
     assert ordered(found) == brute_force(texts)
 
 
+@pytest.mark.parametrize("edits, seats", [(0, 1), (1, 4)], ids=["exact copies", "near copies"])
+def test_the_members_of_a_large_family_join_few_neighbourhoods(spark, edits, seats):
+    generator = random.Random(10)
+    source = prose(generator, 200)
+    texts = [" ".join(edited(generator, source, edits)) for _ in range(1_500)]
+    docs = documents(spark, texts).select("doc_id", "text")
+    census = neighbourhoods.take_census(docs, 5)
+    members = neighbourhoods.neighbourhoods(docs, census, 5, Fraction(3, 4))
+    assert members.count() <= seats * len(texts)
+    assert {row.component_id for row in similarity_components(docs).collect()} == {0}
+
+
 def test_very_long_texts_are_compared_to_their_end(spark):
     generator = random.Random(9)
     start = prose(generator, 100_000)

@@ -50,7 +50,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Bags:
 
 def take_census(texts: DataFrame, width: int) -> DataFrame:
     """Store each document's `n_shingles`, and the `popular` ones that it shares in its batch."""
-    schema = "doc_id bigint, n_shingles bigint, popular array<struct<name: bigint, documents: int>>"
+    schema = """doc_id bigint, n_shingles bigint,
+        popular array<struct<name: bigint, documents: int, witness: bigint>>"""
     return store(map_texts(texts, partial(_census, width=width), schema, _PIECE_BYTES))
 
 
@@ -89,14 +90,22 @@ def neighbourhoods(
 
 
 def _census(docs: pa.RecordBatch, width: int) -> Columns:
-    """Count the sets; a shingle that several have is noted by just one of them."""
+    """Count the sets; a shingle that several have is noted by just one of them.
+
+    The note names the first document that has it. With any other as their witness, the shingles of
+    a family would have as many witnesses as it has members, and each member a seat with all.
+    """
     sets = shingle_sets(docs["text"], width)
+    doc_id = np.repeat(docs["doc_id"].to_numpy(), np.diff(sets.bounds))
     order = np.argsort(sets.names)
     runs = run_bounds(sets.names[order])
-    holders = np.zeros(len(order), np.int32)
+    holders, witness = np.zeros(len(order), np.int32), np.zeros(len(order), np.int64)
     holders[order[runs[:-1]]] = np.diff(runs)
+    witness[order[runs[:-1]]] = np.minimum.reduceat(doc_id[order], runs[:-1])
     noted = np.flatnonzero(holders > 2)
-    popular = as_structs(name=sets.names[noted].view(np.int64), documents=holders[noted])
+    popular = as_structs(
+        name=sets.names[noted].view(np.int64), documents=holders[noted], witness=witness[noted]
+    )
     return {
         "doc_id": docs["doc_id"],
         "n_shingles": np.diff(sets.bounds),
@@ -107,9 +116,9 @@ def _census(docs: pa.RecordBatch, width: int) -> Columns:
 def _commonest(census: DataFrame) -> _Common:
     """Estimate the commonest shingles. Any order of shingles is right if all documents use it."""
     found = (
-        census.select("doc_id", F.inline("popular"))
+        census.select(F.inline("popular"))
         .groupBy("name")
-        .agg(F.sum("documents").alias("documents"), F.min("doc_id").alias("witness"))
+        .agg(F.sum("documents").alias("documents"), F.min("witness").alias("witness"))
         .where(F.col("documents") >= _COMMON_FROM)
         .orderBy(F.desc("documents"), "name")
         .limit(_MOST_COMMON)
