@@ -2,10 +2,13 @@
 
 Spark limits a batch by its rows, which says little about texts. Here it is cut further by bytes, so
 a task's working memory is a multiple of the piece size or of its longest text, whichever is more.
+That memory is handed back after each batch, as Spark keeps a Python worker for all later tasks.
 """
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 
@@ -53,6 +56,17 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.astype(np.float64).reshape(len(lists), len(flat) // max(len(lists), 1))
 
 
+def release_working_memory() -> None:
+    """Hand the memory of freed Arrow and numpy arrays back to the system.
+
+    Each has its own allocator, which holds on to what the other can't use. A worker would stay as
+    large as both their peaks together, and that counts against its executor's limit.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[Columns]], schema: str
 ) -> DataFrame:
@@ -63,6 +77,7 @@ def map_batches(
         for batch in batches:
             for columns in function(batch):
                 yield from _as_table(columns, wanted).to_batches()
+            release_working_memory()
 
     return rows.mapInArrow(over_partition, schema)
 
@@ -86,7 +101,11 @@ def map_groups(
     wanted = to_arrow_schema(DataType.fromDDL(schema))
 
     def over_group(group: pa.Table) -> pa.Table:
-        return _as_table(function(pa.concat_batches(group.to_batches())), wanted)
+        result = _as_table(function(pa.concat_batches(group.to_batches())), wanted)
+        # Small groups come by the thousand, and each reuses the little that the last one left.
+        if group.get_total_buffer_size() >= PIECE_BYTES:
+            release_working_memory()
+        return result
 
     return groups.applyInArrow(over_group, schema)
 
@@ -99,6 +118,7 @@ def text_function(
 
     def over_texts(texts: pa.Array) -> pa.Array:
         parts = [function(texts[at]).cast(wanted) for at in pieces(texts, size)]
+        release_working_memory()
         return pa.chunked_array(parts, wanted).combine_chunks()
 
     return F.arrow_udf(over_texts, result)

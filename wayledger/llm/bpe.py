@@ -22,7 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.llm.arrays import bounds_of
-from wayledger.llm.batches import as_lists, as_structs, text_function, utf8_bytes
+from wayledger.llm.batches import (
+    as_lists,
+    as_structs,
+    release_working_memory,
+    text_function,
+    utf8_bytes,
+)
 from wayledger.llm.corpus import text_of
 from wayledger.llm.rank_queue import RankQueue
 
@@ -139,10 +145,12 @@ def round_trip(vocabulary: Vocabulary) -> Column:
 
 def encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     """Turn an Arrow array of non-null texts into one of lists of ids."""
-    per_text = [pa.array(vocabulary.split(text), pa.string()) for text in texts.to_pylist()]
-    bounds = bounds_of([len(pre_tokens) for pre_tokens in per_text])
-    pre_tokens = pa.concat_arrays(per_text).cast(pa.binary()).dictionary_encode()
-    encodings = _TokenList(vocabulary, pre_tokens.dictionary).merged().take(pre_tokens.indices)
+    pre_tokens, bounds = _pre_tokens(vocabulary, texts)
+    # The steps work in Arrow and in numpy by turns, so their peaks would otherwise add up.
+    release_working_memory()
+    of_distinct = _TokenList(vocabulary, pre_tokens.dictionary).merged()
+    release_working_memory()
+    encodings = of_distinct.take(pre_tokens.indices)
     return as_lists(encodings.values, encodings.offsets.to_numpy()[bounds])
 
 
@@ -155,6 +163,13 @@ def decode(vocabulary: Vocabulary, token_ids: pa.Array) -> pa.Array:
     return pc.if_else(token_ids.is_valid(), pc.binary_join(as_lists(tokens, bounds), b""), None)
 
 
+def _pre_tokens(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Give the pre-tokens of all texts, each distinct one stored once, and the texts' bounds."""
+    per_text = [pa.array(vocabulary.split(text), pa.string()) for text in texts.to_pylist()]
+    bounds = bounds_of([len(pre_tokens) for pre_tokens in per_text])
+    return pa.concat_arrays(per_text).cast(pa.binary()).dictionary_encode(), bounds
+
+
 class _TokenList:
     """The tokens of many pre-tokens, each kept at the position of its first byte.
 
